@@ -55,7 +55,7 @@ def cohort_retention(posts: DataFrame) -> DataFrame:
         "community", times.year_month("cohort").alias("cohort_month"), months_since.cast("long").alias("months_since")
     ).agg(F.count("*").alias("active_authors"))
     size = F.first("active_authors").over(Window.partitionBy("community", "cohort_month").orderBy("months_since"))
-    return counted.withColumn("cohort_size", size).withColumn("retention", F.col("active_authors") / F.col("cohort_size"))
+    return counted.withColumns({"cohort_size": size, "retention": F.col("active_authors") / size})
 
 
 def author_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,13 +15,14 @@ def _addresses(posts: DataFrame) -> DataFrame:
 
 def _crossposts(addresses: DataFrame) -> DataFrame:
     """The posts that have a ``parent``: the least of the posts that live at their url."""
-    parents = addresses.groupBy(F.col("permalink").alias("url")).agg(F.min(F.struct("post_id", "community")).alias("parent"))
+    least = F.min(F.struct("post_id", "community"))
+    parents = addresses.groupBy(F.col("permalink").alias("url")).agg(least.alias("parent"))
     return lookup(addresses.where(F.col("url").isNotNull()), parents, ["url"])
 
 
 def cascades(posts: DataFrame) -> DataFrame:
     addresses = _addresses(posts)
-    traced = follow_to_roots(_crossposts(addresses).select(F.col("post_id").alias("node"), F.col("parent.post_id").alias("parent")))
+    traced = follow_to_roots(_crossposts(addresses).select("post_id", "parent.post_id").toDF("node", "parent"))
     roots = (
         traced.groupBy("root")
         .agg((F.count("*") + 1).alias("cascade_size"))

@@ -21,8 +21,8 @@ QUANTILE_ACCURACY = 2_000
 def daily_author_sketches(visits: DataFrame) -> DataFrame:
     # The sketch would skip an empty name, but not its hash.
     authors = F.hll_sketch_agg(F.xxhash64("author"), REGISTER_BITS).alias("authors")
-    days = dated(visits).where(has_author())
-    return days.groupBy(F.lower("community").alias("community"), times.utc_day("created_ts").alias("date_day")).agg(authors)
+    community, day = F.lower("community").alias("community"), times.utc_day("created_ts").alias("date_day")
+    return dated(visits).where(has_author()).groupBy(community, day).agg(authors)
 
 
 def monthly_authors(sketches: DataFrame) -> DataFrame:
@@ -46,9 +46,8 @@ def approx_monthly_authors(spark: SparkSession, data_dir: str) -> DataFrame:
 def rolling_authors(sketches: DataFrame, spans: tuple[int, ...] = (7, 28)) -> DataFrame:
     history = Window.partitionBy("community").orderBy(F.unix_date("date_day"))
     merged = {days: F.hll_union_agg("authors").over(history.rangeBetween(1 - days, 0)) for days in spans}
-    return sketches.select(
-        "community", "date_day", *[F.hll_sketch_estimate(sketch).alias(f"authors_{days}d") for days, sketch in merged.items()]
-    )
+    estimates = [F.hll_sketch_estimate(sketch).alias(f"authors_{days}d") for days, sketch in merged.items()]
+    return sketches.select("community", "date_day", *estimates)
 
 
 def approx_rolling_authors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,11 +56,9 @@ def approx_rolling_authors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_quantiles(posts: DataFrame) -> DataFrame:
-    estimated = scored(posts).groupBy("community").agg(
-        F.count("*").alias("posts"),
-        F.percentile_approx("score", list(QUANTILES.values()), QUANTILE_ACCURACY).alias("scores"),
-    )
-    return estimated.select("community", "posts", *[F.col("scores")[at].alias(name) for at, name in enumerate(QUANTILES)])
+    scores = F.percentile_approx("score", list(QUANTILES.values()), QUANTILE_ACCURACY)
+    quantiles = [scores[position].alias(name) for position, name in enumerate(QUANTILES)]
+    return scored(posts).groupBy("community").agg(F.count("*").alias("posts"), *quantiles)
 
 
 def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

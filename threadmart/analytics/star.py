@@ -170,7 +170,7 @@ def trending_communities(spark: SparkSession, data_dir: str, places: int = 10) -
 def top_posts(posts: DataFrame, places: int) -> DataFrame:
     scored = posts.dropna(subset=["post_id", "community", "created_ts", "score"])
     order = [F.desc("score"), F.desc_nulls_last("num_comments"), "post_id"]
-    ranked = top_per_key(scored.withColumn("date_day", times.utc_day("created_ts")), ["community", "date_day"], order, places)
+    ranked = top_per_key(scored.withColumn("date_day", times.utc_day("created_ts")), gold.FACT_KEY, order, places)
     return ranked.select("community", "date_day", "place", "post_id", "title", "score", "num_comments")
 
 

@@ -73,7 +73,13 @@ def _backfill(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 def _compact(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Rewrite bronze into few files per day, adopted files included."""
-    loading.rewrite_bronze(warehouse.bronze, warehouse.bronze.read())
+    loading.compact_bronze(warehouse.bronze)
+
+
+def _obsolete(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Print the folders that no table needs any more."""
+    for path in warehouse.obsolete_paths():
+        print(path)
 
 
 def _export(warehouse: Warehouse, args: argparse.Namespace) -> None:
@@ -138,6 +144,7 @@ def _parser() -> argparse.ArgumentParser:
     history.add_argument("--first-day", type=date.fromisoformat, required=True)
     history.add_argument("--last-day", type=date.fromisoformat, required=True)
     command("compact", _compact)
+    command("obsolete", _obsolete)
     command("export", _export)
     stream = command("stream", _stream)
     stream.add_argument("job", choices=STREAMS)

@@ -67,7 +67,8 @@ def fitting_value(parsed: Column) -> Column:
 
 def may_be_container(text: Column) -> Column:
     """Whether text that ``parse_as`` gave could have been an object or array rather than a string."""
-    return F.substring(text, 1, len("[false")).rlike(_CONTAINER_START)
+    is_closed = text.endswith("}") | text.endswith("]")
+    return is_closed & F.substring(text, 1, len("[false")).rlike(_CONTAINER_START)
 
 
 def _type_code(value: Column) -> Column:
@@ -112,7 +113,7 @@ def nested_json(text: Column) -> Column:
     """
     return (
         F.when(~is_valid(text), json_literal(text))
-        .when(text.rlike(_ESCAPED_NON_ASCII), F.to_json(at(parse(text))))
+        .when(text.contains("\\u") & text.rlike(_ESCAPED_NON_ASCII), F.to_json(at(parse(text))))
         .otherwise(F.replace(F.replace(text, F.lit("\r"), F.lit(" ")), F.lit("\n"), F.lit(" ")))
     )
 

@@ -44,7 +44,8 @@ def predict_topics(model: PipelineModel, posts: DataFrame) -> DataFrame:
 def classify_later_posts(posts: DataFrame, watchlist: DataFrame, cutoff: datetime) -> DataFrame:
     titles = dated(posts).select("post_id", "community", "title", is_training(cutoff).alias("is_training"))
     titles = materialize(lookup(titles, community_topics(watchlist), ["community"], "left"))
-    labelled, later = titles.where(F.col("is_training") & F.col("topic").isNotNull()), titles.where(~F.col("is_training"))
+    labelled = titles.where(F.col("is_training") & F.col("topic").isNotNull())
+    later = titles.where(~F.col("is_training"))
     if labelled.isEmpty():
         predicted = later.withColumn("predicted_topic", F.lit(None).cast("string"))
     else:

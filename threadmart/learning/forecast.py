@@ -35,7 +35,8 @@ def weekly_forecast(posts: DataFrame, first_day: date, weeks: int) -> DataFrame:
     sums = placed.groupBy("community").agg(
         F.sum(F.when(training, F.col("week") - middle)).alias("moment"), F.array(*weekdays).alias("weekdays")
     )
-    days = sums.where(F.col("moment").isNotNull()).select("community", "moment", F.posexplode("weekdays").alias("weekday", "day"))
+    trained = sums.where(F.col("moment").isNotNull())
+    days = trained.select("community", "moment", F.posexplode("weekdays").alias("weekday", "day"))
     weekly_slope = F.col("moment") / (7 * sum((week - middle) ** 2 for week in range(weeks)))
     fitted = F.col("day.trained_posts") / weeks + weekly_slope * (weeks - middle)
     return days.select(

@@ -22,25 +22,26 @@ from threadmart.storage.scratch import materialize
 def _ranked_lists(memberships: DataFrame, authors: DataFrame) -> DataFrame:
     """(home, rank, community) for each home, and under a null home for all communities by their authors."""
     away = lookup(memberships, authors, ["author"]).where(F.col("community") != F.col("home"))
-    ends = [F.struct(F.col(a).alias("home"), F.col(b).alias("community")) for a, b in (("home", "community"), ("community", "home"))]
+    both_ways = F.stack(F.lit(2), "home", "community", "community", "home").alias("home", "community")
     # An author who posts everywhere says little about any one link. Whole numbers add up alike in any order.
-    weight = F.ceil(1_000_000 / F.col("communities"))
-    links = away.select(F.inline(F.array(*ends)), weight.alias("weight"))
+    links = away.select(both_ways, F.ceil(1_000_000 / F.col("communities")).alias("weight"))
     sizes = memberships.select(F.lit(None).cast("string").alias("home"), "community", F.lit(1).alias("weight"))
-    lists = materialize(
-        links.unionByName(sizes).groupBy("home", "community").agg((-F.sum("weight")).alias("distance"), F.lit(1).alias("entry"))
-    )
+    entries = links.unionByName(sizes).groupBy("home", "community")
+    lists = materialize(entries.agg((-F.sum("weight")).alias("distance"), F.lit(1).alias("entry")))
     ranked = OrderedGroups.measure(lists, "home").annotate(lists, ["distance", "community"], sums=["entry"])
     return ranked.select("home", F.col("running_entry").alias("rank"), "community")
 
 
 def suggestions(posts: DataFrame, places: int = 3) -> DataFrame:
     """An author in n communities knows at most n entries of a list, so its first n + ``places`` are enough."""
-    memberships = materialize(posts.where(has_author()).groupBy("author", "community").agg(F.count("*").alias("posts")))
-    authors = materialize(memberships.groupBy("author").agg(home_community().alias("home"), F.count("*").alias("communities")))
-    wanted = authors.select(
-        "author", "communities", F.explode(F.array("home", F.lit(None))).alias("home")
-    ).select("author", "home", F.explode(F.sequence(F.lit(1).cast("long"), F.col("communities") + places)).alias("rank"))
+    authored = posts.where(has_author())
+    memberships = materialize(authored.groupBy("author", "community").agg(F.count("*").alias("posts")))
+    authors = materialize(
+        memberships.groupBy("author").agg(home_community().alias("home"), F.count("*").alias("communities"))
+    )
+    lists = authors.withColumn("home", F.explode(F.array("home", F.lit(None))))
+    ranks = F.sequence(F.lit(1).cast("long"), F.col("communities") + places)
+    wanted = lists.select("author", "home", F.explode(ranks).alias("rank"))
     offered = lookup(wanted, _ranked_lists(memberships, authors), ["home", "rank"], match_nulls=True)
     new = offered.join(memberships, ["author", "community"], "anti")
     best = new.groupBy("author", "community").agg(F.min(F.struct(F.col("home").isNull(), "rank")).alias("preference"))

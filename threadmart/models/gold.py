@@ -19,9 +19,9 @@ FACT_COLUMNS = (*FACT_KEY, *MEASURES, *TRENDS)
 TREND_ROWS = 7
 
 
-def daily_totals(posts: DataFrame) -> DataFrame:
+def daily_totals(posts: DataFrame, *split_by: str) -> DataFrame:
     """Counts and sums per UTC day of creation and community; null is a day and a community too."""
-    return posts.groupBy(times.utc_day("created_ts").alias("date_day"), "community").agg(
+    return posts.groupBy(times.utc_day("created_ts").alias("date_day"), "community", *split_by).agg(
         F.count("*").alias("posts_count"),
         F.sum("score").alias("total_score"),
         F.sum("num_comments").alias("total_comments"),
@@ -33,6 +33,12 @@ def daily_totals(posts: DataFrame) -> DataFrame:
     )
 
 
+def added_up(partial_totals: DataFrame) -> DataFrame:
+    """One row per day and community from ``daily_totals`` of several parts of silver."""
+    figures = partial_totals.drop(*FACT_KEY).columns
+    return partial_totals.groupBy(*FACT_KEY).agg(*[F.sum(name).alias(name) for name in figures])
+
+
 def current_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_totals(current_posts(spark, data_dir))
 

@@ -1,9 +1,11 @@
 """Silver: the current state of every post."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from threadmart.models.staging import ENVELOPE_COLUMNS, ID_ONLY, castable, sightings, stage
+from threadmart.models.staging import ENVELOPE_COLUMNS, ID_ONLY, castable, is_uncastable, sightings, stage
 from threadmart.operators.ranking import first_per_key
 from threadmart.sources.inputs import read_posts_raw
 
@@ -21,6 +23,8 @@ SILVER_COLUMNS = (
     "post_url",
 )
 
+SIGHTING_KEY = ("run_id", "child_index")
+
 # A sighting that lacks one of these cannot be placed in the star schema.
 REQUIRED_COLUMNS = ("post_id", "community", "ingested_at", "created_ts")
 
@@ -35,6 +39,20 @@ def latest_sightings(staged: DataFrame) -> DataFrame:
     return latest.select(*[name for name in SILVER_COLUMNS if name in staged.columns])
 
 
+def latest_or_set_aside(tidied: DataFrame, required: Sequence[str]) -> DataFrame:
+    """Each post's newest usable sighting, and each unusable sighting once, with its ``reason``.
+
+    A sighting is unusable if it is uncastable or has a null in a ``required`` column. Both kinds
+    are sorted out in one shuffle.
+    """
+    reason = F.when(is_uncastable(), "uncastable")
+    for name in required:
+        reason = reason.when(F.col(name).isNull(), f"missing_{name}")
+    sighting = F.when(F.col("reason").isNotNull(), F.struct(*SIGHTING_KEY))
+    judged = tidied.withColumn("reason", reason).withColumn("_set_aside", sighting)
+    return first_per_key(judged, ["post_id", "_set_aside"], [*_newest_first(), "child_index"]).drop("_set_aside")
+
+
 def keep_newer(stored: DataFrame, incoming: DataFrame, **over_both: Column) -> DataFrame:
     """Of a post's stored and incoming row keep the newer, and the stored one on a tie.
 

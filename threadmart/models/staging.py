@@ -135,7 +135,8 @@ def entries(bronze: DataFrame, texts: tuple[str, ...] = ALL_TEXTS) -> DataFrame:
     listing, unless it is an empty one.
     """
     parsed, posts = _page_expressions(texts)
-    pages = spread(bronze.select(*ENVELOPE_COLUMNS, "raw_response")).withColumn("_parsed", parsed).withColumn("_posts", posts)
+    envelopes = spread(bronze.select(*ENVELOPE_COLUMNS, "raw_response"))
+    pages = envelopes.withColumn("_parsed", parsed).withColumn("_posts", posts)
     page_fault = (
         F.when(F.col("_posts").isNotNull(), None)
         .when(F.col("raw_response").isNull(), "missing")

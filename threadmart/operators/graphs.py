@@ -18,9 +18,7 @@ def follow_to_roots(parents: DataFrame) -> DataFrame:
     into a cycle. Pointers double their reach with every step, so a chain of n takes log n steps.
     """
     scratch = Scratch()
-    state = parents.select(
-        "node", "parent", F.col("parent").alias("reach"), F.lit(1).cast("long").alias("depth"), F.lit(False).alias("done")
-    )
+    state = parents.withColumns({"reach": F.col("parent"), "depth": F.lit(1).cast("long"), "done": F.lit(False)})
     state, progress = scratch.advance(state, open=F.count("*"))
     while progress["open"]:
         ahead = state.select(F.col("node").alias("reach"), F.struct("reach", "depth", "done").alias("ahead"))
@@ -103,7 +101,8 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
             .groupBy("node")
             .agg(F.max("passes").alias("passes"), F.max("earlier").alias("earlier"), F.sum("gain").alias("rank"))
         )
-        ranks, totals = scratch.advance(following, passed=passed, change=F.sum(F.abs(F.col("rank") - F.col("earlier"))))
+        change = F.sum(F.abs(F.col("rank") - F.col("earlier")))
+        ranks, totals = scratch.advance(following, passed=passed, change=change)
         if totals["change"] / count * damping / (1 - damping) < tolerance:
             break
     return ranks.select("node", (F.col("rank") / max(count, 1)).alias("rank"))

@@ -7,6 +7,8 @@ from operator import and_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+AMPLE_SPLITS_PER_CORE = 4
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", match_nulls: bool = False
@@ -29,10 +31,21 @@ def lookup(
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Deal out a file scan that has too few splits to keep the cluster busy.
+    """Deal out the rows of a file scan whose splits would leave most cores idle.
 
-    JSON compresses so well that one small file can hold seconds of parsing. A large input has
-    plenty of splits and passes through without a shuffle.
+    Splits are cut by compressed size, and JSON compresses so well and so unevenly that one of them
+    can hold most of the parsing. With several splits per core that evens out, so a large input
+    passes through without a shuffle.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 0 < scan.rdd.getNumPartitions() <= cores // 2 else scan
+    cores, splits = scan.sparkSession.sparkContext.defaultParallelism, scan.rdd.getNumPartitions()
+    if not 0 < splits < AMPLE_SPLITS_PER_CORE * cores:
+        return scan
+    if splits <= cores // 2 or _largest_split_share(scan) > 1.5 / cores:
+        return scan.repartition(cores)
+    return scan
+
+
+def _largest_split_share(scan: DataFrame) -> float:
+    """Counting needs no payload column, so this costs little more than opening the files."""
+    sizes = [split["count"] for split in scan.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes) if sizes else 0.0

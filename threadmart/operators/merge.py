@@ -1,12 +1,13 @@
 """Changing a stored table by key, at a cost that follows the change rather than the table."""
 
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadmart.operators.joins import lookup
-from threadmart.storage.scratch import scratch_space
+from threadmart.storage.scratch import Scratch, scratch_space
 from threadmart.storage.table import Marks, Partitions, Table
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
@@ -15,7 +16,7 @@ Combine = Callable[[DataFrame, DataFrame], DataFrame]
 def upsert(
     table: Table, incoming: DataFrame, keys: Sequence[str], combine: Combine, marks: Marks | None = None
 ) -> None:
-    """Merge ``incoming`` into ``table`` in one commit. Null keys match each other.
+    """Merge ``incoming``, which has few rows per key, into ``table`` in one commit. Null keys match each other.
 
     ``combine(stored, incoming)`` gets the stored rows of the incoming keys and returns what those
     keys hold from now on; a key that it leaves out is deleted. Only partitions that hold or receive
@@ -24,20 +25,27 @@ def upsert(
     if not table.exists():
         table.replace(combine(incoming.limit(0), incoming), marks)
         return
+
+    def by_key(stored: DataFrame, how: str) -> DataFrame:
+        return lookup(stored, incoming.select(*keys), keys, how, match_nulls=True)
+
     with scratch_space() as scratch:
-        incoming = scratch.keep(incoming)
-        incoming_keys = incoming.select(*keys).distinct()
-        touched, layout = None, table.partitioning
-        if layout:
-            placed = incoming.select(layout.source)
+        if layout := table.partitioning:
+            incoming, touched = keep_with_partitions(scratch, incoming, table)
             if layout.source not in keys:
-                matches = lookup(table.read(), incoming_keys, keys, "semi", match_nulls=True)
-                placed = placed.union(matches.select(layout.source))
-            touched = table.partitions_of(placed)
-        stored = table.read(touched).drop(layout.name) if layout else table.read()
-        untouched = lookup(stored, incoming_keys, keys, "anti", match_nulls=True)
-        merged = combine(lookup(stored, incoming_keys, keys, "semi", match_nulls=True), incoming)
-        table.replace_partitions(untouched.unionByName(merged), touched, marks)
+                touched |= table.partitions_of(by_key(table.read(), "semi"))
+            stored = table.read(touched).drop(layout.name)
+        else:
+            incoming, touched, stored = scratch.keep(incoming), None, table.read()
+        merged = combine(by_key(stored, "semi"), incoming)
+        table.replace_partitions(by_key(stored, "anti").unionByName(merged), touched, marks)
+
+
+def keep_with_partitions(scratch: Scratch, rows: DataFrame, table: Table) -> tuple[DataFrame, set[date | None]]:
+    """Compute ``rows`` once, noting on the way the partitions of ``table`` in which they belong."""
+    # Inside a struct the null partition is collected too.
+    kept, measured = scratch.keep_measured(rows, partitions=F.collect_set(F.struct(table.partitioning.value())))
+    return kept, {partition for (partition,) in measured["partitions"]}
 
 
 def paired(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -52,22 +60,24 @@ def paired(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFram
     return side(before, "before").join(side(after, "after"), "_key", "full").select("_key.*", "before", "after")
 
 
-def apply_differences(
-    table: Table, before: DataFrame, after: DataFrame, keys: Sequence[str], marks: Marks | None = None
-) -> None:
-    """Turn the stored rows ``before`` into ``after``, writing only what is inserted, changed or deleted."""
-    differing = paired(before.select(*after.columns), after, keys).where(~F.col("before").eqNullSafe(F.col("after")))
+def apply_differences(table: Table, wanted: DataFrame, keys: Sequence[str]) -> None:
+    """Make ``table`` hold the ``wanted`` rows, writing only where one is inserted, changed or deleted."""
+    if not table.exists():
+        table.replace(wanted)
+        return
+    pairs = paired(table.read().select(*wanted.columns), wanted, keys)
+    differing = pairs.where(~F.col("before").eqNullSafe(F.col("after")))
     changes = differing.select(*keys, "after.*", F.col("after").isNull().alias("_deleted"))
-    upsert(table, changes, keys, lambda stored, incoming: incoming.where(~F.col("_deleted")).drop("_deleted"), marks)
+    upsert(table, changes, keys, lambda stored, incoming: incoming.where(~F.col("_deleted")).drop("_deleted"))
 
 
 def unseen(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The ``rows`` whose key is not among the ``stored`` rows. ``rows`` is read twice.
+    """The ``rows``, one per key, whose key is not among the ``stored`` rows. ``rows`` is read twice.
 
     The stored keys are first cut down to those in question, so a small batch is checked against a
     large table without shuffling the table.
     """
-    known = lookup(stored.select(*keys), rows.select(*keys).distinct(), keys, "semi").distinct()
+    known = lookup(stored.select(*keys), rows.select(*keys), keys, "semi").distinct()
     return lookup(rows, known, keys, "anti")
 
 

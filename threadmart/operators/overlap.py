@@ -25,7 +25,9 @@ def overlapping_sets(memberships: DataFrame, least_shared: int) -> DataFrame:
     widespread = top_per_key(shareable, ["owner"], [F.desc("reach"), "member"], least_shared - 1)
     held_back = widespread.groupBy("owner").agg(F.collect_list("member").alias("held_back"))
     sizes = memberships.groupBy("owner").agg(F.count("*").alias("size"))
-    owners = materialize(sizes.join(held_back, "owner", "left").withColumn("held_back", F.coalesce("held_back", F.array())))
+    owners = materialize(
+        sizes.join(held_back, "owner", "left").withColumn("held_back", F.coalesce("held_back", F.array()))
+    )
 
     proposing = lookup(shareable, owners, ["owner"]).where(~F.array_contains("held_back", F.col("member")))
     candidates = _count_meetings(proposing.select("owner", "member", "reach"))
@@ -39,7 +41,8 @@ def overlapping_sets(memberships: DataFrame, least_shared: int) -> DataFrame:
 
     pair = ["a", "b", "size_a", "size_b"]
     certain = F.col("met") + F.array_size(F.array_intersect("held_back_a", "held_back_b"))
-    checks = candidates.select(*pair, certain.alias("certain"), F.inline_outer(F.concat(to_check("a", "b"), to_check("b", "a"))))
+    uncertain = F.concat(to_check("a", "b"), to_check("b", "a"))
+    checks = candidates.select(*pair, certain.alias("certain"), F.inline_outer(uncertain))
     return (
         lookup(checks, shareable, ["owner", "member"], "left")
         .groupBy(*pair)

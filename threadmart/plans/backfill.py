@@ -1,6 +1,6 @@
 """Backfills from the historical archive, into silver and from there into a range of the fact."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,10 +9,10 @@ from threadmart.functions import times
 from threadmart.models import archive, gold
 from threadmart.models.silver import SILVER_COLUMNS
 from threadmart.operators.joins import lookup
-from threadmart.operators.merge import append_unseen
+from threadmart.operators.merge import append_unseen, apply_differences
 from threadmart.operators.ranking import without_copies
 from threadmart.plans.builds import build_gold_model, warehouse_with_silver
-from threadmart.plans.incremental import merge_posts, replace_days
+from threadmart.plans.incremental import merge_posts
 from threadmart.sources.inputs import read_post_archive
 from threadmart.storage.warehouse import Warehouse
 
@@ -43,12 +43,18 @@ def _within(first_day: date, last_day: date) -> Column:
 
 
 def backfill_fact(warehouse: Warehouse, first_day: date, last_day: date) -> None:
-    """Redo the fact's days from ``first_day`` to ``last_day`` from silver, reading only their weeks."""
+    """Redo the fact's days from ``first_day`` to ``last_day`` from silver, and correct the trends.
+
+    A changed day moves the trends of the next six rows, however far away they are. Only the months
+    in which some row really changes are written again.
+    """
     if first_day > last_day:
         raise ValueError(f"The range from {first_day} to {last_day} is empty")
-    weeks = F.col("created_week").between(times.week_start(F.lit(first_day)), last_day)
-    totals = gold.daily_totals(warehouse.posts_clean.read().where(weeks)).where(_within(first_day, last_day))
-    replace_days(warehouse.fct_daily_activity, gold.daily_measures(totals), _within(first_day, last_day))
+    start, end = (times.day_start(F.lit(day)) for day in (first_day, last_day + timedelta(days=1)))
+    posts = warehouse.posts_clean.read().where((F.col("created_ts") >= start) & (F.col("created_ts") < end))
+    redone, fact = gold.daily_measures(gold.daily_totals(posts)), warehouse.fct_daily_activity
+    others = fact.read().where(~_within(first_day, last_day)).select(*redone.columns)
+    apply_differences(fact, gold.with_trends(others.unionByName(redone)), gold.FACT_KEY)
 
 
 def fct_backfill_range(
@@ -59,4 +65,5 @@ def fct_backfill_range(
     build_gold_model(warehouse, "fct_daily_activity")
     merge_archive(warehouse, read_post_archive(spark, data_dir))
     backfill_fact(warehouse, first_day, last_day)
-    return warehouse.fct_daily_activity.read().select(*gold.FACT_COLUMNS, _within(first_day, last_day).alias("backfilled"))
+    backfilled = _within(first_day, last_day).alias("backfilled")
+    return warehouse.fct_daily_activity.read().select(*gold.FACT_COLUMNS, backfilled)

@@ -1,7 +1,8 @@
 """Full builds of silver and gold. A build that fails leaves the previous table as it was."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
 from enum import Enum
 from functools import partial
 
@@ -10,24 +11,27 @@ from pyspark.sql import functions as F
 
 from threadmart.models import gold, silver, staging
 from threadmart.operators.merge import append_unseen
-from threadmart.operators.ranking import without_copies
 from threadmart.quality.suites import GOLD_CHECKS, SILVER_CHECKS, check_stored
 from threadmart.session import concurrently
 from threadmart.sources.inputs import read_posts_raw, warehouse_over
 from threadmart.storage.scratch import scratch_space
 from threadmart.storage.warehouse import Warehouse
 
+
+@dataclass(frozen=True)
+class GoldModel:
+    key: tuple[str, ...]
+    from_totals: Callable[[DataFrame], DataFrame]
+
+
 GOLD_MODELS = {
-    "dim_date": gold.calendar,
-    "dim_community": gold.community_dimension,
-    "fct_daily_activity": gold.daily_fact,
+    "dim_date": GoldModel(("date_day",), gold.calendar),
+    "dim_community": GoldModel(("community",), gold.community_dimension),
+    "fct_daily_activity": GoldModel(gold.FACT_KEY, gold.daily_fact),
 }
 
-# Marks: the version of the table below that a table has taken in.
+# Silver marks each write with the version of bronze that it has taken in.
 BRONZE_VERSION = "bronze_version"
-SILVER_VERSION = "silver_version"
-
-SIGHTING_KEY = ("run_id", "child_index")
 
 
 class OnFault(Enum):
@@ -39,37 +43,33 @@ class OnFault(Enum):
 
 
 @contextmanager
-def usable_sightings(
+def staged_posts(
     warehouse: Warehouse, bronze: DataFrame, on_fault: OnFault, required: Sequence[str] = silver.REQUIRED_COLUMNS
 ) -> Iterator[DataFrame]:
-    """Stage ``bronze`` for the length of a ``with`` block.
+    """The latest sighting of each post in ``bronze``, for the length of a ``with`` block.
 
     Under QUARANTINE, sightings with a null in a ``required`` column are set aside too. Bronze is
     then still parsed only once, and a sighting is set aside only once however often it is staged.
     """
     if on_fault is not OnFault.QUARANTINE:
-        yield staging.stage(bronze, strict=on_fault is OnFault.FAIL)
+        yield silver.latest_sightings(staging.stage(bronze, strict=on_fault is OnFault.FAIL))
         return
-    reason = F.when(staging.is_uncastable(), "uncastable")
-    for name in required:
-        reason = reason.when(F.col(name).isNull(), f"missing_{name}")
     with scratch_space() as scratch:
-        judged = scratch.keep(staging.tidy(staging.sightings(bronze)).withColumn("reason", reason))
-        set_aside = without_copies(judged.where(F.col("reason").isNotNull()), *SIGHTING_KEY)
-        append_unseen(warehouse.quarantine("sightings"), set_aside, SIGHTING_KEY)
-        yield judged.where(F.col("reason").isNull())
+        judged = scratch.keep(silver.latest_or_set_aside(staging.tidy(staging.sightings(bronze)), required))
+        is_usable = F.col("reason").isNull()
+        append_unseen(warehouse.quarantine("sightings"), judged.where(~is_usable), silver.SIGHTING_KEY)
+        yield judged.where(is_usable).select(*silver.SILVER_COLUMNS)
 
 
 def build_silver(warehouse: Warehouse, on_fault: OnFault = OnFault.DROP) -> None:
     version = warehouse.bronze.version()
-    with usable_sightings(warehouse, warehouse.bronze.read(version=version), on_fault) as staged:
-        warehouse.posts_clean.replace(silver.latest_sightings(staged), {BRONZE_VERSION: version})
+    with staged_posts(warehouse, warehouse.bronze.read(version=version), on_fault) as posts:
+        warehouse.posts_clean.replace(posts, {BRONZE_VERSION: version})
 
 
 def build_gold_model(warehouse: Warehouse, model: str) -> None:
-    version = warehouse.posts_clean.version()
-    totals = gold.daily_totals(warehouse.posts_clean.read(version=version))
-    getattr(warehouse, model).replace(GOLD_MODELS[model](totals), {SILVER_VERSION: version})
+    totals = gold.daily_totals(warehouse.posts_clean.read())
+    warehouse.model(model).replace(GOLD_MODELS[model].from_totals(totals))
 
 
 def build_gold(warehouse: Warehouse) -> None:
@@ -85,7 +85,7 @@ def warehouse_with_silver(spark: SparkSession, data_dir: str) -> Warehouse:
 def _built_gold_model(spark: SparkSession, data_dir: str, model: str) -> DataFrame:
     warehouse = warehouse_with_silver(spark, data_dir)
     build_gold_model(warehouse, model)
-    return getattr(warehouse, model).read()
+    return warehouse.model(model).read()
 
 
 def posts_clean(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from threadmart.functions import times
 from threadmart.models import gold
-from threadmart.operators.joins import spread
 from threadmart.plans import stages
 from threadmart.plans.builds import GOLD_MODELS, OnFault
 from threadmart.plans.journal import GateFailed, Stage, read_journals, run_stages
@@ -66,7 +65,7 @@ def _run_on_folder(spark: SparkSession, data_dir: str, stops: Collection[str | N
     clock = times.now() if latest is None else times.from_micros(latest)
     with suppress(GateFailed):
         for stop_after in stops:
-            run_daily(Warehouse(spark, warehouse.folder.path), spread(responses), clock, stop_after=stop_after)
+            run_daily(Warehouse(spark, warehouse.folder.path), responses, clock, stop_after=stop_after)
     return warehouse
 
 

@@ -1,11 +1,14 @@
 """Keeping silver and gold current without rebuilding them.
 
-Silver takes sightings in any order and any number of times. Each gold table remembers the version
-of silver that it reflects and catches up on the weeks that changed since, so after a stop
-between two tables the next call does the rest.
+Silver takes sightings in any order and any number of times. Its daily totals are stored per
+partition, so only the partitions that changed are added up again. Gold follows from those totals,
+which are small. Every step works out by itself what is left to do, so after a stop at any point
+the next call does the rest.
 """
 
+from collections.abc import Iterable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,10 +18,11 @@ from threadmart.models import gold, silver
 from threadmart.models.staging import stage
 from threadmart.operators.joins import lookup
 from threadmart.operators.merge import apply_differences, follow_partitions, paired, upsert
-from threadmart.plans.builds import BRONZE_VERSION, SILVER_VERSION, OnFault, build_gold_model, usable_sightings
+from threadmart.plans.builds import BRONZE_VERSION, GOLD_MODELS, OnFault, staged_posts
+from threadmart.session import concurrently
 from threadmart.sources.inputs import read_posts_raw
-from threadmart.storage.table import Marks, Table, among
-from threadmart.storage.warehouse import BY_WEEK, Warehouse
+from threadmart.storage.table import Marks, Table
+from threadmart.storage.warehouse import BY_SEEN_WEEK, Warehouse
 
 # Where the reports cut bronze into an earlier state and increments, unless told otherwise.
 LATE_WEEK_START = times.utc(2025, 1, 6)
@@ -30,56 +34,30 @@ def merge_posts(warehouse: Warehouse, posts: DataFrame, marks: Marks | None = No
     upsert(warehouse.posts_clean, posts, ["post_id"], silver.keep_newer, marks)
 
 
-def merge_bronze(warehouse: Warehouse, bronze: DataFrame, on_fault: OnFault = OnFault.DROP, marks: Marks | None = None) -> None:
-    with usable_sightings(warehouse, bronze, on_fault) as staged:
-        merge_posts(warehouse, silver.latest_sightings(staged), marks)
+def merge_bronze(
+    warehouse: Warehouse, bronze: DataFrame, on_fault: OnFault = OnFault.DROP, marks: Marks | None = None
+) -> None:
+    with staged_posts(warehouse, bronze, on_fault) as posts:
+        merge_posts(warehouse, posts, marks)
 
 
 def merge_numbered_batch(table: Table, bronze: DataFrame, number: int) -> None:
     """Upsert into a silver table that also tells which batch first brought a post and which last changed it."""
-
-    def keep_newer_and_first_batch(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        return silver.keep_newer(stored, incoming, inserted_batch=F.min("inserted_batch"))
-
     batch = F.lit(number).cast("long")
     posts = silver.latest_sightings(stage(bronze)).withColumns({"inserted_batch": batch, "updated_batch": batch})
-    upsert(table, posts, ["post_id"], keep_newer_and_first_batch)
-
-
-def replace_days(fact: Table, measures: DataFrame, replaced: Column, marks: Marks | None = None) -> None:
-    """Put ``measures`` in place of the fact's rows where ``replaced`` holds, and correct the trends.
-
-    A changed day moves the trends of the next six rows, however far away they are. Only the months
-    in which some row really changes are written again.
-    """
-    stored = fact.read()
-    others = stored.where(~F.coalesce(replaced, F.lit(False))).select(*measures.columns)
-    apply_differences(fact, stored, gold.with_trends(others.unionByName(measures)), gold.FACT_KEY, marks)
+    upsert(table, posts, ["post_id"], partial(silver.keep_newer, inserted_batch=F.min("inserted_batch")))
 
 
-def refresh_fact(warehouse: Warehouse) -> None:
-    posts, fact = warehouse.posts_clean, warehouse.fct_daily_activity
-    if not fact.exists():
-        build_gold_model(warehouse, "fct_daily_activity")
-        return
-    version, weeks = posts.version(), posts.partitions_changed_since(fact.mark(SILVER_VERSION) or 0)
-    if weeks:
-        measures = gold.daily_measures(gold.daily_totals(posts.read(weeks)))
-        replace_days(fact, measures, among(times.week_start("date_day"), weeks), {SILVER_VERSION: version})
+def refresh_gold(warehouse: Warehouse, models: Iterable[str] = tuple(GOLD_MODELS)) -> None:
+    """Insert, update and delete the gold rows that silver's changes affect."""
+    week = BY_SEEN_WEEK.name
+    follow_partitions(warehouse.posts_clean, warehouse.daily_totals, lambda posts: gold.daily_totals(posts, week))
+    totals = gold.added_up(warehouse.daily_totals.read().drop(week))
 
+    def refresh(name: str) -> None:
+        apply_differences(warehouse.model(name), GOLD_MODELS[name].from_totals(totals), GOLD_MODELS[name].key)
 
-def refresh_dimensions(warehouse: Warehouse, calendar: bool = True) -> None:
-    """All-time figures are added up from stored daily totals, of which only the changed weeks are redone."""
-    totals, dimension = warehouse.table("gold/daily_totals", BY_WEEK), warehouse.dim_community
-    marks = {SILVER_VERSION: warehouse.posts_clean.version()}
-    follow_partitions(warehouse.posts_clean, totals, gold.daily_totals)
-    revised = gold.community_dimension(totals.read())
-    if dimension.exists():
-        apply_differences(dimension, dimension.read(), revised, ["community"], marks)
-    else:
-        dimension.replace(revised, marks)
-    if calendar:
-        warehouse.dim_date.replace(gold.calendar(totals.read()), marks)
+    concurrently(warehouse.spark, [partial(refresh, name) for name in models])
 
 
 def run_increment(warehouse: Warehouse, on_fault: OnFault = OnFault.QUARANTINE) -> None:
@@ -87,8 +65,7 @@ def run_increment(warehouse: Warehouse, on_fault: OnFault = OnFault.QUARANTINE)
     version, seen = warehouse.bronze.version(), warehouse.posts_clean.mark(BRONZE_VERSION) or 0
     if version > seen:
         merge_bronze(warehouse, warehouse.bronze.added_since(seen), on_fault, {BRONZE_VERSION: version})
-    refresh_fact(warehouse)
-    refresh_dimensions(warehouse)
+    refresh_gold(warehouse)
 
 
 def _before(moment: datetime) -> Column:
@@ -110,23 +87,29 @@ def posts_incremental_merge(
     return table.read().select(*silver.SILVER_COLUMNS, "inserted_batch", "updated_batch")
 
 
+def _take_through(warehouse: Warehouse, bronze: DataFrame, model: str) -> None:
+    merge_bronze(warehouse, bronze)
+    refresh_gold(warehouse, [model])
+
+
 def fact_changes(fact: Table, since_version: int) -> DataFrame:
     """The fact's rows with their ``change_kind``. A row whose averages or trends alone moved is 'kept'."""
+
+    def totals(side: str) -> Column:
+        return F.struct(*[F.col(side)[name].alias(name) for name in gold.TOTALS])
+
     before, after = (fact.read(version=version).select(*gold.FACT_COLUMNS) for version in (since_version, None))
-    earlier, current = (F.struct(*[F.col(side)[name].alias(name) for name in gold.TOTALS]) for side in ("before", "after"))
-    kind = F.when(F.col("before").isNull(), "inserted").when(earlier == current, "kept").otherwise("updated")
+    kind = F.when(F.col("before").isNull(), "inserted").when(totals("before") == totals("after"), "kept")
     remaining = paired(before, after, gold.FACT_KEY).where(F.col("after").isNotNull())
-    return remaining.select(*gold.FACT_KEY, "after.*", kind.alias("change_kind"))
+    return remaining.select(*gold.FACT_KEY, "after.*", kind.otherwise("updated").alias("change_kind"))
 
 
-def fct_incremental_refresh(spark: SparkSession, data_dir: str, increment_from: datetime = INCREMENT_START) -> DataFrame:
-    """Refresh the stored fact from an increment of bronze and tell what that did to each row."""
+def fct_incremental_refresh(spark: SparkSession, data_dir: str, since: datetime = INCREMENT_START) -> DataFrame:
+    """Refresh the stored fact from the bronze ingested ``since`` and tell what that did to each row."""
     bronze, warehouse = read_posts_raw(spark, data_dir), Warehouse.temporary(spark)
-    merge_bronze(warehouse, bronze.where(_before(increment_from)))
-    refresh_fact(warehouse)
+    _take_through(warehouse, bronze.where(_before(since)), "fct_daily_activity")
     earlier = warehouse.fct_daily_activity.version()
-    merge_bronze(warehouse, bronze.where(_from(increment_from)))
-    refresh_fact(warehouse)
+    _take_through(warehouse, bronze.where(_from(since)), "fct_daily_activity")
     return fact_changes(warehouse.fct_daily_activity, earlier)
 
 
@@ -135,20 +118,19 @@ def community_moves(posts: Table, since_version: int) -> DataFrame:
     weeks = posts.partitions_changed_since(since_version)
     before, after = (posts.read(weeks, version).select("post_id", "community") for version in (since_version, None))
     moved = paired(before, after, ["post_id"]).where(~F.col("before").eqNullSafe(F.col("after")))
-    sides = moved.select(F.posexplode(F.array("before", "after")).alias("is_after", "side")).where(F.col("side").isNotNull())
+    sides = moved.unpivot([], ["before", "after"], "state", "side").where(F.col("side").isNotNull())
     return sides.groupBy("side.community").agg(
-        F.count_if(F.col("is_after") == 1).alias("posts_gained"), F.count_if(F.col("is_after") == 0).alias("posts_lost")
+        F.count_if(F.col("state") == "after").alias("posts_gained"),
+        F.count_if(F.col("state") == "before").alias("posts_lost"),
     )
 
 
-def dim_community_incremental(spark: SparkSession, data_dir: str, increment_from: datetime = INCREMENT_START) -> DataFrame:
-    """Upsert the community dimension from an increment of bronze and tell what each gained and lost."""
+def dim_community_incremental(spark: SparkSession, data_dir: str, since: datetime = INCREMENT_START) -> DataFrame:
+    """Upsert the community dimension from the bronze ingested ``since`` and tell what each gained and lost."""
     bronze, warehouse = read_posts_raw(spark, data_dir), Warehouse.temporary(spark)
-    merge_bronze(warehouse, bronze.where(_before(increment_from)))
-    refresh_dimensions(warehouse, calendar=False)
+    _take_through(warehouse, bronze.where(_before(since)), "dim_community")
     earlier = warehouse.posts_clean.version()
-    merge_bronze(warehouse, bronze.where(_from(increment_from)))
-    refresh_dimensions(warehouse, calendar=False)
+    _take_through(warehouse, bronze.where(_from(since)), "dim_community")
     moves = community_moves(warehouse.posts_clean, earlier)
     dimension = lookup(warehouse.dim_community.read(), moves, ["community"], "left", match_nulls=True)
     return dimension.fillna({"posts_gained": 0, "posts_lost": 0})

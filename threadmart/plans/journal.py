@@ -46,9 +46,19 @@ class Journal:
     def has_passed(self, stage: Stage) -> bool:
         return any(entry["stage"] == stage.name and entry["status"] == PASSED for entry in self.entries)
 
-    def record(self, number: int, stage: Stage, status: str, figure: int | None = None, detail: str | None = None) -> None:
-        values = (self.run_id, len(self.entries) + 1, number, stage.name, status, figure, detail, times.now().isoformat())
-        entry = dict(zip(ENTRY.names, values))
+    def record(
+        self, number: int, stage: Stage, status: str, figure: int | None = None, detail: str | None = None
+    ) -> None:
+        entry = {
+            "run_id": self.run_id,
+            "entry_no": len(self.entries) + 1,
+            "stage_no": number,
+            "stage": stage.name,
+            "status": status,
+            "figure": figure,
+            "detail": detail,
+            "recorded_at": times.now().isoformat(),
+        }
         self.folder.publish_json(f"{entry['entry_no']:06}.json", entry)
         self.entries.append(entry)
         log.info("Run %s: %s %s (%s)", self.run_id, stage.name, status, detail or figure)

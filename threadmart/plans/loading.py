@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadmart.functions import times
 from threadmart.functions.json_values import ISO_TIMESTAMPS
 from threadmart.operators.joins import lookup, spread
 from threadmart.operators.merge import append_unseen
@@ -41,11 +42,17 @@ def _append(warehouse: Warehouse, envelopes: DataFrame, rejected: int) -> Load:
     return load
 
 
+def _loaded_batches(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
+    """An envelope is dated by its fetch, so only bronze from the first response's day on is searched."""
+    first_day = responses.agg(times.utc_day(F.min("fetched_at"))).scalar()
+    recent = warehouse.bronze.read().where(F.col("ingest_day") >= first_day)
+    return recent.select(F.col("origin").alias("batch_id")).distinct()
+
+
 def load_responses(warehouse: Warehouse, responses: DataFrame) -> Load:
     """Append an envelope for each fetch of every sound batch that bronze does not hold yet."""
     if warehouse.bronze.exists():
-        loaded = warehouse.bronze.read().select(F.col("origin").alias("batch_id")).distinct()
-        responses = lookup(responses, loaded, ["batch_id"], "anti")
+        responses = lookup(spread(responses), _loaded_batches(warehouse, responses), ["batch_id"], "anti")
     with scratch_space() as scratch:
         decided = scratch.keep(listings.deciding_responses(responses))
         staged = scratch.folder(warehouse.spark).path
@@ -57,7 +64,7 @@ def load_responses(warehouse: Warehouse, responses: DataFrame) -> Load:
 
 def ingest_listings_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the landed responses into bronze and return the new envelopes."""
-    load = load_responses(warehouse_over(spark, data_dir), spread(read_listing_responses(spark, data_dir)))
+    load = load_responses(warehouse_over(spark, data_dir), read_listing_responses(spark, data_dir))
     return load.appended.select(
         F.col("origin").alias("batch_id"),
         "community",
@@ -120,8 +127,9 @@ def merge_files_with_report(warehouse: Warehouse, lines: DataFrame) -> DataFrame
     _insert_new_envelopes(warehouse, checked)
 
     valid = F.col("state") == VALID
-    told = checked.where(F.col("state") != BLANK).select(*LINE_KEY, "state", F.when(valid, F.col("run_id")).alias("run_id"))
-    first_lines = first_per_key(told.where(valid), ["run_id"], LINE_KEY).select("run_id", F.struct(*LINE_KEY).alias("first"))
+    run_id = F.when(valid, F.col("run_id")).alias("run_id")
+    told = checked.where(F.col("state") != BLANK).select(*LINE_KEY, "state", run_id)
+    first_lines = told.where(valid).groupBy("run_id").agg(F.min(F.struct(*LINE_KEY)).alias("first"))
     in_question = lookup(warehouse.bronze.read().select("run_id"), first_lines.select("run_id"), ["run_id"], "semi")
     copies = in_question.groupBy("run_id").agg(F.count("*").alias("bronze_copies"))
     inserted = warehouse.bronze.added_since(before).select("run_id", F.lit(True).alias("is_new"))
@@ -132,7 +140,8 @@ def merge_files_with_report(warehouse: Warehouse, lines: DataFrame) -> DataFrame
         .when(F.struct(*LINE_KEY) == F.col("first"), "inserted")
         .otherwise("repeated")
     )
-    return lookup(told, envelopes, ["run_id"], "left").select(*LINE_KEY, action.alias("action"), "run_id", "bronze_copies")
+    explained = lookup(told, envelopes, ["run_id"], "left")
+    return explained.select(*LINE_KEY, action.alias("action"), "run_id", "bronze_copies")
 
 
 def bronze_idempotent_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,10 +150,7 @@ def bronze_idempotent_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rewrite_bronze(bronze: Table, envelopes: DataFrame) -> None:
-    """Replace bronze by ``envelopes``, laid out by day, unless the written rows turn out to differ.
-
-    Given bronze's own rows, this takes in adopted files and compacts the small files of many loads.
-    """
+    """Replace bronze by ``envelopes``, laid out by day, unless the written rows turn out to differ."""
 
     def fingerprint(rows: DataFrame) -> DataFrame:
         return rows.agg(F.count("*"), F.sum(F.xxhash64(*BRONZE.names).cast("decimal(20, 0)")))
@@ -159,11 +165,20 @@ def rewrite_bronze(bronze: Table, envelopes: DataFrame) -> None:
     bronze.replace(envelopes.select(*STORED_BRONZE.names), audit=audit)
 
 
+def compact_bronze(bronze: Table) -> None:
+    """Join the small files of the days that several loads wrote to. Adopted files call for a full rewrite."""
+    if bronze.snapshot().adopted:
+        rewrite_bronze(bronze, bronze.read())
+    elif days := bronze.fragmented_partitions():
+        bronze.replace_partitions(bronze.read(days), days)
+
+
 def bronze_partition_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store bronze partitioned by day of ingestion and describe each stored partition."""
     bronze = Warehouse.temporary(spark).bronze
     rewrite_bronze(bronze, read_posts_raw(spark, data_dir))
-    return bronze.read().groupBy("ingest_day").agg(
+    days = bronze.read().groupBy("ingest_day")
+    return days.agg(
         F.count("*").alias("envelopes"),
         F.count_distinct("run_id").alias("distinct_envelopes"),
         F.min("ingested_at").alias("first_ingested_at"),

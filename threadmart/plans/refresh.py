@@ -3,7 +3,7 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from threadmart.models import staging
 from threadmart.plans.builds import GOLD_MODELS, OnFault, build_gold, build_silver
@@ -15,6 +15,8 @@ from threadmart.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+MODEL_LAYERS = {staging.VIEW: "staging", "posts_clean": "silver"} | dict.fromkeys(GOLD_MODELS, "gold")
+
 MODEL_REPORT = schema(
     model=TEXT,
     layer=TEXT,
@@ -34,6 +36,20 @@ class RefreshReport:
     tests: DataFrame
 
 
+def _model_line(model: str, layer: str, row_count: int, results: list[Row]) -> dict:
+    own = [result for result in results if result.model == model]
+    return {
+        "model": model,
+        "layer": layer,
+        "materialized": "view" if layer == "staging" else "table",
+        "row_count": row_count,
+        "tests_run": len(own),
+        "tests_failed": sum(not result.passed for result in own),
+        "failures": sum(result.failures for result in own),
+        "run_passed": all(result.passed for result in results),
+    }
+
+
 def full_refresh(warehouse: Warehouse, on_fault: OnFault = OnFault.DROP) -> RefreshReport:
     """Unlike the daily run this has no gates: a failed test is reported, but its tables stay published."""
     spark = warehouse.spark
@@ -44,14 +60,8 @@ def full_refresh(warehouse: Warehouse, on_fault: OnFault = OnFault.DROP) -> Refr
     checked = check_stored(warehouse, SILVER_CHECKS + GOLD_CHECKS)
     staged_rows, results = concurrently(spark, [view.count, checked.collect])
     passed = all(result.passed for result in results)
-    models = [(staging.VIEW, "staging", "view"), ("posts_clean", "silver", "table")]
-    models += [(model, "gold", "table") for model in GOLD_MODELS]
-    summary = []
-    for model, layer, materialized in models:
-        own = [result for result in results if result.model == model]
-        rows = own[0].rows_tested if own else staged_rows
-        failed, failures = sum(not result.passed for result in own), sum(result.failures for result in own)
-        summary.append(dict(zip(MODEL_REPORT.names, (model, layer, materialized, rows, len(own), failed, failures, passed))))
+    row_counts = {staging.VIEW: staged_rows} | {result.model: result.rows_tested for result in results}
+    summary = [_model_line(model, layer, row_counts[model], results) for model, layer in MODEL_LAYERS.items()]
 
     model_report, test_report = warehouse.table("reports/models"), warehouse.table("reports/tests")
     model_report.replace(local_rows(spark, summary, MODEL_REPORT).coalesce(1))

@@ -37,7 +37,7 @@ def silver_stage(warehouse: Warehouse, on_fault: builds.OnFault) -> int:
 def gold_model_stage(warehouse: Warehouse, model: str) -> int:
     """Build one gold table and count its rows."""
     builds.build_gold_model(warehouse, model)
-    return getattr(warehouse, model).read().count()
+    return warehouse.model(model).read().count()
 
 
 def gold_stage(warehouse: Warehouse) -> int:

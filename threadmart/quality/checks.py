@@ -52,12 +52,10 @@ def dq_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         ("watchlist", read_watchlist(spark, data_dir), "community"),
     ]
     failures = [
-        repeated_values(rows, column).select(
-            F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), F.col(column).alias("key_value"), "n_rows"
-        )
+        repeated_values(rows, column).select(F.lit(table), F.lit(column), column, "n_rows")
         for table, rows, column in keys
     ]
-    return reduce(DataFrame.unionByName, failures)
+    return reduce(DataFrame.union, failures).toDF("table_name", "column_name", "key_value", "n_rows")
 
 
 def dq_unique_combination(spark: SparkSession, data_dir: str) -> DataFrame:

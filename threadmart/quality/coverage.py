@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmart.functions import times
-from threadmart.models.silver import REQUIRED_COLUMNS
+from threadmart.models.silver import REQUIRED_COLUMNS, SIGHTING_KEY
 from threadmart.models.staging import ID_ONLY, stage
 from threadmart.operators.ordered import OrderedGroups
 from threadmart.operators.quantiles import distribution, nearest_rank
@@ -45,7 +45,7 @@ def page_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def arrival_delays(bronze: DataFrame) -> DataFrame:
-    first = first_per_key(_staged_with(bronze, *REQUIRED_COLUMNS), ["post_id"], ["ingested_at", "run_id", "child_index"])
+    first = first_per_key(_staged_with(bronze, *REQUIRED_COLUMNS), ["post_id"], ["ingested_at", *SIGHTING_KEY])
     delay = times.floor_div(times.micros_between("created_ts", "ingested_at"), 1_000_000)
     delays = distribution(first.select("community", delay.alias("delay")), "community", "delay")
     return delays.groupBy("community").agg(

@@ -92,4 +92,4 @@ def evaluate(checks: Sequence[Check], tables: dict[str, DataFrame]) -> DataFrame
 def check_stored(warehouse: Warehouse, checks: Sequence[Check]) -> DataFrame:
     """Evaluate ``checks`` on the tables as they are stored."""
     names = {name for check in checks for name in (check.model, check.parent) if name}
-    return evaluate(checks, {name: getattr(warehouse, name).read() for name in names})
+    return evaluate(checks, {name: warehouse.model(name).read() for name in names})

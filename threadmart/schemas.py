@@ -22,6 +22,10 @@ def schema(**columns: DataType) -> StructType:
     return StructType([StructField(name, kind) for name, kind in columns.items()])
 
 
+def part_of(whole: StructType, *names: str) -> StructType:
+    return StructType([whole[name] for name in names])
+
+
 # One envelope per fetched page. ``params`` and ``raw_response`` hold JSON text.
 BRONZE = schema(run_id=TEXT, ingested_at=INSTANT, source=TEXT, community=TEXT, params=TEXT, raw_response=TEXT)
 BRONZE_JSON_COLUMNS = ("params", "raw_response")

@@ -28,7 +28,8 @@ def land_responses(responses: DataFrame, folder: str) -> None:
     )
     # Ranges keep a small folder in one file and share a crowded one among tasks.
     ranged = placed.repartitionByRange(tasks, "community_key", "fetch_day", "fetch_id")
-    ranged.write.mode("append").options(**json_values.ISO_TIMESTAMPS).partitionBy("community_key", "fetch_day").json(folder)
+    writer = ranged.write.mode("append").partitionBy("community_key", "fetch_day")
+    writer.options(**json_values.ISO_TIMESTAMPS).json(folder)
 
 
 def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,7 +41,7 @@ def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
 def arrivals(landed: DataFrame) -> DataFrame:
     # An empty name is stored as the null partition.
     community = F.url_decode(F.coalesce("community_key", F.lit("")))
-    parsed = landed.select(community.alias("community"), "fetch_day", "body", json_values.parse("body").alias("document"))
+    parsed = landed.withColumns({"community": community, "document": json_values.parse("body")})
     return (
         parsed.withColumn("entries", json_values.array_length("document", CHILDREN))
         .groupBy("community", "fetch_day")

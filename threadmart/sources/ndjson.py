@@ -57,9 +57,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     declared type. Store the result before filtering it: Spark would copy the parsing into the filter.
     """
     payloads = ", ".join(f"{name}: string" for name in BRONZE_JSON_COLUMNS)
-    parsed = lines.withColumns(
-        {"_document": json_values.parse("line_text"), "_texts": json_values.parse_as("line_text", f"struct<{payloads}>")}
-    )
+    texts = json_values.parse_as("line_text", f"struct<{payloads}>")
+    parsed = lines.withColumns({"_document": json_values.parse("line_text"), "_texts": texts})
+    keys = F.map_keys(json_values.at("_document", "", "map<string, struct<>>"))
     columns = {name: _read_column(name) for name in BRONZE.names}
     state = F.when(F.ltrim("line_text", F.lit(_JSON_WHITE_SPACE)) == "", BLANK)
     for _, acceptable in columns.values():
@@ -68,7 +68,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         *lines.columns,
         state.otherwise(VALID).alias("state"),
         *[value.alias(name) for name, (value, _) in columns.items()],
-        F.array_size(F.map_keys(json_values.at("_document", "", "map<string, struct<>>"))).cast("long").alias("key_count"),
+        F.array_size(keys).cast("long").alias("key_count"),
         json_values.array_length("_document", f".raw_response{CHILDREN}").alias("child_count"),
     )
 

@@ -7,14 +7,17 @@ snapshot file then names the folders that make up the table::
     <table>/data/write=<id>/[<partition>=<day>/]part-*.parquet
     <table>/snapshots/0000000007.json
 
-Until its snapshot exists a write is invisible. Nothing is deleted, so earlier versions stay
-readable. A table takes one writer at a time.
+Until its snapshot exists a write is invisible. Spark reads and writes all rows; only the list of
+folders is kept here. Nothing is deleted, so a reader is never cut off by a writer. A table takes
+one writer at a time.
 """
 
 import uuid
+from collections import Counter
 from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -99,11 +102,23 @@ class Table:
         """The partitions in which ``rows`` belong. There are at most as many as calendar days."""
         return {row[0] for row in rows.select(self.partitioning.value()).distinct().collect()}
 
+    def fragmented_partitions(self) -> set[date | None]:
+        """The partitions that several writes have added to."""
+        writes = Counter(_partition_of(folder) for folder in self.snapshot().folders)
+        return {partition for partition, count in writes.items() if count > 1}
+
     def current_paths(self) -> list[str]:
         """The folders that hold the newest version, for tools that read plain files."""
         snapshot = self.snapshot()
         return [(self.folder / "data" / folder).path for folder in snapshot.folders] + snapshot.adopted
 
+    def obsolete_paths(self) -> list[str]:
+        """The folders of superseded and failed writes. They may be removed while no job is running."""
+        data, used = self.folder / "data", set(self.snapshot().folders)
+        used_in_part = {folder.partition("/")[0] for folder in used} - used
+        partitions = {f"{write}/{partition}" for write in used_in_part for partition in (data / write).names()}
+        return sorted((data / folder).path for folder in (set(data.names()) | partitions) - used_in_part - used)
+
     def adopt(self, path: str, schema: StructType) -> None:
         """Make existing files part of an append-only table, without copying or changing them."""
         base = self.snapshot()
@@ -136,11 +151,10 @@ class Table:
         target = self.folder / "data" / name
         if self.partitioning:
             column = self.partitioning.name
-            rows = rows.drop(column)
             # Rebalancing gives few files per partition and splits a crowded one over many tasks.
-            laid_out = rows.select("*", self.partitioning.value()).hint("rebalance", column)
+            laid_out = rows.withColumn(column, self.partitioning.value()).hint("rebalance", column)
             laid_out.write.format(self.file_format).partitionBy(column).save(target.path)
-            written = [f"{name}/{partition}" for partition in target.names()]
+            rows, written = rows.drop(column), [f"{name}/{partition}" for partition in target.names()]
         else:
             rows.write.format(self.file_format).save(target.path)
             written = [name]
@@ -166,10 +180,7 @@ class Table:
         if not scans:
             nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in stored]
             return spark.range(1).select(*nulls).select("*", *derived).limit(0)
-        rows, *others = scans
-        for other in others:
-            rows = rows.unionByName(other)
-        return rows
+        return reduce(DataFrame.unionByName, scans)
 
 
 def among(day: Column, partitions: Partitions) -> Column:

@@ -1,6 +1,7 @@
 """The tables of one warehouse, their places and their partitioning."""
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from threadmart.functions.times import month_start, utc_day, week_start
@@ -10,6 +11,8 @@ from threadmart.storage.folder import Folder
 from threadmart.storage.scratch import scratch_folder
 from threadmart.storage.table import Partitioning, Table
 
+TABLE_AREAS = ("bronze", "silver", "gold", "live", "quarantine", "reports", "exports")
+
 # Stored bronze also tells which batch or file brought each envelope.
 STORED_BRONZE = StructType(list(BRONZE)).add("origin", TEXT)
 
@@ -23,8 +26,9 @@ def by_week_of(moment: str, name: str = "week") -> Partitioning:
 
 
 BY_INGEST_DAY = by_day_of("ingested_at", "ingest_day")
-# Posts are seen again mostly while they are young, so an increment touches few of these weeks.
-BY_CREATED_WEEK = by_week_of("created_ts", "created_week")
+# A post that is on a page today was on it at the last fetch too, however old the post is. An
+# increment therefore touches only the latest of the weeks in which posts were last seen.
+BY_SEEN_WEEK = by_week_of("ingested_at", "seen_week")
 BY_WEEK = Partitioning("week_start", "date_day", week_start)
 BY_MONTH = Partitioning("month_start", "date_day", month_start)
 
@@ -35,7 +39,8 @@ class Warehouse:
         self.spark = spark
         self.folder = Folder(spark, path)
         self.bronze = self.table("bronze/posts_raw", BY_INGEST_DAY)
-        self.posts_clean = self.table("silver/posts_clean", BY_CREATED_WEEK)
+        self.posts_clean = self.table("silver/posts_clean", BY_SEEN_WEEK)
+        self.daily_totals = self.table("silver/daily_totals", Partitioning("seen_week", "seen_week", F.col))
         self.dim_date = self.table("gold/dim_date")
         self.dim_community = self.table("gold/dim_community")
         self.fct_daily_activity = self.table("gold/fct_daily_activity", BY_MONTH)
@@ -52,5 +57,19 @@ class Warehouse:
     def table(self, name: str, partitioning: Partitioning | None = None, file_format: str = "parquet") -> Table:
         return Table(self.folder / name, partitioning, file_format)
 
+    def model(self, name: str) -> Table:
+        """The silver or gold table of that name."""
+        return {
+            "posts_clean": self.posts_clean,
+            "dim_date": self.dim_date,
+            "dim_community": self.dim_community,
+            "fct_daily_activity": self.fct_daily_activity,
+        }[name]
+
     def quarantine(self, name: str) -> Table:
         return self.table(f"quarantine/{name}")
+
+    def obsolete_paths(self) -> list[str]:
+        """The folders that no table needs any more. The library itself never removes them."""
+        tables = [f"{area}/{name}" for area in TABLE_AREAS for name in (self.folder / area).names()]
+        return [path for name in tables for path in self.table(name).obsolete_paths()]

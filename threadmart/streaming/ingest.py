@@ -1,11 +1,10 @@
 """Streams into bronze and silver. Both merges are idempotent, so repeating a batch needs no bookkeeping."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from threadmart.models.silver import SILVER_COLUMNS, latest_sightings
+from threadmart.models.silver import SILVER_COLUMNS
 from threadmart.operators.joins import spread
-from threadmart.plans.builds import OnFault, usable_sightings
+from threadmart.plans.builds import OnFault, staged_posts
 from threadmart.plans.incremental import merge_posts
 from threadmart.plans.loading import merge_files
 from threadmart.schemas import BATCH_LINES, BRONZE, BRONZE_JSON_COLUMNS
@@ -20,8 +19,8 @@ def _merge_lines(warehouse: Warehouse, batch: MicroBatch) -> None:
 
 
 def _merge_envelopes(warehouse: Warehouse, batch: MicroBatch) -> None:
-    with usable_sightings(warehouse, batch.rows, OnFault.QUARANTINE, required=["post_id"]) as staged:
-        merge_posts(warehouse, latest_sightings(staged))
+    with staged_posts(warehouse, batch.rows, OnFault.QUARANTINE, required=["post_id"]) as posts:
+        merge_posts(warehouse, posts)
 
 
 LINES_TO_BRONZE = StreamJob("lines_to_bronze", BATCH_LINES, _merge_lines)
@@ -30,12 +29,12 @@ BRONZE_TO_SILVER = StreamJob("bronze_to_silver", BRONZE, _merge_envelopes)
 
 def stream_ndjson_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the batch files into an empty bronze table, each envelope once, and return that table."""
-    bronze = replayed(spark, LINES_TO_BRONZE, read_batch_lines(spark, data_dir), F.col("file_name")).bronze
+    bronze = replayed(LINES_TO_BRONZE, read_batch_lines(spark, data_dir), "file_name").bronze.read()
     entries = child_count("raw_response").alias("child_count")
-    return bronze.read().select("run_id", "ingested_at", "ingest_day", "source", "community", *BRONZE_JSON_COLUMNS, entries)
+    return bronze.select("run_id", "ingested_at", "ingest_day", "source", "community", *BRONZE_JSON_COLUMNS, entries)
 
 
 def stream_posts_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream bronze into silver, setting uncastable and id-less sightings aside, and return silver."""
-    warehouse = replayed(spark, BRONZE_TO_SILVER, read_posts_raw(spark, data_dir), F.unix_micros("ingested_at"))
+    warehouse = replayed(BRONZE_TO_SILVER, read_posts_raw(spark, data_dir), "ingested_at")
     return warehouse.posts_clean.read().select(*SILVER_COLUMNS)

@@ -4,7 +4,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from threadmart.operators.merge import Combine, unseen, upsert
+from threadmart.operators.merge import Combine, upsert
 from threadmart.operators.ranking import without_copies
 from threadmart.storage.scratch import scratch_space
 from threadmart.storage.table import Table
@@ -27,10 +27,11 @@ def accumulate(
     ledger's partitions for the batch's own times are searched. The target is committed first, with
     the batch's number: a repeated batch finds either that number or its rows in the ledger.
     """
+    new = without_copies(rows, row_id)
+    if ledger.exists():
+        new = new.join(ledger.read(ledger.partitions_of(batch.rows)), row_id, "anti")
     with scratch_space() as scratch:
-        new = scratch.keep(without_copies(rows, row_id))
-        if ledger.exists():
-            new = unseen(new, ledger.read(ledger.partitions_of(new)), [row_id])
+        new = scratch.keep(new)
         if batch.is_new_to(target):
             upsert(target, summarize(new), keys, combine, batch.marks)
         ledger.append(new.select(row_id, ledger.partitioning.source))

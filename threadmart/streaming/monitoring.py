@@ -10,10 +10,9 @@ from threadmart.operators.joins import lookup, spread
 from threadmart.operators.merge import append_unseen
 from threadmart.operators.ranking import without_copies
 from threadmart.quality.freshness import FRESH_FOR, FRESH_HOURS
-from threadmart.schemas import BRONZE, LISTING_RESPONSES
+from threadmart.schemas import BRONZE, LISTING_RESPONSES, part_of
 from threadmart.sources.inputs import read_listing_responses, read_posts_raw
 from threadmart.sources.listings import FETCH, child_count, is_refusal
-from threadmart.storage.scratch import scratch_space
 from threadmart.storage.table import Table, among
 from threadmart.storage.warehouse import Warehouse, by_day_of, by_week_of
 from threadmart.streaming.ledger import accumulate
@@ -39,8 +38,10 @@ def _added_up(windows: DataFrame) -> DataFrame:
 def _window_counts(arrivals: DataFrame) -> DataFrame:
     """Envelopes are counted per slide first, so that counts rather than envelopes are copied into 13 windows."""
     slide = timedelta(hours=SLIDE_HOURS)
-    slides = arrivals.groupBy(times.period_start(times.period_number("ingested_at", slide), slide).alias("slide"), "community")
-    counted = slides.agg(F.count("*").alias("envelopes"), F.coalesce(F.sum("children"), F.lit(0)).alias("children"))
+    slide_start = times.period_start(times.period_number("ingested_at", slide), slide)
+    counted = arrivals.groupBy(slide_start.alias("slide"), "community").agg(
+        F.count("*").alias("envelopes"), F.coalesce(F.sum("children"), F.lit(0)).alias("children")
+    )
     windowed = counted.withColumn("window", F.window("slide", f"{FRESH_HOURS} hours", f"{SLIDE_HOURS} hours"))
     return _added_up(windowed.withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")}))
 
@@ -94,7 +95,7 @@ def _joined_stretches(stored: DataFrame, new: DataFrame) -> DataFrame:
 def _merge_stretches(warehouse: Warehouse, batch: MicroBatch) -> None:
     accumulate(
         batch,
-        _arrivals(batch.rows).select("run_id", "ingested_at", "community"),
+        _arrivals(batch.rows),
         row_id="run_id",
         ledger=warehouse.table("live/fresh_stretches_ledger", by_week_of("ingested_at")),
         target=stretches_table(warehouse),
@@ -114,7 +115,8 @@ def recoveries(responses: DataFrame) -> DataFrame:
     instants = responses.groupBy(*FETCH, "fetched_at").agg(success_id)
     own_minute = times.period_number("fetched_at", RECOVERY_WITHIN)
     minutes = F.when(F.col("success_id").isNull(), F.array(own_minute)).otherwise(F.array(own_minute, own_minute - 1))
-    later = Window.partitionBy(*FETCH, "minute").orderBy(F.desc("fetched_at")).rowsBetween(Window.unboundedPreceding, -1)
+    backwards = Window.partitionBy(*FETCH, "minute").orderBy(F.desc("fetched_at"))
+    later = backwards.rowsBetween(Window.unboundedPreceding, -1)
     success = F.when(F.col("success_id").isNotNull(), F.struct("success_id", F.col("fetched_at").alias("at")))
     recovered = (
         instants.withColumn("minute", F.explode(minutes))
@@ -138,19 +140,20 @@ def recoveries_table(warehouse: Warehouse) -> Table:
 def _merge_recoveries(warehouse: Warehouse, batch: MicroBatch) -> None:
     """Keep the responses that matter, then match again the days on which the batch can change something."""
     seen, matches = warehouse.table("live/throttle_responses", by_day_of("fetched_at")), recoveries_table(warehouse)
-    relevant = batch.rows.where(is_refusal() | (F.col("http_status") == 200))
-    with scratch_space() as scratch:
-        new = scratch.keep(without_copies(relevant.select("fetch_id", *FETCH, "fetched_at", is_refusal().alias("is_refusal")), "fetch_id"))
-        reach = F.explode(F.array("fetched_at", times.shifted("fetched_at", -RECOVERY_WITHIN))).alias("fetched_at")
-        days = seen.partitions_of(new.select(reach))
-        append_unseen(seen, new, ["fetch_id"], days)
+    relevant = batch.rows.where(is_refusal() | (F.col("http_status") == 200)).withColumn("is_refusal", is_refusal())
+    reach = F.explode(F.array("fetched_at", times.shifted("fetched_at", -RECOVERY_WITHIN)))
+    days = seen.partitions_of(relevant.select(reach.alias("fetched_at")))
+    append_unseen(seen, without_copies(relevant, "fetch_id"), ["fetch_id"], days)
     context = seen.read(days | {day + timedelta(days=1) for day in days})
     matches.replace_partitions(recoveries(context).where(among(matches.partitioning.value(), days)), days)
 
 
-FRESHNESS_WINDOWS = StreamJob("freshness_windows", BRONZE, _merge_windows)
-FRESH_STRETCHES = StreamJob("fresh_stretches", BRONZE, _merge_stretches)
-THROTTLE_RECOVERIES = StreamJob("throttle_recoveries", LISTING_RESPONSES, _merge_recoveries)
+_ARRIVAL = ("run_id", "ingested_at", "community")
+_RESPONSE = ("fetch_id", *FETCH, "fetched_at", "http_status")
+
+FRESHNESS_WINDOWS = StreamJob("freshness_windows", part_of(BRONZE, *_ARRIVAL, "raw_response"), _merge_windows)
+FRESH_STRETCHES = StreamJob("fresh_stretches", part_of(BRONZE, *_ARRIVAL), _merge_stretches)
+THROTTLE_RECOVERIES = StreamJob("throttle_recoveries", part_of(LISTING_RESPONSES, *_RESPONSE), _merge_recoveries)
 
 
 def read_windows(warehouse: Warehouse) -> DataFrame:
@@ -159,7 +162,8 @@ def read_windows(warehouse: Warehouse) -> DataFrame:
 
 def read_stretches(warehouse: Warehouse) -> DataFrame:
     fresh_until = times.shifted("last_ingested_at", FRESH_FOR).alias("fresh_until")
-    return stretches_table(warehouse).read().select("community", "first_ingested_at", "last_ingested_at", fresh_until, "envelopes")
+    stretches = stretches_table(warehouse).read()
+    return stretches.select("community", "first_ingested_at", "last_ingested_at", fresh_until, "envelopes")
 
 
 def read_recoveries(warehouse: Warehouse) -> DataFrame:
@@ -169,15 +173,14 @@ def read_recoveries(warehouse: Warehouse) -> DataFrame:
 
 def stream_freshness_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream bronze into counts of envelopes and entries per community and sliding 26-hour window."""
-    return read_windows(replayed(spark, FRESHNESS_WINDOWS, read_posts_raw(spark, data_dir), F.unix_micros("ingested_at")))
+    return read_windows(replayed(FRESHNESS_WINDOWS, read_posts_raw(spark, data_dir), "ingested_at"))
 
 
 def stream_ingest_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream bronze into each community's stretches of unbroken freshness; between them lie the outages."""
-    return read_stretches(replayed(spark, FRESH_STRETCHES, read_posts_raw(spark, data_dir), F.unix_micros("ingested_at")))
+    return read_stretches(replayed(FRESH_STRETCHES, read_posts_raw(spark, data_dir), "ingested_at"))
 
 
 def stream_throttle_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the responses into one row per refused request, with the success that followed it, if any."""
-    responses = read_listing_responses(spark, data_dir)
-    return read_recoveries(replayed(spark, THROTTLE_RECOVERIES, responses, F.unix_micros("fetched_at")))
+    return read_recoveries(replayed(THROTTLE_RECOVERIES, read_listing_responses(spark, data_dir), "fetched_at"))

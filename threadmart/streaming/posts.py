@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from threadmart.models import archive, gold
 from threadmart.operators.merge import follow_partitions, upsert
-from threadmart.schemas import POST_ARCHIVE
+from threadmart.schemas import POST_ARCHIVE, part_of
 from threadmart.sources.inputs import read_post_archive
 from threadmart.storage.table import Table
-from threadmart.storage.warehouse import BY_CREATED_WEEK, BY_WEEK, Warehouse, by_week_of
+from threadmart.storage.warehouse import BY_WEEK, Warehouse, by_week_of
 from threadmart.streaming.ledger import accumulate
 from threadmart.streaming.runner import MicroBatch, StreamJob, replayed
 
@@ -17,12 +17,19 @@ def daily_activity_table(warehouse: Warehouse) -> Table:
     return warehouse.table("live/daily_activity", BY_WEEK)
 
 
+def _daily_figures(posts: DataFrame) -> DataFrame:
+    return gold.daily_measures(gold.daily_totals(archive.dated(posts)))
+
+
+def _later_visit(stored: DataFrame, new: DataFrame) -> DataFrame:
+    return archive.latest_visits(stored.unionByName(new))
+
+
 def _merge_daily_activity(warehouse: Warehouse, batch: MicroBatch) -> None:
     """A visit may move its post to another day or community, so the weeks that changed are added up anew."""
-    posts = warehouse.table("live/latest_visits", BY_CREATED_WEEK)
-    visits = batch.rows.select("post_id", *archive.VISIT_ORDER, "community", "created_ts", "score", "num_comments")
-    upsert(posts, archive.latest_posts(visits), ["post_id"], lambda stored, new: archive.latest_visits(stored.unionByName(new)))
-    follow_partitions(posts, daily_activity_table(warehouse), lambda rows: gold.daily_measures(gold.daily_totals(archive.dated(rows))))
+    posts = warehouse.table("live/latest_visits", by_week_of("created_ts"))
+    upsert(posts, archive.latest_posts(batch.rows), ["post_id"], _later_visit)
+    follow_partitions(posts, daily_activity_table(warehouse), _daily_figures)
 
 
 def tracker_table(warehouse: Warehouse) -> Table:
@@ -72,8 +79,12 @@ def _merge_tracker(warehouse: Warehouse, batch: MicroBatch) -> None:
     )
 
 
-DAILY_ACTIVITY = StreamJob("daily_activity", POST_ARCHIVE, _merge_daily_activity)
-POST_TRACKER = StreamJob("post_tracker", POST_ARCHIVE, _merge_tracker)
+_VISIT = ("post_id", *archive.VISIT_ORDER, "score")
+
+DAILY_ACTIVITY = StreamJob(
+    "daily_activity", part_of(POST_ARCHIVE, *_VISIT, "num_comments", "community", "created_ts"), _merge_daily_activity
+)
+POST_TRACKER = StreamJob("post_tracker", part_of(POST_ARCHIVE, *_VISIT, "selftext"), _merge_tracker)
 
 
 def read_daily_activity(warehouse: Warehouse) -> DataFrame:
@@ -81,7 +92,8 @@ def read_daily_activity(warehouse: Warehouse) -> DataFrame:
 
 
 def read_tracker(warehouse: Warehouse) -> DataFrame:
-    return tracker_table(warehouse).read().select(
+    tracks = tracker_table(warehouse).read()
+    return tracks.select(
         "post_id",
         "visits",
         "first_seen_at",
@@ -96,9 +108,9 @@ def read_tracker(warehouse: Warehouse) -> DataFrame:
 
 def stream_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the visits into daily figures, in which a newer visit replaces its post's earlier one."""
-    return read_daily_activity(replayed(spark, DAILY_ACTIVITY, read_post_archive(spark, data_dir), F.unix_micros("ingested_at")))
+    return read_daily_activity(replayed(DAILY_ACTIVITY, read_post_archive(spark, data_dir), "ingested_at"))
 
 
 def stream_post_tracker(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the visits into one row per post: its first, peak and latest score, and when it was taken down."""
-    return read_tracker(replayed(spark, POST_TRACKER, read_post_archive(spark, data_dir), F.unix_micros("ingested_at")))
+    return read_tracker(replayed(POST_TRACKER, read_post_archive(spark, data_dir), "ingested_at"))

@@ -3,10 +3,11 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from threadmart.schemas import INSTANT
 from threadmart.storage.scratch import scratch_space
 from threadmart.storage.table import Marks, Table
 from threadmart.storage.warehouse import Warehouse
@@ -35,7 +36,10 @@ class MicroBatch:
 
 @dataclass(frozen=True)
 class StreamJob:
-    """``merge`` may be given a batch again after a stop at any point, and must then end in the same state."""
+    """``merge`` may be given a batch again after a stop at any point, and must then end in the same state.
+
+    Spark prunes no columns from inside a batch, so ``schema`` names only those that the job needs.
+    """
 
     name: str
     schema: StructType
@@ -56,8 +60,9 @@ def run_stream(
 
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": MAX_BYTES_PER_BATCH}
     # By default the file source ignores files that are a week older than the newest one.
-    reader = warehouse.spark.readStream.schema(job.schema).options(recursiveFileLookup=True, maxFileAge="36500d", **limit)
-    writer = reader.parquet(inbox).writeStream.foreachBatch(merge).option("checkpointLocation", progress.path)
+    reader = warehouse.spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d", **limit)
+    arriving = reader.schema(job.schema).parquet(inbox)
+    writer = arriving.writeStream.foreachBatch(merge).option("checkpointLocation", progress.path)
     query = (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
     try:
         query.awaitTermination()
@@ -65,8 +70,9 @@ def run_stream(
         query.stop()
 
 
-def _delivery_number(rows: DataFrame, position: Column, deliveries: int) -> Column:
-    """Cut ``position`` into ranges of about equal size. A sample places the cuts; no row is left out."""
+def _delivery_number(rows: DataFrame, order: str, deliveries: int) -> Column:
+    """Cut the column ``order`` into ranges of about equal size. A sample places the cuts; no row is left out."""
+    position = F.unix_micros(order) if rows.schema[order].dataType == INSTANT else F.col(order)
     sample = rows.select(position).dropna().orderBy(F.rand(seed=0)).limit(_SAMPLE_ROWS).collect()
     ordered = sorted(row[0] for row in sample)
     cuts = [ordered[len(ordered) * part // deliveries] for part in range(1, deliveries)] if ordered else []
@@ -74,16 +80,17 @@ def _delivery_number(rows: DataFrame, position: Column, deliveries: int) -> Colu
 
 
 def replay(
-    job: StreamJob, warehouse: Warehouse, rows: DataFrame, position: Column, deliveries: int = REPLAY_DELIVERIES
+    job: StreamJob, warehouse: Warehouse, rows: DataFrame, order: str, deliveries: int = REPLAY_DELIVERIES
 ) -> None:
-    """Feed a stored table to a job in ascending ranges of ``position``, a number or a text.
+    """Feed a stored table to a job in ascending ranges of the column ``order``.
 
     This is how a new stream catches up on history. The stream stops after each delivery and
     resumes from its checkpoint for the next.
     """
+    rows = rows.select(*job.schema.names)
     with scratch_space() as scratch:
         waiting, inbox = scratch.folder(warehouse.spark), scratch.folder(warehouse.spark).create()
-        numbered = rows.withColumn("delivery", _delivery_number(rows, position, deliveries))
+        numbered = rows.withColumn("delivery", _delivery_number(rows, order, deliveries))
         numbered.write.partitionBy("delivery").parquet(waiting.path)
         names = sorted(waiting.names(), key=lambda name: int(name.partition("=")[2]))
         for name in names:
@@ -93,8 +100,8 @@ def replay(
             job.merge(warehouse, MicroBatch(rows, job.name, 0))
 
 
-def replayed(spark: SparkSession, job: StreamJob, rows: DataFrame, position: Column) -> Warehouse:
+def replayed(job: StreamJob, rows: DataFrame, order: str) -> Warehouse:
     """A temporary warehouse into which ``rows`` have been streamed."""
-    warehouse = Warehouse.temporary(spark)
-    replay(job, warehouse, rows, position)
+    warehouse = Warehouse.temporary(rows.sparkSession)
+    replay(job, warehouse, rows, order)
     return warehouse
