@@ -1,14 +1,15 @@
 """Small inputs for tests. All posts, authors and damaged payloads here are made up."""
 
 import json
-import random
-from datetime import date, datetime, timedelta, timezone
+from collections.abc import Iterable, Sequence
+from datetime import datetime, timezone
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from threadmart import schemas
 from threadmart.session import local_rows
@@ -27,14 +28,17 @@ def at(text: str) -> datetime:
 
 
 def post(post_id: str | None, created: str = "2025-01-10", **fields) -> dict:
-    return {"id": post_id, "title": "Title", "score": 1, "num_comments": 0, "created_utc": at(created).timestamp(), **fields}
+    usual = {"title": "Title", "score": 1, "num_comments": 0, "created_utc": at(created).timestamp()}
+    return {"id": post_id, **usual, **fields}
 
 
 def listing(*posts: dict) -> str:
     return json.dumps({"data": {"children": [{"data": fields} for fields in posts]}}, ensure_ascii=False)
 
 
-def envelope(run_id: str, payload: str | None, ingested: str | None = "2025-01-19", community: str | None = "News") -> dict:
+def envelope(
+    run_id: str, payload: str | None, ingested: str | None = "2025-01-19", community: str | None = "News"
+) -> dict:
     return {
         "run_id": run_id,
         "ingested_at": ingested and at(ingested),
@@ -46,8 +50,17 @@ def envelope(run_id: str, payload: str | None, ingested: str | None = "2025-01-1
 
 
 def response(fetch_id: int, batch_id: str, community: str, status: int | None, body: str | None, **fields) -> dict:
-    usual = {"params": '{"limit": 5}', "attempt": 1, "fetched_at": at("2025-01-20")}
-    return {"fetch_id": fetch_id, "batch_id": batch_id, "community": community, "http_status": status, "body": body, **usual, **fields}
+    return {
+        "fetch_id": fetch_id,
+        "batch_id": batch_id,
+        "community": community,
+        "params": '{"limit": 5}',
+        "attempt": 1,
+        "fetched_at": at("2025-01-20"),
+        "http_status": status,
+        "body": body,
+        **fields,
+    }
 
 
 def lines(file_name: str, *texts: str | dict) -> list[dict]:
@@ -57,7 +70,9 @@ def lines(file_name: str, *texts: str | dict) -> list[dict]:
     ]
 
 
-def visit(snapshot_id: int, post_id: str | None, ingested: str = "2024-12-01", created: str | None = "2024-11-01", **fields) -> dict:
+def visit(
+    snapshot_id: int, post_id: str | None, ingested: str = "2024-12-01", created: str | None = "2024-11-01", **fields
+) -> dict:
     times = {"ingested_at": at(ingested), "created_ts": created and at(created)}
     return {"snapshot_id": snapshot_id, "post_id": post_id, "community": "News", **times, **fields}
 
@@ -66,6 +81,12 @@ def frame(spark: SparkSession, table: str, rows: list[dict]) -> DataFrame:
     return local_rows(spark, rows, SCHEMAS[table])
 
 
+def rows_of(spark: SparkSession, columns: str, rows: Iterable[Sequence]) -> DataFrame:
+    """Tuples under a layout such as 'key string, value long'."""
+    layout = StructType.fromDDL(columns)
+    return local_rows(spark, [dict(zip(layout.names, row)) for row in rows], layout)
+
+
 def write_parquet(path: Path, table: str, rows: list[dict]) -> str:
     pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(SCHEMAS[table])), path)
     return str(path)
@@ -76,114 +97,3 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
     for table in SCHEMAS:
         write_parquet(folder / f"{table}.parquet", table, tables.get(table, []))
     return str(folder)
-
-
-COMMUNITIES = ["News", "news", "NEWS", "news ", "Été", "art", "a/b=c%", "", "007"]
-TEXTS = [None, "", " ", "　Tea ", "red red fox", "Red owl 2024", "fox, owl & tea!", "[removed]", "[deleted]", "{}", "жук 🐞"]
-NUMBERS = [0, 1, 2, 3, 7, 40, -2, None]
-ODD_NUMBERS = [5.0, "12", "-3", "+4", 1.5, "1.2k", "", "5.0", 10**20, True, {"n": 1}, [1]]
-ODD_PAYLOADS = [None, "", '{"data": {"children": [', "[]", "null", '{"data": {"children": {}}}', '{"data": {"children": []}}']
-
-
-def _with_copies(chance: random.Random, rows: list[dict]) -> list[dict]:
-    rows = rows + chance.sample(rows, len(rows) // 8) + rows[:1] * (len(rows) // 3)
-    return chance.sample(rows, len(rows))
-
-
-def _moment(chance: random.Random, start: str, days: int, step: timedelta) -> datetime:
-    """Few distinct moments, so that ties and exact boundaries are common."""
-    return at(start) + step * chance.randrange(timedelta(days=days) // step)
-
-
-def _payload(chance: random.Random) -> str | None:
-    if chance.random() < 0.1:
-        return chance.choice(ODD_PAYLOADS)
-    children = []
-    for _ in range(chance.randint(1, 5)):
-        fields = {
-            "id": chance.choice([None, "hot", "hot", "HOT", *[f"p{number}" for number in range(150)]]),
-            "title": chance.choice([*TEXTS, 404, True, {"text": "x"}]),
-            "selftext": chance.choice(TEXTS),
-            "url": chance.choice([None, "/c/news/", "https://a.example/"]),
-            "score": chance.choice(NUMBERS * 8 + ODD_NUMBERS),
-            "num_comments": chance.choice(NUMBERS * 8 + ODD_NUMBERS),
-            "is_self": chance.choice([True, False, None] * 10 + ["TRUE", "yes", 1]),
-            "created_utc": chance.choice([_moment(chance, "2024-12-10", 35, timedelta(hours=12)).timestamp()] * 20 + [None, 1.7e12]),
-        }
-        children.append(chance.choice([{"data": fields}] * 40 + [None, 7, {"data": {}}, {"data": "x"}]))
-    return json.dumps({"data": {"children": children}}, ensure_ascii=chance.random() < 0.5)
-
-
-def _odd_bronze(chance: random.Random) -> list[dict]:
-    rows = [envelope(f"r{number}", _payload(chance), None, chance.choice([*COMMUNITIES, None])) for number in range(160)]
-    for row in rows[8:]:
-        row["ingested_at"] = _moment(chance, "2025-01-01", 19, timedelta(hours=13)) + chance.choice([0, 0, 1]) * timedelta(microseconds=1)
-    return _with_copies(chance, rows)
-
-
-def _odd_responses(chance: random.Random) -> list[dict]:
-    rows = []
-    for batch in range(30):
-        for community in chance.sample(COMMUNITIES, 2):
-            for attempt in sorted(chance.choices([1, 1, 2, 3, 4], k=chance.randint(1, 4))):
-                status = chance.choice([200] * 12 + [429, 429, 403, 403, 304, 500, None])
-                moment = at("2025-01-20T23:59") + timedelta(days=batch % 3, seconds=30 * chance.randrange(6))
-                rows.append(response(len(rows), f"b{batch}", community, status, _payload(chance), attempt=attempt, fetched_at=moment))
-    return _with_copies(chance, rows)
-
-
-def _odd_lines(chance: random.Random) -> list[dict]:
-    def line() -> str | dict:
-        moments = ["2025-01-21T10:00:00Z", "2025-01-21T23:30:00.250000-02:00", None] * 8 + ["2025-02-30T00:00:00Z", "2025-01-21", 5]
-        fields = {
-            "run_id": chance.choice([f"n{chance.randrange(40)}"] * 24 + ["r1", "r2", "r0", None, 3]),
-            "ingested_at": chance.choice(moments),
-            "community": chance.choice(COMMUNITIES * 4 + [None, ["x"]]),
-            "params": chance.choice([{"limit": 5}, None, 5]),
-            "raw_response": chance.choice([json.loads(listing(post("a", title="жук 🐞"), post("b")))] * 5 + [None, [], listing(post("c"))]),
-        }
-        return chance.choice([fields] * 30 + ["", " \t", "[]", '{"run_id": "cut', '{"run_id": "x"} trailing'])
-
-    return [row for number in range(25) for row in lines(f"file{number}", *[line() for _ in range(chance.randint(1, 5))])]
-
-
-def _odd_archive(chance: random.Random) -> list[dict]:
-    ids = [f"p{number}" for number in range(500)]
-    links = ["https://A.example/x?ref=1", "HTTP://www.a.example:80/x#top", "https://a.example/x", "http://www./", "ftp://a.example", None]
-    rows = []
-    for post_id in ids + ["hot"] * 120 + [None] * 5:
-        created = _moment(chance, "2024-09-01", 105, timedelta(hours=8)) if chance.random() < 0.9 else at("2024-11-20")
-        fields = {
-            "community": chance.choice(COMMUNITIES),
-            "author": chance.choice([None, "[deleted]", "", "bot", "bot", "Bot", *[f"u{number}" for number in range(60)]]),
-            "permalink": chance.choice([f"/{post_id}"] * 20 + ["/shared", None]),
-            "url": chance.choice([*links, f"https://b.example/{chance.randrange(60)}", "/shared", *[f"/{chance.choice(ids)}"] * 6]),
-            "is_self": chance.choice([False] * 5 + [True, None]),
-        }
-        for _ in range(chance.randint(1, 3)):
-            changing = {
-                "ingested_at": created + timedelta(hours=8 * chance.randrange(6)),
-                "created_ts": chance.choice([created] * 12 + [None, created - timedelta(days=9)]),
-                "title": chance.choice(TEXTS),
-                "selftext": chance.choice(TEXTS[-4:]),
-                "score": chance.choice(NUMBERS),
-                "num_comments": chance.choice(NUMBERS),
-            }
-            rows.append({"snapshot_id": len(rows), "post_id": post_id, **fields, **changing})
-    return _with_copies(chance, rows)
-
-
-def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
-    """All five tables, thick with nulls, ties, copies, hot keys and malformed values."""
-    chance = random.Random(seed)
-    watchlist = [
-        {"community": name, "topic": chance.choice(["arts", "world", None]), "page_limit": 5, "added_on": date(2024, 1, 1), "is_active": active}
-        for name, active in [("News", True), ("NEWS", False), ("été", True), ("art", None), ("silent", True), ("silent", True)]
-    ]
-    return {
-        "posts_raw": _odd_bronze(chance),
-        "listing_responses": _odd_responses(chance),
-        "batch_lines": _odd_lines(chance),
-        "post_archive": _odd_archive(chance),
-        "watchlist": watchlist,
-    }

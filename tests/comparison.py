@@ -1,8 +1,10 @@
 """Comparing a Spark result with expected rows or with a query's SQL statement."""
 
+import io
 import json
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from datetime import datetime, timezone
 
 import duckdb
@@ -70,4 +72,11 @@ def assert_matches_statement(frame: DataFrame, name: str, data_dir: str, free_co
     columns = [column for column in frame.columns if column not in free_columns]
     expected = run_sql(data_dir, statement(name))
     assert all(list(row) == columns for row in expected[:1])
-    assert_same_rows([_comparable(row, columns) for row in records(frame)], [_comparable(row, columns) for row in expected])
+    actual = [_comparable(row, columns) for row in records(frame)]
+    assert_same_rows(actual, [_comparable(row, columns) for row in expected])
+
+
+def physical_plan(frame: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()

@@ -2,7 +2,8 @@ import os
 
 import pytest
 
-from tests.builders import odd_tables, write_tables
+from tests.builders import write_tables
+from tests.odd_tables import odd_tables
 from threadmart.session import build_session
 from threadmart.storage.warehouse import Warehouse
 

@@ -1,4 +1,4 @@
-"""Every query with a SQL statement returns what that statement does, on usual and on odd tables."""
+"""Every query with a SQL statement returns what that statement does, on usual, odd and empty tables."""
 
 from concurrent.futures import ThreadPoolExecutor
 
@@ -91,7 +91,7 @@ FREE_COLUMNS = ("raw_value", "line_text")
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, data_dir, odd_dir):
+def comparisons(request, spark, data_dir, odd_dir, empty_dir):
     """Run the selected cases side by side, as each is too small to keep Spark busy.
 
     On the odd tables every larger group counts as hot, so both ways of windowing are covered.
@@ -101,7 +101,7 @@ def comparisons(request, spark, data_dir, odd_dir):
         session = spark.newSession()
         if tables == "odd":
             session.conf.set(HOT_GROUP_ROWS_SETTING, "5")
-        folder = odd_dir if tables == "odd" else data_dir
+        folder = {"usual": data_dir, "odd": odd_dir, "empty": empty_dir}[tables]
         assert_matches_statement(query(session, folder), query.__name__, folder, FREE_COLUMNS)
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
@@ -111,6 +111,6 @@ def comparisons(request, spark, data_dir, odd_dir):
 
 
 @pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
-@pytest.mark.parametrize("tables", ["usual", "odd"])
+@pytest.mark.parametrize("tables", ["usual", "odd", "empty"])
 def test_query_matches_its_statement(comparisons, query, tables):
     comparisons[query, tables].result()

@@ -81,6 +81,11 @@ def json_type(value: Column) -> Column:
     return F.try_element_at(names, _type_code(value))
 
 
+def string_content(value: Column) -> Column:
+    """A string's content; null for every other value, since only a string can be cast to binary."""
+    return value.try_cast("binary").cast("string")
+
+
 def scalar_text(value: Column) -> Column:
     """A string's content, or the text of a number or boolean. Null for null, objects and arrays."""
     return F.when(~_type_code(value).isin("OBJ", "ARR"), value.try_cast("string"))

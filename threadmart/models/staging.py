@@ -91,7 +91,15 @@ def _cast_values(data: Column) -> Column:
     )
 
 
-def _irregular_post(cast: Column, texts: Sequence[str]) -> Column:
+def _text(data: Column, key: str, index: Column) -> Column:
+    """A parsed number has lost its trailing zeros, so the text of other scalars is taken from the page."""
+    path = F.format_string(f"${CHILDREN}[%d].data.{key}", index)
+    on_page = F.call_function("get_json_object", F.col("raw_response"), path)
+    is_scalar = json_values.scalar_text(data[key]).isNotNull()
+    return F.coalesce(json_values.string_content(data[key]), F.when(is_scalar, on_page))
+
+
+def _irregular_post(cast: Column, index: Column, texts: Sequence[str]) -> Column:
     """A scalar that gave no value is a fault. Missing values, nulls, objects and arrays are just null."""
     data, typed = cast["data"], {key: cast[key] for key in TYPED_KEYS}
     typed["created_utc"] = F.when(cast["created_utc"].between(*EPOCH_RANGE), cast["created_utc"])
@@ -102,7 +110,7 @@ def _irregular_post(cast: Column, texts: Sequence[str]) -> Column:
         )
         for key, value in typed.items()
     ]
-    strings = {name: json_values.scalar_text(data[TEXT_KEYS[name]]) for name in texts}
+    strings = {name: _text(data, TEXT_KEYS[name], index) for name in texts}
     return _post(strings, typed, F.array_compact(F.array(*faults)))
 
 
@@ -122,7 +130,7 @@ def _page_expressions(texts: tuple[str, ...]) -> tuple[Column, Column]:
     exact = json_values.at(json_values.parse("raw_response"), CHILDREN, exact_type)
     cast = F.transform(exact, lambda child: _cast_values(child["data"]))
     posts = F.when(regular, F.transform(children, lambda child: _regular_post(child["data"], texts))).otherwise(
-        F.transform(cast, lambda values: _irregular_post(values, texts))
+        F.transform(cast, lambda values, index: _irregular_post(values, index, texts))
     )
     return parsed, posts
 

@@ -39,14 +39,14 @@ def _read_column(name: str) -> tuple[Column, Column]:
     value = json_values.at("_document", f".{name}")
     if name in BRONZE_JSON_COLUMNS:
         text = json_values.fitting_value(F.col("_texts"))[name]
-        # Only a string can be cast to binary; unlike other values it has lost its quotes.
+        # Unlike other values, a string has lost its quotes.
         is_string = json_values.at("_document", f".{name}", "binary").isNotNull()
         return F.when(is_string, json_values.json_literal(text)).otherwise(text), F.lit(True)
-    kind = F.coalesce(json_values.json_type(value), F.lit("null"))
-    typed = F.when(kind == "string", value.cast("string"))
+    typed = json_values.string_content(value)
     if BRONZE[name].dataType == INSTANT:
         typed = parse_iso_instant(typed)
-    return typed, typed.isNotNull() if name == "run_id" else typed.isNotNull() | (kind == "null")
+    is_absent = value.isNull() | F.is_variant_null(value)
+    return typed, typed.isNotNull() if name == "run_id" else typed.isNotNull() | is_absent
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:

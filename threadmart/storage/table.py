@@ -169,17 +169,17 @@ class Table:
             raise FileNotFoundError(f"{self.folder.path} has not been built yet")
         spark, data = self.folder.spark, self.folder / "data"
         stored = StructType.fromJson(snapshot.schema)
-        derived = [self.partitioning.value()] if self.partitioning else []
+        full, derived = stored, []
+        if self.partitioning:
+            full, derived = StructType(list(stored)).add(self.partitioning.name, "date"), [self.partitioning.value()]
         scans = []
         if snapshot.folders:
-            full = StructType(list(stored)).add(self.partitioning.name, "date") if self.partitioning else stored
             reader = spark.read.format(self.file_format).schema(full).option("basePath", data.path)
             scans.append(reader.load([(data / folder).path for folder in snapshot.folders]).select(*full.names))
         for path in snapshot.adopted:
             scans.append(spark.read.format(self.file_format).schema(stored).load(path).select(*stored.names, *derived))
         if not scans:
-            nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in stored]
-            return spark.range(1).select(*nulls).select("*", *derived).limit(0)
+            return spark.range(0).select(*[F.lit(None).cast(column.dataType).alias(column.name) for column in full])
         return reduce(DataFrame.unionByName, scans)
 
 
