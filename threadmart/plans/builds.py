@@ -30,8 +30,9 @@ GOLD_MODELS = {
     "fct_daily_activity": GoldModel(gold.FACT_KEY, gold.daily_fact),
 }
 
-# Silver marks each write with the version of bronze that it has taken in.
+# Silver's marks: the version of bronze and the number of backfills that it has taken in.
 BRONZE_VERSION = "bronze_version"
+BACKFILLS = "backfills"
 
 
 class OnFault(Enum):
@@ -62,9 +63,13 @@ def staged_posts(
 
 
 def build_silver(warehouse: Warehouse, on_fault: OnFault = OnFault.DROP) -> None:
-    version = warehouse.bronze.version()
+    """Rebuild silver from all of bronze. Backfilled posts came in no envelope, so they are carried over."""
+    version, table = warehouse.bronze.version(), warehouse.posts_clean
+    backfills = table.mark(BACKFILLS) or 0
     with staged_posts(warehouse, warehouse.bronze.read(version=version), on_fault) as posts:
-        warehouse.posts_clean.replace(posts, {BRONZE_VERSION: version})
+        if backfills:
+            posts = silver.keep_newer(posts, table.read().where(F.col("run_id").isNull()).select(*posts.columns))
+        table.replace(posts, {BRONZE_VERSION: version, BACKFILLS: backfills})
 
 
 def build_gold_model(warehouse: Warehouse, model: str) -> None:

@@ -16,7 +16,7 @@ from threadmart.storage.warehouse import Warehouse
 
 def freshness_gate(warehouse: Warehouse, clock: datetime | None = None) -> int:
     """The number of recent bronze rows at ``clock``, by default now. Fails if there is none."""
-    recent = recent_rows(warehouse.bronze.read(), clock)
+    recent = recent_rows(warehouse.bronze.read(), clock) if warehouse.bronze.exists() else 0
     if not recent:
         raise GateFailed(f"Bronze received nothing in the last {FRESH_HOURS} hours", figure=0)
     return recent

@@ -27,14 +27,20 @@ LINES_TO_BRONZE = StreamJob("lines_to_bronze", BATCH_LINES, _merge_lines)
 BRONZE_TO_SILVER = StreamJob("bronze_to_silver", BRONZE, _merge_envelopes)
 
 
+def read_bronze(warehouse: Warehouse) -> DataFrame:
+    columns = ("run_id", "ingested_at", "ingest_day", "source", "community", *BRONZE_JSON_COLUMNS)
+    return warehouse.bronze.read().select(*columns, child_count("raw_response").alias("child_count"))
+
+
+def read_silver(warehouse: Warehouse) -> DataFrame:
+    return warehouse.posts_clean.read().select(*SILVER_COLUMNS)
+
+
 def stream_ndjson_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the batch files into an empty bronze table, each envelope once, and return that table."""
-    bronze = replayed(LINES_TO_BRONZE, read_batch_lines(spark, data_dir), "file_name").bronze.read()
-    entries = child_count("raw_response").alias("child_count")
-    return bronze.select("run_id", "ingested_at", "ingest_day", "source", "community", *BRONZE_JSON_COLUMNS, entries)
+    return read_bronze(replayed(LINES_TO_BRONZE, read_batch_lines(spark, data_dir), "file_name"))
 
 
 def stream_posts_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream bronze into silver, setting uncastable and id-less sightings aside, and return silver."""
-    warehouse = replayed(BRONZE_TO_SILVER, read_posts_raw(spark, data_dir), "ingested_at")
-    return warehouse.posts_clean.read().select(*SILVER_COLUMNS)
+    return read_silver(replayed(BRONZE_TO_SILVER, read_posts_raw(spark, data_dir), "ingested_at"))
