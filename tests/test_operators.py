@@ -13,7 +13,7 @@ from tests.builders import rows_of
 from tests.comparison import assert_same_rows, physical_plan, tuples
 from threadmart.operators import graphs, overlap, quantiles
 from threadmart.operators.joins import AMPLE_SPLITS_PER_CORE, lookup, spread
-from threadmart.operators.ordered import HOT_GROUP_ROWS_SETTING, OrderedGroups
+from threadmart.operators.ordered import HOT_GROUP_ROWS_SETTING, Along, OrderedGroups
 
 
 def test_lookup_matches_nulls_only_when_asked(spark):
@@ -63,12 +63,18 @@ def test_ordered_groups_give_the_same_whole_or_in_slices(spark, settings, hot_ab
         expected += [(*row, labels[at], labels[at + 2], running[at], running[-1]) for at, row in enumerate(group)]
 
     shuffled = rows_of(spark, "key string, step long, label string, amount long", chance.sample(rows, len(rows)))
-    groups = OrderedGroups.measure(shuffled, "key")
-    annotated = groups.annotate(shuffled, ["step"], previous=["label"], following=["label"], sums=["amount"])
+    groups = OrderedGroups.of(shuffled, "key")
+    annotated = groups.annotate(Along(["step"], previous=["label"], following=["label"], sums=["amount"]))
     assert (groups.slices > 1) == (hot_above == 10)
     assert_same_rows(tuples(annotated), expected)
 
 
+def test_every_hot_group_is_found_however_many_there_are(spark, settings):
+    settings({HOT_GROUP_ROWS_SETTING: 2})
+    groups = OrderedGroups.of(spark.range(9_000).withColumn("key", F.col("id") % 3_000), "key")
+    assert groups.hot_keys.count() == 3_000
+
+
 def test_quantiles_are_exact(spark):
     chance = random.Random(2)
     values = {f"of {size}": sorted(chance.randint(-9, 30) for _ in range(size)) for size in (1, 2, 19, 20, 21, 300)}

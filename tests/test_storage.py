@@ -91,10 +91,30 @@ def test_rows_added_since_a_version(table, events):
     assert days_by_key(table.added_since(version)) == {"b": 1}
 
 
+def test_the_newest_version_is_found_among_any_number(table):
+    for version in range(1, 35):
+        (table.folder / "snapshots").publish_json(f"{version:010}.json", {"version": version})
+        assert table.version() == table.snapshot().version == version
+
+
+@pytest.mark.parametrize("partitioning", [None, by_day_of("moment")], ids=["whole", "by day"])
+def test_compaction_waits_for_enough_writes_and_keeps_rows_and_marks(warehouse, events, partitioning):
+    table, folders = warehouse.table("live/events", partitioning), []
+    for number, key in enumerate("abc"):
+        table.append(events(**{key: 1}), {"batch": number})
+        table.compact(most_writes=2)
+        folders.append(len(table.current_paths()))
+    assert folders == [1, 2, 1] and table.mark("batch") == 2
+    assert_same_rows(tuples(table.read(), "key"), [("a",), ("b",), ("c",)])
+
+
 def test_an_upsert_moves_rows_and_leaves_other_partitions_alone(table, events):
+    def overwrite(stored, incoming):
+        return stored.join(incoming, "key", "anti").unionByName(incoming)
+
     table.replace(events(a=1, b=1, c=2, d=None))
     version = table.version()
-    merge.upsert(table, events(a=3, e=None), ["key"], lambda stored, incoming: incoming)
+    merge.upsert(table, events(a=3, e=None), ["key"], overwrite)
     assert days_by_key(table.read()) == {"a": 3, "b": 1, "c": 2, "d": None, "e": None}
     assert table.partitions_changed_since(version) == {date(2025, 1, 1), date(2025, 1, 3), None}
 

@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.builders import at, envelope, frame, response, write_parquet
+from tests.builders import at, envelope, frame, lines, response, write_parquet
 from tests.comparison import assert_matches_statement, tuples
 from tests.odd_tables import odd_tables
 from threadmart.storage.table import Table
@@ -49,6 +49,13 @@ def restarts_to_catch_up(job, warehouse, inbox: str) -> int:
     return 0
 
 
+def two_deliveries(table: str, rows: list[dict]) -> list[list[dict]]:
+    """Batch files come whole and by name, since bronze keeps what came first. All other rows come shuffled."""
+    if table == "batch_lines":
+        return [[row for row in rows if (row["file_name"] < "file17") == early] for early in (True, False)]
+    return [rows[: len(rows) // 3], rows[len(rows) // 3 :]]
+
+
 @pytest.fixture(scope="module")
 def disturbed_runs(spark, odd_dir, tmp_path_factory):
     """The streams run side by side, as each is too small to keep Spark busy."""
@@ -58,7 +65,7 @@ def disturbed_runs(spark, odd_dir, tmp_path_factory):
         rows, inbox = odd_tables()[table], folder / "inbox"
         warehouse = DyingWarehouse(spark.newSession(), str(folder / "warehouse"))
         inbox.mkdir()
-        for number, delivery in enumerate([rows[: len(rows) // 3], rows[len(rows) // 3 :]]):
+        for number, delivery in enumerate(two_deliveries(table, rows)):
             write_parquet(inbox / f"{number}.parquet", table, delivery)
             assert restarts_to_catch_up(job, warehouse, str(inbox)) > 0
         assert_matches_statement(read(warehouse), name, odd_dir)
@@ -77,6 +84,13 @@ def deliver(job, warehouse, table: str, number: int, *rows: dict) -> None:
     job.merge(warehouse, MicroBatch(batch, "stream", number))
 
 
+def test_a_file_that_comes_out_of_turn_adds_only_new_envelopes(warehouse):
+    job, table = ingest.LINES_TO_BRONZE, "batch_lines"
+    deliver(job, warehouse, table, 0, *lines("b", {"run_id": "both", "source": "b"}))
+    deliver(job, warehouse, table, 1, *lines("a", {"run_id": "both", "source": "a"}, {"run_id": "new", "source": "a"}))
+    assert sorted(tuples(ingest.read_bronze(warehouse), "run_id", "source")) == [("both", "b"), ("new", "a")]
+
+
 def test_a_late_envelope_joins_two_stretches(warehouse):
     job = monitoring.FRESH_STRETCHES
     deliver(job, warehouse, "posts_raw", 0, envelope("a", None, "2025-01-01"), envelope("c", None, "2025-01-03T04:00"))

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmart.functions import times
-from threadmart.models.archive import archived_posts, dated, identified, latest_posts, latest_visits
+from threadmart.models.archive import VISIT_ORDER, archived_posts, dated, identified, latest_posts, latest_visits
 from threadmart.operators.joins import lookup
-from threadmart.operators.ordered import OrderedGroups
+from threadmart.operators.ordered import Along, Annotate, OrderedGroups
 from threadmart.operators.quantiles import distribution, median
 from threadmart.sources.inputs import read_post_archive
 from threadmart.storage.scratch import materialize
@@ -18,11 +18,9 @@ def scored(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("score").isNotNull())
 
 
-def velocity(visits: DataFrame) -> DataFrame:
-    visits = scored(identified(visits)).select("post_id", "ingested_at", "snapshot_id", "score", "num_comments")
-    posts = OrderedGroups.measure(visits, "post_id")
-    steps = latest_visits(posts.colocate(visits), ["post_id", "ingested_at"])
-    pairs = posts.annotate(steps, ["ingested_at"], previous=["ingested_at", "score", "num_comments"])
+def _gains(visits: DataFrame, annotate: Annotate) -> DataFrame:
+    steps = latest_visits(visits, ["post_id", "ingested_at"])
+    pairs = annotate(steps, Along(["ingested_at"], previous=["ingested_at", "score", "num_comments"]))
     change = F.col("score") - F.col("previous_score")
     hours = times.micros_between("previous_ingested_at", "ingested_at") / times.micros(timedelta(hours=1))
     return pairs.where(F.col("previous_ingested_at").isNotNull()).select(
@@ -36,26 +34,35 @@ def velocity(visits: DataFrame) -> DataFrame:
     )
 
 
+def velocity(visits: DataFrame) -> DataFrame:
+    """Each scored visit against the post's scored visit before it."""
+    visits = scored(identified(visits)).select("post_id", *VISIT_ORDER, "score", "num_comments")
+    return OrderedGroups.of(visits, "post_id").apply(_gains)
+
+
 def score_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each post gained in score and comments between two visits, and how fast."""
     return velocity(read_post_archive(spark, data_dir))
 
 
-def as_known_at(posts: DataFrame, visits: DataFrame, cutoff: Column) -> DataFrame:
-    """Add to each post, as ``known``, its latest visit up to and including ``cutoff``; null without one."""
-    visits = visits.select("post_id", "ingested_at", "snapshot_id", "score")
-    cutoffs = posts.select("post_id", cutoff.alias("cutoff"))
-    in_time = lookup(visits, cutoffs, ["post_id"]).where(F.col("ingested_at") <= F.col("cutoff"))
-    known = latest_visits(in_time).select("post_id", F.struct("ingested_at", "score").alias("known"))
-    return posts.join(known, "post_id", "left")
+def as_known_at(posts: DataFrame, visits: DataFrame, counts: Column) -> DataFrame:
+    """Add to each post, as ``known``, the latest of its visits that ``counts``; null without one.
+
+    ``counts`` may look at the post's columns and at the struct ``visit``.
+    """
+    seen = identified(visits).select("post_id", F.struct(*VISIT_ORDER, "score").alias("visit"))
+    known = F.max(F.when(counts, F.col("visit"))).alias("known")
+    return lookup(seen, posts, ["post_id"]).groupBy(*posts.columns).agg(known)
 
 
 def _dated_scores(visits: DataFrame) -> DataFrame:
-    return materialize(dated(latest_posts(visits)).select("post_id", "community", "created_ts", "score"))
+    return dated(latest_posts(visits)).select("post_id", "community", "created_ts", "score")
 
 
 def score_at_age(visits: DataFrame, age: timedelta) -> DataFrame:
-    posts = as_known_at(_dated_scores(visits), scored(visits), times.shifted("created_ts", age))
+    """Each post's last known score at ``age``, beside its latest."""
+    in_time = F.col("visit.ingested_at") <= times.shifted("created_ts", age)
+    posts = as_known_at(_dated_scores(visits), visits, in_time & F.col("visit.score").isNotNull())
     return posts.select(
         "post_id",
         "community",
@@ -73,9 +80,9 @@ def score_after_one_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def restatements(visits: DataFrame) -> DataFrame:
     day = times.utc_day("created_ts")
-    last_moment = times.shifted(times.day_start(day), timedelta(days=1, microseconds=-1))
+    by_midnight = times.utc_day("visit.ingested_at") <= day
     return (
-        as_known_at(_dated_scores(visits), visits, last_moment)
+        as_known_at(_dated_scores(visits), visits, by_midnight)
         .groupBy("community", day.alias("date_day"))
         .agg(
             F.count("known").alias("early_posts"),

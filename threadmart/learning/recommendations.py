@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from threadmart.analytics.authors import home_community
 from threadmart.learning.split import TRAINING_END, is_training
 from threadmart.models.archive import archived_posts, has_author
-from threadmart.operators.joins import lookup
-from threadmart.operators.ordered import OrderedGroups
+from threadmart.operators.joins import lookup, spread
+from threadmart.operators.ordered import Along, OrderedGroups
 from threadmart.operators.ranking import top_per_key
 from threadmart.storage.scratch import materialize
 
@@ -28,7 +28,7 @@ def _ranked_lists(memberships: DataFrame, authors: DataFrame) -> DataFrame:
     sizes = memberships.select(F.lit(None).cast("string").alias("home"), "community", F.lit(1).alias("weight"))
     entries = links.unionByName(sizes).groupBy("home", "community")
     lists = materialize(entries.agg((-F.sum("weight")).alias("distance"), F.lit(1).alias("entry")))
-    ranked = OrderedGroups.measure(lists, "home").annotate(lists, ["distance", "community"], sums=["entry"])
+    ranked = OrderedGroups.of(lists, "home").annotate(Along(["distance", "community"], sums=["entry"]))
     return ranked.select("home", F.col("running_entry").alias("rank"), "community")
 
 
@@ -39,7 +39,7 @@ def suggestions(posts: DataFrame, places: int = 3) -> DataFrame:
     authors = materialize(
         memberships.groupBy("author").agg(home_community().alias("home"), F.count("*").alias("communities"))
     )
-    lists = authors.withColumn("home", F.explode(F.array("home", F.lit(None))))
+    lists = spread(authors).withColumn("home", F.explode(F.array("home", F.lit(None))))
     ranks = F.sequence(F.lit(1).cast("long"), F.col("communities") + places)
     wanted = lists.select("author", "home", F.explode(ranks).alias("rank"))
     offered = lookup(wanted, _ranked_lists(memberships, authors), ["home", "rank"], match_nulls=True)

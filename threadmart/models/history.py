@@ -4,21 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmart.models.archive import identified, latest_visits
-from threadmart.operators.ordered import OrderedGroups
+from threadmart.operators.ordered import Along, Annotate, OrderedGroups
 from threadmart.sources.inputs import read_post_archive
 from threadmart.storage.warehouse import Warehouse
 
 TRACKED = ("title", "selftext", "author")
 
 
-def post_versions(visits: DataFrame) -> DataFrame:
-    """One row per run of visits in which the tracked columns stay the same."""
-    visits = identified(visits).select("post_id", "ingested_at", "snapshot_id", *TRACKED)
-    posts = OrderedGroups.measure(visits, "post_id")
-    steps = latest_visits(posts.colocate(visits), ["post_id", "ingested_at"]).select(
+def _versions(visits: DataFrame, annotate: Annotate) -> DataFrame:
+    steps = latest_visits(visits, ["post_id", "ingested_at"]).select(
         "post_id", "ingested_at", F.struct(*TRACKED).alias("content"), F.lit(1).alias("visit")
     )
-    numbered = posts.annotate(steps, ["ingested_at"], previous=["content"], sums=["visit"])
+    numbered = annotate(steps, Along(["ingested_at"], previous=["content"], sums=["visit"]))
     starts = numbered.where(~F.col("content").eqNullSafe(F.col("previous_content"))).select(
         "post_id",
         "content",
@@ -27,7 +24,7 @@ def post_versions(visits: DataFrame) -> DataFrame:
         (F.col("total_visit") + 1).alias("beyond_last_visit"),
         F.lit(1).alias("version"),
     )
-    versions = posts.annotate(starts, ["valid_from"], following=["valid_from", "first_visit"], sums=["version"])
+    versions = annotate(starts, Along(["valid_from"], following=["valid_from", "first_visit"], sums=["version"]))
     return versions.select(
         "post_id",
         F.col("running_version").alias("version_no"),
@@ -39,6 +36,12 @@ def post_versions(visits: DataFrame) -> DataFrame:
     )
 
 
+def post_versions(visits: DataFrame) -> DataFrame:
+    """One row per run of visits in which the tracked columns stay the same."""
+    visits = identified(visits).select("post_id", "ingested_at", "snapshot_id", *TRACKED)
+    return OrderedGroups.of(visits, "post_id").apply(_versions)
+
+
 def post_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return every edit, removal and deletion that the archive shows."""
     history = Warehouse.temporary(spark).table("silver/post_versions")

@@ -7,38 +7,40 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadmart.operators.joins import lookup
+from threadmart.operators.ranking import first_per_key
 from threadmart.storage.scratch import Scratch, scratch_space
 from threadmart.storage.table import Marks, Partitions, Table
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
+# A merge into up to this many partitions writes straight from its tasks, whose files are still large enough.
+FEW_PARTITIONS = 8
+# A table that every batch adds a little to is compacted once a partition holds this many writes.
+MOST_WRITES = 100
+
 
 def upsert(
     table: Table, incoming: DataFrame, keys: Sequence[str], combine: Combine, marks: Marks | None = None
 ) -> None:
     """Merge ``incoming``, which has few rows per key, into ``table`` in one commit. Null keys match each other.
 
-    ``combine(stored, incoming)`` gets the stored rows of the incoming keys and returns what those
-    keys hold from now on; a key that it leaves out is deleted. Only partitions that hold or receive
-    an incoming key are rewritten, and finding them reads no more of the table than its keys.
+    Only partitions that hold or receive an incoming key are rewritten, and finding them reads no
+    more of the table than its keys. ``combine(stored, incoming)`` gets all rows of those partitions
+    and returns what they hold from now on, so it must pass on the keys that ``incoming`` lacks.
     """
+    layout = table.partitioning
     if not table.exists():
         table.replace(combine(incoming.limit(0), incoming), marks)
-        return
-
-    def by_key(stored: DataFrame, how: str) -> DataFrame:
-        return lookup(stored, incoming.select(*keys), keys, how, match_nulls=True)
-
-    with scratch_space() as scratch:
-        if layout := table.partitioning:
+    elif layout is None:
+        table.replace_partitions(combine(table.read(), incoming), None, marks)
+    else:
+        with scratch_space() as scratch:
             incoming, touched = keep_with_partitions(scratch, incoming, table)
-            if layout.source not in keys:
-                touched |= table.partitions_of(by_key(table.read(), "semi"))
-            stored = table.read(touched).drop(layout.name)
-        else:
-            incoming, touched, stored = scratch.keep(incoming), None, table.read()
-        merged = combine(by_key(stored, "semi"), incoming)
-        table.replace_partitions(by_key(stored, "anti").unionByName(merged), touched, marks)
+            if layout.source not in keys and (others := table.partitions() - touched):
+                moving = lookup(table.read(others), incoming.select(*keys), keys, "semi", match_nulls=True)
+                touched |= table.partitions_of(moving)
+            merged = combine(table.read(touched).drop(layout.name), incoming)
+            table.replace_partitions(merged, touched, marks, rebalance=len(touched) > FEW_PARTITIONS)
 
 
 def keep_with_partitions(scratch: Scratch, rows: DataFrame, table: Table) -> tuple[DataFrame, set[date | None]]:
@@ -68,7 +70,13 @@ def apply_differences(table: Table, wanted: DataFrame, keys: Sequence[str]) -> N
     pairs = paired(table.read().select(*wanted.columns), wanted, keys)
     differing = pairs.where(~F.col("before").eqNullSafe(F.col("after")))
     changes = differing.select(*keys, "after.*", F.col("after").isNull().alias("_deleted"))
-    upsert(table, changes, keys, lambda stored, incoming: incoming.where(~F.col("_deleted")).drop("_deleted"))
+
+    def overwrite(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+        both = stored.unionByName(incoming, allowMissingColumns=True)
+        newest = first_per_key(both, keys, [F.asc_nulls_last("_deleted")])
+        return newest.where(~F.col("_deleted").eqNullSafe(True)).drop("_deleted")
+
+    upsert(table, changes, keys, overwrite)
 
 
 def unseen(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -89,6 +97,12 @@ def append_unseen(table: Table, rows: DataFrame, keys: Sequence[str], within: Pa
     table.append(unseen(rows, table.read(within), keys) if table.exists() else rows)
 
 
+def set_aside(quarantine: Table, rows: DataFrame, keys: Sequence[str]) -> None:
+    """Add ``rows`` to a quarantine, each key once however often it is met."""
+    append_unseen(quarantine, rows, keys)
+    quarantine.compact(MOST_WRITES)
+
+
 def follow_partitions(source: Table, target: Table, summarize: Callable[[DataFrame], DataFrame]) -> None:
     """Bring ``target`` up to date by summarizing again the partitions of ``source`` that changed.
 

@@ -6,120 +6,109 @@ windowed by itself and then corrected from one summary row per slice.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadmart.operators.joins import lookup
-from threadmart.session import local_rows
-from threadmart.storage.scratch import materialize
+from threadmart.storage.scratch import Scratch, materialize
 
 # A group is hot above this many rows; it is then cut into slices of about this size.
 HOT_GROUP_ROWS_SETTING = "spark.threadmart.hotGroupRows"
 HOT_GROUP_ROWS = 200_000
 
-# These two bound everything that is broadcast here. A group beyond the largest thousand holds
-# under a thousandth of the rows, and is windowed whole.
-MOST_HOT_GROUPS = 1_000
-MOST_SLICES = 10_000
+# A slice is a shuffle partition. Beyond this many, slices grow instead of multiplying.
+MOST_SLICES = 50_000
+
+
+@dataclass(frozen=True)
+class Along:
+    """Columns that look along each group in ascending ``order``, which must have no ties.
+
+    A column ``c`` in ``previous`` gives ``previous_c`` and one in ``following`` gives ``next_c``;
+    both are null at the group's end. One in ``sums``, which must have no nulls, gives
+    ``running_c`` up to and including the row and ``total_c`` over the whole group.
+    """
+
+    order: Sequence[str]
+    previous: Sequence[str] = ()
+    following: Sequence[str] = ()
+    sums: Sequence[str] = ()
+
+
+Annotate = Callable[[DataFrame, Along], DataFrame]
 
 
 @dataclass(frozen=True)
 class OrderedGroups:
+    rows: DataFrame
     keys: tuple[str, ...]
     hot_keys: DataFrame | None = None
     slices: int = 1
 
     @classmethod
-    def measure(cls, rows: DataFrame, *keys: str) -> "OrderedGroups":
-        """Find the hot groups. ``rows`` may be any cheap input whose groups are at least as large."""
+    def of(cls, rows: DataFrame, *keys: str) -> "OrderedGroups":
+        """Find the hot groups. ``rows`` is read more than once, so it should be little more than a scan."""
         spark = rows.sparkSession
         limit = int(spark.conf.get(HOT_GROUP_ROWS_SETTING, str(HOT_GROUP_ROWS)))
         sizes = rows.groupBy(*keys).count().where(F.col("count") > limit)
-        largest = sizes.orderBy(F.desc("count")).limit(MOST_HOT_GROUPS).toArrow().to_pylist()
-        if not largest:
-            return cls(keys)
-        slices = min(math.ceil(sum(group["count"] for group in largest) / limit), MOST_SLICES)
-        hot_keys = local_rows(spark, largest, rows.select(*keys).schema)
-        return cls(keys, hot_keys, max(slices, min(spark.sparkContext.defaultParallelism, MOST_SLICES)))
-
-    def colocate(self, rows: DataFrame) -> DataFrame:
-        """Shuffle by the keys early where that is safe, so that the steps before ``annotate`` share it."""
-        return rows.repartition(*self.keys) if self.hot_keys is None else rows
-
-    def annotate(
-        self,
-        rows: DataFrame,
-        order: Sequence[str],
-        previous: Sequence[str] = (),
-        following: Sequence[str] = (),
-        sums: Sequence[str] = (),
-    ) -> DataFrame:
-        """Add columns that look along each group in ascending ``order``, which must have no ties.
-
-        A column ``c`` in ``previous`` gives ``previous_c`` and one in ``following`` gives
-        ``next_c``; both are null at the group's end. One in ``sums``, which must have no nulls,
-        gives ``running_c`` up to and including the row and ``total_c`` over the whole group.
-        """
-        request = _Request(self.keys, order, previous, following, sums)
-        if self.hot_keys is None:
-            return request.whole(rows)
-        rows, hot_keys = materialize(rows), F.broadcast(self.hot_keys)
-        ordinary = lookup(rows, hot_keys, self.keys, "anti", match_nulls=True)
-        hot = lookup(rows, hot_keys, self.keys, "semi", match_nulls=True)
-        # Range bounds come from a sample, so the slices are fixed in storage before they are read twice.
-        ranges = hot.repartitionByRange(self.slices, *self.keys, *order)
-        sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
-        return request.whole(ordinary).unionByName(request.stitched(sliced))
+        hot, measured = Scratch().keep_measured(sizes, rows=F.sum("count"))
+        if not measured["rows"]:
+            return cls(rows, keys)
+        slices = max(math.ceil(measured["rows"] / limit), spark.sparkContext.defaultParallelism)
+        return cls(rows, keys, hot.select(*keys), min(slices, MOST_SLICES))
 
+    def annotate(self, along: Along) -> DataFrame:
+        """The rows with the columns that ``along`` asks for."""
+        return self.apply(lambda rows, annotate: annotate(rows, along))
 
-@dataclass(frozen=True)
-class _Request:
-    keys: Sequence[str]
-    order: Sequence[str]
-    previous: Sequence[str]
-    following: Sequence[str]
-    sums: Sequence[str]
+    def apply(self, steps: Callable[[DataFrame, Annotate], DataFrame]) -> DataFrame:
+        """Run ``steps``, which must treat each group by itself, on the ordinary groups and on the hot ones.
+
+        The ordinary groups are shuffled once, however often the steps annotate them.
+        """
+        if self.hot_keys is None:
+            return steps(self.rows.repartition(*self.keys), self._whole)
+        ordinary, hot = (lookup(self.rows, self.hot_keys, self.keys, how, match_nulls=True) for how in ("anti", "semi"))
+        return steps(ordinary.repartition(*self.keys), self._whole).unionByName(steps(hot, self._in_slices))
 
-    def whole(self, rows: DataFrame) -> DataFrame:
-        group = Window.partitionBy(*self.keys).orderBy(*self.order)
+    def _whole(self, rows: DataFrame, along: Along) -> DataFrame:
+        group = Window.partitionBy(*self.keys).orderBy(*along.order)
         so_far = group.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         entire = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         return rows.withColumns(
-            {f"previous_{name}": F.lag(name).over(group) for name in self.previous}
-            | {f"next_{name}": F.lead(name).over(group) for name in self.following}
-            | {f"running_{name}": F.sum(name).over(so_far) for name in self.sums}
-            | {f"total_{name}": F.sum(name).over(entire) for name in self.sums}
+            {f"previous_{name}": F.lag(name).over(group) for name in along.previous}
+            | {f"next_{name}": F.lead(name).over(group) for name in along.following}
+            | {f"running_{name}": F.sum(name).over(so_far) for name in along.sums}
+            | {f"total_{name}": F.sum(name).over(entire) for name in along.sums}
         )
 
-    def stitched(self, sliced: DataFrame) -> DataFrame:
+    def _in_slices(self, rows: DataFrame, along: Along) -> DataFrame:
+        # Range bounds come from a sample, so the slices are fixed in storage before they are read twice.
+        ranges = rows.repartitionByRange(self.slices, *self.keys, *along.order)
+        sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
         slice_keys = [*self.keys, "_slice"]
-        rows = lookup(sliced, F.broadcast(self._carried(sliced)), slice_keys, match_nulls=True)
-        inside = Window.partitionBy(*slice_keys).orderBy(*self.order)
+        inside = Window.partitionBy(*slice_keys).orderBy(*along.order)
         so_far = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        before = F.coalesce(F.lag(self._values(self.previous)).over(inside), "_before")
-        after = F.coalesce(F.lead(self._values(self.following)).over(inside), "_after")
-        return rows.select(
-            *sliced.drop("_slice").columns,
-            *[before[name].alias(f"previous_{name}") for name in self.previous],
-            *[after[name].alias(f"next_{name}") for name in self.following],
-            *[(F.col(f"_earlier_{name}") + F.sum(name).over(so_far)).alias(f"running_{name}") for name in self.sums],
-            *[f"total_{name}" for name in self.sums],
+        before = F.coalesce(F.lag(_values(along.previous)).over(inside), "_before")
+        after = F.coalesce(F.lead(_values(along.following)).over(inside), "_after")
+        return lookup(sliced, self._carried(sliced, along), slice_keys, match_nulls=True).select(
+            *rows.columns,
+            *[before[name].alias(f"previous_{name}") for name in along.previous],
+            *[after[name].alias(f"next_{name}") for name in along.following],
+            *[(F.col(f"_earlier_{name}") + F.sum(name).over(so_far)).alias(f"running_{name}") for name in along.sums],
+            *[f"total_{name}" for name in along.sums],
         )
 
-    def _values(self, names: Sequence[str]) -> Column:
-        """The wanted columns of a row as one value, which is null only where there is no row."""
-        return F.struct(F.lit(True).alias("_exists"), *names)
-
-    def _carried(self, sliced: DataFrame) -> DataFrame:
+    def _carried(self, sliced: DataFrame, along: Along) -> DataFrame:
         """What each slice of a group needs to know of the others: one row per slice and hot group in it."""
-        position = F.struct(*self.order)
+        position = F.struct(*along.order)
         summaries = sliced.groupBy(*self.keys, "_slice").agg(
-            F.max_by(self._values(self.previous), position).alias("_last"),
-            F.min_by(self._values(self.following), position).alias("_first"),
-            *[F.sum(name).alias(name) for name in self.sums],
+            F.max_by(_values(along.previous), position).alias("_last"),
+            F.min_by(_values(along.following), position).alias("_first"),
+            *[F.sum(name).alias(name) for name in along.sums],
         )
         across = Window.partitionBy(*self.keys).orderBy("_slice")
         entire = across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -128,6 +117,11 @@ class _Request:
             "_slice",
             F.lag("_last").over(across).alias("_before"),
             F.lead("_first").over(across).alias("_after"),
-            *[(F.sum(name).over(across) - F.col(name)).alias(f"_earlier_{name}") for name in self.sums],
-            *[F.sum(name).over(entire).alias(f"total_{name}") for name in self.sums],
+            *[(F.sum(name).over(across) - F.col(name)).alias(f"_earlier_{name}") for name in along.sums],
+            *[F.sum(name).over(entire).alias(f"total_{name}") for name in along.sums],
         )
+
+
+def _values(names: Sequence[str]) -> Column:
+    """The wanted columns of a row as one value, which is null only where there is no row."""
+    return F.struct(F.lit(True).alias("_exists"), *names)

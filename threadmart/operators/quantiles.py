@@ -4,14 +4,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadmart.functions.times import floor_div
-from threadmart.operators.ordered import OrderedGroups
+from threadmart.operators.ordered import Along, OrderedGroups
 from threadmart.storage.scratch import materialize
 
 
 def distribution(rows: DataFrame, key: str, value: str) -> DataFrame:
     """One row per key and value: ``rows`` with it, ``running_rows`` at or below it, and ``total_rows``."""
     counts = materialize(rows.groupBy(key, value).agg(F.count("*").alias("rows")))
-    return OrderedGroups.measure(counts, key).annotate(counts, [value], sums=["rows"])
+    return OrderedGroups.of(counts, key).annotate(Along([value], sums=["rows"]))
 
 
 def value_at(value: str, position: Column) -> Column:

@@ -9,7 +9,7 @@ from threadmart.functions import times
 from threadmart.models import archive, gold
 from threadmart.models.silver import SILVER_COLUMNS
 from threadmart.operators.joins import lookup
-from threadmart.operators.merge import append_unseen, apply_differences
+from threadmart.operators.merge import apply_differences, set_aside
 from threadmart.operators.ranking import without_copies
 from threadmart.plans.builds import BACKFILLS, build_gold_model, warehouse_with_silver
 from threadmart.plans.incremental import merge_posts
@@ -20,7 +20,7 @@ from threadmart.storage.warehouse import Warehouse
 def merge_archive(warehouse: Warehouse, visits: DataFrame) -> None:
     """Upsert the archive's posts into silver. Visits that name no post go to the quarantine."""
     unidentified = without_copies(visits.where(F.col("post_id").isNull()), "snapshot_id")
-    append_unseen(warehouse.quarantine("archive_visits"), unidentified, ["snapshot_id"])
+    set_aside(warehouse.quarantine("archive_visits"), unidentified, ["snapshot_id"])
     earlier = warehouse.posts_clean.mark(BACKFILLS) or 0
     merge_posts(warehouse, archive.as_silver(visits), {BACKFILLS: earlier + 1})
 

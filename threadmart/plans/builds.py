@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmart.models import gold, silver, staging
-from threadmart.operators.merge import append_unseen
+from threadmart.operators.merge import follow_partitions, set_aside
 from threadmart.quality.suites import GOLD_CHECKS, SILVER_CHECKS, check_stored
 from threadmart.session import concurrently
 from threadmart.sources.inputs import read_posts_raw, warehouse_over
 from threadmart.storage.scratch import scratch_space
-from threadmart.storage.warehouse import Warehouse
+from threadmart.storage.warehouse import BY_SEEN_WEEK, Warehouse
 
 
 @dataclass(frozen=True)
@@ -58,7 +58,7 @@ def staged_posts(
     with scratch_space() as scratch:
         judged = scratch.keep(silver.latest_or_set_aside(staging.tidy(staging.sightings(bronze)), required))
         is_usable = F.col("reason").isNull()
-        append_unseen(warehouse.quarantine("sightings"), judged.where(~is_usable), silver.SIGHTING_KEY)
+        set_aside(warehouse.quarantine("sightings"), judged.where(~is_usable), silver.SIGHTING_KEY)
         yield judged.where(is_usable).select(*silver.SILVER_COLUMNS)
 
 
@@ -72,13 +72,24 @@ def build_silver(warehouse: Warehouse, on_fault: OnFault = OnFault.DROP) -> None
         table.replace(posts, {BRONZE_VERSION: version, BACKFILLS: backfills})
 
 
-def build_gold_model(warehouse: Warehouse, model: str) -> None:
-    totals = gold.daily_totals(warehouse.posts_clean.read())
+def stored_totals(warehouse: Warehouse) -> DataFrame:
+    """Silver's daily totals. They are kept per partition, so only what changed in silver is read again."""
+    week = BY_SEEN_WEEK.name
+    follow_partitions(warehouse.posts_clean, warehouse.daily_totals, lambda posts: gold.daily_totals(posts, week))
+    return gold.added_up(warehouse.daily_totals.read().drop(week))
+
+
+def build_gold_model(warehouse: Warehouse, model: str, totals: DataFrame | None = None) -> None:
+    """Replace one gold table, straight from silver unless ``totals`` are at hand."""
+    if totals is None:
+        totals = gold.daily_totals(warehouse.posts_clean.read())
     warehouse.model(model).replace(GOLD_MODELS[model].from_totals(totals))
 
 
 def build_gold(warehouse: Warehouse) -> None:
-    concurrently(warehouse.spark, [partial(build_gold_model, warehouse, model) for model in GOLD_MODELS])
+    """Replace all gold tables from a single pass over silver."""
+    totals = stored_totals(warehouse)
+    concurrently(warehouse.spark, [partial(build_gold_model, warehouse, model, totals) for model in GOLD_MODELS])
 
 
 def warehouse_with_silver(spark: SparkSession, data_dir: str) -> Warehouse:

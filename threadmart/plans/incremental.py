@@ -17,12 +17,12 @@ from threadmart.functions import times
 from threadmart.models import gold, silver
 from threadmart.models.staging import stage
 from threadmart.operators.joins import lookup
-from threadmart.operators.merge import apply_differences, follow_partitions, paired, upsert
-from threadmart.plans.builds import BRONZE_VERSION, GOLD_MODELS, OnFault, staged_posts
+from threadmart.operators.merge import apply_differences, paired, upsert
+from threadmart.plans.builds import BRONZE_VERSION, GOLD_MODELS, OnFault, staged_posts, stored_totals
 from threadmart.session import concurrently
 from threadmart.sources.inputs import read_posts_raw
 from threadmart.storage.table import Marks, Table
-from threadmart.storage.warehouse import BY_SEEN_WEEK, Warehouse
+from threadmart.storage.warehouse import Warehouse
 
 # Where the reports cut bronze into an earlier state and increments, unless told otherwise.
 LATE_WEEK_START = times.utc(2025, 1, 6)
@@ -50,9 +50,7 @@ def merge_numbered_batch(table: Table, bronze: DataFrame, number: int) -> None:
 
 def refresh_gold(warehouse: Warehouse, models: Iterable[str] = tuple(GOLD_MODELS)) -> None:
     """Insert, update and delete the gold rows that silver's changes affect."""
-    week = BY_SEEN_WEEK.name
-    follow_partitions(warehouse.posts_clean, warehouse.daily_totals, lambda posts: gold.daily_totals(posts, week))
-    totals = gold.added_up(warehouse.daily_totals.read().drop(week))
+    totals = stored_totals(warehouse)
 
     def refresh(name: str) -> None:
         apply_differences(warehouse.model(name), GOLD_MODELS[name].from_totals(totals), GOLD_MODELS[name].key)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from threadmart.functions import times
 from threadmart.functions.json_values import ISO_TIMESTAMPS
 from threadmart.operators.joins import lookup, spread
-from threadmart.operators.merge import append_unseen
+from threadmart.operators.merge import append_unseen, set_aside
 from threadmart.operators.ranking import first_per_key
 from threadmart.schemas import BRONZE
 from threadmart.sources import listings
@@ -85,7 +85,7 @@ def _checked_lines(lines: DataFrame) -> DataFrame:
 
 def _quarantine_broken(warehouse: Warehouse, checked: DataFrame) -> None:
     broken = checked.where(F.col("state") == BROKEN).select(*LINE_KEY, "line_text")
-    append_unseen(warehouse.quarantine("broken_lines"), broken, LINE_KEY)
+    set_aside(warehouse.quarantine("broken_lines"), broken, LINE_KEY)
 
 
 def load_files(warehouse: Warehouse, lines: DataFrame) -> Load:
@@ -169,8 +169,8 @@ def compact_bronze(bronze: Table) -> None:
     """Join the small files of the days that several loads wrote to. Adopted files call for a full rewrite."""
     if bronze.snapshot().adopted:
         rewrite_bronze(bronze, bronze.read())
-    elif days := bronze.fragmented_partitions():
-        bronze.replace_partitions(bronze.read(days), days)
+    else:
+        bronze.compact()
 
 
 def bronze_partition_by_day(spark: SparkSession, data_dir: str) -> DataFrame:

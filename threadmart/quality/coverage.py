@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from threadmart.functions import times
 from threadmart.models.silver import REQUIRED_COLUMNS, SIGHTING_KEY
 from threadmart.models.staging import ID_ONLY, stage
-from threadmart.operators.ordered import OrderedGroups
+from threadmart.operators.ordered import Along, OrderedGroups
 from threadmart.operators.quantiles import distribution, nearest_rank
 from threadmart.operators.ranking import first_per_key
 from threadmart.quality.freshness import FRESH_FOR
 from threadmart.sources.inputs import read_posts_raw
+from threadmart.storage.scratch import materialize
 
 
 def _staged_with(bronze: DataFrame, *columns: str) -> DataFrame:
@@ -22,13 +23,13 @@ def _staged_with(bronze: DataFrame, *columns: str) -> DataFrame:
 
 def page_overlaps(bronze: DataFrame) -> DataFrame:
     # Rows with one run_id are copies of one page, so a set of ids is never larger than a page.
-    pages = (
+    pages = materialize(
         _staged_with(bronze, "post_id", "community", "ingested_at")
         .groupBy("run_id", "community", "ingested_at")
         .agg(F.collect_set("post_id").alias("post_ids"))
     )
-    communities = OrderedGroups.measure(bronze.select(F.lower("community").alias("community")), "community")
-    chained = communities.annotate(pages, ["ingested_at", "run_id"], previous=["run_id", "post_ids"])
+    page_before = Along(["ingested_at", "run_id"], previous=["run_id", "post_ids"])
+    chained = OrderedGroups.of(pages, "community").annotate(page_before)
     return chained.select(
         "run_id",
         "community",

@@ -1,4 +1,4 @@
-"""Spark session settings, and two small helpers that work on any session."""
+"""Spark session settings, and small helpers that work on any session."""
 
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -26,6 +26,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The default INT96 has no min/max statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Runs and micro-batches repeat more plans than the default hundred, which would all be compiled again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Noting the Python line of every expression costs several more calls into the JVM for each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -42,6 +46,11 @@ def apply_required_settings(spark: SparkSession) -> None:
         spark.conf.set(name, value)
 
 
+def full_width(spark: SparkSession) -> int:
+    """The number of tasks for a step whose cost Spark cannot tell from its size, and so must not shrink."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def local_rows(spark: SparkSession, rows: Sequence[dict], schema: StructType) -> DataFrame:
     """A few rows held by the application, as a DataFrame that needs no Python worker."""
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), schema)

@@ -11,7 +11,7 @@ from threadmart.functions import json_values
 from threadmart.functions.times import utc_day
 from threadmart.operators.ranking import without_copies
 from threadmart.schemas import DAY, LISTING_RESPONSES, TEXT
-from threadmart.session import apply_required_settings
+from threadmart.session import apply_required_settings, full_width
 from threadmart.sources.inputs import read_listing_responses
 from threadmart.sources.listings import CHILDREN
 from threadmart.storage.scratch import scratch_folder
@@ -21,13 +21,11 @@ LANDED = StructType(list(LISTING_RESPONSES)).add("community_key", TEXT).add("fet
 
 def land_responses(responses: DataFrame, folder: str) -> None:
     """Add responses to the landing folder."""
-    spark = responses.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     placed = responses.withColumns(
         {"community_key": F.url_encode(F.lower("community")), "fetch_day": utc_day("fetched_at")}
     )
     # Ranges keep a small folder in one file and share a crowded one among tasks.
-    ranged = placed.repartitionByRange(tasks, "community_key", "fetch_day", "fetch_id")
+    ranged = placed.repartitionByRange(full_width(responses.sparkSession), "community_key", "fetch_day", "fetch_id")
     writer = ranged.write.mode("append").partitionBy("community_key", "fetch_day")
     writer.options(**json_values.ISO_TIMESTAMPS).json(folder)
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from threadmart.functions import json_values
 from threadmart.functions.times import parse_iso_instant
 from threadmart.operators.joins import spread
-from threadmart.operators.ordered import OrderedGroups
+from threadmart.operators.ordered import Along, OrderedGroups
 from threadmart.schemas import BRONZE, BRONZE_JSON_COLUMNS, INSTANT
 from threadmart.session import apply_required_settings
 from threadmart.sources.inputs import read_batch_lines, read_posts_raw
@@ -30,7 +30,7 @@ def read_batch_files(spark: SparkSession, path: str) -> DataFrame:
         F.lit(1).alias("line"),
         F.col("value").alias("line_text"),
     )
-    numbered = OrderedGroups.measure(lines, "file_name").annotate(lines, ["split", "position"], sums=["line"])
+    numbered = OrderedGroups.of(lines, "file_name").annotate(Along(["split", "position"], sums=["line"]))
     return numbered.select("file_name", F.col("running_line").alias("line_no"), "line_text")
 
 

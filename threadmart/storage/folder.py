@@ -23,6 +23,10 @@ class Folder:
         path = self._java("org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), path
 
+    def exists(self) -> bool:
+        files, path = self.hadoop()
+        return files.exists(path)
+
     def names(self) -> list[str]:
         """The sorted names of its entries, without hidden ones. A missing folder has none."""
         files, path = self.hadoop()

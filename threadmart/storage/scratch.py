@@ -58,13 +58,13 @@ class Scratch:
         rows.write.parquet(path)
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
-    def keep_measured(self, rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+    def keep_measured(self, rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict]:
         """Do as ``keep``, and take aggregates of the rows while they are written."""
         observation = Observation()
         kept = self.keep(rows.observe(observation, *[measure.alias(name) for name, measure in measures.items()]))
         return kept, observation.get
 
-    def advance(self, rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+    def advance(self, rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict]:
         """Keep and measure the next state of an iteration, and release the earlier ones."""
         state, measured = self.keep_measured(rows, **measures)
         self.release(spare=1)

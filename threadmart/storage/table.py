@@ -13,6 +13,7 @@ one writer at a time.
 """
 
 import uuid
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field, replace
@@ -53,8 +54,13 @@ class Snapshot:
 
 
 def _partition_of(folder: str) -> date | None:
-    label = folder.rpartition("=")[2]
-    return None if label == _NULL_PARTITION else date.fromisoformat(label)
+    """A table without partitioning counts as a single null partition."""
+    label = folder.partition("/")[2].partition("=")[2]
+    return None if label in ("", _NULL_PARTITION) else date.fromisoformat(label)
+
+
+def _snapshot_name(version: int) -> str:
+    return f"{version:010}.json"
 
 
 @dataclass(frozen=True)
@@ -65,16 +71,18 @@ class Table:
 
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The given or the newest snapshot. Version 0 is the table before its first write."""
-        snapshots = self.folder / "snapshots"
-        if version is None:
-            version = max((int(name.removesuffix(".json")) for name in snapshots.names()), default=0)
-        return Snapshot(**snapshots.read_json(f"{version:010}.json")) if version else Snapshot()
+        version = self.version() if version is None else version
+        return Snapshot(**(self.folder / "snapshots").read_json(_snapshot_name(version))) if version else Snapshot()
 
     def version(self) -> int:
-        return self.snapshot().version
+        """Versions have no gaps, so the newest is found by bisection. A stream makes too many to list."""
+        beyond = 1
+        while not self._lacks(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=self._lacks) - 1
 
     def exists(self) -> bool:
-        return self.version() > 0
+        return not self._lacks(1)
 
     def mark(self, name: str) -> int | None:
         """A progress note that a writer committed together with its rows."""
@@ -94,6 +102,9 @@ class Table:
         folders = sorted(set(now.folders) - set(earlier.folders))
         return self._scan(replace(now, folders=folders, adopted=sorted(set(now.adopted) - set(earlier.adopted))))
 
+    def partitions(self) -> set[date | None]:
+        return {_partition_of(folder) for folder in self.snapshot().folders}
+
     def partitions_changed_since(self, version: int) -> set[date | None]:
         changed = set(self.snapshot(version).folders) ^ set(self.snapshot().folders)
         return {_partition_of(folder) for folder in changed}
@@ -102,11 +113,6 @@ class Table:
         """The partitions in which ``rows`` belong. There are at most as many as calendar days."""
         return {row[0] for row in rows.select(self.partitioning.value()).distinct().collect()}
 
-    def fragmented_partitions(self) -> set[date | None]:
-        """The partitions that several writes have added to."""
-        writes = Counter(_partition_of(folder) for folder in self.snapshot().folders)
-        return {partition for partition, count in writes.items() if count > 1}
-
     def current_paths(self) -> list[str]:
         """The folders that hold the newest version, for tools that read plain files."""
         snapshot = self.snapshot()
@@ -138,21 +144,37 @@ class Table:
             audit(self._scan(written))
         self._commit(written, marks)
 
-    def replace_partitions(self, rows: DataFrame, partitions: Partitions | None, marks: Marks | None = None) -> None:
-        """Drop ``partitions`` (all of them if None) and add ``rows``, keeping the earlier marks."""
+    def replace_partitions(
+        self, rows: DataFrame, partitions: Partitions | None, marks: Marks | None = None, rebalance: bool = True
+    ) -> None:
+        """Drop ``partitions`` (all of them if None) and add ``rows``, keeping the earlier marks.
+
+        Without ``rebalance`` a shuffle is saved, but each task writes a file into every partition.
+        """
         base = self.snapshot()
         if base.adopted:
             raise ValueError(f"{self.folder.path} holds adopted files, which cannot be replaced in part")
         kept = [] if partitions is None else [f for f in base.folders if _partition_of(f) not in partitions]
-        self._commit(self._write(rows, replace(base, folders=kept)), marks)
+        self._commit(self._write(rows, replace(base, folders=kept), rebalance), marks)
+
+    def compact(self, most_writes: int = 1) -> None:
+        """Join the files of each partition that more than ``most_writes`` writes have added to."""
+        writes = Counter(_partition_of(folder) for folder in self.snapshot().folders)
+        if fragmented := {partition for partition, count in writes.items() if count > most_writes}:
+            self.replace_partitions(self.read(fragmented), fragmented)
+
+    def _lacks(self, version: int) -> bool:
+        return not (self.folder / "snapshots" / _snapshot_name(version)).exists()
 
-    def _write(self, rows: DataFrame, base: Snapshot) -> Snapshot:
+    def _write(self, rows: DataFrame, base: Snapshot, rebalance: bool = True) -> Snapshot:
         name = f"write={uuid.uuid4().hex}"
         target = self.folder / "data" / name
         if self.partitioning:
             column = self.partitioning.name
-            # Rebalancing gives few files per partition and splits a crowded one over many tasks.
-            laid_out = rows.withColumn(column, self.partitioning.value()).hint("rebalance", column)
+            laid_out = rows.withColumn(column, self.partitioning.value())
+            if rebalance:
+                # This gives few files per partition, and splits a crowded one over many tasks.
+                laid_out = laid_out.hint("rebalance", column)
             laid_out.write.format(self.file_format).partitionBy(column).save(target.path)
             rows, written = rows.drop(column), [f"{name}/{partition}" for partition in target.names()]
         else:
@@ -162,7 +184,7 @@ class Table:
 
     def _commit(self, snapshot: Snapshot, marks: Marks | None = None) -> None:
         snapshot = replace(snapshot, version=snapshot.version + 1, marks={**snapshot.marks, **(marks or {})})
-        (self.folder / "snapshots").publish_json(f"{snapshot.version:010}.json", asdict(snapshot))
+        (self.folder / "snapshots").publish_json(_snapshot_name(snapshot.version), asdict(snapshot))
 
     def _scan(self, snapshot: Snapshot) -> DataFrame:
         if snapshot.schema is None:

@@ -37,7 +37,10 @@ def read_silver(warehouse: Warehouse) -> DataFrame:
 
 
 def stream_ndjson_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the batch files into an empty bronze table, each envelope once, and return that table."""
+    """Stream the batch files into an empty bronze table, each envelope once, and return that table.
+
+    Bronze is append-only, so of lines with the same id the first to arrive stays. Files arrive by name.
+    """
     return read_bronze(replayed(LINES_TO_BRONZE, read_batch_lines(spark, data_dir), "file_name"))
 
 

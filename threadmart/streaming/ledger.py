@@ -3,8 +3,10 @@
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from threadmart.operators.merge import Combine, upsert
+from threadmart.operators.joins import lookup
+from threadmart.operators.merge import MOST_WRITES, Combine, keep_with_partitions, upsert
 from threadmart.operators.ranking import without_copies
 from threadmart.storage.scratch import scratch_space
 from threadmart.storage.table import Table
@@ -27,11 +29,15 @@ def accumulate(
     ledger's partitions for the batch's own times are searched. The target is committed first, with
     the batch's number: a repeated batch finds either that number or its rows in the ledger.
     """
-    new = without_copies(rows, row_id)
-    if ledger.exists():
-        new = new.join(ledger.read(ledger.partitions_of(batch.rows)), row_id, "anti")
     with scratch_space() as scratch:
-        new = scratch.keep(new)
+        new, partitions = keep_with_partitions(scratch, without_copies(rows, row_id), ledger)
+        if searched := partitions & ledger.partitions():
+            # In this direction a small batch is checked without shuffling the ledger.
+            repeats = lookup(ledger.read(searched).select(row_id), new.select(row_id), [row_id], "semi")
+            repeats, found = scratch.keep_measured(repeats, rows=F.count("*"))
+            if found["rows"]:
+                new = new.join(repeats, row_id, "anti")
         if batch.is_new_to(target):
             upsert(target, summarize(new), keys, combine, batch.marks)
         ledger.append(new.select(row_id, ledger.partitioning.source))
+    ledger.compact(MOST_WRITES)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from threadmart.functions import times
 from threadmart.operators.joins import lookup, spread
-from threadmart.operators.merge import append_unseen
+from threadmart.operators.merge import MOST_WRITES, append_unseen
 from threadmart.operators.ranking import without_copies
 from threadmart.quality.freshness import FRESH_FOR, FRESH_HOURS
 from threadmart.schemas import BRONZE, LISTING_RESPONSES, part_of
@@ -144,6 +144,7 @@ def _merge_recoveries(warehouse: Warehouse, batch: MicroBatch) -> None:
     reach = F.explode(F.array("fetched_at", times.shifted("fetched_at", -RECOVERY_WITHIN)))
     days = seen.partitions_of(relevant.select(reach.alias("fetched_at")))
     append_unseen(seen, without_copies(relevant, "fetch_id"), ["fetch_id"], days)
+    seen.compact(MOST_WRITES)
     context = seen.read(days | {day + timedelta(days=1) for day in days})
     matches.replace_partitions(recoveries(context).where(among(matches.partitioning.value(), days)), days)
 

@@ -12,7 +12,7 @@ from threadmart.storage.scratch import scratch_space
 from threadmart.storage.table import Marks, Table
 from threadmart.storage.warehouse import Warehouse
 
-MAX_BYTES_PER_BATCH = 256 << 30
+BATCH_BYTES = 256 << 30
 REPLAY_DELIVERIES = 3
 _SAMPLE_ROWS = 1_000
 
@@ -47,9 +47,9 @@ class StreamJob:
 
 
 def run_stream(
-    job: StreamJob, warehouse: Warehouse, inbox: str, every: str | None = None, files_per_batch: int | None = None
+    job: StreamJob, warehouse: Warehouse, inbox: str, every: str | None = None, batch_bytes: int | None = BATCH_BYTES
 ) -> None:
-    """Merge the Parquet files below ``inbox`` that the job has not seen yet.
+    """Merge the Parquet files below ``inbox`` that the job has not seen yet, up to ``batch_bytes`` at a time.
 
     With ``every``, such as '1 minute', it keeps watching; otherwise it returns once it has caught up.
     """
@@ -58,7 +58,7 @@ def run_stream(
     def merge(rows: DataFrame, number: int) -> None:
         job.merge(warehouse, MicroBatch(rows, progress.read_json("metadata")["id"], number))
 
-    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": MAX_BYTES_PER_BATCH}
+    limit = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
     # By default the file source ignores files that are a week older than the newest one.
     reader = warehouse.spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d", **limit)
     arriving = reader.schema(job.schema).parquet(inbox)
@@ -95,7 +95,8 @@ def replay(
         names = sorted(waiting.names(), key=lambda name: int(name.partition("=")[2]))
         for name in names:
             (waiting / name).move_to(inbox / name.replace("=", "-"))
-            run_stream(job, warehouse, inbox.path)
+            # A delivery's files are in no order, so it must not be split into batches.
+            run_stream(job, warehouse, inbox.path, batch_bytes=None)
         if not names:
             job.merge(warehouse, MicroBatch(rows, job.name, 0))
 
