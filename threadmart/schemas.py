@@ -4,6 +4,7 @@ from pyspark.sql.types import (
     BooleanType,
     DataType,
     DateType,
+    DoubleType,
     LongType,
     StringType,
     StructField,
@@ -13,6 +14,7 @@ from pyspark.sql.types import (
 
 TEXT = StringType()
 WHOLE = LongType()
+REAL = DoubleType()
 FLAG = BooleanType()
 DAY = DateType()
 INSTANT = TimestampType()
