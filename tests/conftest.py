@@ -1,4 +1,5 @@
 import os
+from pathlib import Path
 
 import pytest
 
@@ -15,6 +16,7 @@ def spark():
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.driver.memory": "6g",
+        "spark.executorEnv.PYTHONPATH": str(Path(__file__).parent.parent),
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)

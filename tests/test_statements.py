@@ -5,12 +5,12 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from tests.comparison import assert_matches_statement
-from threadmart.analytics import activity, authors, crossposts, links, scores, star, terms
+from threadmart.analytics import activity, authors, crossposts, links, scores, star, takedowns, terms
 from threadmart.learning import forecast
 from threadmart.models import history, staging
 from threadmart.operators.ordered import HOT_GROUP_ROWS_SETTING
-from threadmart.plans import backfill, builds, daily, incremental, loading, refresh
-from threadmart.quality import audits, checks, coverage, freshness
+from threadmart.plans import backfill, builds, daily, fetching, incremental, loading, refresh
+from threadmart.quality import audits, checks, conflicts, coverage, freshness, volume
 from threadmart.sources import landing, listings, ndjson
 from threadmart.streaming import ingest, monitoring, posts
 
@@ -38,12 +38,14 @@ QUERIES = [
     checks.dq_unique_keys,
     checks.dq_unique_combination,
     checks.dq_relationships,
+    conflicts.backfill_conflicts,
     coverage.page_coverage_gaps,
     coverage.ingest_latency,
     crossposts.crosspost_roots,
     daily.daily_warehouse_run,
     daily.gated_run_status,
     daily.warehouse_run_restart,
+    fetching.fetch_plan,
     forecast.daily_posts_forecast,
     freshness.bronze_freshness_gate,
     freshness.community_freshness,
@@ -82,8 +84,10 @@ QUERIES = [
     star.star_weekly_growth,
     star.trending_communities,
     star.top_posts_per_day,
+    takedowns.community_takedown_rates,
     terms.trending_title_terms,
     terms.community_keywords,
+    volume.bronze_volume_check,
 ]
 
 # Columns whose form is the job's own choice, so that no statement gives them.

@@ -9,11 +9,11 @@ from importlib import import_module
 from pyspark.sql import SparkSession
 
 from threadmart import schemas
-from threadmart.plans import backfill, daily, incremental, loading, refresh
+from threadmart.plans import backfill, daily, fetching, incremental, loading, refresh
 from threadmart.plans.builds import OnFault
 from threadmart.plans.journal import GateFailed, read_journals
 from threadmart.session import build_session
-from threadmart.sources import ndjson
+from threadmart.sources import fetcher, ndjson
 from threadmart.sources.inputs import read_parquet
 from threadmart.storage.warehouse import Warehouse
 from threadmart.streaming import ingest, monitoring, posts
@@ -40,6 +40,12 @@ def _adopt(warehouse: Warehouse, args: argparse.Namespace) -> None:
     warehouse.adopt_bronze(args.path)
 
 
+def _fetch(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Ask the site for each watched community's newest posts, land the responses and print the batch's id."""
+    watchlist = read_parquet(warehouse.spark, args.watchlist, schemas.WATCHLIST)
+    print(fetching.run_fetch(warehouse, watchlist, args.responses, fetcher.Site(args.site), args.connections))
+
+
 def _daily(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Load landed responses, then build and test silver and gold behind gates."""
     responses = read_parquet(warehouse.spark, args.responses, schemas.LISTING_RESPONSES) if args.responses else None
@@ -128,6 +134,11 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     command("adopt", _adopt).add_argument("path")
+    fetch = command("fetch", _fetch)
+    fetch.add_argument("--site", required=True, help="the forum's address")
+    fetch.add_argument("--watchlist", required=True, help="Parquet files of the communities to fetch")
+    fetch.add_argument("--responses", required=True, help="the folder to land the responses in")
+    fetch.add_argument("--connections", type=int, default=fetcher.CONNECTIONS, help="requests made at once")
     run = command("daily", _daily, OnFault.QUARANTINE)
     run.add_argument("--responses", help="Parquet files of landed responses")
     run.add_argument("--clock", type=_moment, help="ISO 8601, UTC unless it says otherwise; by default now")

@@ -34,6 +34,11 @@ def now() -> datetime:
     return datetime.now(timezone.utc)
 
 
+def compact_text(moment: datetime) -> str:
+    """The form in which batches and runs are named, such as '20250121T093500Z'."""
+    return moment.astimezone(timezone.utc).strftime("%Y%m%dT%H%M%SZ")
+
+
 def from_micros(epoch_micros: int) -> datetime:
     return EPOCH + timedelta(microseconds=epoch_micros)
 

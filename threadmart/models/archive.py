@@ -14,7 +14,7 @@ VISIT_ORDER = ("ingested_at", "snapshot_id")
 
 # What the site shows in place of an account, and of a text, that is gone.
 DELETED_AUTHOR = "[deleted]"
-TAKEN_DOWN_TEXTS = ("[removed]", "[deleted]")
+REMOVED_TEXT, DELETED_TEXT = TAKEN_DOWN_TEXTS = ("[removed]", "[deleted]")
 
 
 def identified(visits: DataFrame) -> DataFrame:

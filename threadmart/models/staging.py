@@ -16,9 +16,8 @@ from threadmart.functions import json_values
 from threadmart.functions.text import tidy_text
 from threadmart.operators.joins import spread
 from threadmart.sources.inputs import read_posts_raw
-from threadmart.sources.listings import CHILDREN
+from threadmart.sources.listings import CHILDREN, SITE
 
-SITE = "https://www.forum.example"
 VIEW = "stg_posts"
 
 ENVELOPE_COLUMNS = ("run_id", "ingested_at", "source", "community")

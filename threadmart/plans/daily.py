@@ -22,7 +22,6 @@ from threadmart.sources.inputs import read_listing_responses, warehouse_over
 from threadmart.storage.warehouse import Warehouse
 
 LAYERS = ("bronze", "silver", "gold")
-RUN_ID_FORMAT = "%Y%m%dT%H%M%SZ"
 
 
 def run_daily(
@@ -42,7 +41,7 @@ def run_daily(
     if unknown := set(layers) - set(LAYERS):
         raise ValueError(f"Unknown layers: {sorted(unknown)}")
     clock = clock or times.now()
-    run_id = run_id or clock.astimezone(times.EPOCH.tzinfo).strftime(RUN_ID_FORMAT)
+    run_id = run_id or times.compact_text(clock)
     plan = []
     if "bronze" in layers:
         if responses is not None:

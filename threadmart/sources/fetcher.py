@@ -1,0 +1,84 @@
+"""Asking the site for listings from the executors, and keeping every attempt as a row.
+
+This is the only step that runs Python in tasks. Its time goes into waiting for the site, and the
+number of tasks is the number of requests that the site sees at once.
+"""
+
+import json
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from http.client import HTTPException
+from time import sleep
+from urllib.error import HTTPError
+from urllib.parse import quote, urlencode
+from urllib.request import Request, urlopen
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+
+from threadmart import __version__
+from threadmart.functions import times
+from threadmart.schemas import LISTING_RESPONSES, part_of
+from threadmart.sources.listings import FETCH, MAX_ATTEMPTS, REFUSAL_STATUSES, SITE
+
+TIMEOUT_SECONDS = 20
+CONNECTIONS = 4
+
+_ATTEMPT = part_of(LISTING_RESPONSES, "community", "params", "attempt", "fetched_at", "http_status", "body")
+
+Answer = tuple[int | None, str | None]
+
+
+def http_get(url: str) -> Answer:
+    """The status and text of the answer, whatever they are; both None if no whole answer came in time."""
+    try:
+        try:
+            answer = urlopen(Request(url, headers={"User-Agent": f"threadmart/{__version__}"}), timeout=TIMEOUT_SECONDS)
+        except HTTPError as error:
+            answer = error
+        with answer:
+            return answer.status, answer.read().decode(errors="replace")
+    except (OSError, HTTPException):
+        return None, None
+
+
+@dataclass(frozen=True)
+class Site:
+    """Where and how to ask. Give another ``get`` to add credentials or a proxy."""
+
+    address: str = SITE
+    get: Callable[[str], Answer] = http_get
+    first_wait_seconds: float = 1.0
+
+    def attempts(self, community: str, params: str) -> Iterator[dict]:
+        """Ask until the site does anything but refuse, waiting twice as long after each refusal."""
+        url = f"{self.address}/c/{quote(community, safe='')}/new.json?{urlencode(json.loads(params))}"
+        waits = [0, *(self.first_wait_seconds * 2**refusals for refusals in range(MAX_ATTEMPTS - 1))]
+        for attempt, wait in enumerate(waits, start=1):
+            sleep(wait)
+            status, body = self.get(url)
+            yield dict(zip(_ATTEMPT.names, (community, params, attempt, times.now(), status, body)))
+            if status not in REFUSAL_STATUSES:
+                return
+
+
+def fetch_listings(requests: DataFrame, batch_id: str, site: Site, connections: int = CONNECTIONS) -> DataFrame:
+    """One landed response per attempt at each (community, params). Every action on the result asks again.
+
+    A failed fetch is a row like any other. Whether its batch may be loaded is decided by the load.
+    """
+    layout = to_arrow_schema(_ATTEMPT)
+
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for request in batch.to_pylist():
+                yield pa.RecordBatch.from_pylist(list(site.attempts(**request)), layout)
+
+    attempts = requests.select("community", "params").repartition(connections, "community").mapInArrow(fetch, _ATTEMPT)
+    return (
+        attempts.withColumn("batch_id", F.lit(batch_id))
+        .withColumn("fetch_id", F.xxhash64(*FETCH, "attempt", "fetched_at"))
+        .select(*LISTING_RESPONSES.names)
+    )
