@@ -60,11 +60,13 @@ def test_ordered_groups_give_the_same_whole_or_in_slices(spark, settings, hot_ab
     for key in set(keys):
         group = [row for row in rows if row[0] == key]
         labels, running = [None, *[row[2] for row in group], None], list(accumulate(row[3] for row in group))
-        expected += [(*row, labels[at], labels[at + 2], running[at], running[-1]) for at, row in enumerate(group)]
+        at_the_end = (running[-1], labels[-2])
+        expected += [(*row, labels[at], labels[at + 2], running[at], *at_the_end) for at, row in enumerate(group)]
 
     shuffled = rows_of(spark, "key string, step long, label string, amount long", chance.sample(rows, len(rows)))
     groups = OrderedGroups.of(shuffled, "key")
-    annotated = groups.annotate(Along(["step"], previous=["label"], following=["label"], sums=["amount"]))
+    along = Along(["step"], previous=["label"], following=["label"], sums=["amount"], final=["label"])
+    annotated = groups.annotate(along)
     assert (groups.slices > 1) == (hot_above == 10)
     assert_same_rows(tuples(annotated), expected)
 

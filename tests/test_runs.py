@@ -8,7 +8,7 @@ from tests.builders import at, envelope, frame, listing, post, response, rows_of
 from tests.comparison import assert_same_rows, tuples
 from tests.odd_tables import odd_tables
 from threadmart.models import gold, silver, staging
-from threadmart.plans import backfill, builds, daily, incremental, stages
+from threadmart.plans import backfill, builds, daily, gold_updates, incremental, stages
 from threadmart.plans.builds import GOLD_MODELS, OnFault
 from threadmart.plans.journal import GateFailed, Journal, Stage, run_stages
 from threadmart.quality.suites import Check, evaluate
@@ -125,7 +125,7 @@ def test_increments_in_any_order_equal_a_rebuild(spark, warehouse):
         fill_bronze(warehouse, *envelopes[part::3])
         incremental.run_increment(warehouse, OnFault.DROP)
     posts = silver.latest_sightings(staging.stage(frame(spark, "posts_raw", envelopes)))
-    rebuilt = {name: model.from_totals(gold.daily_totals(posts)) for name, model in GOLD_MODELS.items()}
+    rebuilt = {name: model(gold.daily_totals(posts)) for name, model in GOLD_MODELS.items()}
     for name, expected in {"posts_clean": posts, **rebuilt}.items():
         assert_same_rows(tuples(warehouse.model(name).read(), *expected.columns), tuples(expected))
 
@@ -142,6 +142,28 @@ def test_an_increment_empties_groups_and_spares_old_weeks(warehouse):
     assert warehouse.posts_clean.partitions_changed_since(version) == {date(2025, 1, 13), date(2025, 1, 20)}
 
 
+def test_a_late_post_redoes_its_community_from_that_day_on(warehouse):
+    history = [post(f"{day}/{number}", f"2025-01-{day:02}") for day in range(1, 16) for number in range(day % 4 + 1)]
+    fill_bronze(warehouse, envelope("a", listing(*history)), envelope("b", listing(post("other")), community="Art"))
+    daily.run_daily(warehouse, layers=["silver", "gold"])
+    version = warehouse.daily_totals.version()
+    late, unchanged = listing(post("late", "2025-01-11"), history[0]), listing(post("other"))
+    fill_bronze(warehouse, envelope("c", late, "2025-01-20"), envelope("d", unchanged, "2025-01-20", "Art"))
+    incremental.run_increment(warehouse)
+    affected = gold_updates.affected_communities(warehouse.daily_totals, version)
+    assert tuples(affected, "community", "first_change.date_day") == [("news", date(2025, 1, 11))]
+    rebuilt = gold.daily_fact(gold.daily_totals(warehouse.posts_clean.read()))
+    assert_same_rows(tuples(warehouse.fct_daily_activity.read(), *rebuilt.columns), tuples(rebuilt))
+
+
+def test_an_increment_without_new_bronze_writes_nothing(warehouse):
+    for name in ("a", "b"):
+        fill_bronze(warehouse, envelope(name, listing(post(name))))
+        incremental.run_increment(warehouse)
+    incremental.run_increment(warehouse)
+    assert {warehouse.model(name).version() for name in ("posts_clean", *GOLD_MODELS)} == {2}
+
+
 def test_a_backfill_corrects_later_trends_spares_earlier_days_and_can_be_repeated(spark, warehouse):
     fill_bronze(warehouse, envelope("r", listing(post("before", "2024-09-01"), post("after", "2025-01-10"))))
     builds.build_silver(warehouse)

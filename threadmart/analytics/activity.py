@@ -8,6 +8,7 @@ from threadmart.models.archive import archived_posts, dated
 
 
 def daily_counts(posts: DataFrame) -> DataFrame:
+    """The number of posts per community and UTC day; quiet days have no row."""
     days = dated(posts).groupBy("community", times.utc_day("created_ts").alias("date_day"))
     return days.agg(F.count("*").alias("posts_count"))
 
@@ -70,6 +71,7 @@ def activity_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hour_profile(posts: DataFrame) -> DataFrame:
+    """Posts, mean score and share of the community for each hour of the week that has posts."""
     slots = dated(posts).groupBy(
         "community",
         F.dayofweek(times.utc_day("created_ts")).cast("long").alias("day_of_week"),

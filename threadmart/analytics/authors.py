@@ -15,6 +15,7 @@ def home_community() -> Column:
 
 
 def author_dimension(posts: DataFrame) -> DataFrame:
+    """One row per author. Posts are added up per community first, which also finds the home."""
     memberships = (
         posts.where(has_author())
         .groupBy("author", "community")
@@ -64,6 +65,7 @@ def author_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audience_overlap(posts: DataFrame, least_shared: int) -> DataFrame:
+    """Pairs of communities with the sizes of their audiences, of what those share, and the Jaccard index."""
     audiences = posts.where(has_author()).select(F.col("community").alias("owner"), F.col("author").alias("member"))
     return overlapping_sets(audiences, least_shared).select(
         F.col("a").alias("community_a"),

@@ -21,6 +21,7 @@ def _crossposts(addresses: DataFrame) -> DataFrame:
 
 
 def cascades(posts: DataFrame) -> DataFrame:
+    """Each crosspost with its root, its distance from it, and the size of the root's tree."""
     addresses = _addresses(posts)
     traced = follow_to_roots(_crossposts(addresses).select("post_id", "parent.post_id").toDF("node", "parent"))
     roots = (
@@ -44,6 +45,7 @@ def crosspost_roots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def influence(posts: DataFrame) -> DataFrame:
+    """Each community's crossposts to and from others, and its PageRank over those links."""
     addresses = _addresses(posts)
     edges = materialize(
         _crossposts(addresses)

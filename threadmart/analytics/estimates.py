@@ -19,6 +19,7 @@ QUANTILE_ACCURACY = 2_000
 
 
 def daily_author_sketches(visits: DataFrame) -> DataFrame:
+    """A sketch of the authors of each community and day. Repeated visits do not change it."""
     # The sketch would skip an empty name, but not its hash.
     authors = F.hll_sketch_agg(F.xxhash64("author"), REGISTER_BITS).alias("authors")
     community, day = F.lower("community").alias("community"), times.utc_day("created_ts").alias("date_day")
@@ -26,6 +27,7 @@ def daily_author_sketches(visits: DataFrame) -> DataFrame:
 
 
 def monthly_authors(sketches: DataFrame) -> DataFrame:
+    """Distinct authors per community and month, per community, per month and overall, by merging sketches."""
     months = sketches.groupBy("community", times.year_month("date_day").alias("year_month")).agg(
         F.hll_union_agg("authors").alias("authors")
     )
@@ -44,6 +46,7 @@ def approx_monthly_authors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rolling_authors(sketches: DataFrame, spans: tuple[int, ...] = (7, 28)) -> DataFrame:
+    """Distinct authors over the ``spans`` of calendar days that end with each active day."""
     history = Window.partitionBy("community").orderBy(F.unix_date("date_day"))
     merged = {days: F.hll_union_agg("authors").over(history.rangeBetween(1 - days, 0)) for days in spans}
     estimates = [F.hll_sketch_estimate(sketch).alias(f"authors_{days}d") for days, sketch in merged.items()]
@@ -56,6 +59,7 @@ def approx_rolling_authors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_quantiles(posts: DataFrame) -> DataFrame:
+    """Each community's scored posts and their approximate quantiles, from summaries merged across tasks."""
     scores = F.percentile_approx("score", list(QUANTILES.values()), QUANTILE_ACCURACY)
     quantiles = [scores[position].alias(name) for position, name in enumerate(QUANTILES)]
     return scored(posts).groupBy("community").agg(F.count("*").alias("posts"), *quantiles)

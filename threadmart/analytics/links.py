@@ -40,6 +40,7 @@ def link_host_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def spread_of_links(posts: DataFrame) -> DataFrame:
+    """One row per link with several posts: its first post, its reach, and the reposts within a day."""
     linked = materialize(link_posts(dated(posts)).select("link", "created_ts", "post_id", "community"))
     origins = (
         linked.groupBy("link")

@@ -1,15 +1,17 @@
 """How scores develop from visit to visit, and how they compare within a community."""
 
 from datetime import timedelta
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from threadmart.functions import times
-from threadmart.models.archive import VISIT_ORDER, archived_posts, dated, identified, latest_posts, latest_visits
+from threadmart.models.archive import VISIT_ORDER, archived_posts, identified, latest_visits
 from threadmart.operators.joins import lookup
 from threadmart.operators.ordered import Along, Annotate, OrderedGroups
 from threadmart.operators.quantiles import distribution, median
+from threadmart.operators.ranking import without_copies
 from threadmart.sources.inputs import read_post_archive
 from threadmart.storage.scratch import materialize
 
@@ -45,45 +47,50 @@ def score_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     return velocity(read_post_archive(spark, data_dir))
 
 
-def as_known_at(posts: DataFrame, visits: DataFrame, counts: Column) -> DataFrame:
-    """Add to each post, as ``known``, the latest of its visits that ``counts``; null without one.
-
-    ``counts`` may look at the post's columns and at the struct ``visit``.
-    """
-    seen = identified(visits).select("post_id", F.struct(*VISIT_ORDER, "score").alias("visit"))
-    known = F.max(F.when(counts, F.col("visit"))).alias("known")
-    return lookup(seen, posts, ["post_id"]).groupBy(*posts.columns).agg(known)
-
-
-def _dated_scores(visits: DataFrame) -> DataFrame:
-    return dated(latest_posts(visits)).select("post_id", "community", "created_ts", "score")
+def _scores_at_age(visits: DataFrame, annotate: Annotate, age: timedelta) -> DataFrame:
+    """The age is counted from the creation time that the post's latest visit gives."""
+    once = without_copies(visits, "post_id", *VISIT_ORDER)
+    seen = annotate(once, Along(VISIT_ORDER, final=["community", "created_ts", "score"]))
+    in_time = F.col("score").isNotNull() & (F.col("ingested_at") <= times.shifted("final_created_ts", age))
+    return (
+        seen.where(F.col("final_created_ts").isNotNull())
+        .groupBy("post_id", "final_community", "final_score")
+        .agg(F.max(F.when(in_time, F.struct(*VISIT_ORDER, "score"))).alias("known"))
+        .select(
+            "post_id",
+            F.lower("final_community").alias("community"),
+            F.col("known.ingested_at").alias("seen_at"),
+            F.col("known.score").alias(f"score_at_{age // timedelta(hours=1)}h"),
+            F.col("final_score").alias("latest_score"),
+            (F.col("final_score") - F.col("known.score")).alias("later_gain"),
+        )
+    )
 
 
-def score_at_age(visits: DataFrame, age: timedelta) -> DataFrame:
-    """Each post's last known score at ``age``, beside its latest."""
-    in_time = F.col("visit.ingested_at") <= times.shifted("created_ts", age)
-    posts = as_known_at(_dated_scores(visits), visits, in_time & F.col("visit.score").isNotNull())
-    return posts.select(
-        "post_id",
-        "community",
-        F.col("known.ingested_at").alias("seen_at"),
-        F.col("known.score").alias("score_at_24h"),
-        F.col("score").alias("latest_score"),
-        (F.col("score") - F.col("known.score")).alias("later_gain"),
-    )
+def score_at_age(visits: DataFrame, hours: int) -> DataFrame:
+    """Each dated post's last known score at the age of ``hours``, beside its latest."""
+    visits = identified(visits).select("post_id", *VISIT_ORDER, "community", "created_ts", "score")
+    return OrderedGroups.of(visits, "post_id").apply(partial(_scores_at_age, age=timedelta(hours=hours)))
 
 
 def score_after_one_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each post's score as last seen within its first 24 hours, which compares fairly across ages."""
-    return score_at_age(read_post_archive(spark, data_dir), timedelta(hours=24))
+    return score_at_age(read_post_archive(spark, data_dir), hours=24)
 
 
 def restatements(visits: DataFrame) -> DataFrame:
-    day = times.utc_day("created_ts")
-    by_midnight = times.utc_day("visit.ingested_at") <= day
+    """Only a day's last visit can be what was known at a midnight, so a post's window holds days, not visits."""
+    visits = identified(visits).withColumn("visit_day", times.utc_day("ingested_at"))
+    days = latest_visits(visits, ["post_id", "visit_day"])
+    newest_first = Window.partitionBy("post_id").orderBy(F.desc("visit_day"))
+    all_days = newest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    by_midnight = F.when(F.col("visit_day") <= F.col("date_day"), F.struct("score"))
     return (
-        as_known_at(_dated_scores(visits), visits, by_midnight)
-        .groupBy("community", day.alias("date_day"))
+        days.withColumn("date_day", times.utc_day(F.first("created_ts").over(all_days)))
+        .withColumn("is_latest", F.col("visit_day") == F.first("visit_day").over(all_days))
+        .withColumn("known", F.first(by_midnight, ignorenulls=True).over(all_days))
+        .where(F.col("is_latest") & F.col("date_day").isNotNull())
+        .groupBy(F.lower("community").alias("community"), "date_day")
         .agg(
             F.count("known").alias("early_posts"),
             F.count("*").alias("final_posts"),
@@ -100,6 +107,7 @@ def fct_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def percentiles(posts: DataFrame) -> DataFrame:
+    """Each scored post's standing. It is worked out once per distinct score and then looked up."""
     posts = materialize(scored(posts).select("post_id", "community", "score"))
     scores = distribution(posts, "community", "score")
     medians = scores.groupBy("community").agg(median("score").alias("community_median"))

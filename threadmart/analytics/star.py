@@ -35,6 +35,7 @@ def fct_calendar_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def site_activity(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """The fact added up over communities for every day of the calendar, with a running total."""
     days = (
         fact.where(gold.is_placed())
         .groupBy("date_day")
@@ -71,6 +72,7 @@ def daily_site_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weekend_profile(fact: DataFrame, dim_date: DataFrame, dim_community: DataFrame) -> DataFrame:
+    """Posts per community and kind of day. Days of each kind are counted by formula, not listed."""
     kinds = (
         lookup(fact.where(gold.is_placed()), dim_date.select("date_day", "is_weekend"), ["date_day"])
         .groupBy("community", "is_weekend")
@@ -97,6 +99,7 @@ def star_weekend_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_rollup(fact: DataFrame, watchlist: DataFrame) -> DataFrame:
+    """Totals at four levels. A community that the watchlist gives no topic counts as 'unknown'."""
     months = (
         fact.where(gold.is_placed())
         .groupBy(times.year_month("date_day").alias("year_month"), "community")
@@ -129,6 +132,7 @@ def star_monthly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weekly_growth(fact: DataFrame) -> DataFrame:
+    """Posts per community and ISO week. A week without posts has no row and counts as zero."""
     weeks = materialize(
         fact.where(gold.is_placed())
         .groupBy("community", times.week_start("date_day").alias("week_start"))
@@ -155,6 +159,7 @@ def star_weekly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trending(fact: DataFrame, places: int) -> DataFrame:
+    """Each day's first ``places`` fact rows by their lead over their own recent average."""
     # Rounding keeps floating-point noise from deciding between equal leads.
     lead = F.round("posts_vs_7d_avg", 6)
     rising = fact.where(gold.is_placed() & (lead > 0))
@@ -168,6 +173,7 @@ def trending_communities(spark: SparkSession, data_dir: str, places: int = 10) -
 
 
 def top_posts(posts: DataFrame, places: int) -> DataFrame:
+    """The first ``places`` posts of each community and day by score, then comments, then id."""
     scored = posts.dropna(subset=["post_id", "community", "created_ts", "score"])
     order = [F.desc("score"), F.desc_nulls_last("num_comments"), "post_id"]
     ranked = top_per_key(scored.withColumn("date_day", times.utc_day("created_ts")), gold.FACT_KEY, order, places)

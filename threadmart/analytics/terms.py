@@ -17,6 +17,7 @@ def _posts_per_term(posts: DataFrame, group: Column | str) -> DataFrame:
 
 
 def rising_terms(posts: DataFrame, places: int) -> DataFrame:
+    """Each week's first ``places`` terms by the posts gained on the week before."""
     weekly = _posts_per_term(dated(posts), times.week_start(times.utc_day("created_ts")).alias("week_start"))
     week_before = Window.partitionBy("term").orderBy(F.unix_date("week_start")).rangeBetween(-7, -7)
     rising = (
@@ -34,6 +35,7 @@ def trending_title_terms(spark: SparkSession, data_dir: str, places: int = 20) -
 
 
 def keywords(posts: DataFrame, places: int) -> DataFrame:
+    """Each community's first ``places`` terms by posts times rarity. A term that all use says nothing."""
     usage = materialize(_posts_per_term(posts, "community"))
     communities = usage.agg(F.count_distinct("community")).scalar()
     rarity = (

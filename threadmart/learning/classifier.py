@@ -38,10 +38,12 @@ def fit_topic_model(labelled: DataFrame) -> PipelineModel:
 
 
 def predict_topics(model: PipelineModel, posts: DataFrame) -> DataFrame:
+    """Add a ``predicted_topic``, which depends on the title alone."""
     return model.transform(_with_terms(posts)).select(*posts.columns, "predicted_topic")
 
 
 def classify_later_posts(posts: DataFrame, watchlist: DataFrame, cutoff: datetime) -> DataFrame:
+    """Train on the labelled posts before ``cutoff`` and predict for all from then on; null without any."""
     titles = dated(posts).select("post_id", "community", "title", is_training(cutoff).alias("is_training"))
     titles = materialize(lookup(titles, community_topics(watchlist), ["community"], "left"))
     labelled = titles.where(F.col("is_training") & F.col("topic").isNotNull())

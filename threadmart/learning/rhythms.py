@@ -40,6 +40,7 @@ def _fit(points: DataFrame, clusters: int) -> KMeansModel:
 
 
 def rhythm_clusters(posts: DataFrame, clusters: int = 4, least_posts: int = 20) -> DataFrame:
+    """Cluster the hourly profiles by k-means; into fewer clusters if fewer profiles differ."""
     profiles = materialize(hourly_profiles(posts, least_posts))
     possible = profiles.select("shares").distinct().limit(clusters).count()
     if possible < 2:

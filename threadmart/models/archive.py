@@ -18,10 +18,12 @@ REMOVED_TEXT, DELETED_TEXT = TAKEN_DOWN_TEXTS = ("[removed]", "[deleted]")
 
 
 def identified(visits: DataFrame) -> DataFrame:
+    """The visits that name their post."""
     return visits.where(F.col("post_id").isNotNull())
 
 
 def latest_visits(visits: DataFrame, keys: Sequence[str] = ("post_id",)) -> DataFrame:
+    """The latest visit per key. Of two at one instant, the greater snapshot counts as later."""
     return first_per_key(visits, keys, [F.desc(name) for name in VISIT_ORDER])
 
 
@@ -31,14 +33,17 @@ def latest_posts(visits: DataFrame) -> DataFrame:
 
 
 def archived_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The posts of the folder's archive, each as of its latest visit."""
     return latest_posts(read_post_archive(spark, data_dir))
 
 
 def dated(posts: DataFrame) -> DataFrame:
+    """The posts whose time of creation is known."""
     return posts.where(F.col("created_ts").isNotNull())
 
 
 def has_author() -> Column:
+    """Whether a post belongs to an account; not true for a missing or a deleted one."""
     return F.col("author") != DELETED_AUTHOR
 
 

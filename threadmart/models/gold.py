@@ -12,6 +12,7 @@ from threadmart.models.silver import current_posts
 
 FACT_KEY = ("date_day", "community")
 TOTALS = ("posts_count", "total_score", "total_comments")
+MEAN_PARTS = ("score_sum", "comments_sum", "posts_with_score", "posts_with_comments")
 MEASURES = (*TOTALS, "avg_score", "avg_comments")
 TRENDS = ("posts_dod_change", "posts_7d_avg", "posts_vs_7d_avg")
 FACT_COLUMNS = (*FACT_KEY, *MEASURES, *TRENDS)
@@ -35,11 +36,11 @@ def daily_totals(posts: DataFrame, *split_by: str) -> DataFrame:
 
 def added_up(partial_totals: DataFrame) -> DataFrame:
     """One row per day and community from ``daily_totals`` of several parts of silver."""
-    figures = partial_totals.drop(*FACT_KEY).columns
-    return partial_totals.groupBy(*FACT_KEY).agg(*[F.sum(name).alias(name) for name in figures])
+    return partial_totals.groupBy(*FACT_KEY).agg(*[F.sum(name).alias(name) for name in (*TOTALS, *MEAN_PARTS)])
 
 
 def current_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily totals straight from the folder's bronze, for reports that need no stored table."""
     return daily_totals(current_posts(spark, data_dir))
 
 
@@ -67,6 +68,7 @@ def calendar(totals: DataFrame) -> DataFrame:
 
 
 def community_dimension(totals: DataFrame) -> DataFrame:
+    """One row per community: its first and last day of posting, its posts and its means."""
     return totals.groupBy("community").agg(
         F.min("date_day").alias("first_seen_date"),
         F.max("date_day").alias("last_seen_date"),
@@ -77,6 +79,7 @@ def community_dimension(totals: DataFrame) -> DataFrame:
 
 
 def daily_measures(totals: DataFrame) -> DataFrame:
+    """The fact's columns that depend on a single day. A mean is null if no post has a value."""
     return totals.withColumns(
         {
             "avg_score": F.try_divide("score_sum", "posts_with_score"),
@@ -101,4 +104,5 @@ def with_trends(days: DataFrame) -> DataFrame:
 
 
 def daily_fact(totals: DataFrame) -> DataFrame:
+    """One row per community and day with posts: its measures and their trends."""
     return with_trends(daily_measures(totals))

@@ -166,6 +166,7 @@ def sightings(bronze: DataFrame, texts: tuple[str, ...] = ALL_TEXTS) -> DataFram
 
 
 def is_uncastable() -> Column:
+    """Whether an entry has a value that could not be cast. Never null."""
     return F.coalesce(F.array_size("faults") > 0, F.lit(False))
 
 
@@ -199,6 +200,7 @@ def stage(bronze: DataFrame, texts: tuple[str, ...] = ALL_TEXTS, strict: bool =
 
 
 def publish_view(bronze: DataFrame, strict: bool = False) -> DataFrame:
+    """Register staging as a temporary view for SQL readers, and return it."""
     stage(bronze, strict=strict).select(*STAGED_COLUMNS).createOrReplaceTempView(VIEW)
     return bronze.sparkSession.table(VIEW)
 

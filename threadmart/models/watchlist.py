@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 
 def active_communities(watchlist: DataFrame) -> DataFrame:
+    """The lower-cased names that have at least one active entry."""
     return watchlist.where("is_active").select(F.lower("community").alias("community")).distinct()
 
 

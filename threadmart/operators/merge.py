@@ -62,21 +62,31 @@ def paired(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFram
     return side(before, "before").join(side(after, "after"), "_key", "full").select("_key.*", "before", "after")
 
 
-def apply_differences(table: Table, wanted: DataFrame, keys: Sequence[str]) -> None:
-    """Make ``table`` hold the ``wanted`` rows, writing only where one is inserted, changed or deleted."""
-    if not table.exists():
-        table.replace(wanted)
-        return
-    pairs = paired(table.read().select(*wanted.columns), wanted, keys)
-    differing = pairs.where(~F.col("before").eqNullSafe(F.col("after")))
-    changes = differing.select(*keys, "after.*", F.col("after").isNull().alias("_deleted"))
+def differences(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of ``paired`` for the keys that were inserted, changed or deleted."""
+    return paired(before, after, keys).where(~F.col("before").eqNullSafe(F.col("after")))
+
+
+def apply_differences(
+    table: Table,
+    wanted: DataFrame,
+    keys: Sequence[str],
+    instead_of: DataFrame | None = None,
+    marks: Marks | None = None,
+) -> None:
+    """Make ``table`` hold the ``wanted`` rows ``instead_of`` some of its own, by default all.
+
+    Only the partitions in which a row is inserted, changed or deleted are written.
+    """
+    outgoing = (table.read() if instead_of is None else instead_of).select(*wanted.columns)
+    changes = differences(outgoing, wanted, keys).select(*keys, "after.*", F.col("after").isNull().alias("_deleted"))
 
     def overwrite(stored: DataFrame, incoming: DataFrame) -> DataFrame:
         both = stored.unionByName(incoming, allowMissingColumns=True)
         newest = first_per_key(both, keys, [F.asc_nulls_last("_deleted")])
         return newest.where(~F.col("_deleted").eqNullSafe(True)).drop("_deleted")
 
-    upsert(table, changes, keys, overwrite)
+    upsert(table, changes, keys, overwrite, marks)
 
 
 def unseen(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:

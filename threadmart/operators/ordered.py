@@ -29,13 +29,15 @@ class Along:
 
     A column ``c`` in ``previous`` gives ``previous_c`` and one in ``following`` gives ``next_c``;
     both are null at the group's end. One in ``sums``, which must have no nulls, gives
-    ``running_c`` up to and including the row and ``total_c`` over the whole group.
+    ``running_c`` up to and including the row and ``total_c`` over the whole group. One in ``final``
+    gives ``final_c``, its value in the group's last row.
     """
 
     order: Sequence[str]
     previous: Sequence[str] = ()
     following: Sequence[str] = ()
     sums: Sequence[str] = ()
+    final: Sequence[str] = ()
 
 
 Annotate = Callable[[DataFrame, Along], DataFrame]
@@ -43,6 +45,8 @@ Annotate = Callable[[DataFrame, Along], DataFrame]
 
 @dataclass(frozen=True)
 class OrderedGroups:
+    """Rows grouped by ``keys``, with what ``of`` found out about the groups' sizes."""
+
     rows: DataFrame
     keys: tuple[str, ...]
     hot_keys: DataFrame | None = None
@@ -83,6 +87,7 @@ class OrderedGroups:
             | {f"next_{name}": F.lead(name).over(group) for name in along.following}
             | {f"running_{name}": F.sum(name).over(so_far) for name in along.sums}
             | {f"total_{name}": F.sum(name).over(entire) for name in along.sums}
+            | {f"final_{name}": F.last(name).over(entire) for name in along.final}
         )
 
     def _in_slices(self, rows: DataFrame, along: Along) -> DataFrame:
@@ -100,6 +105,7 @@ class OrderedGroups:
             *[after[name].alias(f"next_{name}") for name in along.following],
             *[(F.col(f"_earlier_{name}") + F.sum(name).over(so_far)).alias(f"running_{name}") for name in along.sums],
             *[f"total_{name}" for name in along.sums],
+            *[F.col("_final")[name].alias(f"final_{name}") for name in along.final],
         )
 
     def _carried(self, sliced: DataFrame, along: Along) -> DataFrame:
@@ -108,6 +114,7 @@ class OrderedGroups:
         summaries = sliced.groupBy(*self.keys, "_slice").agg(
             F.max_by(_values(along.previous), position).alias("_last"),
             F.min_by(_values(along.following), position).alias("_first"),
+            F.max_by(_values(along.final), position).alias("_final"),
             *[F.sum(name).alias(name) for name in along.sums],
         )
         across = Window.partitionBy(*self.keys).orderBy("_slice")
@@ -117,6 +124,7 @@ class OrderedGroups:
             "_slice",
             F.lag("_last").over(across).alias("_before"),
             F.lead("_first").over(across).alias("_after"),
+            F.last("_final").over(entire).alias("_final"),
             *[(F.sum(name).over(across) - F.col(name)).alias(f"_earlier_{name}") for name in along.sums],
             *[F.sum(name).over(entire).alias(f"total_{name}") for name in along.sums],
         )

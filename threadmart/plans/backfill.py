@@ -11,7 +11,7 @@ from threadmart.models.silver import SILVER_COLUMNS
 from threadmart.operators.joins import lookup
 from threadmart.operators.merge import apply_differences, set_aside
 from threadmart.operators.ranking import without_copies
-from threadmart.plans.builds import BACKFILLS, build_gold_model, warehouse_with_silver
+from threadmart.plans.builds import BACKFILLS, TOTALS_VERSION, build_gold_model, warehouse_with_silver
 from threadmart.plans.incremental import merge_posts
 from threadmart.sources.inputs import read_post_archive
 from threadmart.storage.warehouse import Warehouse
@@ -55,7 +55,8 @@ def backfill_fact(warehouse: Warehouse, first_day: date, last_day: date) -> None
     posts = warehouse.posts_clean.read().where((F.col("created_ts") >= start) & (F.col("created_ts") < end))
     redone, fact = gold.daily_measures(gold.daily_totals(posts)), warehouse.fct_daily_activity
     others = fact.read().where(~_within(first_day, last_day)).select(*redone.columns)
-    apply_differences(fact, gold.with_trends(others.unionByName(redone)), gold.FACT_KEY)
+    # The fact now mixes two states of silver, so the next refresh must not build on it.
+    apply_differences(fact, gold.with_trends(others.unionByName(redone)), gold.FACT_KEY, marks={TOTALS_VERSION: 0})
 
 
 def fct_backfill_range(

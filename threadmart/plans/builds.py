@@ -1,8 +1,7 @@
 """Full builds of silver and gold. A build that fails leaves the previous table as it was."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
 from enum import Enum
 from functools import partial
 
@@ -18,21 +17,18 @@ from threadmart.storage.scratch import scratch_space
 from threadmart.storage.warehouse import BY_SEEN_WEEK, Warehouse
 
 
-@dataclass(frozen=True)
-class GoldModel:
-    key: tuple[str, ...]
-    from_totals: Callable[[DataFrame], DataFrame]
-
-
+# Each gold table, with the function that makes it from daily totals.
 GOLD_MODELS = {
-    "dim_date": GoldModel(("date_day",), gold.calendar),
-    "dim_community": GoldModel(("community",), gold.community_dimension),
-    "fct_daily_activity": GoldModel(gold.FACT_KEY, gold.daily_fact),
+    "dim_date": gold.calendar,
+    "dim_community": gold.community_dimension,
+    "fct_daily_activity": gold.daily_fact,
 }
 
 # Silver's marks: the version of bronze and the number of backfills that it has taken in.
 BRONZE_VERSION = "bronze_version"
 BACKFILLS = "backfills"
+# A gold table's mark: the version of the daily totals that it agrees with, if any.
+TOTALS_VERSION = "totals_version"
 
 
 class OnFault(Enum):
@@ -72,27 +68,32 @@ def build_silver(warehouse: Warehouse, on_fault: OnFault = OnFault.DROP) -> None
         table.replace(posts, {BRONZE_VERSION: version, BACKFILLS: backfills})
 
 
-def stored_totals(warehouse: Warehouse) -> DataFrame:
-    """Silver's daily totals. They are kept per partition, so only what changed in silver is read again."""
+def update_totals(warehouse: Warehouse) -> None:
+    """Add up the partitions of silver that changed since its daily totals were last stored."""
     week = BY_SEEN_WEEK.name
     follow_partitions(warehouse.posts_clean, warehouse.daily_totals, lambda posts: gold.daily_totals(posts, week))
-    return gold.added_up(warehouse.daily_totals.read().drop(week))
 
 
-def build_gold_model(warehouse: Warehouse, model: str, totals: DataFrame | None = None) -> None:
-    """Replace one gold table, straight from silver unless ``totals`` are at hand."""
-    if totals is None:
-        totals = gold.daily_totals(warehouse.posts_clean.read())
-    warehouse.model(model).replace(GOLD_MODELS[model].from_totals(totals))
+def build_from_totals(warehouse: Warehouse, model: str) -> None:
+    """Replace one gold table from the stored totals, which spares it a pass over silver."""
+    version = warehouse.daily_totals.version()
+    totals = gold.added_up(warehouse.daily_totals.read(version=version))
+    warehouse.model(model).replace(GOLD_MODELS[model](totals), {TOTALS_VERSION: version})
+
+
+def build_gold_model(warehouse: Warehouse, model: str) -> None:
+    """Replace one gold table straight from silver."""
+    warehouse.model(model).replace(GOLD_MODELS[model](gold.daily_totals(warehouse.posts_clean.read())))
 
 
 def build_gold(warehouse: Warehouse) -> None:
     """Replace all gold tables from a single pass over silver."""
-    totals = stored_totals(warehouse)
-    concurrently(warehouse.spark, [partial(build_gold_model, warehouse, model, totals) for model in GOLD_MODELS])
+    update_totals(warehouse)
+    concurrently(warehouse.spark, [partial(build_from_totals, warehouse, model) for model in GOLD_MODELS])
 
 
 def warehouse_with_silver(spark: SparkSession, data_dir: str) -> Warehouse:
+    """A temporary warehouse with silver built from the folder's bronze."""
     warehouse = warehouse_over(spark, data_dir)
     build_silver(warehouse)
     return warehouse

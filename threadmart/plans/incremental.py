@@ -6,7 +6,6 @@ which are small. Every step works out by itself what is left to do, so after a s
 the next call does the rest.
 """
 
-from collections.abc import Iterable
 from datetime import datetime
 from functools import partial
 
@@ -17,9 +16,9 @@ from threadmart.functions import times
 from threadmart.models import gold, silver
 from threadmart.models.staging import stage
 from threadmart.operators.joins import lookup
-from threadmart.operators.merge import apply_differences, paired, upsert
-from threadmart.plans.builds import BRONZE_VERSION, GOLD_MODELS, OnFault, staged_posts, stored_totals
-from threadmart.session import concurrently
+from threadmart.operators.merge import differences, paired, upsert
+from threadmart.plans.builds import BRONZE_VERSION, OnFault, staged_posts
+from threadmart.plans.gold_updates import refresh_gold
 from threadmart.sources.inputs import read_posts_raw
 from threadmart.storage.table import Marks, Table
 from threadmart.storage.warehouse import Warehouse
@@ -37,6 +36,7 @@ def merge_posts(warehouse: Warehouse, posts: DataFrame, marks: Marks | None = No
 def merge_bronze(
     warehouse: Warehouse, bronze: DataFrame, on_fault: OnFault = OnFault.DROP, marks: Marks | None = None
 ) -> None:
+    """Stage these envelopes, and no others, and upsert their posts into silver."""
     with staged_posts(warehouse, bronze, on_fault) as posts:
         merge_posts(warehouse, posts, marks)
 
@@ -48,16 +48,6 @@ def merge_numbered_batch(table: Table, bronze: DataFrame, number: int) -> None:
     upsert(table, posts, ["post_id"], partial(silver.keep_newer, inserted_batch=F.min("inserted_batch")))
 
 
-def refresh_gold(warehouse: Warehouse, models: Iterable[str] = tuple(GOLD_MODELS)) -> None:
-    """Insert, update and delete the gold rows that silver's changes affect."""
-    totals = stored_totals(warehouse)
-
-    def refresh(name: str) -> None:
-        apply_differences(warehouse.model(name), GOLD_MODELS[name].from_totals(totals), GOLD_MODELS[name].key)
-
-    concurrently(warehouse.spark, [partial(refresh, name) for name in models])
-
-
 def run_increment(warehouse: Warehouse, on_fault: OnFault = OnFault.QUARANTINE) -> None:
     """Take what bronze gained since silver last looked through to gold."""
     version, seen = warehouse.bronze.version(), warehouse.posts_clean.mark(BRONZE_VERSION) or 0
@@ -115,7 +105,7 @@ def community_moves(posts: Table, since_version: int) -> DataFrame:
     """The posts that each community gained and lost since a version of silver, from the changed weeks alone."""
     weeks = posts.partitions_changed_since(since_version)
     before, after = (posts.read(weeks, version).select("post_id", "community") for version in (since_version, None))
-    moved = paired(before, after, ["post_id"]).where(~F.col("before").eqNullSafe(F.col("after")))
+    moved = differences(before, after, ["post_id"])
     sides = moved.unpivot([], ["before", "after"], "state", "side").where(F.col("side").isNotNull())
     return sides.groupBy("side.community").agg(
         F.count_if(F.col("state") == "after").alias("posts_gained"),

@@ -31,6 +31,8 @@ MODEL_REPORT = schema(
 
 @dataclass(frozen=True)
 class RefreshReport:
+    """Whether every test passed, and the stored reports: one row per model and one per test."""
+
     passed: bool
     models: DataFrame
     tests: DataFrame

@@ -36,7 +36,8 @@ def silver_stage(warehouse: Warehouse, on_fault: builds.OnFault) -> int:
 
 def gold_model_stage(warehouse: Warehouse, model: str) -> int:
     """Build one gold table and count its rows. The first such stage of a run adds silver up for all of them."""
-    builds.build_gold_model(warehouse, model, builds.stored_totals(warehouse))
+    builds.update_totals(warehouse)
+    builds.build_from_totals(warehouse, model)
     return warehouse.model(model).read().count()
 
 

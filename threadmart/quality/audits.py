@@ -39,6 +39,7 @@ def staging_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def field_profile(bronze: DataFrame) -> DataFrame:
+    """Occurrences and first and last day of every key and JSON type that posts have, discovered from the data."""
     document = json_values.parse("raw_response")
     children = json_values.at(document, CHILDREN, "array<struct<data: map<string, variant>>>")
     posts = (

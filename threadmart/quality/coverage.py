@@ -22,6 +22,7 @@ def _staged_with(bronze: DataFrame, *columns: str) -> DataFrame:
 
 
 def page_overlaps(bronze: DataFrame) -> DataFrame:
+    """One row per page, with the number of posts that it shares with its community's page before."""
     # Rows with one run_id are copies of one page, so a set of ids is never larger than a page.
     pages = materialize(
         _staged_with(bronze, "post_id", "community", "ingested_at")
@@ -46,6 +47,7 @@ def page_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def arrival_delays(bronze: DataFrame) -> DataFrame:
+    """Per community, the median, 95th percentile and greatest delay of first sightings, in seconds."""
     first = first_per_key(_staged_with(bronze, *REQUIRED_COLUMNS), ["post_id"], ["ingested_at", *SIGHTING_KEY])
     delay = times.floor_div(times.micros_between("created_ts", "ingested_at"), 1_000_000)
     delays = distribution(first.select("community", delay.alias("delay")), "community", "delay")

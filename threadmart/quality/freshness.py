@@ -50,6 +50,7 @@ def bronze_freshness_gate(
 
 
 def feed_status(watchlist: DataFrame, bronze: DataFrame, as_of: datetime) -> DataFrame:
+    """Each active community as 'fresh', 'stale' or, without any dated envelope, 'never'."""
     feeds = bronze.groupBy(F.lower("community").alias("community")).agg(
         F.max("ingested_at").alias("last_ingested_at"),
         F.count_distinct(F.when(is_recent(as_of), F.col("run_id"))).alias("recent_envelopes"),

@@ -37,6 +37,7 @@ def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def arrivals(landed: DataFrame) -> DataFrame:
+    """Responses, listings, entries and bytes per community and day, as the folder names give them."""
     # An empty name is stored as the null partition.
     community = F.url_decode(F.coalesce("community_key", F.lit("")))
     parsed = landed.withColumns({"community": community, "document": json_values.parse("body")})

@@ -51,6 +51,7 @@ def deciding_responses(responses: DataFrame) -> DataFrame:
 
 
 def failed_batches(decided: DataFrame) -> DataFrame:
+    """The batches in which some fetch did not succeed."""
     return decided.where(F.col("outcome") != "ok").select("batch_id").distinct()
 
 
@@ -72,6 +73,7 @@ def sound_envelopes(decided: DataFrame) -> DataFrame:
 
 
 def retry_outcomes(responses: DataFrame) -> DataFrame:
+    """One row per fetch: its outcome, the refusals before it, and whether its whole batch succeeded."""
     decided = materialize(deciding_responses(responses).select(*FETCH, "outcome", "attempt", "fetch_id"))
     position = F.struct("attempt", "fetch_id")
     refusals = responses.where(is_refusal() & (F.col("attempt") <= MAX_ATTEMPTS)).select(*FETCH, "attempt", "fetch_id")

@@ -74,6 +74,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 
 def file_report(lines: DataFrame) -> DataFrame:
+    """One row per file, telling whether a load would accept it and, if not, where it breaks."""
     broken = F.col("state") == BROKEN
     return (
         parse_lines(lines)

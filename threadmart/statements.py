@@ -12,5 +12,6 @@ _PACKAGE = Path(__file__).parent
 
 
 def statement(name: str) -> str:
+    """The statement of that name, with the statements that it includes filled in."""
     (path,) = _PACKAGE.glob(f"*/sql/{name}.sql")
     return re.sub(r"\{\{(\w+)\}\}", lambda included: f"(\n{statement(included[1])})", path.read_text(encoding="utf-8"))

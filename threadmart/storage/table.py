@@ -46,6 +46,8 @@ class Partitioning:
 
 @dataclass(frozen=True)
 class Snapshot:
+    """One version of a table: its own folders, the outside paths that it adopted, and its writers' marks."""
+
     version: int = 0
     schema: dict | None = None
     folders: list[str] = field(default_factory=list)
@@ -65,6 +67,8 @@ def _snapshot_name(version: int) -> str:
 
 @dataclass(frozen=True)
 class Table:
+    """A handle on a table's folder. It holds no state, so every call sees the newest commit."""
+
     folder: Folder
     partitioning: Partitioning | None = None
     file_format: str = "parquet"
@@ -119,7 +123,7 @@ class Table:
         return [(self.folder / "data" / folder).path for folder in snapshot.folders] + snapshot.adopted
 
     def obsolete_paths(self) -> list[str]:
-        """The folders of superseded and failed writes. They may be removed while no job is running."""
+        """The folders of superseded and failed writes. They may be removed once every run has finished."""
         data, used = self.folder / "data", set(self.snapshot().folders)
         used_in_part = {folder.partition("/")[0] for folder in used} - used
         partitions = {f"{write}/{partition}" for write in used_in_part for partition in (data / write).names()}

@@ -34,6 +34,8 @@ BY_MONTH = Partitioning("month_start", "date_day", month_start)
 
 
 class Warehouse:
+    """The tables below one folder. Nothing is created until a table is written."""
+
     def __init__(self, spark: SparkSession, path: str) -> None:
         apply_required_settings(spark)
         self.spark = spark

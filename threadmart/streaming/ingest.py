@@ -28,6 +28,7 @@ BRONZE_TO_SILVER = StreamJob("bronze_to_silver", BRONZE, _merge_envelopes)
 
 
 def read_bronze(warehouse: Warehouse) -> DataFrame:
+    """The stored envelopes, each with the number of entries in its listing."""
     columns = ("run_id", "ingested_at", "ingest_day", "source", "community", *BRONZE_JSON_COLUMNS)
     return warehouse.bronze.read().select(*columns, child_count("raw_response").alias("child_count"))
 

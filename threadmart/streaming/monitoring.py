@@ -158,16 +158,19 @@ THROTTLE_RECOVERIES = StreamJob("throttle_recoveries", part_of(LISTING_RESPONSES
 
 
 def read_windows(warehouse: Warehouse) -> DataFrame:
+    """Envelopes and entries so far, per community and sliding window."""
     return windows_table(warehouse).read().select("window_start", "window_end", "community", "envelopes", "children")
 
 
 def read_stretches(warehouse: Warehouse) -> DataFrame:
+    """The stretches so far, each with the moment at which it goes stale unless more arrives."""
     fresh_until = times.shifted("last_ingested_at", FRESH_FOR).alias("fresh_until")
     stretches = stretches_table(warehouse).read()
     return stretches.select("community", "first_ingested_at", "last_ingested_at", fresh_until, "envelopes")
 
 
 def read_recoveries(warehouse: Warehouse) -> DataFrame:
+    """The refusals so far. One without a recovery may still get one from a later batch."""
     table = recoveries_table(warehouse)
     return table.read().drop(table.partitioning.name)
 

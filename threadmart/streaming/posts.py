@@ -88,10 +88,12 @@ POST_TRACKER = StreamJob("post_tracker", part_of(POST_ARCHIVE, *_VISIT, "selftex
 
 
 def read_daily_activity(warehouse: Warehouse) -> DataFrame:
+    """The daily figures as of the last batch."""
     return daily_activity_table(warehouse).read().select(*gold.FACT_KEY, *gold.MEASURES)
 
 
 def read_tracker(warehouse: Warehouse) -> DataFrame:
+    """Every post's track as of the last batch."""
     tracks = tracker_table(warehouse).read()
     return tracks.select(
         "post_id",

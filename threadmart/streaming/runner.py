@@ -19,6 +19,8 @@ _SAMPLE_ROWS = 1_000
 
 @dataclass(frozen=True)
 class MicroBatch:
+    """One batch of a stream. Spark gives a batch that it repeats the same rows and the same number."""
+
     rows: DataFrame
     stream_id: str
     number: int
