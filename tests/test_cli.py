@@ -55,6 +55,15 @@ def test_a_failed_gate_or_test_gives_exit_code_one(run, tmp_path):
     assert run("refresh") == 1
 
 
+def test_tables_and_staging_can_be_joined_by_name(run, spark, tmp_path):
+    pages = [envelope("first", listing(post("a"), post("b"))), envelope("second", listing(post("b")))]
+    run("adopt", write_parquet(tmp_path / "old.parquet", "posts_raw", pages))
+    assert run("daily", "--incremental", "--clock", "2025-01-20") == 0
+    statement = "select posts_total, count(*) as seen from stg_posts join dim_community using (community) group by 1"
+    assert run("sql", statement, "--output", tmp_path / "result") == 0
+    assert tuples(spark.read.parquet(str(tmp_path / "result"))) == [(2, 3)]
+
+
 def test_a_stream_takes_in_its_inbox(run, warehouse, tmp_path):
     (tmp_path / "inbox").mkdir()
     write_parquet(tmp_path / "inbox" / "visits.parquet", "post_archive", [visit(1, "a", score=3), visit(2, "a")])

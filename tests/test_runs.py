@@ -47,6 +47,15 @@ def test_a_failed_silver_test_keeps_gold_from_being_built(warehouse):
     assert not any(warehouse.model(name).exists() for name in GOLD_MODELS)
 
 
+def test_a_failed_silver_test_keeps_an_increment_out_of_gold(warehouse):
+    fill_bronze(warehouse, envelope("sound", listing(post("a"))))
+    daily.run_daily(warehouse, clock=CLOCK, run_id="first", incremental=True)
+    fill_bronze(warehouse, envelope("faulty", listing(post("b"), post(None))))
+    with pytest.raises(GateFailed):
+        daily.run_daily(warehouse, clock=CLOCK, run_id="second", on_fault=OnFault.DROP, incremental=True)
+    assert tuples(warehouse.dim_community.read(), "posts_total") == [(1,)]
+
+
 def test_a_failed_strict_build_leaves_the_previous_silver(warehouse):
     fill_bronze(warehouse, envelope("sound", listing(post("a"))))
     daily.run_daily(warehouse, layers=["silver"], run_id="first", on_fault=OnFault.FAIL)

@@ -43,6 +43,7 @@ QUERIES = [
     coverage.ingest_latency,
     crossposts.crosspost_roots,
     daily.daily_warehouse_run,
+    daily.daily_incremental_run,
     daily.gated_run_status,
     daily.warehouse_run_restart,
     fetching.fetch_plan,

@@ -6,10 +6,10 @@ from collections.abc import Sequence
 from datetime import date, datetime, timezone
 from importlib import import_module
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from threadmart import schemas
-from threadmart.plans import backfill, daily, fetching, incremental, loading, refresh
+from threadmart.plans import backfill, daily, fetching, incremental, loading, refresh, views
 from threadmart.plans.builds import OnFault
 from threadmart.plans.journal import GateFailed, read_journals
 from threadmart.session import build_session
@@ -49,7 +49,9 @@ def _fetch(warehouse: Warehouse, args: argparse.Namespace) -> None:
 def _daily(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Load landed responses, then build and test silver and gold behind gates."""
     responses = read_parquet(warehouse.spark, args.responses, schemas.LISTING_RESPONSES) if args.responses else None
-    daily.run_daily(warehouse, responses, args.clock, args.layers, args.run_id, args.on_fault, args.stop_after)
+    daily.run_daily(
+        warehouse, responses, args.clock, args.layers, args.run_id, args.on_fault, args.stop_after, args.incremental
+    )
 
 
 def _load_files(warehouse: Warehouse, args: argparse.Namespace) -> None:
@@ -105,14 +107,23 @@ def _runs(warehouse: Warehouse, args: argparse.Namespace) -> None:
     read_journals(warehouse).orderBy("recorded_at", ascending=False).show(args.rows, truncate=False)
 
 
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show()
+
+
+def _sql(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Run a Spark SQL statement over the warehouse's tables."""
+    views.publish_views(warehouse)
+    _deliver(warehouse.spark.sql(args.statement), args.output)
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one query over a folder of input tables."""
     module, _, function = args.name.rpartition(".")
-    result = getattr(import_module(f"threadmart.{module}"), function)(spark, args.data)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show()
+    _deliver(getattr(import_module(f"threadmart.{module}"), function)(spark, args.data), args.output)
 
 
 def _moment(text: str) -> datetime:
@@ -145,6 +156,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--layers", nargs="+", choices=daily.LAYERS, default=daily.LAYERS)
     run.add_argument("--run-id", help="give the id of a stopped run to resume it")
     run.add_argument("--stop-after", metavar="STAGE")
+    run.add_argument("--incremental", action="store_true", help="merge the new envelopes instead of rebuilding")
     load = command("load-files", _load_files)
     load.add_argument("path")
     load.add_argument("--merge", action="store_true", help="skip known envelopes and broken lines, not whole files")
@@ -162,10 +174,13 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("inbox")
     stream.add_argument("--every", help="keep watching at this interval, such as '1 minute'")
     command("runs", _runs).add_argument("--rows", type=int, default=20)
+    sql = command("sql", _sql)
+    sql.add_argument("statement")
     query = command("query", _query)
     query.add_argument("name", help="module and function, such as analytics.activity.activity_spikes")
     query.add_argument("--data", required=True, help="the folder of input tables")
-    query.add_argument("--output", help="a new folder for the result; without it the first rows are shown")
+    for reader in (sql, query):
+        reader.add_argument("--output", help="a new folder for the result; without it the first rows are shown")
     return parser
 
 

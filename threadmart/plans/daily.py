@@ -12,6 +12,7 @@ from threadmart.functions import times
 from threadmart.models import gold
 from threadmart.plans import stages
 from threadmart.plans.builds import GOLD_MODELS, OnFault
+from threadmart.plans.incremental import run_increment
 from threadmart.plans.journal import GateFailed, Stage, read_journals, run_stages
 from threadmart.plans.loading import load_responses
 from threadmart.quality.freshness import AFTER_LAST_LOAD, TWO_DAYS_LATER
@@ -32,11 +33,13 @@ def run_daily(
     run_id: str | None = None,
     on_fault: OnFault = OnFault.QUARANTINE,
     stop_after: str | None = None,
+    incremental: bool = False,
 ) -> str:
     """Run the chosen layers and return the run's id, which is the clock unless one is given.
 
     Called again with the same id, it goes on where it stopped. A gate that fails raises
-    ``GateFailed``, and nothing after it runs.
+    ``GateFailed``, and nothing after it runs. An ``incremental`` run parses only the new envelopes
+    and merges them into silver and gold, behind the same gates and with the same result.
     """
     if unknown := set(layers) - set(LAYERS):
         raise ValueError(f"Unknown layers: {sorted(unknown)}")
@@ -48,20 +51,25 @@ def run_daily(
             plan.append(Stage("load_bronze", lambda: load_responses(warehouse, responses).rows_loaded))
         plan.append(Stage("freshness", partial(stages.freshness_gate, warehouse, clock)))
     if "silver" in layers:
-        plan.append(Stage("build_silver", partial(stages.silver_stage, warehouse, on_fault)))
+        plan.append(Stage("build_silver", partial(stages.silver_stage, warehouse, on_fault, incremental)))
         plan.append(Stage("test_silver", partial(stages.checks_gate, warehouse, SILVER_CHECKS)))
     if "gold" in layers:
-        plan += [Stage(f"build_{model}", partial(stages.gold_model_stage, warehouse, model)) for model in GOLD_MODELS]
+        for model in GOLD_MODELS:
+            plan.append(Stage(f"build_{model}", partial(stages.gold_model_stage, warehouse, model, incremental)))
         plan.append(Stage("test_gold", partial(stages.checks_gate, warehouse, GOLD_CHECKS)))
     run_stages(warehouse, run_id, plan, stop_after)
     return run_id
 
 
+def _latest_fetch(responses: DataFrame) -> datetime:
+    latest = responses.agg(F.unix_micros(F.max("fetched_at"))).first()[0]
+    return times.now() if latest is None else times.from_micros(latest)
+
+
 def _run_on_folder(spark: SparkSession, data_dir: str, stops: Collection[str | None]) -> Warehouse:
     """Run at the time of the latest response. Each of ``stops`` is one start, which knows only what is stored."""
     warehouse, responses = warehouse_over(spark, data_dir), read_listing_responses(spark, data_dir)
-    latest = responses.agg(F.unix_micros(F.max("fetched_at"))).first()[0]
-    clock = times.now() if latest is None else times.from_micros(latest)
+    clock = _latest_fetch(responses)
     with suppress(GateFailed):
         for stop_after in stops:
             run_daily(Warehouse(spark, warehouse.folder.path), responses, clock, stop_after=stop_after)
@@ -85,6 +93,20 @@ def daily_warehouse_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return fact
 
 
+def daily_incremental_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the warehouse from bronze as it stands, then take the landed responses in without a rebuild.
+
+    Returns the stored fact, or no rows if a gate stopped the run.
+    """
+    warehouse, responses = warehouse_over(spark, data_dir), read_listing_responses(spark, data_dir)
+    run_increment(warehouse)
+    passed = False
+    with suppress(GateFailed):
+        run_daily(warehouse, responses, _latest_fetch(responses), incremental=True)
+        passed = True
+    return warehouse.fct_daily_activity.read().select(*gold.FACT_COLUMNS).where(F.lit(passed))
+
+
 def warehouse_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: stop the daily run twice, resume it, and count each community's rows in every layer."""
     warehouse = _run_on_folder(spark, data_dir, stops=["load_bronze", "build_dim_date", None])

@@ -48,11 +48,16 @@ def merge_numbered_batch(table: Table, bronze: DataFrame, number: int) -> None:
     upsert(table, posts, ["post_id"], partial(silver.keep_newer, inserted_batch=F.min("inserted_batch")))
 
 
-def run_increment(warehouse: Warehouse, on_fault: OnFault = OnFault.QUARANTINE) -> None:
-    """Take what bronze gained since silver last looked through to gold."""
+def merge_new_bronze(warehouse: Warehouse, on_fault: OnFault) -> None:
+    """Upsert into silver what bronze gained since silver last looked."""
     version, seen = warehouse.bronze.version(), warehouse.posts_clean.mark(BRONZE_VERSION) or 0
     if version > seen:
         merge_bronze(warehouse, warehouse.bronze.added_since(seen), on_fault, {BRONZE_VERSION: version})
+
+
+def run_increment(warehouse: Warehouse, on_fault: OnFault = OnFault.QUARANTINE) -> None:
+    """Take new bronze rows through to gold, without any gates."""
+    merge_new_bronze(warehouse, on_fault)
     refresh_gold(warehouse)
 
 

@@ -8,6 +8,8 @@ from pyspark.errors import PySparkException
 
 from threadmart.models.staging import UNCASTABLE_MESSAGE
 from threadmart.plans import builds
+from threadmart.plans.gold_updates import refresh_gold
+from threadmart.plans.incremental import merge_new_bronze
 from threadmart.plans.journal import GateFailed
 from threadmart.quality.freshness import FRESH_HOURS, recent_rows
 from threadmart.quality.suites import Check, check_stored
@@ -22,10 +24,11 @@ def freshness_gate(warehouse: Warehouse, clock: datetime | None = None) -> int:
     return recent
 
 
-def silver_stage(warehouse: Warehouse, on_fault: builds.OnFault) -> int:
-    """Build silver and count its rows."""
+def silver_stage(warehouse: Warehouse, on_fault: builds.OnFault, incremental: bool = False) -> int:
+    """Rebuild silver, or merge the new envelopes into it, and count its rows."""
+    bring_up_to_date = merge_new_bronze if incremental else builds.build_silver
     try:
-        builds.build_silver(warehouse, on_fault)
+        bring_up_to_date(warehouse, on_fault)
     except (PySparkException, Py4JJavaError) as error:
         _, marker, details = str(error).partition(UNCASTABLE_MESSAGE)
         if not marker:
@@ -34,10 +37,13 @@ def silver_stage(warehouse: Warehouse, on_fault: builds.OnFault) -> int:
     return warehouse.posts_clean.read().count()
 
 
-def gold_model_stage(warehouse: Warehouse, model: str) -> int:
-    """Build one gold table and count its rows. The first such stage of a run adds silver up for all of them."""
-    builds.update_totals(warehouse)
-    builds.build_from_totals(warehouse, model)
+def gold_model_stage(warehouse: Warehouse, model: str, incremental: bool = False) -> int:
+    """Rebuild or update one gold table and count its rows. The first such stage adds silver up for all."""
+    if incremental:
+        refresh_gold(warehouse, [model])
+    else:
+        builds.update_totals(warehouse)
+        builds.build_from_totals(warehouse, model)
     return warehouse.model(model).read().count()
 
 
