@@ -10,8 +10,8 @@ from tests.comparison import assert_matches_statement, tuples
 from tests.odd_tables import odd_tables
 from threadmart.storage.table import Table
 from threadmart.storage.warehouse import Warehouse
-from threadmart.streaming import ingest, monitoring, posts
-from threadmart.streaming.runner import MicroBatch, run_stream
+from threadmart.streaming import ingest, monitoring, posts, runner
+from threadmart.streaming.runner import MicroBatch, caught_up, run_stream
 
 # Each stream's statement, with its job, its input and the reader of its result.
 STREAMS = {
@@ -79,6 +79,16 @@ def test_disorder_and_restarts_change_nothing(disturbed_runs, name):
     disturbed_runs[name].result()
 
 
+def test_a_table_of_many_files_is_streamed_without_a_copy(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.delattr(runner, "replay")
+    visits = odd_tables()["post_archive"]
+    for part in range(6):
+        write_parquet(tmp_path / f"{part}.parquet", "post_archive", visits[part::6])
+    warehouse = caught_up(spark, posts.POST_TRACKER, str(tmp_path), "ingested_at")
+    assert posts.tracker_table(warehouse).version() >= runner.REPLAY_DELIVERIES
+    assert_matches_statement(posts.read_tracker(warehouse), "stream_post_tracker", odd_dir)
+
+
 def deliver(job, warehouse, table: str, number: int, *rows: dict) -> None:
     batch = frame(warehouse.spark, table, list(rows)).select(*job.schema.names)
     job.merge(warehouse, MicroBatch(batch, "stream", number))

@@ -35,6 +35,12 @@ class Folder:
         names = (entry.getPath().getName() for entry in files.listStatus(path))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def usage(self) -> tuple[int, int]:
+        """The number of files below it, and their size in bytes."""
+        files, path = self.hadoop()
+        summary = files.getContentSummary(path)
+        return summary.getFileCount(), summary.getLength()
+
     def create(self) -> "Folder":
         files, path = self.hadoop()
         files.mkdirs(path)

@@ -8,10 +8,10 @@ from threadmart.plans.builds import OnFault, staged_posts
 from threadmart.plans.incremental import merge_posts
 from threadmart.plans.loading import merge_files
 from threadmart.schemas import BATCH_LINES, BRONZE, BRONZE_JSON_COLUMNS
-from threadmart.sources.inputs import read_batch_lines, read_posts_raw
+from threadmart.sources.inputs import input_path
 from threadmart.sources.listings import child_count
 from threadmart.storage.warehouse import Warehouse
-from threadmart.streaming.runner import MicroBatch, StreamJob, replayed
+from threadmart.streaming.runner import MicroBatch, StreamJob, caught_up
 
 
 def _merge_lines(warehouse: Warehouse, batch: MicroBatch) -> None:
@@ -42,9 +42,10 @@ def stream_ndjson_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Bronze is append-only, so of lines with the same id the first to arrive stays. Files arrive by name.
     """
-    return read_bronze(replayed(LINES_TO_BRONZE, read_batch_lines(spark, data_dir), "file_name"))
+    lines = input_path(data_dir, "batch_lines")
+    return read_bronze(caught_up(spark, LINES_TO_BRONZE, lines, "file_name", order_matters=True))
 
 
 def stream_posts_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream bronze into silver, setting uncastable and id-less sightings aside, and return silver."""
-    return read_silver(replayed(BRONZE_TO_SILVER, read_posts_raw(spark, data_dir), "ingested_at"))
+    return read_silver(caught_up(spark, BRONZE_TO_SILVER, input_path(data_dir, "posts_raw"), "ingested_at"))

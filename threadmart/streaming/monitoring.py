@@ -11,12 +11,12 @@ from threadmart.operators.merge import MOST_WRITES, append_unseen
 from threadmart.operators.ranking import without_copies
 from threadmart.quality.freshness import FRESH_FOR, FRESH_HOURS
 from threadmart.schemas import BRONZE, LISTING_RESPONSES, part_of
-from threadmart.sources.inputs import read_listing_responses, read_posts_raw
+from threadmart.sources.inputs import input_path
 from threadmart.sources.listings import FETCH, child_count, is_refusal
 from threadmart.storage.table import Table, among
 from threadmart.storage.warehouse import Warehouse, by_day_of, by_week_of
 from threadmart.streaming.ledger import accumulate
-from threadmart.streaming.runner import MicroBatch, StreamJob, replayed
+from threadmart.streaming.runner import MicroBatch, StreamJob, caught_up
 
 SLIDE_HOURS = 2
 RECOVERY_WITHIN = timedelta(seconds=60)
@@ -177,14 +177,15 @@ def read_recoveries(warehouse: Warehouse) -> DataFrame:
 
 def stream_freshness_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream bronze into counts of envelopes and entries per community and sliding 26-hour window."""
-    return read_windows(replayed(FRESHNESS_WINDOWS, read_posts_raw(spark, data_dir), "ingested_at"))
+    return read_windows(caught_up(spark, FRESHNESS_WINDOWS, input_path(data_dir, "posts_raw"), "ingested_at"))
 
 
 def stream_ingest_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream bronze into each community's stretches of unbroken freshness; between them lie the outages."""
-    return read_stretches(replayed(FRESH_STRETCHES, read_posts_raw(spark, data_dir), "ingested_at"))
+    return read_stretches(caught_up(spark, FRESH_STRETCHES, input_path(data_dir, "posts_raw"), "ingested_at"))
 
 
 def stream_throttle_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the responses into one row per refused request, with the success that followed it, if any."""
-    return read_recoveries(replayed(THROTTLE_RECOVERIES, read_listing_responses(spark, data_dir), "fetched_at"))
+    responses = input_path(data_dir, "listing_responses")
+    return read_recoveries(caught_up(spark, THROTTLE_RECOVERIES, responses, "fetched_at"))

@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from threadmart.models import archive, gold
 from threadmart.operators.merge import follow_partitions, upsert
 from threadmart.schemas import POST_ARCHIVE, part_of
-from threadmart.sources.inputs import read_post_archive
+from threadmart.sources.inputs import input_path
 from threadmart.storage.table import Table
 from threadmart.storage.warehouse import BY_WEEK, Warehouse, by_week_of
 from threadmart.streaming.ledger import accumulate
-from threadmart.streaming.runner import MicroBatch, StreamJob, replayed
+from threadmart.streaming.runner import MicroBatch, StreamJob, caught_up
 
 
 def daily_activity_table(warehouse: Warehouse) -> Table:
@@ -110,9 +110,9 @@ def read_tracker(warehouse: Warehouse) -> DataFrame:
 
 def stream_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the visits into daily figures, in which a newer visit replaces its post's earlier one."""
-    return read_daily_activity(replayed(DAILY_ACTIVITY, read_post_archive(spark, data_dir), "ingested_at"))
+    return read_daily_activity(caught_up(spark, DAILY_ACTIVITY, input_path(data_dir, "post_archive"), "ingested_at"))
 
 
 def stream_post_tracker(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the visits into one row per post: its first, peak and latest score, and when it was taken down."""
-    return read_tracker(replayed(POST_TRACKER, read_post_archive(spark, data_dir), "ingested_at"))
+    return read_tracker(caught_up(spark, POST_TRACKER, input_path(data_dir, "post_archive"), "ingested_at"))

@@ -1,13 +1,15 @@
 """Running a micro-batch job over an inbox of files, and replaying a stored table into one."""
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from threadmart.schemas import INSTANT
+from threadmart.storage.folder import Folder
 from threadmart.storage.scratch import scratch_space
 from threadmart.storage.table import Marks, Table
 from threadmart.storage.warehouse import Warehouse
@@ -103,8 +105,16 @@ def replay(
             job.merge(warehouse, MicroBatch(rows, job.name, 0))
 
 
-def replayed(job: StreamJob, rows: DataFrame, order: str) -> Warehouse:
-    """A temporary warehouse into which ``rows`` have been streamed."""
-    warehouse = Warehouse.temporary(rows.sparkSession)
-    replay(job, warehouse, rows, order)
+def caught_up(spark: SparkSession, job: StreamJob, path: str, order: str, order_matters: bool = False) -> Warehouse:
+    """A temporary warehouse into which the Parquet table at ``path`` has been streamed, in several batches.
+
+    A table of many files is streamed where it lies, oldest file first. It is cut up and replayed
+    by the column ``order`` only if its files are too few for that, or if the ``order_matters``.
+    """
+    warehouse = Warehouse.temporary(spark)
+    files, size = Folder(spark, path).usage()
+    if order_matters or files <= REPLAY_DELIVERIES:
+        replay(job, warehouse, spark.read.schema(job.schema).parquet(path), order)
+    else:
+        run_stream(job, warehouse, path, batch_bytes=math.ceil(size / REPLAY_DELIVERIES))
     return warehouse
