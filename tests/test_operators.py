@@ -1,6 +1,7 @@
 """The reusable operators against brute force, on input with hot keys."""
 
 import random
+import re
 import statistics
 from collections import Counter, defaultdict
 from itertools import accumulate, combinations, pairwise
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from tests import brute_force
 from tests.builders import rows_of
 from tests.comparison import assert_same_rows, physical_plan, tuples
-from threadmart.operators import graphs, overlap, quantiles
+from threadmart.operators import graphs, key_filter, overlap, quantiles
 from threadmart.operators.joins import AMPLE_SPLITS_PER_CORE, lookup, spread
 from threadmart.operators.ordered import HOT_GROUP_ROWS_SETTING, Along, OrderedGroups
 
@@ -40,6 +41,27 @@ def test_lookup_splits_a_hot_key_even_next_to_aggregates_on_it(spark, settings):
     assert "skew=true" in physical_plan(largest)
 
 
+@pytest.mark.parametrize("words", [1, key_filter.FILTER_WORDS])
+def test_the_key_filter_loses_no_match_even_when_full(spark, words):
+    keys = [(name, number) for name in ("a", "", None) for number in (None, *range(-50, 50))]
+    stored = rows_of(spark, "name string, number long", keys * 2)
+    batch = rows_of(spark, "name string, number int", keys[::4])
+    assert set(tuples(key_filter.likely_matches(stored, batch, ["name", "number"], words))) >= set(keys[::4])
+    assert_same_rows(tuples(key_filter.matches(stored, batch, ["name", "number"])), keys[::4] * 2)
+
+
+def test_the_key_filter_passes_few_other_rows_at_five_keys_per_word(spark):
+    others, batch = spark.range(5_000, 105_000), spark.range(5_000)
+    assert key_filter.likely_matches(others, batch, ["id"], words=1_000).count() < 1_500
+
+
+def test_stored_keys_are_filtered_before_they_are_shuffled(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    outline = physical_plan(key_filter.matches(spark.range(1_000), spark.range(10), ["id"])).partition("\n\n")[0]
+    from_the_top = re.findall(r"(?:\+-|:-) (\w+)", outline)
+    assert from_the_top[:5] == ["SortMergeJoin", "Sort", "Exchange", "BroadcastHashJoin", "Range"]
+
+
 def test_spread_shuffles_only_scans_that_need_it(spark):
     cores = spark.sparkContext.defaultParallelism
     for splits in (cores, AMPLE_SPLITS_PER_CORE * cores):

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadmart.operators.joins import lookup
+from threadmart.operators.key_filter import likely_matches, matches
 from threadmart.operators.ranking import first_per_key
 from threadmart.storage.scratch import Scratch, scratch_space
 from threadmart.storage.table import Marks, Partitions, Table
@@ -37,8 +38,7 @@ def upsert(
         with scratch_space() as scratch:
             incoming, touched = keep_with_partitions(scratch, incoming, table)
             if layout.source not in keys and (others := table.partitions() - touched):
-                moving = lookup(table.read(others), incoming.select(*keys), keys, "semi", match_nulls=True)
-                touched |= table.partitions_of(moving)
+                touched |= table.partitions_of(matches(table.read(others), incoming, keys))
             merged = combine(table.read(touched).drop(layout.name), incoming)
             table.replace_partitions(merged, touched, marks, rebalance=len(touched) > FEW_PARTITIONS)
 
@@ -92,10 +92,9 @@ def apply_differences(
 def unseen(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``rows``, one per key, whose key is not among the ``stored`` rows. ``rows`` is read twice.
 
-    The stored keys are first cut down to those in question, so a small batch is checked against a
-    large table without shuffling the table.
+    The stored keys are first cut down to those in question, so the table itself is not shuffled.
     """
-    known = lookup(stored.select(*keys), rows.select(*keys), keys, "semi").distinct()
+    known = likely_matches(stored.select(*keys), rows, keys).distinct()
     return lookup(rows, known, keys, "anti")
 
 

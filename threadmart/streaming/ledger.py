@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadmart.operators.joins import lookup
+from threadmart.operators.key_filter import matches
 from threadmart.operators.merge import MOST_WRITES, Combine, keep_with_partitions, upsert
 from threadmart.operators.ranking import without_copies
 from threadmart.storage.scratch import scratch_space
@@ -32,8 +32,7 @@ def accumulate(
     with scratch_space() as scratch:
         new, partitions = keep_with_partitions(scratch, without_copies(rows, row_id), ledger)
         if searched := partitions & ledger.partitions():
-            # In this direction a small batch is checked without shuffling the ledger.
-            repeats = lookup(ledger.read(searched).select(row_id), new.select(row_id), [row_id], "semi")
+            repeats = matches(ledger.read(searched).select(row_id), new, [row_id])
             repeats, found = scratch.keep_measured(repeats, rows=F.count("*"))
             if found["rows"]:
                 new = new.join(repeats, row_id, "anti")
