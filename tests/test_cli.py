@@ -4,6 +4,7 @@ import json
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from tests.builders import envelope, listing, post, response, visit, write_parquet
 from tests.comparison import tuples
@@ -75,3 +76,19 @@ def test_a_query_is_written_to_a_folder(spark, odd_dir, tmp_path):
     output = str(tmp_path / "result")
     assert main(["query", "quality.freshness.bronze_freshness_gate", "--data", odd_dir, "--output", output]) == 0
     assert spark.read.parquet(output).count() == 2
+
+
+def test_after_a_compaction_nothing_is_adopted_or_merged_again(run, warehouse, tmp_path):
+    old = write_parquet(tmp_path / "old.parquet", "posts_raw", [envelope("r", listing(post("a")))])
+    for command in (["adopt", old], ["increment"], ["compact"], ["adopt", f"file://{old}"], ["increment"]):
+        assert run(*command) == 0
+    assert warehouse.bronze.read().count() == 1 and warehouse.posts_clean.version() == 1
+
+
+def test_mistakes_leave_a_new_warehouse_untouched(run, warehouse, tmp_path):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        run("adopt", tmp_path / "mistyped.parquet")
+    with pytest.raises(SystemExit):
+        main(["query", "no.such_query", "--data", str(tmp_path)])
+    assert (run("runs"), run("refresh")) == (0, 1)
+    assert not warehouse.folder.exists()

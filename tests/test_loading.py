@@ -96,3 +96,16 @@ def test_compaction_rewrites_only_the_fragmented_days(spark, warehouse):
     loading.compact_bronze(bronze)
     assert_same_rows(tuples(bronze.read()), rows)
     assert len(bronze.current_paths()) == 2 and bronze.current_paths()[0] == paths[0]
+
+
+def test_adopted_files_outlast_a_compaction_and_are_not_new_once_absorbed(spark, warehouse, tmp_path):
+    bronze = warehouse.bronze
+    warehouse.adopt_bronze(write_parquet(tmp_path / "old.parquet", "posts_raw", [envelope("old", PAGE)]))
+    for run_id in "ab":
+        loading.load_files(warehouse, frame(spark, "batch_lines", lines(run_id, {"run_id": run_id})))
+    rows, version = tuples(bronze.read()), bronze.version()
+    bronze.compact()
+    assert_same_rows(tuples(bronze.read()), rows)
+    loading.compact_bronze(bronze)
+    assert_same_rows(tuples(bronze.read()), rows)
+    assert not bronze.snapshot().adopted and bronze.added_since(version).isEmpty()

@@ -91,6 +91,23 @@ def test_rows_added_since_a_version(table, events):
     assert days_by_key(table.added_since(version)) == {"b": 1}
 
 
+def test_compaction_does_not_count_as_new_rows(table, events):
+    table.append(events(a=1))
+    table.append(events(b=1))
+    version = table.version()
+    table.compact()
+    table.append(events(c=1))
+    assert days_by_key(table.added_since(version)) == {"c": 1}
+
+
+def test_rows_that_were_compacted_before_they_were_read_are_not_missed(table, events):
+    table.append(events(a=1, untouched=2))
+    version = table.version()
+    table.append(events(b=1))
+    table.compact()
+    assert days_by_key(table.added_since(version)) == {"a": 1, "b": 1}
+
+
 def test_the_newest_version_is_found_among_any_number(table):
     for version in range(1, 35):
         (table.folder / "snapshots").publish_json(f"{version:010}.json", {"version": version})

@@ -2,7 +2,7 @@
 
 import argparse
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
 from importlib import import_module
 
@@ -122,8 +122,15 @@ def _sql(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one query over a folder of input tables."""
-    module, _, function = args.name.rpartition(".")
-    _deliver(getattr(import_module(f"threadmart.{module}"), function)(spark, args.data), args.output)
+    _deliver(args.query(spark, args.data), args.output)
+
+
+def _named_query(name: str) -> Callable[[SparkSession, str], DataFrame]:
+    module, _, function = name.rpartition(".")
+    try:
+        return getattr(import_module(f"threadmart.{module}"), function)
+    except (ModuleNotFoundError, AttributeError) as error:
+        raise argparse.ArgumentTypeError(f"cannot find the query {name}: {error}") from error
 
 
 def _moment(text: str) -> datetime:
@@ -177,7 +184,7 @@ def _parser() -> argparse.ArgumentParser:
     sql = command("sql", _sql)
     sql.add_argument("statement")
     query = command("query", _query)
-    query.add_argument("name", help="module and function, such as analytics.activity.activity_spikes")
+    query.add_argument("query", type=_named_query, help="module and function, as analytics.activity.activity_spikes")
     query.add_argument("--data", required=True, help="the folder of input tables")
     for reader in (sql, query):
         reader.add_argument("--output", help="a new folder for the result; without it the first rows are shown")
@@ -192,7 +199,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = SparkSession.getActiveSession() or build_session()
     try:
         args.action(spark if args.action is _query else Warehouse(spark, args.warehouse), args)
-    except GateFailed as failure:
+    except (GateFailed, FileNotFoundError) as failure:
         log.error("%s", failure)
         return 1
     return 0

@@ -51,7 +51,8 @@ def merge_numbered_batch(table: Table, bronze: DataFrame, number: int) -> None:
 def merge_new_bronze(warehouse: Warehouse, on_fault: OnFault) -> None:
     """Upsert into silver what bronze gained since silver last looked."""
     version, seen = warehouse.bronze.version(), warehouse.posts_clean.mark(BRONZE_VERSION) or 0
-    if version > seen:
+    is_first_load = version > 0 and not warehouse.posts_clean.exists()
+    if is_first_load or warehouse.bronze.grew_since(seen):
         merge_bronze(warehouse, warehouse.bronze.added_since(seen), on_fault, {BRONZE_VERSION: version})
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from threadmart.functions import times
 from threadmart.schemas import INSTANT, TEXT, WHOLE, schema
+from threadmart.session import local_rows
 from threadmart.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -88,5 +89,7 @@ def run_stages(warehouse: Warehouse, run_id: str, stages: Sequence[Stage], stop_
 
 def read_journals(warehouse: Warehouse) -> DataFrame:
     """Every entry of every run of the warehouse."""
-    reader = warehouse.spark.read.schema(ENTRY).option("recursiveFileLookup", "true")
-    return reader.json((warehouse.folder / "runs").path)
+    runs = warehouse.folder / "runs"
+    if not runs.exists():
+        return local_rows(warehouse.spark, [], ENTRY)
+    return warehouse.spark.read.schema(ENTRY).option("recursiveFileLookup", "true").json(runs.path)

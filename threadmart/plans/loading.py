@@ -2,6 +2,7 @@
 
 import logging
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -149,28 +150,26 @@ def bronze_idempotent_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_files_with_report(warehouse_over(spark, data_dir), spread(read_batch_lines(spark, data_dir)))
 
 
-def rewrite_bronze(bronze: Table, envelopes: DataFrame) -> None:
-    """Replace bronze by ``envelopes``, laid out by day, unless the written rows turn out to differ."""
-
+def _require_same_envelopes(original: DataFrame, written: DataFrame) -> None:
     def fingerprint(rows: DataFrame) -> DataFrame:
         return rows.agg(F.count("*"), F.sum(F.xxhash64(*BRONZE.names).cast("decimal(20, 0)")))
 
-    def audit(written: DataFrame) -> None:
-        expected, found = fingerprint(envelopes).union(fingerprint(written)).collect()
-        if tuple(expected) != tuple(found):
-            raise ValueError(f"The rewrite of {bronze.folder.path} lost or changed rows: {expected} against {found}")
+    expected, found = fingerprint(original).union(fingerprint(written)).collect()
+    if tuple(expected) != tuple(found):
+        raise ValueError(f"The rewrite of bronze lost or changed rows: {expected} against {found}")
 
+
+def rewrite_bronze(bronze: Table, envelopes: DataFrame) -> None:
+    """Replace bronze by ``envelopes``, laid out by day, unless the written rows turn out to differ."""
     if "origin" not in envelopes.columns:
         envelopes = envelopes.withColumn("origin", F.lit(None).cast("string"))
-    bronze.replace(envelopes.select(*STORED_BRONZE.names), audit=audit)
+    bronze.replace(envelopes.select(*STORED_BRONZE.names), audit=partial(_require_same_envelopes, envelopes))
 
 
 def compact_bronze(bronze: Table) -> None:
-    """Join the small files of the days that several loads wrote to. Adopted files call for a full rewrite."""
-    if bronze.snapshot().adopted:
-        rewrite_bronze(bronze, bronze.read())
-    else:
-        bronze.compact()
+    """Lay adopted files out by day, and join the small files of the days that several loads wrote to."""
+    bronze.absorb_adopted(_require_same_envelopes)
+    bronze.compact()
 
 
 def bronze_partition_by_day(spark: SparkSession, data_dir: str) -> DataFrame:

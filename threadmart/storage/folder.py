@@ -23,6 +23,11 @@ class Folder:
         path = self._java("org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), path
 
+    def qualified_path(self) -> str:
+        """The path in a form that names the same place from any working directory."""
+        files, path = self.hadoop()
+        return files.makeQualified(path).toString()
+
     def exists(self) -> bool:
         files, path = self.hadoop()
         return files.exists(path)

@@ -46,13 +46,19 @@ class Partitioning:
 
 @dataclass(frozen=True)
 class Snapshot:
-    """One version of a table: its own folders, the outside paths that it adopted, and its writers' marks."""
+    """One version of a table: its own folders, the outside paths that it adopted, and its writers' marks.
+
+    ``absorbed`` are adopted paths that have since been copied in. ``rearranged_from`` is the latest
+    version whose successor moved its rows without changing any.
+    """
 
     version: int = 0
     schema: dict | None = None
     folders: list[str] = field(default_factory=list)
     adopted: list[str] = field(default_factory=list)
     marks: Marks = field(default_factory=dict)
+    absorbed: list[str] = field(default_factory=list)
+    rearranged_from: int | None = None
 
 
 def _partition_of(folder: str) -> date | None:
@@ -101,10 +107,15 @@ class Table:
         return rows.where(among(F.col(self.partitioning.name), partitions)) if snapshot.adopted else rows
 
     def added_since(self, version: int) -> DataFrame:
-        """The rows that an append-only table gained after ``version``."""
-        earlier, now = self.snapshot(version), self.snapshot()
-        folders = sorted(set(now.folders) - set(earlier.folders))
-        return self._scan(replace(now, folders=folders, adopted=sorted(set(now.adopted) - set(earlier.adopted))))
+        """The rows that an append-only table gained after ``version``.
+
+        Compaction adds none, unless it has joined new rows with older ones: these then come again.
+        """
+        return self._scan(self._gain_since(version))
+
+    def grew_since(self, version: int) -> bool:
+        gain = self._gain_since(version)
+        return bool(gain.folders or gain.adopted)
 
     def partitions(self) -> set[date | None]:
         return {_partition_of(folder) for folder in self.snapshot().folders}
@@ -130,10 +141,13 @@ class Table:
         return sorted((data / folder).path for folder in (set(data.names()) | partitions) - used_in_part - used)
 
     def adopt(self, path: str, schema: StructType) -> None:
-        """Make existing files part of an append-only table, without copying or changing them."""
-        base = self.snapshot()
-        if path not in base.adopted:
-            self._commit(replace(base, schema=schema.jsonValue(), adopted=[*base.adopted, path]))
+        """Make existing files part of an append-only table, once, without copying or changing them."""
+        base, path = self.snapshot(), Folder(self.folder.spark, path).qualified_path()
+        if path not in base.adopted + base.absorbed:
+            adopting = replace(base, schema=schema.jsonValue(), adopted=[*base.adopted, path])
+            # A wrong path must fail here, or it would fail every later read.
+            self._scan(replace(adopting, folders=[], adopted=[path]))
+            self._commit(adopting)
 
     def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
         base = self.snapshot()
@@ -143,7 +157,7 @@ class Table:
         self, rows: DataFrame, marks: Marks | None = None, audit: Callable[[DataFrame], None] | None = None
     ) -> None:
         """Replace all rows. ``audit`` sees the written files first and can refuse them by raising."""
-        written = self._write(rows, replace(self.snapshot(), folders=[], adopted=[], marks={}))
+        written = self._write(rows, Snapshot(self.version()))
         if audit:
             audit(self._scan(written))
         self._commit(written, marks)
@@ -163,9 +177,29 @@ class Table:
 
     def compact(self, most_writes: int = 1) -> None:
         """Join the files of each partition that more than ``most_writes`` writes have added to."""
-        writes = Counter(_partition_of(folder) for folder in self.snapshot().folders)
-        if fragmented := {partition for partition, count in writes.items() if count > most_writes}:
-            self.replace_partitions(self.read(fragmented), fragmented)
+        base = self.snapshot()
+        writes = Counter(_partition_of(folder) for folder in base.folders)
+        if fragments := [folder for folder in base.folders if writes[_partition_of(folder)] > most_writes]:
+            kept = [folder for folder in base.folders if writes[_partition_of(folder)] <= most_writes]
+            rows = self._scan(replace(base, folders=fragments, adopted=[]))
+            self._commit(self._write(rows, replace(base, folders=kept, rearranged_from=base.version)))
+
+    def absorb_adopted(self, audit: Callable[[DataFrame, DataFrame], None]) -> None:
+        """Copy the adopted rows into the table's own partitions. ``audit`` sees them and the copy, and may raise."""
+        base = self.snapshot()
+        if base.adopted:
+            outside = self._scan(replace(base, folders=[]))
+            copy = self._write(outside, replace(base, folders=[], adopted=[], absorbed=base.absorbed + base.adopted))
+            audit(outside, self._scan(copy))
+            self._commit(replace(copy, folders=base.folders + copy.folders, rearranged_from=base.version))
+
+    def _gain_since(self, version: int) -> Snapshot:
+        now = self.snapshot()
+        while version < now.version and self.snapshot(version + 1).rearranged_from == version:
+            version += 1
+        earlier = self.snapshot(version)
+        folders = sorted(set(now.folders) - set(earlier.folders))
+        return replace(now, folders=folders, adopted=sorted(set(now.adopted) - set(earlier.adopted)))
 
     def _lacks(self, version: int) -> bool:
         return not (self.folder / "snapshots" / _snapshot_name(version)).exists()

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from threadmart.models.silver import SILVER_COLUMNS
 from threadmart.operators.joins import spread
+from threadmart.operators.merge import MOST_WRITES
 from threadmart.plans.builds import OnFault, staged_posts
 from threadmart.plans.incremental import merge_posts
 from threadmart.plans.loading import merge_files
@@ -16,6 +17,7 @@ from threadmart.streaming.runner import MicroBatch, StreamJob, caught_up
 
 def _merge_lines(warehouse: Warehouse, batch: MicroBatch) -> None:
     merge_files(warehouse, spread(batch.rows))
+    warehouse.bronze.compact(MOST_WRITES)
 
 
 def _merge_envelopes(warehouse: Warehouse, batch: MicroBatch) -> None:
