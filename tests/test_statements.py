@@ -10,7 +10,7 @@ from threadmart.learning import forecast
 from threadmart.models import history, staging
 from threadmart.operators.ordered import HOT_GROUP_ROWS_SETTING
 from threadmart.plans import backfill, builds, daily, fetching, incremental, loading, refresh
-from threadmart.quality import audits, checks, conflicts, coverage, freshness, volume
+from threadmart.quality import audits, checks, completeness, conflicts, coverage, freshness, null_drift, volume
 from threadmart.sources import landing, listings, ndjson
 from threadmart.streaming import ingest, monitoring, posts
 
@@ -25,6 +25,7 @@ QUERIES = [
     authors.dim_author,
     authors.author_cohort_retention,
     authors.community_author_overlap,
+    authors.author_concentration,
     backfill.archive_backfill_merge,
     backfill.fct_backfill_range,
     builds.posts_clean,
@@ -38,9 +39,11 @@ QUERIES = [
     checks.dq_unique_keys,
     checks.dq_unique_combination,
     checks.dq_relationships,
+    completeness.capture_completeness,
     conflicts.backfill_conflicts,
     coverage.page_coverage_gaps,
     coverage.ingest_latency,
+    coverage.fetch_yield,
     crossposts.crosspost_roots,
     daily.daily_warehouse_run,
     daily.daily_incremental_run,
@@ -70,6 +73,7 @@ QUERIES = [
     monitoring.stream_throttle_recovery,
     ndjson.bronze_ndjson_export,
     ndjson.ndjson_file_report,
+    null_drift.staging_null_drift,
     posts.stream_daily_activity,
     posts.stream_post_tracker,
     refresh.scheduled_full_refresh,

@@ -80,3 +80,26 @@ def audience_overlap(posts: DataFrame, least_shared: int) -> DataFrame:
 def community_author_overlap(spark: SparkSession, data_dir: str, least_shared: int = 4) -> DataFrame:
     """The pairs of communities that have at least ``least_shared`` authors in common."""
     return audience_overlap(archived_posts(spark, data_dir), least_shared)
+
+
+def concentration(posts: DataFrame) -> DataFrame:
+    """How evenly each community's posts spread over its authors.
+
+    ``effective_authors`` is the number of equally busy authors who would be as concentrated: one
+    over the sum of the squared shares.
+    """
+    members = posts.where(has_author()).groupBy("community", "author").agg(F.count("*").alias("written"))
+    written = F.col("written")
+    return members.groupBy("community").agg(
+        F.sum(written).alias("posts"),
+        F.count("*").alias("authors"),
+        F.count_if(written == 1).alias("one_time_authors"),
+        F.min_by("author", F.struct(-written, "author")).alias("top_author"),
+        (F.max(written) / F.sum(written)).alias("top_author_share"),
+        (F.sum(written) ** 2 / F.sum(written**2)).alias("effective_authors"),
+    )
+
+
+def author_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a community's activity comes from a crowd or from a few accounts, which post counts cannot tell."""
+    return concentration(archived_posts(spark, data_dir))

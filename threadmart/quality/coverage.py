@@ -1,4 +1,4 @@
-"""Does fetching keep up with the site? Posts that pages may have missed, and posts that came late."""
+"""Does fetching keep up with the site? Posts that pages may have missed, posts that came late, and idle fetches."""
 
 from functools import reduce
 from operator import and_
@@ -21,6 +21,10 @@ def _staged_with(bronze: DataFrame, *columns: str) -> DataFrame:
     return stage(bronze, ID_ONLY).where(reduce(and_, (F.col(name).isNotNull() for name in columns)))
 
 
+def _first_sightings(staged: DataFrame) -> DataFrame:
+    return first_per_key(staged, ["post_id"], ["ingested_at", *SIGHTING_KEY])
+
+
 def page_overlaps(bronze: DataFrame) -> DataFrame:
     """One row per page, with the number of posts that it shares with its community's page before."""
     # Rows with one run_id are copies of one page, so a set of ids is never larger than a page.
@@ -48,7 +52,7 @@ def page_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def arrival_delays(bronze: DataFrame) -> DataFrame:
     """Per community, the median, 95th percentile and greatest delay of first sightings, in seconds."""
-    first = first_per_key(_staged_with(bronze, *REQUIRED_COLUMNS), ["post_id"], ["ingested_at", *SIGHTING_KEY])
+    first = _first_sightings(_staged_with(bronze, *REQUIRED_COLUMNS))
     delay = times.floor_div(times.micros_between("created_ts", "ingested_at"), 1_000_000)
     delays = distribution(first.select("community", delay.alias("delay")), "community", "delay")
     return delays.groupBy("community").agg(
@@ -63,3 +67,28 @@ def arrival_delays(bronze: DataFrame) -> DataFrame:
 def ingest_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact quantiles, per community, of the time from a post's creation to its first sighting."""
     return arrival_delays(read_posts_raw(spark, data_dir))
+
+
+def page_yields(bronze: DataFrame) -> DataFrame:
+    """Per community, its fetches and the posts that they were first to see. An unusable page is an idle fetch."""
+    found = (
+        _first_sightings(_staged_with(bronze, "post_id", "community", "ingested_at"))
+        .groupBy("community", "run_id")
+        .count()
+        .groupBy("community")
+        .agg(F.count("*").alias("fruitful"), F.sum("count").alias("new_posts"), F.max("count").alias("most_new_posts"))
+    )
+    asked = bronze.dropna(subset=["community", "ingested_at"]).groupBy(F.lower("community").alias("community"))
+    idle = F.col("fetches") - F.col("fruitful")
+    return (
+        asked.agg(F.count_distinct("run_id").alias("fetches"))
+        .join(found, "community", "left")
+        .fillna(0)
+        .select("community", "fetches", idle.alias("idle_fetches"), "new_posts", "most_new_posts")
+        .withColumn("idle_share", F.col("idle_fetches") / F.col("fetches"))
+    )
+
+
+def fetch_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each community's fetches brought no new post, and so could be spared when the site throttles."""
+    return page_yields(read_posts_raw(spark, data_dir))
