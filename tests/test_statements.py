@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from tests.comparison import assert_matches_statement
-from threadmart.analytics import activity, authors, crossposts, links, scores, star, takedowns, terms
+from threadmart.analytics import activity, authors, cadence, crossposts, links, scores, star, takedowns, terms
 from threadmart.learning import forecast
 from threadmart.models import history, staging
 from threadmart.operators.ordered import HOT_GROUP_ROWS_SETTING
@@ -35,6 +35,7 @@ QUERIES = [
     builds.fct_daily_activity,
     builds.silver_build_and_test,
     builds.gold_build_and_test,
+    cadence.author_cadence,
     checks.dq_not_null_rows,
     checks.dq_unique_keys,
     checks.dq_unique_combination,
@@ -81,6 +82,7 @@ QUERIES = [
     scores.score_velocity,
     scores.score_after_one_day,
     scores.score_percentiles,
+    scores.score_settling,
     staging.stg_posts,
     star.fct_calendar_trend,
     star.daily_site_activity,

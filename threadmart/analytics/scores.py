@@ -15,6 +15,9 @@ from threadmart.operators.ranking import without_copies
 from threadmart.sources.inputs import read_post_archive
 from threadmart.storage.scratch import materialize
 
+# The ages, in hours, at which scores are compared with the final ones.
+SETTLING_AGES = (1, 3, 6, 12, 24, 48, 96)
+
 
 def scored(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("score").isNotNull())
@@ -78,6 +81,35 @@ def score_after_one_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_at_age(read_post_archive(spark, data_dir), hours=24)
 
 
+def _scores_on_the_way(visits: DataFrame, annotate: Annotate) -> DataFrame:
+    """A visit counts for the next of the ages, if it is the last to do so and the post was seen again beyond it."""
+    once = without_copies(visits, "post_id", *VISIT_ORDER)
+    seen = annotate(once, Along(VISIT_ORDER, final=["community", "created_ts", "ingested_at", "score"]))
+    age, final_age = (times.micros_between("final_created_ts", end) for end in ("ingested_at", "final_ingested_at"))
+    hour = times.micros(timedelta(hours=1))
+    next_age = F.coalesce(*[F.when(age.between(0, hours * hour), hours) for hours in SETTLING_AGES])
+    followed = seen.withColumn("age_hours", next_age.cast("long")).where(final_age > F.col("age_hours") * hour)
+    return latest_visits(followed, ["post_id", "age_hours"])
+
+
+def settling(visits: DataFrame) -> DataFrame:
+    """Per community and age, the score that posts had by then against the last one seen of the same posts."""
+    visits = scored(identified(visits)).select("post_id", *VISIT_ORDER, "community", "created_ts", "score")
+    steps = OrderedGroups.of(visits, "post_id").apply(_scores_on_the_way)
+    then, in_the_end = F.sum("score"), F.sum("final_score")
+    return steps.groupBy(F.lower("final_community").alias("community"), "age_hours").agg(
+        F.count("*").alias("posts"),
+        then.alias("score_then"),
+        in_the_end.alias("score_in_the_end"),
+        F.when(in_the_end > 0, then / in_the_end).alias("reached_share"),
+    )
+
+
+def score_settling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of their final score posts have at each age, which tells when a day's totals can be trusted."""
+    return settling(read_post_archive(spark, data_dir))
+
+
 def restatements(visits: DataFrame) -> DataFrame:
     """Only a day's last visit can be what was known at a midnight, so a post's window holds days, not visits."""
     visits = identified(visits).withColumn("visit_day", times.utc_day("ingested_at"))
