@@ -8,18 +8,56 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadmart.llm.decontamination import find_leaks
 from threadmart.llm.encoding import Encoding
+from threadmart.llm.html_extraction import extract_main_text
 from threadmart.llm.jaccard_join import jaccard_classes
+from threadmart.llm.license_scan import scan_licenses
 from threadmart.llm.mixing import Mix, repeating_weights
+from threadmart.llm.neighbours import nearest_neighbours
 from threadmart.llm.secret_scan import scan_secrets
 from threadmart.llm.tables import read_table
 from threadmart.llm.tasks import per_batch
 from threadmart.llm.token_store import TokenStore
+from threadmart.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
+from threadmart.llm.url_filter import UrlRule, filter_urls, is_junk_page
 from threadmart.storage.scratch import scratch_folder
 
 TRAINING_MIX = Mix(repeating_weights([5, 2, 1]), volume=1.5, most_copies=2)
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
+QUERY_SPACING = 50
+URL_RULES = (
+    UrlRule("allow", "org", "/"),
+    UrlRule("block", "example.org", "/es/"),
+    UrlRule("block", "example.org", "/en/1"),
+    UrlRule("allow", "com", "/fr/"),
+    UrlRule("block", "com", "/de/"),
+)
+
+
+def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page: its main text and the number of its code points."""
+    extracted = extract_main_text(read_table(spark, data_dir, "pages"))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: whether its label was held out of training, its score, the decision, and the offending spans."""
+    scored = score_toxicity(read_table(spark, data_dir, "documents"), toxicity_model(spark, data_dir))
+    return scored.select(
+        "doc_id",
+        _held_out().alias("held_out"),
+        "toxicity.score",
+        (F.col("toxicity.score") >= 0.5).cast("int").alias("predicted"),
+        _spelled(F.col("toxicity.spans")).alias("spans"),
+    )
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """A model of the folder's labels. A fifth of them is held out, to measure it by."""
+    labels = read_table(spark, data_dir, "labels").where(~_held_out())
+    return fit_toxicity(read_table(spark, data_dir, "documents"), labels)
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,11 +79,48 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return copies.select("doc_id", "size", "source_size", "target", taken, "source", "rate", "copies")
 
 
+def vector_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth embedding, the five nearest among all others."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(embeddings, embeddings.where(F.col("vec_id") % QUERY_SPACING == 0))
+
+
 def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its class of near duplicates and its number of links, on five words at 0.8 or more."""
     return jaccard_classes(read_table(spark, data_dir, "documents"))
 
 
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its licences, the best coverage of a template, and the matched spans."""
+    scanned = scan_licenses(read_table(spark, data_dir, "documents"))
+    return scanned.select(
+        "doc_id",
+        F.size("licenses").cast("long").alias("n_matches"),
+        F.array_join(F.sort_array(F.array_distinct("licenses.license")), ",").alias("licenses"),
+        F.array_max("licenses.coverage").alias("coverage"),
+        _spelled(scanned["licenses"], "license").alias("spans"),
+    )
+
+
+def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: whether it holds benchmark items, how many, the fewest edits to one, and where they stand."""
+    searched = find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return searched.select(
+        "doc_id",
+        (F.size("leaks") > 0).alias("contaminated"),
+        F.size(F.array_distinct("leaks.item_id")).cast("long").alias("n_items"),
+        F.array_min("leaks.edits").alias("edits"),
+        _spelled(F.col("leaks"), "item_id").alias("spans"),
+    )
+
+
+def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page: its host and path, the rule that fits, and the verdict. Hosts are judged by their junk pages."""
+    pages = read_table(spark, data_dir, "pages")
+    judged = filter_urls(pages, pages.select("url", is_junk_page("html").alias("bad")), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "bad_rate", "bad_rate_low")
+
+
 def token_output(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, as read back from a token store: its place, its length and the checksum of its ids."""
     return stored_token_digests(read_table(spark, data_dir, "documents"))
@@ -73,6 +148,10 @@ def _with_checksums(stored: pa.RecordBatch) -> list:
     return [*stored.drop_columns("ids").columns, [zlib.crc32(each) for each in np.split(ids, ends[:-1])]]
 
 
+def _held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
 def _count_of(kind: str) -> Column:
     return F.size(F.filter("secrets", lambda span: span["kind"] == kind)).cast("long")
 

@@ -108,5 +108,14 @@ class Words:
         origin = self._origins[self.owners[first]]
         return {"start": int(self._starts[first] - origin), "end": int(self._ends[beyond - 1] - origin)}
 
+    def touched_by(self, spans: Sequence[Sequence[dict[str, int]]]) -> np.ndarray:
+        """Whether each word overlaps one of the spans listed for its text."""
+        touched = np.zeros(len(self), bool)
+        for origin, beyond, own in zip(self._origins, self.bounds[1:], spans):
+            for span in own:
+                first = np.searchsorted(self._ends, origin + span["start"], "right")
+                touched[first : min(beyond, np.searchsorted(self._starts, origin + span["end"]))] = True
+        return touched
+
     def _hashes_up_to(self, ends: np.ndarray) -> np.ndarray:
         return scramble((self._sums[ends - 1] - self._before) * self._scales)
