@@ -93,10 +93,10 @@ def drop_near_duplicates(
     Rows without an id cannot be linked, and all stay.
     """
     classes = jaccard_classes(documents, search, shingle_words, id_column, text_column)
-    followers = classes.where(F.col(id_column) != F.col("class_id")).select(id_column)
-    leaders = documents.where(F.col(id_column).isNotNull()).join(followers, id_column, "anti")
-    once = first_per_key(leaders, [id_column], [F.xxhash64(text_column)])
-    return documents.where(F.col(id_column).isNull()).unionByName(once)
+    followers = classes.where(F.col(id_column) != F.col("class_id")).select(F.col(id_column).alias("id"))
+    rows = documents.dropna(subset=id_column).select(F.col(id_column).cast("long").alias("id"), F.struct("*").alias("row"))
+    leaders = first_per_key(rows.join(followers, "id", "anti"), ["id"], [F.xxhash64(f"row.{text_column}")])
+    return leaders.select("row.*").union(documents.where(F.col(id_column).isNull()))
 
 
 def _links(texts: DataFrame, sets: DataFrame, search: ChosenPath, shingle_words: int) -> DataFrame:

@@ -62,7 +62,7 @@ ALLOWED = (
     r"^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$",  # a UUID
     r"^sha(1|256|384|512)-",  # the published digest of a web resource
     r"(?i)example|placeholder|changeme|abcdefgh|01234567|12345678",
-    r"^(?:[A-Z]?[a-z]{3,}+|[/_-][a-z0-9]{0,4}+(?![A-Za-z0-9])|[/_-])++$",  # words, identifiers and paths
+    r"^(?:[A-Z]?[a-z]{2,}+|[/_-][a-z0-9]{0,4}+(?![A-Za-z0-9])|[/_-])++$",  # words, identifiers and paths
     r"^[A-Z_]+$",
 )
 

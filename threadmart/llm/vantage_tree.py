@@ -19,8 +19,12 @@ _VALUES_AT_ONCE = 1 << 20
 
 @dataclass(frozen=True)
 class _Node:
+    """Its points lie ``nearest`` to ``radius`` from the vantage on the inside, and up to ``farthest`` outside."""
+
     vantage: np.ndarray
+    nearest: float
     radius: float
+    farthest: float
     inside: "_Node | np.ndarray"
     outside: "_Node | np.ndarray"
 
@@ -60,7 +64,7 @@ class VantageTree:
         best, half = distances.var(axis=1).argmax(), len(rows) // 2
         order = np.argsort(distances[best], kind="stable")
         inside, outside = self._grow(rows[order[:half]]), self._grow(rows[order[half:]])
-        return _Node(tried[best], distances[best, order[half]], inside, outside)
+        return _Node(tried[best], *distances[best, order[[0, half, -1]]], inside, outside)
 
 
 class Search:
@@ -87,7 +91,9 @@ class Search:
         if not isinstance(node, _Node):
             self._scan(node, queries[home == first])
         elif len(queries):
-            beyond = _distances(self._queries.units(queries) @ node.vantage) - node.radius
+            distances = _distances(self._queries.units(queries) @ node.vantage)
+            gaps = np.maximum.reduce([gaps, node.nearest - distances, distances - node.farthest])
+            beyond = distances - node.radius
             self._visit(node.inside, queries, np.maximum(gaps, beyond), home & (beyond < 0), first)
             self._visit(node.outside, queries, np.maximum(gaps, -beyond), home & (beyond >= 0), first)
 
