@@ -1,5 +1,6 @@
 """Texts to token ids with the ``tokenizers`` library."""
 
+import re
 from collections.abc import Callable
 from dataclasses import dataclass, field
 from functools import partial
@@ -13,11 +14,12 @@ from tokenizers import Tokenizer
 from threadmart.llm.arrays import slabs
 
 # A task that has met more different words than this forgets the later, and so rarer, half of them.
-REMEMBERED_WORDS = 1 << 20
+REMEMBERED_WORDS = 1_500_000
 # The tokenizer needs over a hundred bytes for each byte of text that it holds.
-BYTES_AT_ONCE = 1 << 16
+BYTES_AT_ONCE = 1 << 12
 
 _IDS = pa.list_(pa.int32())
+_LATIN_LETTERS = [letter for letter in map(chr, range(0x250)) if letter.isalpha()]
 _PROBE = " It's  12 o'clock,\tor\r\nLATER: ́e ( ... ) 'll \n"
 
 
@@ -63,6 +65,16 @@ def _encode(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
     return pa.concat_arrays(parts)
 
 
+def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
+    """What ``_encode`` gives, without the tokenizer's overhead for each text."""
+    ids, lengths = [np.zeros(0, np.int32)], [[0]]
+    for part in slabs(pc.binary_length(words).to_numpy() + 1, BYTES_AT_ONCE):
+        encoded = tokenizer.encode(words[part].to_pylist(), is_pretokenized=True, add_special_tokens=False)
+        ids.append(np.array(encoded.ids, np.int32))
+        lengths.append(np.bincount(np.array(encoded.word_ids, int), minlength=part.stop - part.start))
+    return pa.ListArray.from_arrays(np.concatenate(lengths).cumsum(dtype=np.int32), np.concatenate(ids))
+
+
 def _with_end(ids: pa.ListArray, end_id: int) -> pa.ListArray:
     offsets = ids.offsets.to_numpy()
     values = np.insert(ids.values.to_numpy(), offsets[1:], end_id)
@@ -71,16 +83,58 @@ def _with_end(ids: pa.ListArray, end_id: int) -> pa.ListArray:
 
 class _WordEncoder:
     def __init__(self, tokenizer: Tokenizer) -> None:
-        self._tokenizer = tokenizer
+        self._tokenizer, self._model = tokenizer, tokenizer.model
         self._words, self._ids = pa.array([], pa.string()), pa.array([], _IDS)
+        self._spellings = {ord(letter): spelling for letter in _LATIN_LETTERS if (spelling := self._spelling(letter))}
+        signs = [sign for sign in ".,;:!?" if self._pieces(f"a{sign}") == ["a", sign]]
+        self._endings = {sign: tokenizer.encode(sign, add_special_tokens=False).ids for sign in ["", *signs]}
+        self._plain = f"^[{''.join(map(chr, self._spellings))}]+(?:{'|'.join(map(re.escape, self._endings))})$"
+        added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        if not self._spellings or any(re.match(self._plain, f"a{token}") for token in added):
+            self._plain = "a^"
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         if len(self._words) > REMEMBERED_WORDS:
             self._words, self._ids = self._words[: REMEMBERED_WORDS // 2], self._ids[: REMEMBERED_WORDS // 2]
-        split, known = pc.ascii_split_whitespace(texts), len(self._words)
-        # Codes are given out in order of appearance, so known words keep theirs and new ones follow.
-        coded = pa.concat_arrays([self._words, split.values]).dictionary_encode()
-        self._words = coded.dictionary
-        self._ids = pa.concat_arrays([self._ids, _encode(self._tokenizer, self._words[known:])])
-        of_words = self._ids.take(coded.indices[known:])
+        split = pc.ascii_split_whitespace(texts)
+        coded = split.values.dictionary_encode()
+        of_words = self._ids_of(coded.dictionary).take(coded.indices)
         return pa.ListArray.from_arrays(of_words.offsets.take(split.offsets), of_words.values)
+
+    def _ids_of(self, distinct: pa.Array) -> pa.ListArray:
+        # The known words are looked up among these rather than the reverse, which keeps the hash table small.
+        wanted = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
+        places = np.full(len(distinct), -1)
+        places[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
+        new = distinct.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        self._words = pa.concat_arrays([self._words, new])
+        self._ids = pa.concat_arrays([self._ids, self._encode_new(new)])
+        # Each batch leaves arrays a little too small for the next one to use.
+        pa.default_memory_pool().release_unused()
+        return self._ids.take(places)
+
+    def _encode_new(self, words: pa.Array) -> pa.ListArray:
+        """Most of the tokenizer's time goes into normalizing and splitting, which plain words can do without.
+
+        A word is plain if it has only letters whose spelling is known, and at most one closing sign.
+        """
+        plain = pc.match_substring_regex(words, self._plain).to_numpy(zero_copy_only=False)
+        direct = pa.array(map(self._encode_plain, words.filter(plain).to_pylist()), _IDS)
+        both = pa.concat_arrays([direct, _encode_words(self._tokenizer, words.filter(~plain))])
+        return both.take(np.where(plain, plain.cumsum(), len(direct) + (~plain).cumsum()) - 1)
+
+    def _encode_plain(self, word: str) -> list[int]:
+        letters, sign = (word[:-1], word[-1]) if word[-1] in self._endings else (word, "")
+        return [token.id for token in self._model.tokenize(letters.translate(self._spellings))] + self._endings[sign]
+
+    def _pieces(self, text: str) -> list[str]:
+        """What the tokenizer's model gets to see of a text."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = text if normalizer is None else normalizer.normalize_str(text)
+        return [text] if splitter is None else [piece for piece, _ in splitter.pre_tokenize_str(text)]
+
+    def _spelling(self, letter: str) -> str | None:
+        """How the model sees a letter, if that is the same at the start, in the middle and at the end of a word."""
+        alone = "".join(self._pieces(letter))
+        return alone if self._pieces("a".join(letter * 3)) == ["a".join([alone] * 3)] else None
