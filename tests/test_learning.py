@@ -128,6 +128,14 @@ def test_discovered_topics_line_up_with_the_labels_that_they_never_saw(spark, da
     assert purity >= max(labels.values()) / labels.total() + 0.3
 
 
+def test_a_community_with_terms_of_its_own_gets_topics_among_any_number_of_terms(spark):
+    crowd = " ".join(f"term{number}" for number in range(40_000))
+    visits = [visit(number, name, community=name, selftext=crowd) for number, name in enumerate("abc")]
+    archive = latest_posts(frame(spark, "post_archive", [*visits, visit(9, "own", community="own", title="жук пчела")]))
+    shares = tuples(topics.topic_shares(archive, 2).where("community = 'own'"), "share")
+    assert sum(share for (share,) in shares) == pytest.approx(1)
+
+
 MODELS = [
     classifier.post_topic_classifier,
     final_score.final_score_model,

@@ -82,18 +82,23 @@ def score_after_one_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _scores_on_the_way(visits: DataFrame, annotate: Annotate) -> DataFrame:
-    """A visit counts for the next of the ages, if it is the last to do so and the post was seen again beyond it."""
+    """A visit's score stands for every age from its own up to that of the post's next visit."""
     once = without_copies(visits, "post_id", *VISIT_ORDER)
-    seen = annotate(once, Along(VISIT_ORDER, final=["community", "created_ts", "ingested_at", "score"]))
-    age, final_age = (times.micros_between("final_created_ts", end) for end in ("ingested_at", "final_ingested_at"))
-    hour = times.micros(timedelta(hours=1))
-    next_age = F.coalesce(*[F.when(age.between(0, hours * hour), hours) for hours in SETTLING_AGES])
-    followed = seen.withColumn("age_hours", next_age.cast("long")).where(final_age > F.col("age_hours") * hour)
-    return latest_visits(followed, ["post_id", "age_hours"])
+    final = ["community", "created_ts", "ingested_at", "score"]
+    seen = annotate(once, Along(VISIT_ORDER, following=["ingested_at"], final=final))
+    age, next_age, final_age = (
+        times.micros_between("final_created_ts", end) / times.micros(timedelta(hours=1))
+        for end in ("ingested_at", "next_ingested_at", "final_ingested_at")
+    )
+    covered = F.filter(F.lit(list(SETTLING_AGES)).cast("array<long>"), lambda hours: (age <= hours) & (hours < next_age))
+    return seen.where(final_age > max(SETTLING_AGES)).withColumn("age_hours", F.explode(covered))
 
 
 def settling(visits: DataFrame) -> DataFrame:
-    """Per community and age, the score that posts had by then against the last one seen of the same posts."""
+    """Per community and age, the score that posts were last known to have by then, against their last one seen.
+
+    Only posts that were followed beyond the last age count as settled. Each counts at every age from its first visit on.
+    """
     visits = scored(identified(visits)).select("post_id", *VISIT_ORDER, "community", "created_ts", "score")
     steps = OrderedGroups.of(visits, "post_id").apply(_scores_on_the_way)
     then, in_the_end = F.sum("score"), F.sum("final_score")

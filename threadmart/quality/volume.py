@@ -1,35 +1,48 @@
 """Is enough data arriving? A single envelope satisfies the freshness gate, so a feed can dwindle unnoticed."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmart.functions import times
+from threadmart.quality.freshness import AFTER_LAST_LOAD
 from threadmart.sources.inputs import read_posts_raw
 
+_JUDGED_DAYS = "array<struct<ingest_day: date, envelopes: long, usual_envelopes: double, passed: boolean>>"
+
 
-def daily_volume(bronze: DataFrame, baseline_days: int = 7, least_share: float = 0.5) -> DataFrame:
-    """Each calendar day's distinct envelopes against the median of the days before it.
+def daily_volume(
+    bronze: DataFrame, clock: datetime | None = None, baseline_days: int = 7, least_share: float = 0.5
+) -> DataFrame:
+    """Each calendar day's distinct envelopes against the median of the last days that passed.
 
-    A median is not dragged down by a short outage, so the second day of one is still flagged.
-    The first day has no baseline and passes.
+    Failed days never enter a baseline, so an outage or a trickle fails for as long as it lasts, and an empty day
+    never passes. The days run on to the last one that had ended at ``clock``, by default now, so an outage shows
+    while it goes on. The first day has no baseline and passes.
     """
+
+    def judge(earlier: Column, day: Column) -> Column:
+        sound = F.reverse(F.filter(earlier, lambda each: each["passed"])["envelopes"])
+        usual, envelopes = _median(F.sort_array(F.slice(sound, 1, baseline_days))), day["envelopes"]
+        passed = (envelopes > 0) & F.coalesce(envelopes >= usual * least_share, F.lit(True))
+        return F.concat(earlier, F.array(F.struct(day["day"], envelopes, usual, passed)).cast(_JUDGED_DAYS))
+
     arrived = bronze.select(times.utc_day("ingested_at").alias("day"), "run_id")
     counts = arrived.groupBy("day").agg(F.count_distinct("run_id").alias("envelopes"))
-    calendar = arrived.agg(times.days_through(F.min("day"), F.max("day")).alias("days"))
+    yesterday = F.date_sub(times.utc_day(times.instant(clock or times.now())), 1)
+    calendar = arrived.agg(times.days_through(F.min("day"), F.greatest(F.max("day"), yesterday)).alias("days"))
     days = calendar.select(F.explode("days").alias("day")).join(counts, "day", "left").fillna(0)
-    age, envelopes = F.col("age"), F.col("envelopes")
-    return (
-        days.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(baseline_days))))
-        .groupBy(F.date_add("day", age).alias("ingest_day"))
-        .agg(
-            F.max(F.when(age == 0, envelopes)).alias("envelopes"),
-            F.median(F.when(age > 0, envelopes)).alias("usual_envelopes"),
-        )
-        .where(envelopes.isNotNull())
-        .withColumn("passed", F.coalesce(envelopes >= F.col("usual_envelopes") * least_share, F.lit(True)))
-    )
-
-
-def bronze_volume_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every day of ingestion, and whether bronze received at least half of its usual number of envelopes."""
-    return daily_volume(read_posts_raw(spark, data_dir))
+    # Each verdict depends on the ones before it. The calendar bounds this list at any scale.
+    listed = days.agg(F.sort_array(F.collect_list(F.struct("day", "envelopes"))).alias("days"))
+    return listed.select(F.inline(F.aggregate("days", F.array().cast(_JUDGED_DAYS), judge)))
+
+
+def _median(ordered: Column) -> Column:
+    middle = (F.size(ordered) - 1) / 2
+    return (F.get(ordered, F.floor(middle).cast("int")) + F.get(ordered, F.ceil(middle).cast("int"))) / 2
+
+
+def bronze_volume_check(spark: SparkSession, data_dir: str, clock: datetime = AFTER_LAST_LOAD) -> DataFrame:
+    """Every day up to ``clock``, and whether bronze received at least half of its usual number of envelopes."""
+    return daily_volume(read_posts_raw(spark, data_dir), clock)
