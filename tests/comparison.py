@@ -3,9 +3,11 @@
 import io
 import json
 import math
+import re
 from collections.abc import Iterable, Sequence
 from contextlib import redirect_stdout
 from datetime import datetime, timezone
+from decimal import Decimal
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -59,11 +61,11 @@ def run_sql(data_dir: str, sql: str) -> list[dict]:
 
 
 def _comparable(row: dict, columns: Sequence[str]) -> tuple:
-    """JSON text is compared by what it says, not by its spacing."""
+    """JSON text is compared by what it says, not by its spacing. Numbers are compared exactly."""
 
     def value(name: str):
         is_json = name in ("params", "raw_response") and row[name] is not None
-        return json.dumps(json.loads(row[name])) if is_json else row[name]
+        return repr(json.loads(row[name], parse_float=Decimal)) if is_json else row[name]
 
     return tuple(map(value, columns))
 
@@ -76,6 +78,12 @@ def assert_matches_statement(frame: DataFrame, name: str, data_dir: str, free_co
     assert_same_rows(actual, [_comparable(row, columns) for row in expected])
 
 
+def shuffled_columns(frame: DataFrame) -> set[str]:
+    """The columns that the plan deals out by key."""
+    exchanges = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]\nArguments: hash", physical_plan(frame))
+    return set(re.findall(r"(\w+)#", " ".join(exchanges)))
+
+
 def physical_plan(frame: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as printed:
         frame.explain("formatted")

@@ -65,6 +65,19 @@ def test_tables_and_staging_can_be_joined_by_name(run, spark, tmp_path):
     assert tuples(spark.read.parquet(str(tmp_path / "result"))) == [(2, 3)]
 
 
+def test_working_from_the_stored_warehouse(run, spark, warehouse, tmp_path, capsys):
+    run("adopt", write_parquet(tmp_path / "old.parquet", "posts_raw", [envelope("r", listing(post("a", flair="new")))]))
+    assert run("increment") == run("publish", "by_command") == run("add-columns", "label:flair:string") == 0
+    assert tuples(spark.table("by_command.posts_clean"), "label") == [("new",)]
+    (tmp_path / "tests.json").write_text(json.dumps([{"model": "posts_clean", "test": "not_null", "columns": ["author"]}]))
+    own = ("--tests", tmp_path / "tests.json")
+    assert (run("test"), run("test", *own), run("test", "--layers", "gold", *own)) == (0, 1, 0)
+    watchlist = write_parquet(tmp_path / "watchlist.parquet", "watchlist", [])
+    assert run("reports", "--watchlist", watchlist, "--only", "top_posts_per_day") == run("maintain") == 0
+    assert "reports/top_posts_per_day" in capsys.readouterr().out and not warehouse.obsolete_paths()
+    assert run("daily", "--layers", "silver", *own) == 1
+
+
 def test_a_stream_takes_in_its_inbox(run, warehouse, tmp_path):
     (tmp_path / "inbox").mkdir()
     write_parquet(tmp_path / "inbox" / "visits.parquet", "post_archive", [visit(1, "a", score=3), visit(2, "a")])

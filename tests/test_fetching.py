@@ -1,30 +1,10 @@
-"""Planning and fetching, without any network. The site and all of its answers are made up."""
+"""Planning the next requests."""
 
-import io
-import json
 from datetime import date
-from urllib.error import HTTPError
-from urllib.response import addinfourl
 
-import pytest
-
-from tests.builders import frame, listing, post, rows_of
+from tests.builders import frame, rows_of
 from tests.comparison import assert_same_rows, tuples
-from threadmart.plans import daily, fetching
-from threadmart.schemas import LISTING_RESPONSES
-from threadmart.sources import fetcher, listings
-from threadmart.sources.inputs import read_parquet
-
-
-def scripted_site(**statuses: list[int | None]) -> fetcher.Site:
-    """Answers each community with its statuses in turn, and with a page that holds one post."""
-    pages = {community: listing(post(f"in {community}")) for community in statuses}
-
-    def get(url: str) -> fetcher.Answer:
-        community = url.split("/")[-2]
-        return statuses[community].pop(0), pages[community]
-
-    return fetcher.Site(get=get, first_wait_seconds=0)
+from threadmart.plans import fetching
 
 
 def watching(spark, **page_limits: int | None):
@@ -41,59 +21,3 @@ def test_pages_grow_with_recent_days_up_to_the_longest(spark):
         tuples(plan, "community", "page_limit", "fetches_per_day"),
         [("busy", 30, 1), ("huge", 100, 3), ("quiet", 5, 1), ("new", 25, 1)],
     )
-
-
-def test_refusals_are_waited_out_and_names_are_escaped(monkeypatch):
-    waits, urls = [], []
-
-    def refuse(url: str) -> fetcher.Answer:
-        urls.append(url)
-        return 429, None
-
-    monkeypatch.setattr(fetcher, "sleep", waits.append)
-    attempts = list(fetcher.Site("https://site.example", refuse).attempts("a/é", json.dumps({"limit": 5})))
-    assert [attempt["attempt"] for attempt in attempts] == [1, 2, 3] and waits == [0, 1, 2]
-    assert set(urls) == {"https://site.example/c/a%2F%C3%A9/new.json?limit=5"}
-
-
-@pytest.mark.parametrize(
-    ("outcome", "expected"),
-    [
-        (addinfourl(io.BytesIO("жук".encode()), {}, "", 200), (200, "жук")),
-        (HTTPError("", 429, "", {}, io.BytesIO(b"slow down")), (429, "slow down")),
-        (TimeoutError(), (None, None)),
-    ],
-)
-def test_every_outcome_of_a_request_becomes_an_answer(monkeypatch, outcome, expected):
-    def open_url(request, timeout):
-        if isinstance(outcome, Exception):
-            raise outcome
-        return outcome
-
-    monkeypatch.setattr(fetcher, "urlopen", open_url)
-    assert fetcher.http_get("https://site.example") == expected
-
-
-def test_only_refusals_are_tried_again(spark):
-    statuses = {"fine": [200], "slow": [429, 403, 200], "closed": [403] * 3, "gone": [404], "silent": [None]}
-    requests = rows_of(spark, "community string, params string", [(name, "{}") for name in statuses])
-    responses = fetcher.fetch_listings(requests, "batch", scripted_site(**statuses))
-    outcomes = listings.retry_outcomes(spark.createDataFrame(responses.toArrow()))
-    assert_same_rows(
-        tuples(outcomes, "community", "outcome", "refusals"),
-        [
-            ("fine", "ok", 0),
-            ("slow", "ok", 2),
-            ("closed", "throttled", 3),
-            ("gone", "http_error", 0),
-            ("silent", "timeout", 0),
-        ],
-    )
-
-
-def test_a_fetched_batch_reaches_gold(spark, warehouse, tmp_path):
-    landing, site = str(tmp_path / "landing"), scripted_site(news=[429, 200], art=[200])
-    batch_id = fetching.run_fetch(warehouse, watching(spark, News=5, art=None), landing, site)
-    daily.run_daily(warehouse, read_parquet(spark, landing, LISTING_RESPONSES))
-    assert tuples(warehouse.bronze.read(), "origin") == [(batch_id,)] * 2
-    assert_same_rows(tuples(warehouse.dim_community.read(), "community", "posts_total"), [("news", 1), ("art", 1)])

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from tests.builders import at, rows_of
 from tests.comparison import tuples
-from threadmart.functions import json_values, text, times
+from threadmart.functions import json_sql, json_values, text, times
 
 
 def applied(spark, expression, values, kind="string") -> list:
     rows = rows_of(spark, f"value {kind}", [(value,) for value in values])
-    return [result for (result,) in tuples(rows.select(expression(F.col("value")).alias("result")))]
+    return [result for (result,) in tuples(rows.select(expression("value").alias("result")))]
 
 
 def assert_maps(spark, expression, cases: dict) -> None:
@@ -20,29 +20,34 @@ def assert_maps(spark, expression, cases: dict) -> None:
 
 
 def on_json(rule):
-    return lambda source: rule(json_values.at(json_values.parse(source)))
+    return lambda source: F.expr(rule(json_sql.parse(source, boxed=True)))
 
 
 def test_only_exactly_one_json_value_is_valid(spark):
     valid = ["{}", " [1]\n", "null", '"a"', "7", '{"a": 1, "a": 2}']
     invalid = [None, "", "{", "{} {}", '{"a": 1} x', "{'a': 1}", "NaN", "1, 2", "[1,]", "<html>"]
+    invalid += ['{"a": 1}}]]} junk', '{"a": 1}] junk', '{"a": 1}, "b": 2', '{}, 0]', "01", "{1: 2}", "-", "1.", '"1']
+    assert_maps(spark, on_json("{} IS NOT NULL".format), dict.fromkeys(valid, True) | dict.fromkeys(invalid, False))
     assert_maps(spark, json_values.is_valid, dict.fromkeys(valid, True) | dict.fromkeys(invalid, False))
 
 
 def test_whole_numbers(spark):
     whole = {"5": 5, "5.0": 5, "1e3": 1000, '"-12"': -12, '"+4"': 4, '"007"': 7, str(2**63 - 1): 2**63 - 1}
     others = ["1.5", '"5.0"', '" 5"', '"5\\n"', '"1.2k"', '""', "true", "null", "[1]", "1e19", str(2**63)]
-    assert_maps(spark, on_json(json_values.whole_number), whole | dict.fromkeys(others))
+    whole |= {"9007199254740993e0": 2**53 + 1, "150E-1": 15, "-0.0e999999999999": 0, "1." + "0" * 50: 1}
+    others += ["1734000000.00000001", "1." + "0" * 50 + "1", "1e-999999999", "1e400", "15e-1"]
+    assert_maps(spark, on_json(json_sql.whole_number), whole | dict.fromkeys(others))
 
 
 def test_booleans(spark):
     cases = {"true": True, '"FaLsE"': False} | dict.fromkeys(['"yes"', '"t"', "1", '" true"', "null"])
-    assert_maps(spark, on_json(json_values.true_or_false), cases)
+    assert_maps(spark, on_json(json_sql.true_or_false), cases)
 
 
 def test_json_types(spark):
     cases = {'"1"': "string", "1": "number", "1.5": "number", "1e400": "number", "false": "boolean"}
-    assert_maps(spark, on_json(json_values.json_type), cases | {"null": "null", "{}": "object", "[]": "array"})
+    cases |= {"null": "null", "{}": "object", "[]": "array"}
+    assert_maps(spark, lambda source: json_values.json_type(json_values.parse(source)), cases)
 
 
 def test_nested_json_is_one_line_that_says_the_same(spark):
@@ -51,11 +56,12 @@ def test_nested_json_is_one_line_that_says_the_same(spark):
     assert [json.loads(line) for line in nested] == [*map(json.loads, sources[:3]), *sources[3:]]
     assert not any("\n" in line or "\r" in line for line in nested)
     assert "é🐞" in nested[1]
+    assert applied(spark, json_values.nested_json, ['["\\u00e9 1.50", 5.0, 1.50, 1e400]']) == ['["é 1.50",5.0,1.50,1e400]']
 
 
 def test_tidying_strips_unicode_white_space_only(spark):
     cases = {"\u3000a b\xa0\n": "a b", text.WHITE_SPACE: None, "": None, None: None, "\u200ba\x1f": "\u200ba\x1f"}
-    assert_maps(spark, text.tidy_text, cases)
+    assert_maps(spark, lambda source: F.expr(text.tidy_text_sql(source)), cases)
 
 
 def test_terms(spark):
@@ -99,6 +105,8 @@ def test_iso_instants_need_a_zone_and_a_real_date(spark):
     cases = {
         "2025-01-21T10:00:00Z": datetime(2025, 1, 21, 10),
         "2025-01-21T23:30:00.25-02:00": datetime(2025, 1, 22, 1, 30, 0, 250_000),
+        "20250121T093500Z": datetime(2025, 1, 21, 9, 35),
+        "20250121T0935-0100": datetime(2025, 1, 21, 10, 35),
         "2025-01-21T10:00+0530": datetime(2025, 1, 21, 4, 30),
     }
     refused = ["2025-02-30T00:00:00Z", "2025-01-21T10:00:00", "2025-01-21", "2025-01-21T25:00:00Z", "now", ""]

@@ -1,8 +1,11 @@
 """Loads into bronze and the files around them. The damaged lines and responses are made up."""
 
 import json
+from datetime import datetime
 from pathlib import Path
 
+import pytest
+
 from tests.builders import envelope, frame, lines, listing, post, response, write_parquet
 from tests.comparison import assert_same_rows, tuples
 from threadmart.operators.ordered import HOT_GROUP_ROWS_SETTING
@@ -34,6 +37,27 @@ def test_a_batch_is_loaded_only_once(spark, warehouse):
     assert warehouse.bronze.read().count() == 2
 
 
+def test_a_finished_landing_day_is_opened_again_only_if_it_grows(spark, warehouse, tmp_path):
+    def land(*batches: str) -> int:
+        rows = [response(number, batch, "News", 200, PAGE) for number, batch in enumerate(batches)]
+        loading.land_batches(frame(spark, "listing_responses", rows), str(tmp_path / "landing"))
+        return loading.load_landing(warehouse, str(tmp_path / "landing"))
+
+    assert land("20250119T230000Z", "20250120T060000Z") == 2
+    for file in tmp_path.glob("landing/batch_day=2025-01-19/*.parquet"):
+        file.write_bytes(bytes(file.stat().st_size))
+    assert [land(), land("20250120T180000Z", "20250121T060000Z")] == [0, 2]
+
+
+@pytest.mark.parametrize("load", [loading.load_files, loading.merge_files, loading.merge_files_with_report])
+def test_payload_numbers_reach_bronze_as_they_were_written(spark, warehouse, load):
+    payload = '{"z":[1734000000.0,1.50,9007199254740993.0,1e400,-0],"a":"\\"1.50\\" é"}'
+    sound = f'{{"run_id": "a", "ingested_at": "20250121T093500Z", "params": 1.0E2, "raw_response": {payload}}}'
+    load(warehouse, frame(spark, "batch_lines", lines("sound", sound) + lines("damaged", '{"run_id":"c"}}]]} junk')))
+    stored = tuples(warehouse.bronze.read(), "ingested_at", "params", "raw_response")
+    assert stored == [(datetime(2025, 1, 21, 9, 35), "1.0E2", payload)]
+
+
 def test_a_broken_line_rejects_its_file_and_is_quarantined(spark, warehouse):
     files = lines("sound", {"run_id": "a"}, " ", {"run_id": "a"}) + lines("damaged", {"run_id": "b"}, '{"run_id')
     load = loading.load_files(warehouse, frame(spark, "batch_lines", files))

@@ -50,6 +50,31 @@ def test_a_post_reads_the_same_on_regular_and_irregular_pages(spark):
         assert [title for (title,) in tuples(rows, "title")] == expected
 
 
+@pytest.mark.parametrize("neighbour", ['{"id": "other"}', '{"id": "other", "score": "12"}'], ids=["regular", "irregular"])
+def test_numbers_keep_their_spelling_and_never_pass_through_a_double(spark, neighbour):
+    cases = {
+        '"title": 12345678.5': ("12345678.5", None),
+        '"title": 1.50': ("1.50", None),
+        '"title": 1e3': ("1e3", None),
+        '"title": 1e400': ("1e400", None),
+        '"title": -0': ("-0", None),
+        '"title": "a \\" 1.50"': ('a " 1.50', None),
+        '"score": 9007199254740993e0': (None, 2**53 + 1),
+        '"score": 9007199254740993.0': (None, 2**53 + 1),
+        '"created_utc": 1734000000.00000000': (None, None),
+        '"created_utc": 1734000000.00000001': None,
+        '"created_utc": 1e-400': None,
+    }
+    page = '{{"data": {{"children": [{{"data": {}}}, {{"data": {{"id": "a", {}}}}}]}}}}'
+    rows = staged(spark, *[envelope(fields, page.format(neighbour, fields)) for fields in cases]).where("post_id = 'a'")
+    assert_same_rows(tuples(rows, "run_id", "title", "score"), [(key, *row) for key, row in cases.items() if row])
+
+
+@pytest.mark.parametrize("trailer", ["}]]} junk", "]} junk", ", {}]}", "] junk"])
+def test_a_page_with_trailing_text_is_not_staged(spark, trailer):
+    assert staged(spark, envelope("r", listing(post("a")) + trailer)).isEmpty()
+
+
 def test_an_uncastable_element_costs_only_itself(spark):
     faulty = [post("b", score=1.5), post("c", is_self="yes"), post("d", created_utc=1.7e12)]
     page = listing(post("a", score="12"), *faulty, post("e", score={"n": 1}))

@@ -5,10 +5,11 @@ import re
 import pytest
 
 from tests.builders import at, envelope, frame
-from tests.comparison import physical_plan
+from tests.comparison import physical_plan, shuffled_columns
 from threadmart.analytics import activity, star
 from threadmart.models import silver, staging
-from threadmart.quality import checks, freshness
+from threadmart.quality import audits, checks, freshness
+from threadmart.sources import inputs, listings
 
 
 def steps(plan: str) -> list[str]:
@@ -37,6 +38,13 @@ def test_a_hot_key_is_cut_down_before_its_shuffle(spark, data_dir, query):
     assert "WindowGroupLimit Exchange" in " ".join(steps(physical_plan(query(spark, data_dir))))
 
 
+def test_copies_are_dropped_without_shuffling_payloads(spark, data_dir):
+    fields = audits.envelope_fields(inputs.read_posts_raw(spark, data_dir))
+    assert shuffled_columns(fields) == {"run_id", "day", "counts"}
+    deciding = shuffled_columns(listings.deciding_responses(inputs.read_listing_responses(spark, data_dir)))
+    assert "outcome" in deciding and "body" not in deciding
+
+
 def test_reports_read_only_the_columns_that_they_use(spark, data_dir):
     (read,) = re.findall(r"ReadSchema: struct<(.*)>", physical_plan(activity.activity_streaks(spark, data_dir)))
     assert re.findall(r"(\w+):", read) == ["snapshot_id", "ingested_at", "community", "post_id", "created_ts"]

@@ -4,13 +4,14 @@ from datetime import date, timedelta
 
 import pytest
 
-from tests.builders import at, envelope, frame, listing, post, response, rows_of, visit
+from tests.builders import at, envelope, frame, listing, post, response, rows_of, visit, write_tables
 from tests.comparison import assert_same_rows, tuples
 from tests.odd_tables import odd_tables
 from threadmart.models import gold, silver, staging
 from threadmart.plans import backfill, builds, daily, gold_updates, incremental, stages
 from threadmart.plans.builds import GOLD_MODELS, OnFault
 from threadmart.plans.journal import GateFailed, Journal, Stage, run_stages
+from threadmart.quality import suites
 from threadmart.quality.suites import Check, evaluate
 
 CLOCK = at("2025-01-20")
@@ -56,6 +57,27 @@ def test_a_failed_silver_test_keeps_an_increment_out_of_gold(warehouse):
     assert tuples(warehouse.dim_community.read(), "posts_total") == [(1,)]
 
 
+@pytest.mark.parametrize("query", [daily.daily_warehouse_run, daily.daily_incremental_run])
+def test_a_failed_gold_test_fails_the_daily_run(spark, tmp_path, monkeypatch, query):
+    monkeypatch.setitem(suites.LAYER_CHECKS, "gold", (Check("fct_daily_activity", "not_null", ("total_score",)),))
+    landed = [response(1, "batch", "News", 200, listing(post("a", score=None)))]
+    with pytest.raises(GateFailed, match="total_score"):
+        query(spark, write_tables(tmp_path, listing_responses=landed))
+
+
+@pytest.mark.parametrize(
+    ("query", "columns", "descending"),
+    [
+        (builds.dim_date, ["date_day"], False),
+        (builds.dim_community, ["posts_total"], True),
+        (builds.fct_daily_activity, ["date_day", "posts_count"], True),
+    ],
+)
+def test_gold_comes_in_its_order_with_nulls_last(spark, odd_dir, query, columns, descending):
+    rows = [tuple(row[name] or date.min for name in columns) for row in query(spark, odd_dir).collect()]
+    assert len(set(rows)) > 3 and rows == sorted(rows, reverse=descending)
+
+
 def test_a_failed_strict_build_leaves_the_previous_silver(warehouse):
     fill_bronze(warehouse, envelope("sound", listing(post("a"))))
     daily.run_daily(warehouse, layers=["silver"], run_id="first", on_fault=OnFault.FAIL)
@@ -159,7 +181,7 @@ def test_a_late_post_redoes_its_community_from_that_day_on(warehouse):
     late, unchanged = listing(post("late", "2025-01-11"), history[0]), listing(post("other"))
     fill_bronze(warehouse, envelope("c", late, "2025-01-20"), envelope("d", unchanged, "2025-01-20", "Art"))
     incremental.run_increment(warehouse)
-    affected = gold_updates.affected_communities(warehouse.daily_totals, version)
+    affected = gold_updates.affected_communities(warehouse.daily_totals.changes_since(version))
     assert tuples(affected, "community", "first_change.date_day") == [("news", date(2025, 1, 11))]
     rebuilt = gold.daily_fact(gold.daily_totals(warehouse.posts_clean.read()))
     assert_same_rows(tuples(warehouse.fct_daily_activity.read(), *rebuilt.columns), tuples(rebuilt))

@@ -9,7 +9,20 @@ from threadmart.analytics import activity, authors, cadence, crossposts, links,
 from threadmart.learning import forecast
 from threadmart.models import history, staging
 from threadmart.operators.ordered import HOT_GROUP_ROWS_SETTING
-from threadmart.plans import backfill, builds, daily, fetching, incremental, loading, refresh
+from threadmart.plans import (
+    backfill,
+    builds,
+    daily,
+    evolution,
+    fetching,
+    incremental,
+    loading,
+    maintenance,
+    refresh,
+    reports,
+    testing,
+    views,
+)
 from threadmart.quality import audits, checks, completeness, conflicts, coverage, freshness, null_drift, volume
 from threadmart.sources import landing, listings, ndjson
 from threadmart.streaming import ingest, monitoring, posts
@@ -50,6 +63,7 @@ QUERIES = [
     daily.daily_incremental_run,
     daily.gated_run_status,
     daily.warehouse_run_restart,
+    evolution.silver_schema_evolution,
     fetching.fetch_plan,
     forecast.daily_posts_forecast,
     freshness.bronze_freshness_gate,
@@ -69,6 +83,7 @@ QUERIES = [
     loading.load_ndjson_to_bronze,
     loading.bronze_partition_by_day,
     loading.bronze_idempotent_load,
+    maintenance.silver_compact_and_expire,
     monitoring.stream_freshness_windows,
     monitoring.stream_ingest_sessions,
     monitoring.stream_throttle_recovery,
@@ -78,6 +93,7 @@ QUERIES = [
     posts.stream_daily_activity,
     posts.stream_post_tracker,
     refresh.scheduled_full_refresh,
+    reports.stored_warehouse_reports,
     scores.fct_restatements,
     scores.score_velocity,
     scores.score_after_one_day,
@@ -94,11 +110,13 @@ QUERIES = [
     takedowns.community_takedown_rates,
     terms.trending_title_terms,
     terms.community_keywords,
+    testing.stored_layer_tests,
+    views.warehouse_publish_by_name,
     volume.bronze_volume_check,
 ]
 
 # Columns whose form is the job's own choice, so that no statement gives them.
-FREE_COLUMNS = ("raw_value", "line_text")
+FREE_COLUMNS = ("raw_value", "line_text", "data_files", "stored_bytes", "stored_rows")
 
 
 @pytest.fixture(scope="module")

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from tests.builders import at, rows_of
 from tests.comparison import assert_same_rows, tuples
 from threadmart.operators import merge
-from threadmart.storage import scratch
+from threadmart.plans.maintenance import maintain, storage_used
+from threadmart.storage import folder, scratch
+from threadmart.storage.table import Table
 from threadmart.storage.warehouse import by_day_of
 
 
@@ -100,12 +102,14 @@ def test_compaction_does_not_count_as_new_rows(table, events):
     assert days_by_key(table.added_since(version)) == {"c": 1}
 
 
-def test_rows_that_were_compacted_before_they_were_read_are_not_missed(table, events):
+def test_rows_that_were_compacted_or_expired_before_they_were_read_are_not_missed(table, events):
     table.append(events(a=1, untouched=2))
     version = table.version()
     table.append(events(b=1))
     table.compact()
-    assert days_by_key(table.added_since(version)) == {"a": 1, "b": 1}
+    assert days_by_key(table.added_since(version)) == {"b": 1}
+    table.expire()
+    assert days_by_key(table.added_since(version)) == {"a": 1, "b": 1, "untouched": 2}
 
 
 def test_the_newest_version_is_found_among_any_number(table):
@@ -145,17 +149,93 @@ def test_only_differences_are_written(table, events):
 
 
 def test_a_summary_catches_up_on_missed_changes(warehouse, table, events):
-    summary = warehouse.table("gold/counts", by_day_of("moment"))
+    summary = warehouse.table("gold/counts")
 
-    def follow():
-        merge.follow_partitions(table, summary, lambda rows: rows.groupBy("moment").count())
+    def follow() -> list[tuple]:
+        merge.follow(
+            table,
+            summary,
+            lambda rows: rows.groupBy("day").count(),
+            lambda changes, marks: summary.append(changes.groupBy("day").agg(F.sum("sign").alias("count")), marks),
+        )
+        return sorted(tuples(summary.read().groupBy(F.day("day")).sum("count")))
 
     table.replace(events(a=1, b=2))
     follow()
     table.append(events(c=2))
-    table.replace_partitions(events(), {date(2025, 1, 1)})
-    follow()
-    assert_same_rows(tuples(summary.read(), "day", "count"), [(date(2025, 1, 2), 2)])
+    merge.apply_differences(table, events(b=2, c=2), ["key"])
+    table.compact()
+    assert follow() == follow() == [(1, 0), (2, 2)]
+    table.replace(events(d=3))
+    assert follow() == [(3, 1)]
+
+
+def stored_rows(table) -> int:
+    return storage_used(table).first().stored_rows
+
+
+def keep_latest(table, rows) -> None:
+    merge.upsert_newer(table, rows, ["key"], ["moment"])
+
+
+def test_a_merge_writes_only_its_own_rows_and_a_replay_writes_nothing(table, events):
+    table.replace(events(**{f"key{number}": 2 for number in range(500)}))
+    batch = events(key1=3, key2=1, key3=2, key4=None, new=None)
+    keep_latest(table, batch)
+    files, version = sorted(Path(table.folder.path).rglob("*")), table.version()
+    assert stored_rows(table) == 503 and table.row_count() == table.read().count() == 501
+    assert sorted(tuples(table.changes_since(1), "key", "sign")) == [("key1", -1), ("key1", 1), ("new", 1)]
+    keep_latest(table, batch)
+    assert sorted(Path(table.folder.path).rglob("*")) == files and table.version() == version
+
+
+def test_a_key_may_return_to_a_partition_and_outlast_the_compaction_of_another(spark, table, events, monkeypatch):
+    monkeypatch.setattr(merge, "MOST_WRITES", 2)
+    table.replace(events(a=1, b=2))
+    for day in (2, 3, 2, 1, 2):
+        merge.apply_differences(table, events(a=day, b=2), ["key"])
+        assert days_by_key(table.read()) == {"a": day, "b": 2}
+        assert_same_rows(tuples(spark.sql(table.as_sql(["key", "moment"]))), tuples(events(a=day, b=2)))
+
+
+def test_repeated_compaction_spares_a_heavy_write(warehouse, spark):
+    table = warehouse.table("live/ids")
+    for rows in (50_000, 1, 1, 1, 1):
+        table.append(spark.range(rows).coalesce(1))
+    heavy = table.current_paths()[0]
+    table.compact(most_writes=4)
+    assert len(table.current_paths()) == 2 and table.current_paths()[0] == heavy and table.read().count() == 50_004
+
+
+def test_maintenance_keeps_the_chosen_history_and_later_merges_work(table, events):
+    table.replace(events(a=1, b=1))
+    keep_latest(table, events(a=2))
+    assert maintain(table, keep_versions=2) == [] and days_by_key(table.read(version=2)) == {"a": 2, "b": 1}
+    assert maintain(table) == [] and stored_rows(table) == 2
+    version = table.version()
+    assert maintain(table) == [] and table.version() == version
+    keep_latest(table, events(a=3, b=3))
+    assert days_by_key(table.read()) == {"a": 3, "b": 3}
+
+
+@pytest.mark.parametrize("step", [(Table, "_commit"), (folder.Folder, "remove_if_own")], ids=lambda step: step[1])
+def test_a_stopped_maintenance_changes_no_row(table, events, monkeypatch, step):
+    table.replace(events(a=1, b=1))
+    keep_latest(table, events(a=2))
+    with monkeypatch.context() as patch, pytest.raises(AttributeError):
+        patch.delattr(*step)
+        maintain(table)
+    assert days_by_key(table.read()) == {"a": 2, "b": 1}
+    assert maintain(table) == [] and stored_rows(table) == 2
+
+
+def test_what_an_earlier_run_wrote_is_named_but_never_removed(table, events, monkeypatch):
+    table.replace(events(a=1))
+    (earlier,) = map(Path, table.current_paths())
+    monkeypatch.setattr(folder, "_own_paths", set())
+    for day in (2, 3):
+        table.replace(events(a=day))
+    assert maintain(table) == [str(earlier.parent)] and earlier.exists() and stored_rows(table) == 2
 
 
 def test_obsolete_folders_are_named_but_kept(warehouse, table, events):
@@ -163,8 +243,10 @@ def test_obsolete_folders_are_named_but_kept(warehouse, table, events):
     (first,) = table.current_paths()
     table.replace(events(a=1, b=2))
     second = table.current_paths()
-    table.replace_partitions(events(b=2), {date(2025, 1, 2)})
-    assert set(warehouse.obsolete_paths()) == {str(Path(first).parent), second[1]}
+    table.append(events(c=2))
+    third = table.current_paths()[-1]
+    table.compact()
+    assert set(warehouse.obsolete_paths()) == {str(Path(first).parent), second[1], str(Path(third).parent)}
     assert all(Path(path).exists() for path in warehouse.obsolete_paths())
 
 

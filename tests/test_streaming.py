@@ -1,16 +1,18 @@
 """Live tables end up the same when rows arrive in any order and the stream dies in the middle of batches."""
 
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.builders import at, envelope, frame, lines, response, write_parquet
+from tests.builders import at, envelope, frame, lines, response, visit, write_parquet
 from tests.comparison import assert_matches_statement, tuples
 from tests.odd_tables import odd_tables
 from threadmart.storage.table import Table
 from threadmart.storage.warehouse import Warehouse
-from threadmart.streaming import ingest, monitoring, posts, runner
+from threadmart.streaming import ingest, monitoring, posts
 from threadmart.streaming.runner import MicroBatch, caught_up, run_stream
 
 # Each stream's statement, with its job, its input and the reader of its result.
@@ -26,11 +28,11 @@ STREAMS = {
 
 
 class DyingTable(Table):
-    """Dies right after its first and its third commit, before Spark can note that the batch is done."""
+    """Dies right after every commit that brings rows, before Spark can note that the batch is done."""
 
     def _commit(self, snapshot, marks=None):
         super()._commit(snapshot, marks)
-        if self.version() in (1, 3):
+        if snapshot.gained or self.version() == 1:
             raise OSError("power lost")
 
 
@@ -79,14 +81,31 @@ def test_disorder_and_restarts_change_nothing(disturbed_runs, name):
     disturbed_runs[name].result()
 
 
-def test_a_table_of_many_files_is_streamed_without_a_copy(spark, odd_dir, tmp_path, monkeypatch):
-    monkeypatch.delattr(runner, "replay")
-    visits = odd_tables()["post_archive"]
-    for part in range(6):
-        write_parquet(tmp_path / f"{part}.parquet", "post_archive", visits[part::6])
-    warehouse = caught_up(spark, posts.POST_TRACKER, str(tmp_path), "ingested_at")
-    assert posts.tracker_table(warehouse).version() >= runner.REPLAY_DELIVERIES
-    assert_matches_statement(posts.read_tracker(warehouse), "stream_post_tracker", odd_dir)
+@pytest.fixture(scope="module")
+def runs_in_place(spark, odd_dir, tmp_path_factory):
+    def run(name: str, folder) -> None:
+        (job, table, read), batches = STREAMS[name], []
+        for part in range(4):
+            write_parquet(folder / f"{part}.parquet", table, odd_tables()[table][part::4])
+
+        def merge(warehouse, batch) -> None:
+            batches.append(batch.number)
+            job.merge(warehouse, batch)
+
+        in_order, limit = table == "batch_lines", sum(file.stat().st_size for file in folder.iterdir()) * 6 // 10
+        order = "file_name" if in_order else job.schema.names[0]
+        warehouse = caught_up(spark.newSession(), replace(job, merge=merge), str(folder), order, 1, limit, in_order)
+        sources = [log.read_text() for log in Path(warehouse.folder.path).glob("streams/*/sources/0/[0-9]")]
+        assert len(batches) == len(sources) == 2 and all(str(folder) in source for source in sources)
+        assert_matches_statement(read(warehouse), name, odd_dir)
+
+    with ThreadPoolExecutor(len(STREAMS)) as pool:
+        return {name: pool.submit(run, name, tmp_path_factory.mktemp(name)) for name in STREAMS}
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_table_of_many_files_is_streamed_in_bounded_batches_without_a_copy(runs_in_place, name):
+    runs_in_place[name].result()
 
 
 def deliver(job, warehouse, table: str, number: int, *rows: dict) -> None:
@@ -109,6 +128,26 @@ def test_a_late_envelope_joins_two_stretches(warehouse):
     assert tuples(monitoring.read_stretches(warehouse), "envelopes") == [(3,)]
 
 
+def test_a_batch_touches_only_the_stretches_near_it(warehouse):
+    job, table = monitoring.FRESH_STRETCHES, monitoring.stretches_table(warehouse)
+    history = [envelope(f"{name}{day}", None, f"2025-01-{day}", name) for name in ("Art", "News") for day in (10, 14, 18)]
+    deliver(job, warehouse, "posts_raw", 0, *history)
+    deliver(job, warehouse, "posts_raw", 1, envelope("late", None, "2025-01-15"))
+    assert sorted(tuples(table.changes_since(1), "sign", "community", "envelopes")) == [(-1, "news", 1), (1, "news", 2)]
+
+
+def test_a_visit_changes_only_the_days_that_its_post_leaves_and_enters(warehouse):
+    job, table = posts.DAILY_ACTIVITY, posts.daily_activity_table(warehouse)
+    week = [visit(day, f"p{day}", created=f"2024-11-0{day}", score=2**62 + day) for day in range(4, 9)]
+    deliver(job, warehouse, "post_archive", 0, *week, visit(9, "quiet", created="2024-11-04"))
+    deliver(job, warehouse, "post_archive", 1, visit(10, "p4", created="2024-11-05", score=1))
+    assert sorted((day.day, sign) for day, sign in tuples(table.changes_since(1), "date_day", "sign")) == [
+        (day, sign) for day in (4, 5) for sign in (-1, 1)
+    ]
+    days = tuples(posts.read_daily_activity(warehouse).orderBy("date_day"), "posts_count", "total_score")
+    assert days[:2] == [(1, None), (2, 2**62 + 6)]
+
+
 def test_a_success_after_midnight_recovers_a_refusal_of_an_earlier_batch(warehouse):
     job, table = monitoring.THROTTLE_RECOVERIES, "listing_responses"
     deliver(job, warehouse, table, 0, response(1, "b", "News", 429, None, fetched_at=at("2025-01-20T23:59:30")))

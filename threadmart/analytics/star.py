@@ -13,6 +13,8 @@ from threadmart.sources.inputs import read_watchlist
 from threadmart.storage.scratch import materialize
 
 UNKNOWN_TOPIC = "unknown"
+TRENDING_PLACES = 10
+TOP_POSTS = 3
 
 
 def _summed(column: str) -> Column:
@@ -167,7 +169,7 @@ def trending(fact: DataFrame, places: int) -> DataFrame:
     return ranked.select("date_day", "place", "community", "posts_count", "posts_7d_avg", "posts_vs_7d_avg")
 
 
-def trending_communities(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
+def trending_communities(spark: SparkSession, data_dir: str, places: int = TRENDING_PLACES) -> DataFrame:
     """Each day's communities that are furthest above their own recent average."""
     return trending(gold.daily_fact(gold.current_totals(spark, data_dir)), places)
 
@@ -180,6 +182,6 @@ def top_posts(posts: DataFrame, places: int) -> DataFrame:
     return ranked.select("community", "date_day", "place", "post_id", "title", "score", "num_comments")
 
 
-def top_posts_per_day(spark: SparkSession, data_dir: str, places: int = 3) -> DataFrame:
+def top_posts_per_day(spark: SparkSession, data_dir: str, places: int = TOP_POSTS) -> DataFrame:
     """The highest-scoring posts behind each row of the fact, by their latest score."""
     return top_posts(current_posts(spark, data_dir, ("post_id", "title")), places)

@@ -5,15 +5,18 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
 from importlib import import_module
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from threadmart import schemas
-from threadmart.plans import backfill, daily, fetching, incremental, loading, refresh, views
+from threadmart.models.payload_columns import PayloadColumn
+from threadmart.plans import backfill, daily, evolution, incremental, loading, maintenance, refresh, reports, testing, views
 from threadmart.plans.builds import OnFault
 from threadmart.plans.journal import GateFailed, read_journals
+from threadmart.quality.suites import LAYER_CHECKS, Check, parse_checks
 from threadmart.session import build_session
-from threadmart.sources import fetcher, ndjson
+from threadmart.sources import ndjson
 from threadmart.sources.inputs import read_parquet
 from threadmart.storage.warehouse import Warehouse
 from threadmart.streaming import ingest, monitoring, posts
@@ -40,18 +43,10 @@ def _adopt(warehouse: Warehouse, args: argparse.Namespace) -> None:
     warehouse.adopt_bronze(args.path)
 
 
-def _fetch(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Ask the site for each watched community's newest posts, land the responses and print the batch's id."""
-    watchlist = read_parquet(warehouse.spark, args.watchlist, schemas.WATCHLIST)
-    print(fetching.run_fetch(warehouse, watchlist, args.responses, fetcher.Site(args.site), args.connections))
-
-
 def _daily(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Load landed responses, then build and test silver and gold behind gates."""
-    responses = read_parquet(warehouse.spark, args.responses, schemas.LISTING_RESPONSES) if args.responses else None
-    daily.run_daily(
-        warehouse, responses, args.clock, args.layers, args.run_id, args.on_fault, args.stop_after, args.incremental
-    )
+    options = {name: getattr(args, name) for name in ("clock", "layers", "run_id", "on_fault", "stop_after", "incremental")}
+    daily.run_daily(warehouse, args.responses, declared=args.tests, **options)
 
 
 def _load_files(warehouse: Warehouse, args: argparse.Namespace) -> None:
@@ -62,12 +57,44 @@ def _load_files(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 def _refresh(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Rebuild every model, then run every test."""
-    report = refresh.full_refresh(warehouse, args.on_fault)
+    report = refresh.full_refresh(warehouse, args.on_fault, args.tests)
     report.models.show(truncate=False)
     if not report.passed:
         raise GateFailed("Data tests failed")
 
 
+def _test(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Test silver and gold as they are stored, without a rebuild."""
+    outcome = testing.check_layers(warehouse, args.layers, args.tests)
+    outcome.results.show(outcome.results.count(), truncate=False)
+    if not outcome.passed:
+        raise GateFailed("Data tests failed")
+
+
+def _reports(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Write the star reports from stored silver and gold, and print their folders."""
+    reports.write_reports(warehouse, read_parquet(warehouse.spark, args.watchlist, schemas.WATCHLIST), args.only)
+    for name in args.only:
+        print(name, *reports.report_table(warehouse, name).current_paths())
+
+
+def _publish(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Name the models in a database of the session catalog, where they follow every later build."""
+    views.publish(warehouse, args.database)
+
+
+def _add_columns(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Widen silver by values from the posts' payloads, for all history and from now on."""
+    evolution.add_columns(warehouse, args.columns)
+
+
+def _maintain(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Fold the models' merges in, give up their older versions, and print the folders that may now be removed."""
+    for name in args.models or warehouse.models():
+        for path in maintenance.maintain(warehouse.model(name), args.keep_versions):
+            print(path)
+
+
 def _increment(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Take new bronze rows through to gold without a rebuild."""
     incremental.run_increment(warehouse, args.on_fault)
@@ -116,7 +143,7 @@ def _deliver(result: DataFrame, output: str | None) -> None:
 
 def _sql(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Run a Spark SQL statement over the warehouse's tables."""
-    views.publish_views(warehouse)
+    views.temporary_views(warehouse)
     _deliver(warehouse.spark.sql(args.statement), args.output)
 
 
@@ -133,6 +160,14 @@ def _named_query(name: str) -> Callable[[SparkSession, str], DataFrame]:
         raise argparse.ArgumentTypeError(f"cannot find the query {name}: {error}") from error
 
 
+def _declared_tests(path: str) -> tuple[Check, ...]:
+    return parse_checks(Path(path).read_text(encoding="utf-8"))
+
+
+def _payload_column(text: str) -> PayloadColumn:
+    return PayloadColumn(*text.split(":"))
+
+
 def _moment(text: str) -> datetime:
     moment = datetime.fromisoformat(text)
     return moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
@@ -152,13 +187,8 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     command("adopt", _adopt).add_argument("path")
-    fetch = command("fetch", _fetch)
-    fetch.add_argument("--site", required=True, help="the forum's address")
-    fetch.add_argument("--watchlist", required=True, help="Parquet files of the communities to fetch")
-    fetch.add_argument("--responses", required=True, help="the folder to land the responses in")
-    fetch.add_argument("--connections", type=int, default=fetcher.CONNECTIONS, help="requests made at once")
     run = command("daily", _daily, OnFault.QUARANTINE)
-    run.add_argument("--responses", help="Parquet files of landed responses")
+    run.add_argument("--responses", help="Parquet files of landed responses, best in folders named batch_day=<day>")
     run.add_argument("--clock", type=_moment, help="ISO 8601, UTC unless it says otherwise; by default now")
     run.add_argument("--layers", nargs="+", choices=daily.LAYERS, default=daily.LAYERS)
     run.add_argument("--run-id", help="give the id of a stopped run to resume it")
@@ -167,7 +197,18 @@ def _parser() -> argparse.ArgumentParser:
     load = command("load-files", _load_files)
     load.add_argument("path")
     load.add_argument("--merge", action="store_true", help="skip known envelopes and broken lines, not whole files")
-    command("refresh", _refresh, OnFault.DROP)
+    test = command("test", _test)
+    test.add_argument("--layers", nargs="+", choices=LAYER_CHECKS, default=tuple(LAYER_CHECKS))
+    for tester in (run, command("refresh", _refresh, OnFault.DROP), test):
+        tester.add_argument("--tests", type=_declared_tests, default=(), help="a JSON file of further tests")
+    report = command("reports", _reports)
+    report.add_argument("--watchlist", required=True, help="Parquet files of the communities and their topics")
+    report.add_argument("--only", nargs="+", choices=reports.REPORTS, default=tuple(reports.REPORTS))
+    command("publish", _publish).add_argument("database")
+    command("add-columns", _add_columns).add_argument("columns", nargs="+", type=_payload_column, metavar="NAME:PATH:TYPE")
+    upkeep = command("maintain", _maintain)
+    upkeep.add_argument("--models", nargs="+", help="by default silver and all of gold")
+    upkeep.add_argument("--keep-versions", type=int, default=1)
     command("increment", _increment, OnFault.QUARANTINE)
     history = command("backfill", _backfill)
     history.add_argument("path")

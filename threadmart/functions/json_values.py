@@ -1,20 +1,13 @@
-"""Strict JSON parsing, and the rules by which JSON values become typed columns.
-
-Spark's JSON parsers stop after the first value, so they accept ``{"a": 1} and more``. Every text
-is therefore parsed inside a wrapper whose closing brackets only fit if nothing trails the value.
-``parse`` returns that wrapped document, and ``at`` looks inside it.
-"""
+"""Reading and writing JSON in columns, strictly and without respelling numbers. Texts are named columns."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_OPEN, _CLOSE, _ROOT = '{"wrap":[[{"document":', "}]]}", "$.wrap[0][0].document"
+from threadmart.functions import json_sql
 
 # Options under which Spark writes timestamps as ISO 8601 in UTC, with their microseconds.
 ISO_TIMESTAMPS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"}
 
-_STRICT_SYNTAX = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-
 # The first letters of the types that ``schema_of_variant`` reports, and their names in JSON.
 _JSON_TYPES = {
     "STR": "string",
@@ -27,58 +20,27 @@ _JSON_TYPES = {
     "ARR": "array",
 }
 
-_DIGITS = r"^[+-]?[0-9]+\z"
 _ESCAPED_NON_ASCII = r"\\u(?!00[0-7])"
-_CONTAINER_START = r'^(\{["}]|\[([\[\]{"0-9-]|true|false|null))'
-
 
-def _wrapped(text: Column | str) -> Column:
-    return F.concat(F.lit(_OPEN), text, F.lit(_CLOSE))
 
-
-def parse(text: Column | str) -> Column:
+def parse(text: str) -> Column:
     """The document for use with ``at``; null unless ``text`` is exactly one JSON value."""
-    return F.try_parse_json(_wrapped(text))
+    return F.expr(json_sql.parse(text))
 
 
-def is_valid(text: Column | str) -> Column:
+def is_valid(text: str) -> Column:
     return parse(text).isNotNull()
 
 
 def at(document: Column | str, path: str = "", as_type: str = "variant") -> Column:
     """The value at a path such as ``.data.children``; null if it is missing or of another shape."""
-    return F.try_variant_get(document, _ROOT + path, as_type)
-
-
-def parse_as(text: Column | str, as_type: str) -> Column:
-    """Parse straight into a Spark type, for use with ``fitting_value``.
-
-    This is several times faster than ``parse`` followed by ``at``, but tells nothing about a
-    document that does not fit the type, and turns any value into text where text is expected.
-    """
-    layout = f"wrap array<array<struct<document: {as_type}>>>, misfit string"
-    return F.from_json(_wrapped(text), layout, {**_STRICT_SYNTAX, "columnNameOfCorruptRecord": "misfit"})
-
-
-def fitting_value(parsed: Column) -> Column:
-    """The value that ``parse_as`` read; null if any part of the document did not fit."""
-    return F.when(parsed["misfit"].isNull(), F.get(F.get(parsed["wrap"], 0), 0)["document"])
-
-
-def may_be_container(text: Column) -> Column:
-    """Whether text that ``parse_as`` gave could have been an object or array rather than a string."""
-    is_closed = text.endswith("}") | text.endswith("]")
-    return is_closed & F.substring(text, 1, len("[false")).rlike(_CONTAINER_START)
-
-
-def _type_code(value: Column) -> Column:
-    return F.substring(F.schema_of_variant(value), 1, 3)
+    return F.try_variant_get(document, "$" + path, as_type)
 
 
 def json_type(value: Column) -> Column:
     """'string', 'number', 'boolean', 'null', 'object' or 'array'; SQL null for a missing value."""
     names = F.create_map(*[F.lit(part) for entry in _JSON_TYPES.items() for part in entry])
-    return F.try_element_at(names, _type_code(value))
+    return F.try_element_at(names, F.substring(F.schema_of_variant(value), 1, 3))
 
 
 def string_content(value: Column) -> Column:
@@ -86,24 +48,12 @@ def string_content(value: Column) -> Column:
     return value.try_cast("binary").cast("string")
 
 
-def scalar_text(value: Column) -> Column:
-    """A string's content, or the text of a number or boolean. Null for null, objects and arrays."""
-    return F.when(~_type_code(value).isin("OBJ", "ARR"), value.try_cast("string"))
-
-
-def whole_number(value: Column) -> Column:
-    """A whole number (5, 5.0, 1e3) or a string of digits, within 64 bits; else null."""
-    text, number = value.try_cast("string"), value.try_cast("double")
-    is_whole_double = (number % 1 == 0) & (F.abs(number) < 2.0**63)
-    return F.when(_type_code(value) == "DOU", F.when(is_whole_double, number.cast("long"))).when(
-        text.rlike(_DIGITS), text.try_cast("long")
-    )
-
-
-def true_or_false(value: Column) -> Column:
-    """A boolean, or the strings 'true' and 'false' in any case; else null. 'yes' and 1 are not."""
-    text = F.lower(value.try_cast("string"))
-    return F.when(text.isin("true", "false"), text == "true")
+def member_texts(text: str, *keys: str) -> Column:
+    """A struct of an object's members as JSON text, with their numbers as written. A string loses its quotes."""
+    members = json_sql.parse_object("boxed", ", ".join(f"{key}: string" for key in keys))
+    unboxed = ", ".join(f"'{key}', {json_sql.unbox_numbers(f'members.{key}')}" for key in keys)
+    parsed = json_sql.let("boxed", json_sql.box_numbers(text), members)
+    return F.expr(json_sql.let("members", parsed, f"named_struct({unboxed})"))
 
 
 def json_literal(value: Column | str) -> Column:
@@ -111,15 +61,16 @@ def json_literal(value: Column | str) -> Column:
     return F.btrim(F.to_json(F.array(value), ISO_TIMESTAMPS), F.lit("[]"))
 
 
-def nested_json(text: Column) -> Column:
+def nested_json(text: str) -> Column:
     """JSON text made fit to be nested in one line; text that is not JSON becomes a JSON string.
 
     The source text is kept as it is, unless it escapes non-ASCII characters, which are spelled out.
     """
+    source, printed = F.col(text), f"to_json({json_sql.parse(text, boxed=True)})"
     return (
         F.when(~is_valid(text), json_literal(text))
-        .when(text.contains("\\u") & text.rlike(_ESCAPED_NON_ASCII), F.to_json(at(parse(text))))
-        .otherwise(F.replace(F.replace(text, F.lit("\r"), F.lit(" ")), F.lit("\n"), F.lit(" ")))
+        .when(source.contains("\\u") & source.rlike(_ESCAPED_NON_ASCII), F.expr(json_sql.unbox_numbers(printed)))
+        .otherwise(F.replace(F.replace(source, F.lit("\r"), F.lit(" ")), F.lit("\n"), F.lit(" ")))
     )
 
 

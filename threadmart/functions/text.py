@@ -14,9 +14,10 @@ WHITE_SPACE = (
 TERM = r"[\p{L}\p{Nd}]{3,}"
 
 
-def tidy_text(text: Column | str) -> Column:
-    """Text without outer white space; null if nothing is left."""
-    return F.nullif(F.btrim(text, F.lit(WHITE_SPACE)), F.lit(""))
+def tidy_text_sql(column: str) -> str:
+    """SQL for a column's text without outer white space; null if nothing is left."""
+    escaped = "".join(f"\\u{ord(character):04x}" for character in WHITE_SPACE)
+    return f"nullif(btrim({column}, '{escaped}'), '')"
 
 
 def terms(text: Column | str) -> Column:

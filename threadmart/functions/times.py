@@ -12,8 +12,13 @@ from pyspark.sql import functions as F
 EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 DAY_NAMES = ("Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday")
 
+# The first and last second of the years 1 to 9999, counted from the epoch.
+EPOCH_RANGE = (-62_135_596_800, 253_402_300_799)
+
 # A date and time in ISO 8601's extended form, with a zone. Groups: up to minutes, seconds, zone.
 ISO_INSTANT = r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2})(:\d{2}(?:[.,]\d+)?)?(Z|[+-]\d{2}(?::?\d{2})?)\z"
+# The same up to the minutes in the basic form, which has no separators.
+_BASIC_MINUTES = r"^(\d{4})(\d{2})(\d{2})T(\d{2})(\d{2})"
 
 
 def micros(span: timedelta) -> int:
@@ -120,6 +125,8 @@ def weekend_days_between(first: Column | str, last: Column | str) -> Column:
 
 def parse_iso_instant(text: Column) -> Column:
     """The instant that ISO 8601 text with a zone names; null for other text and impossible dates."""
+    text = F.regexp_replace(text, rf"{_BASIC_MINUTES}(\d{{2}})", "$1-$2-$3T$4:$5:$6")
+    text = F.regexp_replace(text, rf"{_BASIC_MINUTES}(?=[Z+-])", "$1-$2-$3T$4:$5")
     minutes, seconds, zone = (F.regexp_extract(text, ISO_INSTANT, group) for group in (1, 2, 3))
     seconds = F.when(seconds == "", ":00").otherwise(F.translate(seconds, ",", "."))
     return F.when(minutes != "", F.concat(minutes, seconds, zone).try_cast("timestamp"))

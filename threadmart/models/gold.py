@@ -12,7 +12,7 @@ from threadmart.models.silver import current_posts
 
 FACT_KEY = ("date_day", "community")
 TOTALS = ("posts_count", "total_score", "total_comments")
-MEAN_PARTS = ("score_sum", "comments_sum", "posts_with_score", "posts_with_comments")
+SUMS = ("posts_count", "score_sum", "comments_sum", "posts_with_score", "posts_with_comments")
 MEASURES = (*TOTALS, "avg_score", "avg_comments")
 TRENDS = ("posts_dod_change", "posts_7d_avg", "posts_vs_7d_avg")
 FACT_COLUMNS = (*FACT_KEY, *MEASURES, *TRENDS)
@@ -20,9 +20,9 @@ FACT_COLUMNS = (*FACT_KEY, *MEASURES, *TRENDS)
 TREND_ROWS = 7
 
 
-def daily_totals(posts: DataFrame, *split_by: str) -> DataFrame:
+def daily_totals(posts: DataFrame) -> DataFrame:
     """Counts and sums per UTC day of creation and community; null is a day and a community too."""
-    return posts.groupBy(times.utc_day("created_ts").alias("date_day"), "community", *split_by).agg(
+    return posts.groupBy(times.utc_day("created_ts").alias("date_day"), "community").agg(
         F.count("*").alias("posts_count"),
         F.sum("score").alias("total_score"),
         F.sum("num_comments").alias("total_comments"),
@@ -34,9 +34,47 @@ def daily_totals(posts: DataFrame, *split_by: str) -> DataFrame:
     )
 
 
-def added_up(partial_totals: DataFrame) -> DataFrame:
-    """One row per day and community from ``daily_totals`` of several parts of silver."""
-    return partial_totals.groupBy(*FACT_KEY).agg(*[F.sum(name).alias(name) for name in (*TOTALS, *MEAN_PARTS)])
+def signed_sums(changes: DataFrame, sign: str = "sign") -> DataFrame:
+    """What posts that came (``sign`` 1) and went (-1) do to each day and community.
+
+    The sums are decimals, so taking a post out again leaves no trace.
+    """
+    day = times.utc_day("created_ts").alias("date_day")
+    return net_sums(
+        changes.select(day, "*").selectExpr(
+            *FACT_KEY,
+            f"{sign} AS posts_count",
+            f"{sign} * CAST(coalesce(score, 0) AS decimal(19, 0)) AS score_sum",
+            f"{sign} * CAST(coalesce(num_comments, 0) AS decimal(19, 0)) AS comments_sum",
+            f"nvl2(score, {sign}, 0) AS posts_with_score",
+            f"nvl2(num_comments, {sign}, 0) AS posts_with_comments",
+        )
+    )
+
+
+def net_sums(sums: DataFrame) -> DataFrame:
+    """One row per day and community whose ``signed_sums`` do not cancel out."""
+    added = sums.groupBy(*FACT_KEY).agg(*[F.expr(f"sum({name}) AS {name}") for name in SUMS])
+    return added.where(" OR ".join(f"{name} != 0" for name in SUMS))
+
+
+def totals_of(sums: DataFrame) -> DataFrame:
+    """The rows of ``daily_totals`` from the ``net_sums`` of all changes."""
+    return sums.selectExpr(
+        *FACT_KEY,
+        "posts_count",
+        "if(posts_with_score > 0, bigint(score_sum), NULL) AS total_score",
+        "if(posts_with_comments > 0, bigint(comments_sum), NULL) AS total_comments",
+        "double(score_sum) AS score_sum",
+        "double(comments_sum) AS comments_sum",
+        "posts_with_score",
+        "posts_with_comments",
+    )
+
+
+def added_up(sums: DataFrame) -> DataFrame:
+    """The rows of ``daily_totals`` from the ``signed_sums`` of all changes."""
+    return totals_of(net_sums(sums))
 
 
 def current_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,9 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadmart.models.payload_columns import declared_in
 from threadmart.models.staging import ENVELOPE_COLUMNS, ID_ONLY, castable, is_uncastable, sightings, stage
 from threadmart.operators.ranking import first_per_key
 from threadmart.sources.inputs import read_posts_raw
@@ -24,19 +25,27 @@ SILVER_COLUMNS = (
 )
 
 SIGHTING_KEY = ("run_id", "child_index")
+# Of two sightings the one that is greater in these is newer. Null is less than any value.
+SIGHTING_ORDER = ("ingested_at", "run_id")
+TEXT_COLUMNS = ("title", "selftext", "author", "post_url")
 
 # A sighting that lacks one of these cannot be placed in the star schema.
 REQUIRED_COLUMNS = ("post_id", "community", "ingested_at", "created_ts")
 
 
 def _newest_first() -> list[Column]:
-    return [F.desc_nulls_last("ingested_at"), F.desc_nulls_last("run_id")]
+    return [F.desc_nulls_last(name) for name in SIGHTING_ORDER]
+
+
+def as_stored(staged: DataFrame) -> DataFrame:
+    """Those of silver's columns that ``staged`` has, the declared ones last."""
+    declared = [column.name for column in declared_in(staged.schema)]
+    return staged.select(*[name for name in SILVER_COLUMNS if name in staged.columns], *declared)
 
 
 def latest_sightings(staged: DataFrame) -> DataFrame:
     """The newest sighting of each post. The ties are broken too, so that a rebuild gives the same rows."""
-    latest = first_per_key(staged, ["post_id"], [*_newest_first(), "child_index"])
-    return latest.select(*[name for name in SILVER_COLUMNS if name in staged.columns])
+    return as_stored(first_per_key(staged, ["post_id"], [*_newest_first(), "child_index"]))
 
 
 def latest_or_set_aside(tidied: DataFrame, required: Sequence[str]) -> DataFrame:
@@ -53,13 +62,9 @@ def latest_or_set_aside(tidied: DataFrame, required: Sequence[str]) -> DataFrame
     return first_per_key(judged, ["post_id", "_set_aside"], [*_newest_first(), "child_index"]).drop("_set_aside")
 
 
-def keep_newer(stored: DataFrame, incoming: DataFrame, **over_both: Column) -> DataFrame:
-    """Of a post's stored and incoming row keep the newer, and the stored one on a tie.
-
-    Columns named in ``over_both`` instead take the given aggregate of the two rows.
-    """
+def keep_newer(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Of a post's stored and incoming row keep the newer, and the stored one on a tie."""
     both = stored.withColumn("_incoming", F.lit(False)).unionByName(incoming.withColumn("_incoming", F.lit(True)))
-    both = both.withColumns({name: value.over(Window.partitionBy("post_id")) for name, value in over_both.items()})
     return first_per_key(both, ["post_id"], [*_newest_first(), "_incoming"]).drop("_incoming")
 
 

@@ -1,19 +1,22 @@
 """Staging: bronze listings flattened into one typed row per sighting of a post.
 
 Parsing is the warehouse's greatest cost, so a page is first read straight into the expected types.
-Only a page that does not fit them, because it holds a number in quotes, say, is parsed again with
-its JSON types intact and cast value by value. Both ways give the same rows.
+Only a page that does not fit them, or on which that reading may have changed a value, is parsed again
+with its JSON types and the spelling of its numbers intact, and cast value by value.
+
+The rules are SQL text, which the jobs and the published view share.
 """
 
 from collections.abc import Sequence
-from functools import cache, reduce
-from operator import or_
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadmart.functions import json_values
-from threadmart.functions.text import tidy_text
+from threadmart.functions import json_sql, json_values
+from threadmart.functions.text import tidy_text_sql
+from threadmart.functions.times import EPOCH_RANGE
+from threadmart.models.payload_columns import PayloadColumn
 from threadmart.operators.joins import spread
 from threadmart.sources.inputs import read_posts_raw
 from threadmart.sources.listings import CHILDREN, SITE
@@ -50,100 +53,85 @@ ID_ONLY = ("post_id",)
 # The keys that need a cast, with the types that they have on a regular page.
 TYPED_KEYS = {"score": "bigint", "num_comments": "bigint", "is_self": "boolean", "created_utc": "double"}
 
-# The first and last second of the years 1 to 9999, counted from the epoch.
-EPOCH_RANGE = (-62_135_596_800, 253_402_300_799)
+# The columns that staging rewrites, each with the raw column that it comes from and its SQL.
+TIDYING_RULES = {
+    "community": ("community", "lower(community)"),
+    "title": ("title", tidy_text_sql("title")),
+    "selftext": ("selftext", tidy_text_sql("selftext")),
+    # Existing readers expect the prefix even on an address that is already absolute.
+    "post_url": ("url", f"concat('{SITE}', url)"),
+}
 
 UNCASTABLE_MESSAGE = "Uncastable value in envelope"
-_FAULTS = "array<struct<field: string, raw_value: string>>"
-
-
-def _post(texts: dict[str, Column], typed: dict[str, Column], faults: Column) -> Column:
-    return F.struct(
-        *[value.alias(name) for name, value in texts.items()],
-        typed["score"].alias("score"),
-        typed["num_comments"].alias("num_comments"),
-        typed["is_self"].alias("is_self"),
-        F.timestamp_seconds(typed["created_utc"].cast("long")).alias("created_ts"),
-        faults.alias("faults"),
-    )
+_NO_FAULTS = "CAST(array() AS array<struct<field: string, raw_value: string>>)"
+_IN_EPOCH_RANGE = "BETWEEN {} AND {}".format(*EPOCH_RANGE)
 
 
-def _regular_post(data: Column, texts: Sequence[str]) -> Column:
-    return _post(
-        {name: data[TEXT_KEYS[name]] for name in texts}, {key: data[key] for key in TYPED_KEYS}, F.array().cast(_FAULTS)
-    )
+def _struct(**fields: str) -> str:
+    return "named_struct({})".format(", ".join(f"'{name}', {value}" for name, value in fields.items()))
 
 
-def _needs_a_closer_look(data: Column, texts: Sequence[str]) -> Column:
-    epoch = data["created_utc"]
-    doubts = [json_values.may_be_container(data[TEXT_KEYS[name]]) for name in texts]
-    return F.coalesce(reduce(or_, doubts, (epoch % 1 != 0) | ~epoch.between(*EPOCH_RANGE)), F.lit(False))
+def _post(texts: dict[str, str], typed: str, faults: str) -> str:
+    """``typed`` is a struct of the values of ``TYPED_KEYS``."""
+    values = {key: f"{typed}.{key}" for key in ("score", "num_comments", "is_self")}
+    return _struct(**texts, **values, created_ts=f"timestamp_seconds(bigint({typed}.created_utc))", faults=faults)
 
 
-def _cast_values(data: Column) -> Column:
-    return F.struct(
-        data.alias("data"),
-        json_values.whole_number(data["score"]).alias("score"),
-        json_values.whole_number(data["num_comments"]).alias("num_comments"),
-        json_values.true_or_false(data["is_self"]).alias("is_self"),
-        json_values.whole_number(data["created_utc"]).alias("created_utc"),
+def _regular_posts(texts: Sequence[str]) -> str:
+    """The posts of ``raw_response`` by the quick reading; null if there is any doubt about it."""
+    fields = {TEXT_KEYS[name]: "string" for name in texts} | TYPED_KEYS
+    child = f"struct<data: struct<{', '.join(f'{key}: {kind}' for key, kind in fields.items())}>>"
+    strings = {name: f"child.data.{TEXT_KEYS[name]}" for name in texts}
+    doubts = ["child.data.created_utc % 1 != 0", f"child.data.created_utc NOT {_IN_EPOCH_RANGE}"]
+    doubts += map(json_sql.may_be_reprinted, strings.values())
+    doubtful = f"exists(children, child -> {' OR '.join(doubts)}) OR {json_sql.may_be_rounded('raw_response', 'created_utc')}"
+    return json_sql.let(
+        "children",
+        json_sql.parse_object("raw_response", f"data: struct<children: array<{child}>>") + CHILDREN,
+        f"if({doubtful}, NULL, transform(children, child -> {_post(strings, 'child.data', _NO_FAULTS)}))",
     )
 
 
-def _text(data: Column, key: str, index: Column) -> Column:
-    """A parsed number has lost its trailing zeros, so the text of other scalars is taken from the page."""
-    path = F.format_string(f"${CHILDREN}[%d].data.{key}", index)
-    on_page = F.call_function("get_json_object", F.col("raw_response"), path)
-    is_scalar = json_values.scalar_text(data[key]).isNotNull()
-    return F.coalesce(json_values.string_content(data[key]), F.when(is_scalar, on_page))
-
-
-def _irregular_post(cast: Column, index: Column, texts: Sequence[str]) -> Column:
-    """A scalar that gave no value is a fault. Missing values, nulls, objects and arrays are just null."""
-    data, typed = cast["data"], {key: cast[key] for key in TYPED_KEYS}
-    typed["created_utc"] = F.when(cast["created_utc"].between(*EPOCH_RANGE), cast["created_utc"])
-    faults = [
-        F.when(
-            value.isNull() & json_values.scalar_text(data[key]).isNotNull(),
-            F.struct(F.lit(key).alias("field"), F.to_json(data[key]).alias("raw_value")),
-        )
-        for key, value in typed.items()
-    ]
-    strings = {name: _text(data, TEXT_KEYS[name], index) for name in texts}
-    return _post(strings, typed, F.array_compact(F.array(*faults)))
-
-
-def _children_type(texts: Sequence[str], text_type: str, typed: dict[str, str]) -> str:
-    fields = {TEXT_KEYS[name]: text_type for name in texts} | typed
-    return f"array<struct<data: struct<{', '.join(f'{key}: {kind}' for key, kind in fields.items())}>>>"
+def _exact_posts(texts: Sequence[str], declared: Sequence[PayloadColumn]) -> str:
+    """A scalar that gives no value is a fault. Missing values, nulls, objects and arrays are just null."""
+    raw = {key: json_sql.at("child.data", f".{key}") for key in (*TYPED_KEYS, *TEXT_KEYS.values())}
+    epoch = json_sql.whole_number(raw["created_utc"])
+    typed = _struct(
+        score=json_sql.whole_number(raw["score"]),
+        num_comments=json_sql.whole_number(raw["num_comments"]),
+        is_self=json_sql.true_or_false(raw["is_self"]),
+        created_utc=json_sql.let("epoch", epoch, f"if(epoch {_IN_EPOCH_RANGE}, epoch, NULL)"),
+    )
+    faults = []
+    for key in TYPED_KEYS:
+        fault = _struct(field=f"'{key}'", raw_value=f"coalesce({json_sql.number_text(raw[key])}, to_json({raw[key]}))")
+        faults.append(f"if(typed.{key} IS NULL AND {json_sql.scalar_text(raw[key])} IS NOT NULL, {fault}, NULL)")
+    values = {name: json_sql.scalar_text(raw[TEXT_KEYS[name]]) for name in texts}
+    if declared:
+        values["declared"] = _struct(**{column.name: column.sql("child.data") for column in declared})
+    post = _post(values, "typed", f"filter(array({', '.join(faults)}), fault -> fault IS NOT NULL)")
+    children = json_sql.at(json_sql.parse("raw_response", boxed=True), CHILDREN, "array<struct<data: variant>>")
+    return f"transform({children}, child -> {json_sql.let('typed', typed, post)})"
 
 
 @cache
-def _page_expressions(texts: tuple[str, ...]) -> tuple[Column, Column]:
-    """The quick parse of ``raw_response``, and the page's posts given that parse as ``_parsed``."""
-    expected = _children_type(texts, "string", TYPED_KEYS)
-    parsed = json_values.parse_as("raw_response", f"struct<data: struct<children: {expected}>>")
-    children = json_values.fitting_value(F.col("_parsed"))["data"]["children"]
-    regular = ~F.exists(children, lambda child: _needs_a_closer_look(child["data"], texts))
-    exact_type = _children_type(texts, "variant", dict.fromkeys(TYPED_KEYS, "variant"))
-    exact = json_values.at(json_values.parse("raw_response"), CHILDREN, exact_type)
-    cast = F.transform(exact, lambda child: _cast_values(child["data"]))
-    posts = F.when(regular, F.transform(children, lambda child: _regular_post(child["data"], texts))).otherwise(
-        F.transform(cast, lambda values, index: _irregular_post(values, index, texts))
-    )
-    return parsed, posts
+def _page_posts(texts: tuple[str, ...], declared: tuple[PayloadColumn, ...] = ()) -> str:
+    """The array of posts in ``raw_response``. Declared paths may lead anywhere, so they take the exact reading."""
+    exact = _exact_posts(texts, declared)
+    return exact if declared else f"coalesce({_regular_posts(texts)}, {exact})"
 
 
-def entries(bronze: DataFrame, texts: tuple[str, ...] = ALL_TEXTS) -> DataFrame:
-    """Everything in a scan of bronze, typed but not tidied.
+def entries(
+    bronze: DataFrame, texts: tuple[str, ...] = ALL_TEXTS, declared: tuple[PayloadColumn, ...] = ()
+) -> DataFrame:
+    """Everything in a scan of bronze, typed but not tidied, with any ``declared`` columns.
 
     Each element of a listing gives a row with its ``child_index`` and its ``faults``. An envelope
     without elements gives one row with a null index, and tells in ``page_fault`` why it is no
     listing, unless it is an empty one.
     """
-    parsed, posts = _page_expressions(texts)
     envelopes = spread(bronze.select(*ENVELOPE_COLUMNS, "raw_response"))
-    pages = envelopes.withColumn("_parsed", parsed).withColumn("_posts", posts)
+    pages = envelopes.withColumn("_posts", F.expr(_page_posts(texts, declared)))
     page_fault = (
         F.when(F.col("_posts").isNotNull(), None)
         .when(F.col("raw_response").isNull(), "missing")
@@ -157,12 +145,16 @@ def entries(bronze: DataFrame, texts: tuple[str, ...] = ALL_TEXTS) -> DataFrame:
     exploded = unusable.select(
         *ENVELOPE_COLUMNS, "page_fault", "unusable_payload", F.posexplode_outer("_posts").alias("child_index", "_post")
     )
-    return exploded.select(*exploded.columns[:-1], "_post.*")
+    further = [F.col(f"_post.declared.{each.name}").alias(each.name, metadata=each.metadata()) for each in declared]
+    return exploded.select(*exploded.columns[:-1], "_post.*", *further).drop("declared")
 
 
-def sightings(bronze: DataFrame, texts: tuple[str, ...] = ALL_TEXTS) -> DataFrame:
+def sightings(
+    bronze: DataFrame, texts: tuple[str, ...] = ALL_TEXTS, declared: tuple[PayloadColumn, ...] = ()
+) -> DataFrame:
     """The elements of all listings, uncastable ones included."""
-    return entries(bronze, texts).where(F.col("child_index").isNotNull()).drop("page_fault", "unusable_payload")
+    elements = entries(bronze, texts, declared).where(F.col("child_index").isNotNull())
+    return elements.drop("page_fault", "unusable_payload")
 
 
 def is_uncastable() -> Column:
@@ -177,20 +169,9 @@ def castable(rows: DataFrame, strict: bool = False) -> DataFrame:
     return rows.where(keep).drop("faults")
 
 
-def tidying_rules() -> dict[str, tuple[str, Column]]:
-    """The columns that staging rewrites, each with the raw column that it comes from."""
-    return {
-        "community": ("community", F.lower("community")),
-        "title": ("title", tidy_text("title")),
-        "selftext": ("selftext", tidy_text("selftext")),
-        # Existing readers expect the prefix even on an address that is already absolute.
-        "post_url": ("url", F.concat(F.lit(SITE), "url")),
-    }
-
-
 def tidy(rows: DataFrame) -> DataFrame:
     """Apply the tidying rules to those of their columns that ``rows`` has."""
-    rules = {name: value for name, (raw, value) in tidying_rules().items() if raw in rows.columns}
+    rules = {name: F.expr(value) for name, (raw, value) in TIDYING_RULES.items() if raw in rows.columns}
     return rows.withColumns(rules).drop("url")
 
 
@@ -199,6 +180,13 @@ def stage(bronze: DataFrame, texts: tuple[str, ...] = ALL_TEXTS, strict: bool =
     return tidy(castable(sightings(bronze, texts), strict))
 
 
+def view_sql(bronze: str) -> str:
+    """The rows of ``stage`` as one query on the table or view named ``bronze``."""
+    posts = f"SELECT {', '.join(ENVELOPE_COLUMNS)}, inline_outer({_page_posts(ALL_TEXTS)}) FROM {bronze}"
+    columns = (f"{TIDYING_RULES[name][1]} AS {name}" if name in TIDYING_RULES else name for name in STAGED_COLUMNS)
+    return f"SELECT {', '.join(columns)} FROM ({posts}) WHERE array_size(faults) = 0"
+
+
 def publish_view(bronze: DataFrame, strict: bool = False) -> DataFrame:
     """Register staging as a temporary view for SQL readers, and return it."""
     stage(bronze, strict=strict).select(*STAGED_COLUMNS).createOrReplaceTempView(VIEW)

@@ -1,59 +1,124 @@
-"""Changing a stored table by key, at a cost that follows the change rather than the table."""
+"""Changing a stored table by key, at a cost that follows the change rather than the table.
+
+Only changed rows are written. To find them, the stored keys are cut down three times before any is
+shuffled: by partition where the key tells it, by the range of the batch's keys, which Parquet's
+statistics answer, and by a filter of the keys themselves. Null keys match each other throughout.
+"""
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadmart.operators.joins import lookup
 from threadmart.operators.key_filter import likely_matches, matches
-from threadmart.operators.ranking import first_per_key
+from threadmart.schemas import TEXT, WHOLE
 from threadmart.storage.scratch import Scratch, scratch_space
-from threadmart.storage.table import Marks, Partitions, Table
+from threadmart.storage.table import REVISION, Marks, Table
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
-# A merge into up to this many partitions writes straight from its tasks, whose files are still large enough.
-FEW_PARTITIONS = 8
-# A table that every batch adds a little to is compacted once a partition holds this many writes.
+# A table that every batch changes a little is compacted once a partition holds this many writes.
 MOST_WRITES = 100
+# The mark of a table that follows another: the version that it agrees with, or 0 if there is none.
+SOURCE_VERSION = "source_version"
+
+
+@dataclass(frozen=True)
+class Batch:
+    """Incoming ``rows``, computed once, with their ``count`` and what tells where their ``keys`` can be stored."""
+
+    rows: DataFrame
+    keys: Sequence[str]
+    count: int
+    partitions: set[date | None] | None
+    key_range: Column
+
+    @classmethod
+    def of(cls, scratch: Scratch, rows: DataFrame, keys: Sequence[str], placed_in: Table | None = None) -> "Batch":
+        """``placed_in`` is a table in which a key never changes its partition."""
+        key, measures = F.col(keys[0]), {"count": F.count("*")}
+        if rows.schema[keys[0]].dataType in (TEXT, WHOLE):
+            measures |= {"least": F.min(key), "greatest": F.max(key), "named": F.count(key)}
+        if placed_in and placed_in.partitioning:
+            # Inside a struct the null partition is collected too.
+            measures["partitions"] = F.collect_set(F.struct(placed_in.partitioning.value()))
+        kept, found = scratch.keep_measured(rows, **measures)
+        partitions = {partition for (partition,) in found["partitions"]} if "partitions" in found else None
+        key_range = F.lit(True)
+        if "least" in found:
+            key_range = key.between(found["least"], found["greatest"]) | (key.isNull() & (found["named"] < found["count"]))
+        return cls(kept, keys, found["count"], partitions, key_range)
+
+    def stored_in(self, table: Table) -> DataFrame:
+        """The revisable rows of ``table`` that have one of the keys."""
+        return matches(table.revisable(self.partitions).where(self.key_range), self.rows, self.keys)
+
+    def likely_in(self, table: Table) -> DataFrame:
+        """Those rows and a few others, for a join with the batch to sort out."""
+        return likely_matches(table.revisable(self.partitions).where(self.key_range), self.rows, self.keys)
+
+
+def _batch_for(scratch: Scratch, rows: DataFrame, keys: Sequence[str], table: Table) -> Batch:
+    return Batch.of(scratch, rows, keys, table if table.partitioning and table.partitioning.source in keys else None)
+
+
+def revise(table: Table, keys: Sequence[str], retired: DataFrame, added: DataFrame, marks: Marks | None = None) -> None:
+    """Do as ``Table.revise``, and fold the small writes in when there are enough of them."""
+    table.revise(keys, retired, added, marks)
+    table.compact(MOST_WRITES)
 
 
 def upsert(
     table: Table, incoming: DataFrame, keys: Sequence[str], combine: Combine, marks: Marks | None = None
 ) -> None:
-    """Merge ``incoming``, which has few rows per key, into ``table`` in one commit. Null keys match each other.
+    """Merge ``incoming``, which has few rows per key, into ``table`` in one commit.
 
-    Only partitions that hold or receive an incoming key are rewritten, and finding them reads no
-    more of the table than its keys. ``combine(stored, incoming)`` gets all rows of those partitions
-    and returns what they hold from now on, so it must pass on the keys that ``incoming`` lacks.
+    ``combine(stored, incoming)`` gets the stored rows of the incoming keys, and returns at most one row for each.
     """
-    layout = table.partitioning
     if not table.exists():
         table.replace(combine(incoming.limit(0), incoming), marks)
-    elif layout is None:
-        table.replace_partitions(combine(table.read(), incoming), None, marks)
-    else:
-        with scratch_space() as scratch:
-            incoming, touched = keep_with_partitions(scratch, incoming, table)
-            if layout.source not in keys and (others := table.partitions() - touched):
-                touched |= table.partitions_of(matches(table.read(others), incoming, keys))
-            merged = combine(table.read(touched).drop(layout.name), incoming)
-            table.replace_partitions(merged, touched, marks, rebalance=len(touched) > FEW_PARTITIONS)
+        return
+    with scratch_space() as scratch:
+        batch = _batch_for(scratch, incoming, keys, table)
+        stored = scratch.keep(batch.stored_in(table))
+        revise(table, keys, stored, combine(stored.select(*incoming.columns), batch.rows), marks)
 
 
-def keep_with_partitions(scratch: Scratch, rows: DataFrame, table: Table) -> tuple[DataFrame, set[date | None]]:
-    """Compute ``rows`` once, noting on the way the partitions of ``table`` in which they belong."""
-    # Inside a struct the null partition is collected too.
-    kept, measured = scratch.keep_measured(rows, partitions=F.collect_set(F.struct(table.partitioning.value())))
-    return kept, {partition for (partition,) in measured["partitions"]}
+def upsert_newer(
+    table: Table,
+    incoming: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    bulky: Sequence[str] = (),
+    inherited: Sequence[str] = (),
+    marks: Marks | None = None,
+) -> None:
+    """Merge one row per key, where it is new or comes later in ``order`` than the stored one. Null comes first.
+
+    The stored ``bulky`` columns are never read. A row keeps the ``inherited`` columns of the one that it replaces.
+    A batch that brings nothing newer writes no data.
+    """
+    if not table.exists():
+        table.replace(incoming, marks)
+        return
+    with scratch_space() as scratch:
+        batch, position = _batch_for(scratch, incoming, keys, table), F.struct(*order)
+        rivals = batch.rows.select(*keys, position.alias("_rival"))
+        met = lookup(batch.likely_in(table).drop(*bulky), rivals, keys, match_nulls=True)
+        met = scratch.keep(met.withColumn("_beaten", F.col("_rival") > position).drop("_rival"))
+        outcomes = met.select(*keys, F.struct("_beaten", *inherited).alias("_stored"))
+        winners = lookup(batch.rows, outcomes, keys, "left", match_nulls=True).where("_stored._beaten IS NOT FALSE")
+        winners = winners.withColumns({name: F.coalesce(f"_stored.{name}", name) for name in inherited})
+        revise(table, keys, met.where("_beaten"), winners, marks)
 
 
 def paired(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Two states of a table side by side: the keys, and each side's other columns as ``before`` and ``after``.
 
-    A side that lacks the key is null. Keys must be unique on both sides; null keys match each other.
+    A side that lacks the key is null. Keys must be unique on both sides.
     """
 
     def side(rows: DataFrame, name: str) -> DataFrame:
@@ -62,11 +127,6 @@ def paired(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFram
     return side(before, "before").join(side(after, "after"), "_key", "full").select("_key.*", "before", "after")
 
 
-def differences(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of ``paired`` for the keys that were inserted, changed or deleted."""
-    return paired(before, after, keys).where(~F.col("before").eqNullSafe(F.col("after")))
-
-
 def apply_differences(
     table: Table,
     wanted: DataFrame,
@@ -74,52 +134,46 @@ def apply_differences(
     instead_of: DataFrame | None = None,
     marks: Marks | None = None,
 ) -> None:
-    """Make ``table`` hold the ``wanted`` rows ``instead_of`` some of its own, by default all.
-
-    Only the partitions in which a row is inserted, changed or deleted are written.
-    """
-    outgoing = (table.read() if instead_of is None else instead_of).select(*wanted.columns)
-    changes = differences(outgoing, wanted, keys).select(*keys, "after.*", F.col("after").isNull().alias("_deleted"))
-
-    def overwrite(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        both = stored.unionByName(incoming, allowMissingColumns=True)
-        newest = first_per_key(both, keys, [F.asc_nulls_last("_deleted")])
-        return newest.where(~F.col("_deleted").eqNullSafe(True)).drop("_deleted")
+    """Make ``table`` hold the ``wanted`` rows ``instead_of`` some of its revisable ones, by default all."""
+    outgoing = (table.revisable() if instead_of is None else instead_of).select(*wanted.columns, REVISION)
+    differs = ~F.col("before").dropFields(REVISION).eqNullSafe(F.col("after"))
+    with scratch_space() as scratch:
+        changes = scratch.keep(paired(outgoing, wanted, keys).where(differs))
+        sides = [changes.where(F.col(side).isNotNull()).select(*keys, f"{side}.*") for side in ("before", "after")]
+        revise(table, keys, *sides, marks)
 
-    upsert(table, changes, keys, overwrite, marks)
 
-
-def unseen(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The ``rows``, one per key, whose key is not among the ``stored`` rows. ``rows`` is read twice.
-
-    The stored keys are first cut down to those in question, so the table itself is not shuffled.
-    """
-    known = likely_matches(stored.select(*keys), rows, keys).distinct()
-    return lookup(rows, known, keys, "anti")
+def unseen(batch: Batch, table: Table) -> DataFrame:
+    """The batch's rows whose key ``table`` lacks."""
+    if not table.exists():
+        return batch.rows
+    return lookup(batch.rows, batch.likely_in(table).select(*batch.keys).distinct(), batch.keys, "anti", match_nulls=True)
 
 
-def append_unseen(table: Table, rows: DataFrame, keys: Sequence[str], within: Partitions | None = None) -> None:
-    """Append the rows whose key the table lacks, so that doing it again adds nothing.
+def append_unseen(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
+    """Append the ``rows``, one per key, whose key the table lacks, so that doing it again adds nothing.
 
-    ``within`` names the partitions to search, where it is known that the keys can be nowhere else.
+    Rows with one key must belong in one partition.
     """
-    table.append(unseen(rows, table.read(within), keys) if table.exists() else rows)
-
-
-def set_aside(quarantine: Table, rows: DataFrame, keys: Sequence[str]) -> None:
-    """Add ``rows`` to a quarantine, each key once however often it is met."""
-    append_unseen(quarantine, rows, keys)
-    quarantine.compact(MOST_WRITES)
+    if not table.exists():
+        table.append(rows)
+        return
+    with scratch_space() as scratch:
+        if (batch := Batch.of(scratch, rows, keys, table)).count:
+            table.append(unseen(batch, table))
+            table.compact(MOST_WRITES)
 
 
-def follow_partitions(source: Table, target: Table, summarize: Callable[[DataFrame], DataFrame]) -> None:
-    """Bring ``target`` up to date by summarizing again the partitions of ``source`` that changed.
+def follow(source: Table, target: Table, rebuild: Callable[[DataFrame], DataFrame], apply: Callable[[DataFrame, Marks], None]) -> None:
+    """Bring ``target`` up to date with ``source``: ``apply`` its signed changes, or else ``rebuild`` from its rows.
 
-    A summary row must fall in the same partition as the rows that it is made from. The source's
-    version is committed with the result, so a call that is missed or cut short is made up for by
-    the next.
+    ``apply`` must commit the marks that it is given. They hold the source's version, so a call that is missed or cut
+    short is made up for by the next, and no change is applied twice.
     """
-    version, seen = source.version(), target.mark("source_version") or 0
-    if version > seen:
-        changed = source.partitions_changed_since(seen)
-        target.replace_partitions(summarize(source.read(changed)), changed, {"source_version": version})
+    seen, marks = target.mark(SOURCE_VERSION), {SOURCE_VERSION: source.version()}
+    if seen and not source.changed_since(seen):
+        return
+    if seen and (changes := source.changes_since(seen)) is not None:
+        apply(changes, marks)
+    else:
+        target.replace(rebuild(source.read()), marks)

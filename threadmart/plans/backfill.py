@@ -9,9 +9,9 @@ from threadmart.functions import times
 from threadmart.models import archive, gold
 from threadmart.models.silver import SILVER_COLUMNS
 from threadmart.operators.joins import lookup
-from threadmart.operators.merge import apply_differences, set_aside
+from threadmart.operators.merge import SOURCE_VERSION, append_unseen, apply_differences
 from threadmart.operators.ranking import without_copies
-from threadmart.plans.builds import BACKFILLS, TOTALS_VERSION, build_gold_model, warehouse_with_silver
+from threadmart.plans.builds import BACKFILLS, build_gold_model, warehouse_with_silver
 from threadmart.plans.incremental import merge_posts
 from threadmart.sources.inputs import read_post_archive
 from threadmart.storage.warehouse import Warehouse
@@ -20,7 +20,7 @@ from threadmart.storage.warehouse import Warehouse
 def merge_archive(warehouse: Warehouse, visits: DataFrame) -> None:
     """Upsert the archive's posts into silver. Visits that name no post go to the quarantine."""
     unidentified = without_copies(visits.where(F.col("post_id").isNull()), "snapshot_id")
-    set_aside(warehouse.quarantine("archive_visits"), unidentified, ["snapshot_id"])
+    append_unseen(warehouse.quarantine("archive_visits"), unidentified, ["snapshot_id"])
     earlier = warehouse.posts_clean.mark(BACKFILLS) or 0
     merge_posts(warehouse, archive.as_silver(visits), {BACKFILLS: earlier + 1})
 
@@ -56,7 +56,7 @@ def backfill_fact(warehouse: Warehouse, first_day: date, last_day: date) -> None
     redone, fact = gold.daily_measures(gold.daily_totals(posts)), warehouse.fct_daily_activity
     others = fact.read().where(~_within(first_day, last_day)).select(*redone.columns)
     # The fact now mixes two states of silver, so the next refresh must not build on it.
-    apply_differences(fact, gold.with_trends(others.unionByName(redone)), gold.FACT_KEY, marks={TOTALS_VERSION: 0})
+    apply_differences(fact, gold.with_trends(others.unionByName(redone)), gold.FACT_KEY, marks={SOURCE_VERSION: 0})
 
 
 def fct_backfill_range(

@@ -5,17 +5,18 @@ from contextlib import contextmanager
 from enum import Enum
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from threadmart.models import gold, silver, staging
-from threadmart.operators.merge import follow_partitions, set_aside
+from threadmart.models.payload_columns import declared_in
+from threadmart.operators.merge import MOST_WRITES, SOURCE_VERSION, append_unseen, follow
 from threadmart.quality.suites import GOLD_CHECKS, SILVER_CHECKS, check_stored
 from threadmart.session import concurrently
 from threadmart.sources.inputs import read_posts_raw, warehouse_over
 from threadmart.storage.scratch import scratch_space
-from threadmart.storage.warehouse import BY_SEEN_WEEK, Warehouse
-
+from threadmart.storage.table import Marks
+from threadmart.storage.warehouse import Warehouse
 
 # Each gold table, with the function that makes it from daily totals.
 GOLD_MODELS = {
@@ -27,8 +28,6 @@ GOLD_MODELS = {
 # Silver's marks: the version of bronze and the number of backfills that it has taken in.
 BRONZE_VERSION = "bronze_version"
 BACKFILLS = "backfills"
-# A gold table's mark: the version of the daily totals that it agrees with, if any.
-TOTALS_VERSION = "totals_version"
 
 
 class OnFault(Enum):
@@ -41,44 +40,59 @@ class OnFault(Enum):
 
 @contextmanager
 def staged_posts(
-    warehouse: Warehouse, bronze: DataFrame, on_fault: OnFault, required: Sequence[str] = silver.REQUIRED_COLUMNS
+    warehouse: Warehouse,
+    bronze: DataFrame,
+    on_fault: OnFault,
+    required: Sequence[str] = silver.REQUIRED_COLUMNS,
+    staged: Observation | None = None,
 ) -> Iterator[DataFrame]:
-    """The latest sighting of each post in ``bronze``, for the length of a ``with`` block.
+    """The latest sighting of each post in ``bronze``, with silver's columns, for the length of a ``with`` block.
 
     Under QUARANTINE, sightings with a null in a ``required`` column are set aside too. Bronze is
     then still parsed only once, and a sighting is set aside only once however often it is staged.
+    On the way, ``staged`` learns how many ``rows`` the staging view has.
     """
+    declared = declared_in(warehouse.posts_clean.schema())
+    sightings = staging.tidy(staging.sightings(bronze, declared=declared))
+    if staged:
+        sightings = sightings.observe(staged, F.count_if(~staging.is_uncastable()).alias("rows"))
     if on_fault is not OnFault.QUARANTINE:
-        yield silver.latest_sightings(staging.stage(bronze, strict=on_fault is OnFault.FAIL))
+        yield silver.latest_sightings(staging.castable(sightings, strict=on_fault is OnFault.FAIL))
         return
     with scratch_space() as scratch:
-        judged = scratch.keep(silver.latest_or_set_aside(staging.tidy(staging.sightings(bronze)), required))
+        judged = scratch.keep(silver.latest_or_set_aside(sightings, required))
         is_usable = F.col("reason").isNull()
-        set_aside(warehouse.quarantine("sightings"), judged.where(~is_usable), silver.SIGHTING_KEY)
-        yield judged.where(is_usable).select(*silver.SILVER_COLUMNS)
+        unusable = judged.where(~is_usable).drop(*[column.name for column in declared])
+        append_unseen(warehouse.quarantine("sightings"), unusable, silver.SIGHTING_KEY)
+        yield silver.as_stored(judged.where(is_usable))
 
 
-def build_silver(warehouse: Warehouse, on_fault: OnFault = OnFault.DROP) -> None:
+def build_silver(warehouse: Warehouse, on_fault: OnFault = OnFault.DROP, staged: Observation | None = None) -> None:
     """Rebuild silver from all of bronze. Backfilled posts came in no envelope, so they are carried over."""
     version, table = warehouse.bronze.version(), warehouse.posts_clean
     backfills = table.mark(BACKFILLS) or 0
-    with staged_posts(warehouse, warehouse.bronze.read(version=version), on_fault) as posts:
+    with staged_posts(warehouse, warehouse.bronze.read(version=version), on_fault, staged=staged) as posts:
         if backfills:
             posts = silver.keep_newer(posts, table.read().where(F.col("run_id").isNull()).select(*posts.columns))
         table.replace(posts, {BRONZE_VERSION: version, BACKFILLS: backfills})
 
 
 def update_totals(warehouse: Warehouse) -> None:
-    """Add up the partitions of silver that changed since its daily totals were last stored."""
-    week = BY_SEEN_WEEK.name
-    follow_partitions(warehouse.posts_clean, warehouse.daily_totals, lambda posts: gold.daily_totals(posts, week))
+    """Add to the stored sums what silver's new rows bring and its retired rows take away."""
+    totals = warehouse.daily_totals
+
+    def add(changes: DataFrame, marks: Marks) -> None:
+        totals.append(gold.signed_sums(changes), marks)
+        totals.compact(MOST_WRITES, gold.net_sums)
+
+    follow(warehouse.posts_clean, totals, partial(gold.signed_sums, sign="1"), add)
 
 
 def build_from_totals(warehouse: Warehouse, model: str) -> None:
     """Replace one gold table from the stored totals, which spares it a pass over silver."""
     version = warehouse.daily_totals.version()
     totals = gold.added_up(warehouse.daily_totals.read(version=version))
-    warehouse.model(model).replace(GOLD_MODELS[model](totals), {TOTALS_VERSION: version})
+    warehouse.model(model).replace(GOLD_MODELS[model](totals), {SOURCE_VERSION: version})
 
 
 def build_gold_model(warehouse: Warehouse, model: str) -> None:

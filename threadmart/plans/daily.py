@@ -1,6 +1,6 @@
 """The daily run: from landed responses to tested gold tables, with a gate after each layer."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from contextlib import suppress
 from datetime import datetime
 from functools import partial, reduce
@@ -14,9 +14,8 @@ from threadmart.plans import stages
 from threadmart.plans.builds import GOLD_MODELS, OnFault
 from threadmart.plans.incremental import run_increment
 from threadmart.plans.journal import GateFailed, Stage, read_journals, run_stages
-from threadmart.plans.loading import load_responses
 from threadmart.quality.freshness import AFTER_LAST_LOAD, TWO_DAYS_LATER
-from threadmart.quality.suites import GOLD_CHECKS, SILVER_CHECKS
+from threadmart.quality.suites import GOLD_CHECKS, SILVER_CHECKS, Check, checks_of
 from threadmart.schemas import INSTANT, TEXT, WHOLE, schema
 from threadmart.session import concurrently, local_rows
 from threadmart.sources.inputs import read_listing_responses, warehouse_over
@@ -27,19 +26,22 @@ LAYERS = ("bronze", "silver", "gold")
 
 def run_daily(
     warehouse: Warehouse,
-    responses: DataFrame | None = None,
+    responses: DataFrame | str | None = None,
     clock: datetime | None = None,
     layers: Collection[str] = LAYERS,
     run_id: str | None = None,
     on_fault: OnFault = OnFault.QUARANTINE,
     stop_after: str | None = None,
     incremental: bool = False,
+    declared: Sequence[Check] = (),
 ) -> str:
     """Run the chosen layers and return the run's id, which is the clock unless one is given.
 
+    ``responses`` are rows, or the path of a landing folder, of which only the unfinished days are opened.
     Called again with the same id, it goes on where it stopped. A gate that fails raises
     ``GateFailed``, and nothing after it runs. An ``incremental`` run parses only the new envelopes
-    and merges them into silver and gold, behind the same gates and with the same result.
+    and merges them into silver and gold, behind the same gates and with the same result. The
+    ``declared`` tests join the gates of their models' layers.
     """
     if unknown := set(layers) - set(LAYERS):
         raise ValueError(f"Unknown layers: {sorted(unknown)}")
@@ -48,15 +50,15 @@ def run_daily(
     plan = []
     if "bronze" in layers:
         if responses is not None:
-            plan.append(Stage("load_bronze", lambda: load_responses(warehouse, responses).rows_loaded))
+            plan.append(Stage("load_bronze", partial(stages.load_stage, warehouse, responses)))
         plan.append(Stage("freshness", partial(stages.freshness_gate, warehouse, clock)))
     if "silver" in layers:
         plan.append(Stage("build_silver", partial(stages.silver_stage, warehouse, on_fault, incremental)))
-        plan.append(Stage("test_silver", partial(stages.checks_gate, warehouse, SILVER_CHECKS)))
+        plan.append(Stage("test_silver", partial(stages.checks_gate, warehouse, checks_of("silver", declared))))
     if "gold" in layers:
         for model in GOLD_MODELS:
             plan.append(Stage(f"build_{model}", partial(stages.gold_model_stage, warehouse, model, incremental)))
-        plan.append(Stage("test_gold", partial(stages.checks_gate, warehouse, GOLD_CHECKS)))
+        plan.append(Stage("test_gold", partial(stages.checks_gate, warehouse, checks_of("gold", declared))))
     run_stages(warehouse, run_id, plan, stop_after)
     return run_id
 
@@ -66,11 +68,11 @@ def _latest_fetch(responses: DataFrame) -> datetime:
     return times.now() if latest is None else times.from_micros(latest)
 
 
-def _run_on_folder(spark: SparkSession, data_dir: str, stops: Collection[str | None]) -> Warehouse:
+def run_on_folder(spark: SparkSession, data_dir: str, stops: Collection[str | None] = (None,)) -> Warehouse:
     """Run at the time of the latest response. Each of ``stops`` is one start, which knows only what is stored."""
     warehouse, responses = warehouse_over(spark, data_dir), read_listing_responses(spark, data_dir)
     clock = _latest_fetch(responses)
-    with suppress(GateFailed):
+    with suppress(stages.StaleBronze):
         for stop_after in stops:
             run_daily(Warehouse(spark, warehouse.folder.path), responses, clock, stop_after=stop_after)
     return warehouse
@@ -88,20 +90,20 @@ def _stored_or_empty(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
 
 
 def daily_warehouse_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Do the whole daily run and return the stored fact, which has no rows if a gate stopped the run."""
-    _, fact = _stored_or_empty(_run_on_folder(spark, data_dir, stops=[None]))
+    """Do the whole daily run and return the stored fact, without rows if bronze is stale. A failed test raises."""
+    _, fact = _stored_or_empty(run_on_folder(spark, data_dir))
     return fact
 
 
 def daily_incremental_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the warehouse from bronze as it stands, then take the landed responses in without a rebuild.
 
-    Returns the stored fact, or no rows if a gate stopped the run.
+    Returns the stored fact, or no rows if bronze is stale. A failed test raises.
     """
     warehouse, responses = warehouse_over(spark, data_dir), read_listing_responses(spark, data_dir)
     run_increment(warehouse)
     passed = False
-    with suppress(GateFailed):
+    with suppress(stages.StaleBronze):
         run_daily(warehouse, responses, _latest_fetch(responses), incremental=True)
         passed = True
     return warehouse.fct_daily_activity.read().select(*gold.FACT_COLUMNS).where(F.lit(passed))
@@ -109,7 +111,7 @@ def daily_incremental_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: stop the daily run twice, resume it, and count each community's rows in every layer."""
-    warehouse = _run_on_folder(spark, data_dir, stops=["load_bronze", "build_dim_date", None])
+    warehouse = run_on_folder(spark, data_dir, stops=["load_bronze", "build_dim_date", None])
     posts, fact = _stored_or_empty(warehouse)
     layers = [
         warehouse.bronze.read().select(F.lower("community").alias("community"), F.lit(1).alias("bronze_rows")),

@@ -1,18 +1,13 @@
-"""From the watchlist to landed responses: what to ask the site for, and the job that asks."""
+"""What the fetcher should ask the site for next."""
 
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadmart.functions import times
 from threadmart.models import gold
 from threadmart.quality.freshness import AFTER_LAST_LOAD
-from threadmart.schemas import DAY, TEXT, WHOLE, schema
-from threadmart.session import local_rows
-from threadmart.sources.fetcher import CONNECTIONS, Site, fetch_listings
 from threadmart.sources.inputs import read_watchlist
-from threadmart.storage.warehouse import Warehouse
 
 # Posts per page: where the watchlist names no number, and the most that the site gives.
 DEFAULT_PAGE = 5
@@ -49,15 +44,3 @@ def plan_requests(watchlist: DataFrame, fact: DataFrame, today: date) -> DataFra
 def fetch_plan(spark: SparkSession, data_dir: str, as_of: datetime = AFTER_LAST_LOAD) -> DataFrame:
     """The next requests: each active community with a page long enough not to miss posts."""
     return plan_requests(read_watchlist(spark, data_dir), gold.current_totals(spark, data_dir), as_of.date())
-
-
-def run_fetch(
-    warehouse: Warehouse, watchlist: DataFrame, landing: str, site: Site, connections: int = CONNECTIONS
-) -> str:
-    """Fetch every active community once, add the responses to the Parquet folder ``landing``, and name the batch."""
-    clock, fact = times.now(), warehouse.fct_daily_activity
-    no_days = local_rows(warehouse.spark, [], schema(date_day=DAY, community=TEXT, posts_count=WHOLE))
-    requests = plan_requests(watchlist, fact.read() if fact.exists() else no_days, clock.date())
-    batch_id = times.compact_text(clock)
-    fetch_listings(requests, batch_id, site, connections).write.mode("append").parquet(landing)
-    return batch_id

@@ -1,7 +1,7 @@
 """Bringing gold up to date with silver, shuffling only what silver's changes affect.
 
-Each gold table notes the version of the daily totals that it agrees with. Comparing the totals'
-changed partitions with that version tells which communities are affected, and from which day on.
+Each gold table follows the daily totals. The differences added to those since it last looked tell
+which communities are affected, and from which day on.
 """
 
 from collections.abc import Collection
@@ -12,36 +12,38 @@ from pyspark.sql import functions as F
 
 from threadmart.models import gold
 from threadmart.operators.joins import lookup
-from threadmart.operators.merge import apply_differences, differences
+from threadmart.operators.merge import apply_differences, follow
 from threadmart.operators.ranking import top_per_key
-from threadmart.plans.builds import GOLD_MODELS, TOTALS_VERSION, build_from_totals, update_totals
+from threadmart.plans.builds import GOLD_MODELS, update_totals
 from threadmart.session import concurrently
 from threadmart.storage.scratch import scratch_space
 from threadmart.storage.table import Marks, Table
 from threadmart.storage.warehouse import Warehouse
 
 
-def affected_communities(totals: Table, since_version: int) -> DataFrame:
+def affected_communities(differences: DataFrame) -> DataFrame:
     """Each community whose totals changed, with its ``first_change``: a struct, so that the null day comes first."""
-    weeks = totals.partitions_changed_since(since_version)
-    before, after = (gold.added_up(totals.read(weeks, version)) for version in (since_version, None))
-    changed = differences(before, after, gold.FACT_KEY)
-    return changed.groupBy("community").agg(F.min(F.struct("date_day")).alias("first_change"))
+    return gold.net_sums(differences).groupBy("community").agg(F.min(F.struct("date_day")).alias("first_change"))
 
 
-def _update_dimension(dimension: Table, totals: DataFrame, affected: DataFrame, marks: Marks) -> None:
+def _update_calendar(calendar: Table, sums: DataFrame, affected: DataFrame, marks: Marks) -> None:
+    """It has a row per day, so it is simply built again."""
+    calendar.replace(gold.calendar(gold.added_up(sums)), marks)
+
+
+def _update_dimension(dimension: Table, sums: DataFrame, affected: DataFrame, marks: Marks) -> None:
     def of_affected(rows: DataFrame) -> DataFrame:
         return lookup(rows, affected, ["community"], "semi", match_nulls=True)
 
-    redone = gold.community_dimension(of_affected(totals))
-    apply_differences(dimension, redone, ["community"], of_affected(dimension.read()), marks)
+    redone = gold.community_dimension(gold.added_up(of_affected(sums)))
+    apply_differences(dimension, redone, ["community"], of_affected(dimension.revisable()), marks)
 
 
-def _update_fact(fact: Table, totals: DataFrame, affected: DataFrame, marks: Marks) -> None:
+def _update_fact(fact: Table, sums: DataFrame, affected: DataFrame, marks: Marks) -> None:
     """Redo each community from its first change on. The rows just before that lead into the new trends."""
-    stored, totals = (lookup(rows, affected, ["community"], match_nulls=True) for rows in (fact.read(), totals))
+    stored, sums = (lookup(rows, affected, ["community"], match_nulls=True) for rows in (fact.revisable(), sums))
     is_affected = F.struct("date_day") >= F.col("first_change")
-    measures = gold.daily_measures(gold.added_up(totals.where(is_affected)))
+    measures = gold.daily_measures(gold.added_up(sums.where(is_affected)))
     earlier = stored.where(~is_affected).select(*measures.columns)
     lead_in = top_per_key(earlier, ["community"], [F.desc_nulls_last("date_day")], gold.TREND_ROWS - 1, "rows_back")
     trended = gold.with_trends(measures.unionByName(lead_in, allowMissingColumns=True))
@@ -49,21 +51,17 @@ def _update_fact(fact: Table, totals: DataFrame, affected: DataFrame, marks: Mar
     apply_differences(fact, redone, gold.FACT_KEY, stored.where(is_affected), marks)
 
 
-# The calendar has a row per day, so it is simply built again.
-_UPDATES = {"dim_community": _update_dimension, "fct_daily_activity": _update_fact}
+_UPDATES = {"dim_date": _update_calendar, "dim_community": _update_dimension, "fct_daily_activity": _update_fact}
 
 
 def _refresh_model(warehouse: Warehouse, model: str) -> None:
     table, totals = warehouse.model(model), warehouse.daily_totals
-    version, seen = totals.version(), table.mark(TOTALS_VERSION) or 0
-    if seen == version:
-        return
-    if seen and model in _UPDATES:
+
+    def update(differences: DataFrame, marks: Marks) -> None:
         with scratch_space() as scratch:
-            affected = scratch.keep(affected_communities(totals, seen))
-            _UPDATES[model](table, totals.read(), affected, {TOTALS_VERSION: version})
-    else:
-        build_from_totals(warehouse, model)
+            _UPDATES[model](table, totals.read(), scratch.keep(affected_communities(differences)), marks)
+
+    follow(totals, table, lambda sums: GOLD_MODELS[model](gold.added_up(sums)), update)
 
 
 def refresh_gold(warehouse: Warehouse, models: Collection[str] = tuple(GOLD_MODELS)) -> None:

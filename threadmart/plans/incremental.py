@@ -1,13 +1,12 @@
 """Keeping silver and gold current without rebuilding them.
 
-Silver takes sightings in any order and any number of times. Its daily totals are stored per
-partition, so only the partitions that changed are added up again. Gold follows from those totals,
+Silver takes sightings in any order and any number of times. A merge writes only the rows that
+win, and what they add and take away goes into the daily totals. Gold follows from those totals,
 which are small. Every step works out by itself what is left to do, so after a stop at any point
 the next call does the rest.
 """
 
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +15,7 @@ from threadmart.functions import times
 from threadmart.models import gold, silver
 from threadmart.models.staging import stage
 from threadmart.operators.joins import lookup
-from threadmart.operators.merge import differences, paired, upsert
+from threadmart.operators.merge import paired, upsert_newer
 from threadmart.plans.builds import BRONZE_VERSION, OnFault, staged_posts
 from threadmart.plans.gold_updates import refresh_gold
 from threadmart.sources.inputs import read_posts_raw
@@ -30,7 +29,7 @@ INCREMENT_START = times.utc(2025, 1, 13)
 
 def merge_posts(warehouse: Warehouse, posts: DataFrame, marks: Marks | None = None) -> None:
     """Upsert one row per post into silver. An older row never replaces a newer one."""
-    upsert(warehouse.posts_clean, posts, ["post_id"], silver.keep_newer, marks)
+    upsert_newer(warehouse.posts_clean, posts, ["post_id"], silver.SIGHTING_ORDER, silver.TEXT_COLUMNS, marks=marks)
 
 
 def merge_bronze(
@@ -45,14 +44,14 @@ def merge_numbered_batch(table: Table, bronze: DataFrame, number: int) -> None:
     """Upsert into a silver table that also tells which batch first brought a post and which last changed it."""
     batch = F.lit(number).cast("long")
     posts = silver.latest_sightings(stage(bronze)).withColumns({"inserted_batch": batch, "updated_batch": batch})
-    upsert(table, posts, ["post_id"], partial(silver.keep_newer, inserted_batch=F.min("inserted_batch")))
+    upsert_newer(table, posts, ["post_id"], silver.SIGHTING_ORDER, silver.TEXT_COLUMNS, inherited=["inserted_batch"])
 
 
 def merge_new_bronze(warehouse: Warehouse, on_fault: OnFault) -> None:
     """Upsert into silver what bronze gained since silver last looked."""
     version, seen = warehouse.bronze.version(), warehouse.posts_clean.mark(BRONZE_VERSION) or 0
     is_first_load = version > 0 and not warehouse.posts_clean.exists()
-    if is_first_load or warehouse.bronze.grew_since(seen):
+    if is_first_load or warehouse.bronze.changed_since(seen):
         merge_bronze(warehouse, warehouse.bronze.added_since(seen), on_fault, {BRONZE_VERSION: version})
 
 
@@ -62,22 +61,29 @@ def run_increment(warehouse: Warehouse, on_fault: OnFault = OnFault.QUARANTINE)
     refresh_gold(warehouse)
 
 
-def _before(moment: datetime) -> Column:
+def ingested_before(moment: datetime) -> Column:
     return F.col("ingested_at").isNull() | (F.col("ingested_at") < times.instant(moment))
 
 
-def _from(moment: datetime) -> Column:
+def ingested_from(moment: datetime) -> Column:
     return F.col("ingested_at") >= times.instant(moment)
 
 
-def posts_incremental_merge(
-    spark: SparkSession, data_dir: str, late_from: datetime = LATE_WEEK_START, late_until: datetime = INCREMENT_START
-) -> DataFrame:
-    """Build silver from three batches, of which the third comes late and the second comes twice."""
+def merged_out_of_order(spark: SparkSession, data_dir: str, late_from: datetime, late_until: datetime) -> Table:
+    """Silver built from three batches, of which the third comes late and the second comes twice."""
     bronze, table = read_posts_raw(spark, data_dir), Warehouse.temporary(spark).posts_clean
-    batches = {1: _before(late_from), 2: _from(late_until), 3: _from(late_from) & _before(late_until)}
+    late = ingested_from(late_from) & ingested_before(late_until)
+    batches = {1: ingested_before(late_from), 2: ingested_from(late_until), 3: late}
     for number in (1, 2, 3, 2):
         merge_numbered_batch(table, bronze.where(batches[number]), number)
+    return table
+
+
+def posts_incremental_merge(
+    spark: SparkSession, data_dir: str, late_from: datetime = LATE_WEEK_START, late_until: datetime = INCREMENT_START
+) -> DataFrame:
+    """Build silver from a late and a replayed batch among others, and return it with each row's batches."""
+    table = merged_out_of_order(spark, data_dir, late_from, late_until)
     return table.read().select(*silver.SILVER_COLUMNS, "inserted_batch", "updated_batch")
 
 
@@ -101,30 +107,26 @@ def fact_changes(fact: Table, since_version: int) -> DataFrame:
 def fct_incremental_refresh(spark: SparkSession, data_dir: str, since: datetime = INCREMENT_START) -> DataFrame:
     """Refresh the stored fact from the bronze ingested ``since`` and tell what that did to each row."""
     bronze, warehouse = read_posts_raw(spark, data_dir), Warehouse.temporary(spark)
-    _take_through(warehouse, bronze.where(_before(since)), "fct_daily_activity")
+    _take_through(warehouse, bronze.where(ingested_before(since)), "fct_daily_activity")
     earlier = warehouse.fct_daily_activity.version()
-    _take_through(warehouse, bronze.where(_from(since)), "fct_daily_activity")
+    _take_through(warehouse, bronze.where(ingested_from(since)), "fct_daily_activity")
     return fact_changes(warehouse.fct_daily_activity, earlier)
 
 
-def community_moves(posts: Table, since_version: int) -> DataFrame:
-    """The posts that each community gained and lost since a version of silver, from the changed weeks alone."""
-    weeks = posts.partitions_changed_since(since_version)
-    before, after = (posts.read(weeks, version).select("post_id", "community") for version in (since_version, None))
-    moved = differences(before, after, ["post_id"])
-    sides = moved.unpivot([], ["before", "after"], "state", "side").where(F.col("side").isNotNull())
-    return sides.groupBy("side.community").agg(
-        F.count_if(F.col("state") == "after").alias("posts_gained"),
-        F.count_if(F.col("state") == "before").alias("posts_lost"),
+def community_moves(changes: DataFrame) -> DataFrame:
+    """The posts that each community gained and lost by the signed changes of silver."""
+    net = changes.groupBy("post_id", "community").agg(F.sum("sign").alias("net"))
+    return net.groupBy("community").agg(
+        F.count_if(F.col("net") > 0).alias("posts_gained"), F.count_if(F.col("net") < 0).alias("posts_lost")
     )
 
 
 def dim_community_incremental(spark: SparkSession, data_dir: str, since: datetime = INCREMENT_START) -> DataFrame:
     """Upsert the community dimension from the bronze ingested ``since`` and tell what each gained and lost."""
     bronze, warehouse = read_posts_raw(spark, data_dir), Warehouse.temporary(spark)
-    _take_through(warehouse, bronze.where(_before(since)), "dim_community")
+    _take_through(warehouse, bronze.where(ingested_before(since)), "dim_community")
     earlier = warehouse.posts_clean.version()
-    _take_through(warehouse, bronze.where(_from(since)), "dim_community")
-    moves = community_moves(warehouse.posts_clean, earlier)
+    _take_through(warehouse, bronze.where(ingested_from(since)), "dim_community")
+    moves = community_moves(warehouse.posts_clean.changes_since(earlier))
     dimension = lookup(warehouse.dim_community.read(), moves, ["community"], "left", match_nulls=True)
     return dimension.fillna({"posts_gained": 0, "posts_lost": 0})

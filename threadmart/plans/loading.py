@@ -2,27 +2,31 @@
 
 import logging
 from dataclasses import dataclass
+from datetime import date
 from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmart.functions import times
 from threadmart.functions.json_values import ISO_TIMESTAMPS
 from threadmart.operators.joins import lookup, spread
-from threadmart.operators.merge import append_unseen, set_aside
+from threadmart.operators.merge import MOST_WRITES, Batch, append_unseen, follow, unseen
 from threadmart.operators.ranking import first_per_key
-from threadmart.schemas import BRONZE
+from threadmart.schemas import BRONZE, LISTING_RESPONSES
 from threadmart.sources import listings
 from threadmart.sources.inputs import read_batch_lines, read_listing_responses, read_posts_raw, warehouse_over
 from threadmart.sources.ndjson import BLANK, BROKEN, VALID, parse_lines, read_envelope_files
-from threadmart.storage.scratch import materialize, scratch_space
-from threadmart.storage.table import Table
+from threadmart.storage.folder import Folder
+from threadmart.storage.scratch import Scratch, materialize, scratch_space
+from threadmart.storage.table import Marks, Table
 from threadmart.storage.warehouse import STORED_BRONZE, Warehouse
 
 log = logging.getLogger(__name__)
 
 LINE_KEY = ("file_name", "line_no")
+LANDING_DAY = "batch_day"
 
 
 @dataclass(frozen=True)
@@ -34,33 +38,67 @@ class Load:
     rejected: int
 
 
-def _append(warehouse: Warehouse, envelopes: DataFrame, rejected: int) -> Load:
+def _append(warehouse: Warehouse, envelopes: DataFrame, rejected: int, marks: Marks | None = None) -> Load:
     before = warehouse.bronze.version()
-    warehouse.bronze.append(envelopes.select(*STORED_BRONZE.names))
-    appended = warehouse.bronze.added_since(before)
-    load = Load(appended, appended.count(), rejected)
+    rows_loaded = warehouse.bronze.append(envelopes.select(*STORED_BRONZE.names), marks)
+    load = Load(warehouse.bronze.added_since(before), rows_loaded, rejected)
     log.info("Loaded %d rows into %s, rejected %d", load.rows_loaded, warehouse.bronze.folder.path, rejected)
     return load
 
 
-def _loaded_batches(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
-    """An envelope is dated by its fetch, so only bronze from the first response's day on is searched."""
-    first_day = responses.agg(times.utc_day(F.min("fetched_at"))).scalar()
-    recent = warehouse.bronze.read().where(F.col("ingest_day") >= first_day)
-    return recent.select(F.col("origin").alias("batch_id")).distinct()
+def _addressed(scratch: Scratch, responses: DataFrame) -> DataFrame:
+    """The rows with their ``address`` in a Parquet file, which tells even copies apart. Other rows are stored first."""
+    try:
+        place = responses.metadataColumn("_metadata")
+        return responses.withColumn("address", F.struct(place["file_path"], place["row_index"]))
+    except AnalysisException:
+        return _addressed(scratch, scratch.keep(responses))
 
 
-def load_responses(warehouse: Warehouse, responses: DataFrame) -> Load:
-    """Append an envelope for each fetch of every sound batch that bronze does not hold yet."""
-    if warehouse.bronze.exists():
-        responses = lookup(spread(responses), _loaded_batches(warehouse, responses), ["batch_id"], "anti")
+def _loaded_batches(warehouse: Warehouse, days: list[date]) -> DataFrame:
+    """An envelope is dated by its fetch, so only the days of the responses are searched."""
+    return warehouse.bronze.read(days).select(F.col("origin").alias("batch_id")).distinct()
+
+
+def load_responses(warehouse: Warehouse, responses: DataFrame, marks: Marks | None = None) -> Load:
+    """Append an envelope for each fetch of every sound batch that bronze does not hold yet.
+
+    Fetches are decided on a few narrow columns, and the chosen bodies are then picked by their address.
+    """
     with scratch_space() as scratch:
-        decided = scratch.keep(listings.deciding_responses(responses))
+        responses = _addressed(scratch, responses)
+        deciding = listings.deciding_responses(responses).select(*listings.FETCH, "outcome", "fetched_at", "address")
+        decided, measured = scratch.keep_measured(deciding, days=F.collect_set(times.utc_day("fetched_at")))
+        failed, counted = scratch.keep_measured(listings.failed_batches(decided), batches=F.count("*"))
+        if warehouse.bronze.exists():
+            decided = lookup(decided, _loaded_batches(warehouse, measured["days"]), ["batch_id"], "anti")
+        chosen = responses.join(lookup(decided, failed, ["batch_id"], "anti"), "address", "semi")
         staged = scratch.folder(warehouse.spark).path
         # The payloads are written as strings here, so that they reach bronze byte for byte.
-        listings.sound_envelopes(decided).write.options(ignoreNullFields=False, **ISO_TIMESTAMPS).json(staged)
-        envelopes = read_envelope_files(warehouse.spark, staged, STORED_BRONZE)
-        return _append(warehouse, envelopes, listings.failed_batches(decided).count())
+        listings.envelopes(chosen).write.options(ignoreNullFields=False, **ISO_TIMESTAMPS).json(staged)
+        return _append(warehouse, read_envelope_files(warehouse.spark, staged, STORED_BRONZE), counted["batches"], marks)
+
+
+def land_batches(responses: DataFrame, landing: str) -> None:
+    """Add responses to a landing folder, under the day in their batch's id, so that no batch is split."""
+    day = F.try_to_date(F.substring("batch_id", 1, len("yyyyMMdd")), "yyyyMMdd")
+    responses.withColumn(LANDING_DAY, day).write.partitionBy(LANDING_DAY).mode("append").parquet(landing)
+
+
+def load_landing(warehouse: Warehouse, landing: str) -> int:
+    """Load the Parquet responses at ``landing`` and return the number of new envelopes.
+
+    Bronze notes the size of each day's folder with the rows that it gave, and a day is opened again only if it has
+    grown. A folder that is not laid out as by ``land_batches`` counts as one day.
+    """
+    folder, loaded = Folder(warehouse.spark, landing), warehouse.bronze.snapshot().marks
+    days = [folder / name for name in folder.names() if name.startswith(f"{LANDING_DAY}=")] or [folder]
+    sizes = {day.qualified_path(): day.usage()[1] for day in days}
+    unfinished = {path: size for path, size in sizes.items() if loaded.get(path) != size}
+    if not unfinished:
+        return 0
+    responses = warehouse.spark.read.schema(LISTING_RESPONSES).parquet(*unfinished)
+    return load_responses(warehouse, responses, unfinished).rows_loaded
 
 
 def ingest_listings_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +124,7 @@ def _checked_lines(lines: DataFrame) -> DataFrame:
 
 def _quarantine_broken(warehouse: Warehouse, checked: DataFrame) -> None:
     broken = checked.where(F.col("state") == BROKEN).select(*LINE_KEY, "line_text")
-    set_aside(warehouse.quarantine("broken_lines"), broken, LINE_KEY)
+    append_unseen(warehouse.quarantine("broken_lines"), broken, LINE_KEY)
 
 
 def load_files(warehouse: Warehouse, lines: DataFrame) -> Load:
@@ -106,10 +144,25 @@ def load_ndjson_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     return load.appended.select(F.col("origin").alias("file_name"), *BRONZE.names, child_count)
 
 
+def _update_envelope_ids(warehouse: Warehouse) -> None:
+    """The ids are a thousandth of bronze, so a list of them spares each merge from opening all its files."""
+    ids = warehouse.envelope_ids
+
+    def add(changes: DataFrame, marks: Marks) -> None:
+        ids.append(changes.select("run_id").hint("rebalance"), marks)
+        ids.compact(MOST_WRITES)
+
+    follow(warehouse.bronze, ids, lambda bronze: bronze.select("run_id").hint("rebalance"), add)
+
+
 def _insert_new_envelopes(warehouse: Warehouse, checked: DataFrame) -> None:
     _quarantine_broken(warehouse, checked)
-    first_lines = first_per_key(checked.where(F.col("state") == VALID), ["run_id"], LINE_KEY)
-    append_unseen(warehouse.bronze, first_lines.select(*STORED_BRONZE.names), ["run_id"])
+    first_lines = first_per_key(checked.where(F.col("state") == VALID).select("run_id", *LINE_KEY), ["run_id"], LINE_KEY)
+    if warehouse.bronze.exists():
+        _update_envelope_ids(warehouse)
+    with scratch_space() as scratch:
+        new = scratch.keep(unseen(Batch.of(scratch, first_lines, ["run_id"]), warehouse.envelope_ids))
+        warehouse.bronze.append(checked.join(new, list(LINE_KEY), "semi").select(*STORED_BRONZE.names))
 
 
 def merge_files(warehouse: Warehouse, lines: DataFrame) -> None:

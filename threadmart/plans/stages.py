@@ -5,22 +5,33 @@ from datetime import datetime
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame
 
 from threadmart.models.staging import UNCASTABLE_MESSAGE
 from threadmart.plans import builds
 from threadmart.plans.gold_updates import refresh_gold
 from threadmart.plans.incremental import merge_new_bronze
 from threadmart.plans.journal import GateFailed
+from threadmart.plans.loading import load_landing, load_responses
 from threadmart.quality.freshness import FRESH_HOURS, recent_rows
 from threadmart.quality.suites import Check, check_stored
 from threadmart.storage.warehouse import Warehouse
 
 
+class StaleBronze(GateFailed):
+    """Nothing new has arrived, so there is nothing to build."""
+
+
+def load_stage(warehouse: Warehouse, responses: DataFrame | str) -> int:
+    """Load responses, or a landing folder of them, and count the new envelopes."""
+    return load_landing(warehouse, responses) if isinstance(responses, str) else load_responses(warehouse, responses).rows_loaded
+
+
 def freshness_gate(warehouse: Warehouse, clock: datetime | None = None) -> int:
     """The number of recent bronze rows at ``clock``, by default now. Fails if there is none."""
     recent = recent_rows(warehouse.bronze.read(), clock) if warehouse.bronze.exists() else 0
     if not recent:
-        raise GateFailed(f"Bronze received nothing in the last {FRESH_HOURS} hours", figure=0)
+        raise StaleBronze(f"Bronze received nothing in the last {FRESH_HOURS} hours", figure=0)
     return recent
 
 
@@ -34,7 +45,7 @@ def silver_stage(warehouse: Warehouse, on_fault: builds.OnFault, incremental: bo
         if not marker:
             raise
         raise GateFailed(marker + details.partition("\n")[0]) from error
-    return warehouse.posts_clean.read().count()
+    return warehouse.posts_clean.row_count()
 
 
 def gold_model_stage(warehouse: Warehouse, model: str, incremental: bool = False) -> int:
@@ -44,13 +55,13 @@ def gold_model_stage(warehouse: Warehouse, model: str, incremental: bool = False
     else:
         builds.update_totals(warehouse)
         builds.build_from_totals(warehouse, model)
-    return warehouse.model(model).read().count()
+    return warehouse.model(model).row_count()
 
 
 def gold_stage(warehouse: Warehouse) -> int:
     """Build all gold tables and count the fact's rows."""
     builds.build_gold(warehouse)
-    return warehouse.fct_daily_activity.read().count()
+    return warehouse.fct_daily_activity.row_count()
 
 
 def checks_gate(warehouse: Warehouse, checks: Sequence[Check]) -> int:

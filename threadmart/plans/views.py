@@ -1,16 +1,79 @@
 """The warehouse under the names of its tables, for readers who prefer SQL."""
 
+import uuid
+from datetime import datetime
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from threadmart.functions.times import utc_day
 from threadmart.models import staging
-from threadmart.plans.builds import GOLD_MODELS
-from threadmart.storage.warehouse import Warehouse
+from threadmart.plans.builds import OnFault
+from threadmart.plans.incremental import INCREMENT_START, ingested_before, ingested_from, run_increment
+from threadmart.sources.inputs import read_posts_raw
+from threadmart.storage.scratch import materialize
+from threadmart.storage.warehouse import BRONZE_NAME, Warehouse
+
+# Each model with the columns that date its rows and hold its score.
+_DAY_AND_SCORE = {
+    staging.VIEW: ("created_ts", "score"),
+    "posts_clean": ("created_ts", "score"),
+    "dim_date": ("date_day", None),
+    "dim_community": ("last_seen_date", None),
+    "fct_daily_activity": ("date_day", "total_score"),
+}
+
 
+def publish(warehouse: Warehouse, database: str) -> None:
+    """Name staging, bronze and every model in a database of the session catalog, for all sessions that share it.
 
-def publish_views(warehouse: Warehouse) -> None:
-    """Register staging and every built table as temporary views. They show the tables as they are now."""
+    Staging is computed from bronze as it is read. The other names stand for the stored files of the newest finished
+    build, and move on with every later one.
+    """
+    warehouse.publish(database)
+    warehouse.define_name(staging.VIEW, staging.view_sql(f"`{database}`.{BRONZE_NAME}"))
+
+
+def temporary_views(warehouse: Warehouse) -> None:
+    """Register staging and every built table in this session alone. They show the tables as they are now."""
     if warehouse.bronze.exists():
         bronze = warehouse.bronze.read()
-        bronze.createOrReplaceTempView("posts_raw")
+        bronze.createOrReplaceTempView(BRONZE_NAME)
         staging.publish_view(bronze)
-    for name in ("posts_clean", *GOLD_MODELS):
-        if (table := warehouse.model(name)).exists():
+    for name, table in warehouse.models().items():
+        if table.exists():
             table.read().createOrReplaceTempView(name)
+
+
+def published_figures(reader: SparkSession, database: str) -> DataFrame:
+    """Each model's rows, last day and total score, as a reader finds them who knows only the names."""
+
+    def figures(model: str, day: str, score: str | None) -> DataFrame:
+        return reader.table(f"{database}.{model}").select(
+            F.lit(model).alias("model"),
+            F.count("*").alias("row_count"),
+            F.max(utc_day(day) if day == "created_ts" else day).alias("last_day"),
+            (F.coalesce(F.sum(score), F.lit(0)) if score else F.lit(None).cast("long")).alias("total_score"),
+        )
+
+    return reduce(DataFrame.union, [figures(model, *columns) for model, columns in _DAY_AND_SCORE.items()])
+
+
+def warehouse_publish_by_name(spark: SparkSession, data_dir: str, since: datetime = INCREMENT_START) -> DataFrame:
+    """What another session reads under the published names: after a build, after more bronze, and after the next."""
+    bronze, warehouse = read_posts_raw(spark, data_dir), Warehouse.temporary(spark)
+    database, reader = f"forum_{uuid.uuid4().hex}", spark.newSession()
+
+    def look(moment: str) -> DataFrame:
+        seen = materialize(published_figures(reader, database).select(F.lit(moment).alias("moment"), "*"))
+        return spark.read.schema(seen.schema).parquet(*seen.inputFiles())
+
+    warehouse.bronze.append(bronze.where(ingested_before(since)))
+    publish(warehouse, database)
+    run_increment(warehouse, OnFault.DROP)
+    first = look("first_build")
+    warehouse.bronze.append(bronze.where(ingested_from(since)))
+    appended = look("bronze_appended")
+    run_increment(warehouse, OnFault.DROP)
+    return first.union(appended).union(look("second_build"))

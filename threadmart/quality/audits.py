@@ -1,12 +1,12 @@
 """Audits of bronze: what staging cannot use, what the source sends, and where every entry ends up."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from threadmart.functions import json_values
 from threadmart.functions.times import utc_day
 from threadmart.models import staging
-from threadmart.operators.joins import lookup
+from threadmart.operators.joins import lookup, spread
 from threadmart.operators.ranking import without_copies
 from threadmart.sources.inputs import read_posts_raw
 from threadmart.sources.listings import CHILDREN
@@ -38,28 +38,44 @@ def staging_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine.read()
 
 
+def envelope_fields(bronze: DataFrame) -> DataFrame:
+    """For each distinct envelope its ``day``, and how often each (field, json_type) occurs in its posts.
+
+    The null field counts the posts themselves. An envelope is reduced to these counts before its copies are dropped,
+    so no payload is shuffled.
+    """
+
+    def kinds_in(child: Column) -> Column:
+        kinds = F.map_entries(F.transform_values(child["data"], lambda _, value: json_values.json_type(value)))
+        return F.array_prepend(kinds, F.lit(None))
+
+    def ends_a_run(at: Column) -> Column:
+        return (at == F.size("kinds")) | ~F.get("kinds", at).eqNullSafe(F.get("kinds", at - 1))
+
+    def run(end: Column, number: Column) -> Column:
+        length = end - F.coalesce(F.get("ends", number - 1), F.lit(0))
+        kind = F.get("kinds", end - 1)
+        return F.struct(kind["key"].alias("field"), kind["value"].alias("json_type"), length.alias("occurrences"))
+
+    children = json_values.at(json_values.parse("raw_response"), CHILDREN, "array<struct<data: map<string, variant>>>")
+    kinds = F.sort_array(F.flatten(F.array_compact(F.transform(children, kinds_in))))
+    counted = (
+        bronze.select("run_id", utc_day("ingested_at").alias("day"), kinds.alias("kinds"))
+        .withColumn("ends", F.filter(F.transform("kinds", lambda _, at: at + 1), ends_a_run))
+        .select("run_id", "day", F.transform("ends", run).alias("counts"))
+    )
+    return without_copies(counted, "run_id").select("day", F.inline("counts"))
+
+
 def field_profile(bronze: DataFrame) -> DataFrame:
     """Occurrences and first and last day of every key and JSON type that posts have, discovered from the data."""
-    document = json_values.parse("raw_response")
-    children = json_values.at(document, CHILDREN, "array<struct<data: map<string, variant>>>")
-    posts = (
-        without_copies(bronze, "run_id")
-        .select(utc_day("ingested_at").alias("day"), F.explode(children).alias("child"))
-        .where(F.col("child.data").isNotNull())
-    )
-    # An empty object gives a row without a position, so the posts can be counted in the same pass.
-    fields = posts.select("day", F.posexplode_outer("child.data").alias("position", "field", "value"))
+    kinds = envelope_fields(spread(bronze)).groupBy("field", "json_type")
     profile = materialize(
-        fields.groupBy("field", json_values.json_type(F.col("value")).alias("json_type")).agg(
-            F.count("*").alias("occurrences"),
-            F.count_if(F.coalesce("position", F.lit(0)) == 0).alias("posts_opened"),
-            F.min("day").alias("first_day"),
-            F.max("day").alias("last_day"),
-        )
+        kinds.agg(F.sum("occurrences").alias("occurrences"), F.min("day").alias("first_day"), F.max("day").alias("last_day"))
     )
-    share = F.col("occurrences") / profile.agg(F.sum("posts_opened")).scalar()
+    posts = profile.where(F.col("field").isNull()).select("occurrences").scalar()
     return profile.where(F.col("field").isNotNull()).select(
-        "field", "json_type", "occurrences", share.alias("share"), "first_day", "last_day"
+        "field", "json_type", "occurrences", (F.col("occurrences") / posts).alias("share"), "first_day", "last_day"
     )
 
 
@@ -108,7 +124,7 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tidying_effects(bronze: DataFrame) -> DataFrame:
     """Both versions of a value come from the same parsed element, so no join is needed to pair them."""
-    rules = staging.tidying_rules()
+    rules = {name: (raw, F.expr(value)) for name, (raw, value) in staging.TIDYING_RULES.items()}
     raw_texts = tuple(raw for raw, _ in rules.values() if raw in staging.TEXT_KEYS)
     effects = []
     for name, (raw, tidied) in rules.items():

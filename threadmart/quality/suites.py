@@ -1,5 +1,6 @@
 """The declared tests of the stored models, and their evaluation in a single Spark job."""
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 from threadmart.quality.checks import orphans, repeated_combinations, repeated_values
 from threadmart.storage.warehouse import Warehouse
 
+TEST_NAMES = ("not_null", "unique", "unique_combination", "relationships")
+
 
 @dataclass(frozen=True)
 class Check:
@@ -20,6 +23,16 @@ class Check:
     columns: tuple[str, ...]
     parent: str | None = None
 
+    def __post_init__(self) -> None:
+        fitting_columns = len(self.columns) == 1 or (self.test_name == "unique_combination" and self.columns)
+        if self.test_name not in TEST_NAMES or not fitting_columns or (self.test_name == "relationships") != bool(self.parent):
+            raise ValueError(f"{self} is not a test")
+
+    @property
+    def label(self) -> tuple[str, str, str]:
+        """The model, test and columns as a result names them."""
+        return self.model, self.test_name, ",".join(self.columns)
+
 
 SILVER_CHECKS = (
     Check("posts_clean", "not_null", ("post_id",)),
@@ -41,6 +54,21 @@ GOLD_CHECKS = (
     Check("fct_daily_activity", "relationships", ("community",), parent="dim_community"),
 )
 
+LAYER_CHECKS = {"silver": SILVER_CHECKS, "gold": GOLD_CHECKS}
+
+
+def parse_checks(declaration: str) -> tuple[Check, ...]:
+    """Tests from a JSON list of objects with ``model``, ``test``, ``columns`` and, for relationships, ``parent``."""
+    return tuple(Check(each["model"], each["test"], tuple(each["columns"]), each.get("parent")) for each in json.loads(declaration))
+
+
+def checks_of(layer: str, declared: Sequence[Check] = ()) -> tuple[Check, ...]:
+    """The layer's standard tests, then those of the ``declared`` ones that concern its models, each once."""
+    layers = {check.model: name for name, checks in LAYER_CHECKS.items() for check in checks}
+    if unknown := {name for check in declared for name in (check.model, check.parent) if name} - set(layers):
+        raise ValueError(f"Unknown models: {sorted(unknown)}")
+    return tuple(dict.fromkeys([*LAYER_CHECKS[layer], *(check for check in declared if layers[check.model] == layer)]))
+
 
 def _failures(check: Check, tables: dict[str, DataFrame]) -> DataFrame:
     """The failing keys of a test that compares rows with each other, with how much each counts."""

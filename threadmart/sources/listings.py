@@ -46,8 +46,9 @@ def with_outcome(responses: DataFrame) -> DataFrame:
 
 
 def deciding_responses(responses: DataFrame) -> DataFrame:
-    """One row per fetch with its ``outcome``: the first response that is not a refusal, if there is one."""
-    return first_per_key(with_outcome(responses), FETCH, [F.col("outcome") == "throttled", "attempt", "fetch_id"])
+    """One row per fetch, without the body: the first response that is no refusal, if any, and its ``outcome``."""
+    judged = with_outcome(responses).drop("body")
+    return first_per_key(judged, FETCH, [F.col("outcome") == "throttled", "attempt", "fetch_id"])
 
 
 def failed_batches(decided: DataFrame) -> DataFrame:
@@ -55,13 +56,13 @@ def failed_batches(decided: DataFrame) -> DataFrame:
     return decided.where(F.col("outcome") != "ok").select("batch_id").distinct()
 
 
-def sound_envelopes(decided: DataFrame) -> DataFrame:
-    """An envelope for each fetch of the batches in which every fetch succeeded. ``decided`` is read twice.
+def envelopes(responses: DataFrame) -> DataFrame:
+    """An envelope for each of these responses, which must be one per fetch.
 
     The id is made of batch and community rather than drawn at random, so a task that is run again
     gives the same rows.
     """
-    return lookup(decided, failed_batches(decided), ["batch_id"], "anti").select(
+    return responses.select(
         F.concat_ws("/", *FETCH).alias("run_id"),
         F.col("fetched_at").alias("ingested_at"),
         F.lit(SOURCE).alias("source"),

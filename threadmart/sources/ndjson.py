@@ -38,7 +38,7 @@ def _read_column(name: str) -> tuple[Column, Column]:
     """A bronze column's value in a parsed line, and whether the line is acceptable as to that column."""
     value = json_values.at("_document", f".{name}")
     if name in BRONZE_JSON_COLUMNS:
-        text = json_values.fitting_value(F.col("_texts"))[name]
+        text = F.col("_texts")[name]
         # Unlike other values, a string has lost its quotes.
         is_string = json_values.at("_document", f".{name}", "binary").isNotNull()
         return F.when(is_string, json_values.json_literal(text)).otherwise(text), F.lit(True)
@@ -56,8 +56,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     A valid line is a JSON object with a run_id whose other known keys are absent, null or of the
     declared type. Store the result before filtering it: Spark would copy the parsing into the filter.
     """
-    payloads = ", ".join(f"{name}: string" for name in BRONZE_JSON_COLUMNS)
-    texts = json_values.parse_as("line_text", f"struct<{payloads}>")
+    texts = json_values.member_texts("line_text", *BRONZE_JSON_COLUMNS)
     parsed = lines.withColumns({"_document": json_values.parse("line_text"), "_texts": texts})
     keys = F.map_keys(json_values.at("_document", "", "map<string, struct<>>"))
     columns = {name: _read_column(name) for name in BRONZE.names}
@@ -101,7 +100,7 @@ def encode_lines(envelopes: DataFrame) -> DataFrame:
     members = []
     for name in BRONZE.names:
         encode = json_values.nested_json if name in BRONZE_JSON_COLUMNS else json_values.json_literal
-        members.append(F.concat(F.lit(f'"{name}":'), encode(F.col(name))))
+        members.append(F.concat(F.lit(f'"{name}":'), encode(name)))
     return envelopes.select(F.concat(F.lit("{"), F.concat_ws(",", *members), F.lit("}")).alias("line_text"))
 
 

@@ -3,6 +3,7 @@
 They take no care for scale and share no code with the Spark jobs, which makes them a second
 opinion. Each lies in the ``sql`` folder of its query's package, reads the input tables by name and
 gives timestamps in UTC without a zone. ``{{name}}`` stands for another statement as a subquery.
+A line ``-- name := table`` makes that name stand for a table of the statement instead, at any depth.
 """
 
 import re
@@ -11,7 +12,11 @@ from pathlib import Path
 _PACKAGE = Path(__file__).parent
 
 
-def statement(name: str) -> str:
+def statement(name: str, **tables: str) -> str:
     """The statement of that name, with the statements that it includes filled in."""
+    if name in tables:
+        return f"from {tables[name]}"
     (path,) = _PACKAGE.glob(f"*/sql/{name}.sql")
-    return re.sub(r"\{\{(\w+)\}\}", lambda included: f"(\n{statement(included[1])})", path.read_text(encoding="utf-8"))
+    text = path.read_text(encoding="utf-8")
+    tables |= dict(re.findall(r"^-- (\w+) := (\w+)$", text, re.MULTILINE))
+    return re.sub(r"\{\{(\w+)\}\}", lambda included: f"(\n{statement(included[1], **tables)})", text)

@@ -6,6 +6,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+# The folders that this application has made and may therefore remove.
+_own_paths: set[str] = set()
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -51,6 +54,20 @@ class Folder:
         files.mkdirs(path)
         return self
 
+    def claim(self) -> "Folder":
+        """Note that this application is about to make the folder, whose name nothing has had before."""
+        _own_paths.add(self.path)
+        return self
+
+    def remove_if_own(self) -> bool:
+        """Remove the folder if this application claimed it or its parent, and tell whether it did."""
+        if _own_paths.isdisjoint((self.path, self.path.rpartition("/")[0])):
+            return False
+        files, path = self.hadoop()
+        files.delete(path, True)
+        _own_paths.discard(self.path)
+        return True
+
     def move_to(self, target: "Folder") -> None:
         files, source = self.hadoop()
         _, destination = target.hadoop()

@@ -49,7 +49,7 @@ class Scratch:
         self._folders: list[Folder] = []
 
     def folder(self, spark: SparkSession) -> Folder:
-        self._folders.append(scratch_folder(spark))
+        self._folders.append(scratch_folder(spark).claim())
         return self._folders[-1]
 
     def keep(self, rows: DataFrame) -> DataFrame:
@@ -73,8 +73,7 @@ class Scratch:
     def release(self, spare: int = 0) -> None:
         """Remove the tables made so far, except for the ``spare`` newest."""
         while len(self._folders) > spare:
-            files, path = self._folders.pop(0).hadoop()
-            files.delete(path, True)
+            self._folders.pop(0).remove_if_own()
 
 
 @contextmanager

@@ -1,32 +1,38 @@
-"""Tables whose changes become visible all at once.
+"""Tables whose changes become visible all at once, and cost what they change.
 
 Spark's ``overwrite`` deletes before it writes, and its ``append`` shows files as they arrive, so
 a job that dies leaves half a table. Here every write goes to a new folder, and a small numbered
 snapshot file then names the folders that make up the table::
 
     <table>/data/write=<id>/[<partition>=<day>/]part-*.parquet
+    <table>/data/retired=<id>/[<partition>=<day>/]part-*.parquet
     <table>/snapshots/0000000007.json
 
-Until its snapshot exists a write is invisible. Spark reads and writes all rows; only the list of
-folders is kept here. Nothing is deleted, so a reader is never cut off by a writer. A table takes
-one writer at a time.
+A merge rewrites nothing: it adds the new rows and lists the ones that they supersede as *retired*,
+which a read leaves out by an anti join. ``compact`` folds both in again. Spark reads and writes all
+rows; only the list of folders is kept here. A table takes one writer at a time.
 """
 
 import uuid
 from bisect import bisect_left
-from collections import Counter
-from collections.abc import Callable, Collection
+from collections import defaultdict
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from threadmart.session import concurrently
 from threadmart.storage.folder import Folder
 
+# The version whose merge wrote a row, or null. Together with the key it tells a row from its successors.
+REVISION = "_revision"
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_RETIRED = "retired"
 
 Partitions = Collection[date | None]
 Marks = dict[str, int]
@@ -48,8 +54,10 @@ class Partitioning:
 class Snapshot:
     """One version of a table: its own folders, the outside paths that it adopted, and its writers' marks.
 
-    ``absorbed`` are adopted paths that have since been copied in. ``rearranged_from`` is the latest
-    version whose successor moved its rows without changing any.
+    ``absorbed`` are adopted paths that have since been copied in. ``gained`` are the folders and paths by
+    which this version changed the rows. ``rows`` counts those in its own folders, and ``keys`` match
+    retired rows to them. The last full replacement made version ``replaced_in``, and versions before
+    ``oldest`` have expired.
     """
 
     version: int = 0
@@ -58,7 +66,11 @@ class Snapshot:
     adopted: list[str] = field(default_factory=list)
     marks: Marks = field(default_factory=dict)
     absorbed: list[str] = field(default_factory=list)
-    rearranged_from: int | None = None
+    gained: list[str] = field(default_factory=list)
+    rows: int = 0
+    keys: list[str] = field(default_factory=list)
+    replaced_in: int = 0
+    oldest: int = 0
 
 
 def _partition_of(folder: str) -> date | None:
@@ -67,6 +79,14 @@ def _partition_of(folder: str) -> date | None:
     return None if label in ("", _NULL_PARTITION) else date.fromisoformat(label)
 
 
+def _by_role(folders: Sequence[str]) -> tuple[list[str], list[str], list[str]]:
+    """The data of partitions without retired rows, the data of the others, and their retired rows."""
+    retired = [folder for folder in folders if folder.startswith(_RETIRED)]
+    revised = set(map(_partition_of, retired))
+    settled = [folder for folder in folders if _partition_of(folder) not in revised]
+    return settled, sorted(set(folders) - {*settled, *retired}), retired
+
+
 def _snapshot_name(version: int) -> str:
     return f"{version:010}.json"
 
@@ -78,6 +98,7 @@ class Table:
     folder: Folder
     partitioning: Partitioning | None = None
     file_format: str = "parquet"
+    on_commit: Callable[["Table"], None] | None = None
 
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The given or the newest snapshot. Version 0 is the table before its first write."""
@@ -98,24 +119,68 @@ class Table:
         """A progress note that a writer committed together with its rows."""
         return self.snapshot().marks.get(name)
 
+    def schema(self) -> StructType:
+        """The stored columns with their metadata; none before the first write."""
+        stored = self.snapshot().schema
+        return StructType.fromJson(stored) if stored else StructType()
+
+    def row_count(self) -> int:
+        """Writes count their rows, so only adopted files take a job."""
+        snapshot = self.snapshot()
+        return self._scan(snapshot).count() if snapshot.adopted else snapshot.rows
+
     def read(self, partitions: Partitions | None = None, version: int | None = None) -> DataFrame:
         """The table's rows with their partition column, optionally of some partitions only."""
+        return self.revisable(partitions, version).drop(REVISION)
+
+    def revisable(self, partitions: Partitions | None = None, version: int | None = None) -> DataFrame:
+        """The rows of ``read`` with the ``REVISION`` that ``revise`` needs to retire them."""
         snapshot = self.snapshot(version)
         if partitions is None:
             return self._scan(snapshot)
         rows = self._scan(replace(snapshot, folders=[f for f in snapshot.folders if _partition_of(f) in partitions]))
         return rows.where(among(F.col(self.partitioning.name), partitions)) if snapshot.adopted else rows
 
-    def added_since(self, version: int) -> DataFrame:
-        """The rows that an append-only table gained after ``version``.
+    def as_sql(self, columns: Sequence[str]) -> str:
+        """A query for these columns of the newest version that needs nothing but its files."""
+        snapshot, listed = self.snapshot(), ", ".join(f"`{name}`" for name in columns)
+
+        def files(folders: list[str]) -> str:
+            return self._sql_path(f"{(self.folder / 'data').qualified_path()}/{{{','.join(folders)}}}")
+
+        settled, revised, retired = _by_role(snapshot.folders)
+        sources = [files(settled)] * bool(settled) + [self._sql_path(path) for path in snapshot.adopted]
+        if revised:
+            same = " AND ".join(f"live.`{name}` <=> gone.`{name}`" for name in (*snapshot.keys, REVISION))
+            sources.append(f"{files(revised)} live ANTI JOIN {files(retired)} gone ON {same}")
+        if sources:
+            return " UNION ALL ".join(f"SELECT {listed} FROM {source}" for source in sources)
+        nulls = (f"CAST(NULL AS {self.schema()[name].dataType.simpleString()}) AS `{name}`" for name in columns)
+        return f"SELECT {', '.join(nulls)} WHERE FALSE"
+
+    def changed_since(self, version: int) -> bool:
+        """False if it is certain that the rows are those of ``version``. Compaction changes none."""
+        return self._gained_since(version) != []
 
-        Compaction adds none, unless it has joined new rows with older ones: these then come again.
+    def changes_since(self, version: int) -> DataFrame | None:
+        """The rows added (``sign`` 1) and retired (-1) after ``version``; a retired row may lack its long texts.
+
+        None if the table has been replaced or that history has expired, so that a follower must start anew.
         """
-        return self._scan(self._gain_since(version))
+        now, gained = self.snapshot(), self._gained_since(version)
+        if gained is None:
+            return None
+        adopted = [path for path in gained if path in now.adopted + now.absorbed]
+        settled, revised, retired = _by_role([folder for folder in gained if folder not in adopted])
+        added = self._scan(replace(now, folders=settled + revised, adopted=adopted)).withColumn("sign", F.lit(1))
+        if retired:
+            added = added.unionByName(self._load(now, retired).withColumn("sign", F.lit(-1)))
+        return added.drop(REVISION)
 
-    def grew_since(self, version: int) -> bool:
-        gain = self._gain_since(version)
-        return bool(gain.folders or gain.adopted)
+    def added_since(self, version: int) -> DataFrame:
+        """The rows that an append-only table gained after ``version``; all of them if that cannot be told."""
+        changes = self.changes_since(version)
+        return self.read() if changes is None else changes.drop("sign")
 
     def partitions(self) -> set[date | None]:
         return {_partition_of(folder) for folder in self.snapshot().folders}
@@ -129,13 +194,14 @@ class Table:
         return {row[0] for row in rows.select(self.partitioning.value()).distinct().collect()}
 
     def current_paths(self) -> list[str]:
-        """The folders that hold the newest version, for tools that read plain files."""
+        """The folders of the newest version. For tools that read plain files, ``compact`` a merged table first."""
         snapshot = self.snapshot()
         return [(self.folder / "data" / folder).path for folder in snapshot.folders] + snapshot.adopted
 
-    def obsolete_paths(self) -> list[str]:
-        """The folders of superseded and failed writes. They may be removed once every run has finished."""
-        data, used = self.folder / "data", set(self.snapshot().folders)
+    def obsolete_paths(self, since_version: int | None = None) -> list[str]:
+        """The folders of failed writes, and those that no version from the given or the newest one on needs."""
+        data, newest = self.folder / "data", self.version()
+        used = {f for version in range(since_version or newest, newest + 1) for f in self.snapshot(version).folders}
         used_in_part = {folder.partition("/")[0] for folder in used} - used
         partitions = {f"{write}/{partition}" for write in used_in_part for partition in (data / write).names()}
         return sorted((data / folder).path for folder in (set(data.names()) | partitions) - used_in_part - used)
@@ -144,105 +210,171 @@ class Table:
         """Make existing files part of an append-only table, once, without copying or changing them."""
         base, path = self.snapshot(), Folder(self.folder.spark, path).qualified_path()
         if path not in base.adopted + base.absorbed:
-            adopting = replace(base, schema=schema.jsonValue(), adopted=[*base.adopted, path])
+            adopting = replace(base, schema=schema.jsonValue(), adopted=[*base.adopted, path], gained=[path])
             # A wrong path must fail here, or it would fail every later read.
             self._scan(replace(adopting, folders=[], adopted=[path]))
             self._commit(adopting)
 
-    def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
-        base = self.snapshot()
-        self._commit(self._write(rows, base), marks)
+    def append(self, rows: DataFrame, marks: Marks | None = None) -> int:
+        """Add ``rows`` and return their number."""
+        base, (written, count) = self.snapshot(), self._write(rows)
+        grown = replace(base, folders=base.folders + written, gained=written, rows=base.rows + count)
+        self._commit(replace(grown, schema=self._schema_of(rows)), marks)
+        return count
 
     def replace(
         self, rows: DataFrame, marks: Marks | None = None, audit: Callable[[DataFrame], None] | None = None
     ) -> None:
-        """Replace all rows. ``audit`` sees the written files first and can refuse them by raising."""
-        written = self._write(rows, Snapshot(self.version()))
+        """Replace all rows and marks. ``audit`` sees the written files first and can refuse them by raising."""
+        base, (written, count) = self.snapshot(), self._write(rows)
+        fresh = Snapshot(base.version, self._schema_of(rows), written, rows=count, oldest=base.oldest)
         if audit:
-            audit(self._scan(written))
-        self._commit(written, marks)
+            audit(self._scan(fresh).drop(REVISION))
+        self._commit(replace(fresh, replaced_in=base.version + 1), marks)
 
-    def replace_partitions(
-        self, rows: DataFrame, partitions: Partitions | None, marks: Marks | None = None, rebalance: bool = True
-    ) -> None:
-        """Drop ``partitions`` (all of them if None) and add ``rows``, keeping the earlier marks.
+    def revise(self, keys: Sequence[str], retired: DataFrame, added: DataFrame, marks: Marks | None = None) -> None:
+        """Take out some rows of ``revisable`` and put in others, so that ``keys`` stay unique. Only these are written.
 
-        Without ``rebalance`` a shuffle is saved, but each task writes a file into every partition.
+        Columns that either side lacks are null.
         """
         base = self.snapshot()
-        if base.adopted:
-            raise ValueError(f"{self.folder.path} holds adopted files, which cannot be replaced in part")
-        kept = [] if partitions is None else [f for f in base.folders if _partition_of(f) not in partitions]
-        self._commit(self._write(rows, replace(base, folders=kept), rebalance), marks)
+        if base.adopted or (base.keys and base.keys != list(keys)):
+            raise ValueError(f"{self.folder.path} holds adopted files or has other keys, so it cannot be revised")
+        columns = StructType.fromJson(base.schema).add(REVISION, "long")
+        added = added.withColumn(REVISION, F.lit(base.version + 1))
+        writes = [partial(self._write, _fitted(rows, columns), role) for rows, role in ((added, "write"), (retired, _RETIRED))]
+        (new, gain), (gone, loss) = concurrently(self.folder.spark, writes)
+        if new or gone or marks:
+            revised = replace(base, folders=base.folders + new + gone, gained=new + gone, rows=base.rows + gain - loss)
+            self._commit(replace(revised, keys=list(keys)), marks)
+
+    def compact(self, most_writes: int = 1, fold: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Join the files of each partition that more than ``most_writes`` writes have added to, through ``fold`` if given.
+
+        A table that is compacted again and again as it grows would be rewritten whole each time. So unless a single
+        write is asked for, a write that outweighs all later ones is left alone.
+        """
+        base, writes = self.snapshot(), defaultdict(list)
+        for folder in base.folders:
+            writes[_partition_of(folder)].append(folder)
+        crowded = [folders for folders in writes.values() if len(folders) > most_writes]
+        if fragments := [folder for folders in crowded for folder in self._lighter(folders, most_writes // 2)]:
+            rows = self._scan(replace(base, folders=fragments, adopted=[]))
+            written, count = self._write(fold(rows) if fold else rows)
+            kept = [folder for folder in base.folders if folder not in fragments]
+            folded_away = rows.count() - count if fold else 0
+            self._commit(replace(base, folders=kept + written, gained=[], rows=base.rows - folded_away))
 
-    def compact(self, most_writes: int = 1) -> None:
-        """Join the files of each partition that more than ``most_writes`` writes have added to."""
+    def expire(self, keep_versions: int = 1) -> list[str]:
+        """Give up all but the newest versions. Nobody may be reading the others, and nobody writing.
+
+        The folders that only they needed are removed if this application wrote them. The library never removes what an
+        earlier run wrote, so those paths are returned, for the owner of the storage to remove.
+        """
+        if keep_versions < 1:
+            raise ValueError("The newest version must be kept")
         base = self.snapshot()
-        writes = Counter(_partition_of(folder) for folder in base.folders)
-        if fragments := [folder for folder in base.folders if writes[_partition_of(folder)] > most_writes]:
-            kept = [folder for folder in base.folders if writes[_partition_of(folder)] <= most_writes]
-            rows = self._scan(replace(base, folders=fragments, adopted=[]))
-            self._commit(self._write(rows, replace(base, folders=kept, rearranged_from=base.version)))
+        oldest = max(base.oldest, base.version - keep_versions + 1, 1)
+        obsolete = self.obsolete_paths(oldest)
+        if obsolete != self.obsolete_paths(max(base.oldest, 1)):
+            self._commit(replace(base, oldest=oldest, gained=[]))
+        return [path for path in obsolete if not Folder(self.folder.spark, path).remove_if_own()]
 
     def absorb_adopted(self, audit: Callable[[DataFrame, DataFrame], None]) -> None:
         """Copy the adopted rows into the table's own partitions. ``audit`` sees them and the copy, and may raise."""
         base = self.snapshot()
         if base.adopted:
             outside = self._scan(replace(base, folders=[]))
-            copy = self._write(outside, replace(base, folders=[], adopted=[], absorbed=base.absorbed + base.adopted))
+            written, count = self._write(outside)
+            copy = replace(base, folders=written, adopted=[], absorbed=base.absorbed + base.adopted, gained=[])
             audit(outside, self._scan(copy))
-            self._commit(replace(copy, folders=base.folders + copy.folders, rearranged_from=base.version))
+            self._commit(replace(copy, folders=base.folders + written, rows=base.rows + count))
 
-    def _gain_since(self, version: int) -> Snapshot:
+    def _gained_since(self, version: int) -> list[str] | None:
         now = self.snapshot()
-        while version < now.version and self.snapshot(version + 1).rearranged_from == version:
-            version += 1
-        earlier = self.snapshot(version)
-        folders = sorted(set(now.folders) - set(earlier.folders))
-        return replace(now, folders=folders, adopted=sorted(set(now.adopted) - set(earlier.adopted)))
+        if version < now.replaced_in:
+            return None
+        if not version:
+            return now.folders + now.adopted
+        gains = {number: self.snapshot(number).gained for number in range(version + 1, now.version + 1)}
+        expired = {folder for number, gained in gains.items() if number < now.oldest for folder in gained}
+        if expired - {*self.snapshot(now.oldest).folders, *now.adopted}:
+            return None
+        return [folder for gained in gains.values() for folder in gained]
+
+    def _lighter(self, folders: list[str], most_spared: int) -> list[str]:
+        """A partition's writes without the leading heavy ones. Retired rows may lie in any, so then none is spared."""
+        if not most_spared or any(folder.startswith(_RETIRED) for folder in folders):
+            return folders
+        sizes = [(self.folder / "data" / folder).usage()[1] for folder in folders]
+        return folders[next(at for at, size in enumerate(sizes) if at == most_spared or size <= sum(sizes[at + 1 :])) :]
 
     def _lacks(self, version: int) -> bool:
         return not (self.folder / "snapshots" / _snapshot_name(version)).exists()
 
-    def _write(self, rows: DataFrame, base: Snapshot, rebalance: bool = True) -> Snapshot:
-        name = f"write={uuid.uuid4().hex}"
-        target = self.folder / "data" / name
+    def _schema_of(self, rows: DataFrame) -> dict:
+        derived = (REVISION, self.partitioning and self.partitioning.name)
+        return StructType([column for column in rows.schema if column.name not in derived]).jsonValue()
+
+    def _write(self, rows: DataFrame, role: str = "write") -> tuple[list[str], int]:
+        """The new folders and their number of rows. No rows leave no folder."""
+        name, counted = f"{role}={uuid.uuid4().hex}", Observation()
+        target, by = (self.folder / "data" / name).claim(), []
+        if self.file_format == "parquet" and REVISION not in rows.columns:
+            rows = rows.withColumn(REVISION, F.lit(None).cast("long"))
         if self.partitioning:
-            column = self.partitioning.name
-            laid_out = rows.withColumn(column, self.partitioning.value())
-            if rebalance:
-                # This gives few files per partition, and splits a crowded one over many tasks.
-                laid_out = laid_out.hint("rebalance", column)
-            laid_out.write.format(self.file_format).partitionBy(column).save(target.path)
-            rows, written = rows.drop(column), [f"{name}/{partition}" for partition in target.names()]
-        else:
-            rows.write.format(self.file_format).save(target.path)
-            written = [name]
-        return replace(base, schema=rows.schema.jsonValue(), folders=base.folders + written)
+            by = [self.partitioning.name]
+            # This gives few files per partition, and splits a crowded one over many tasks.
+            rows = rows.withColumn(*by, self.partitioning.value()).hint("rebalance", *by)
+        rows.observe(counted, F.count("*").alias("rows")).write.save(target.path, self.file_format, partitionBy=by)
+        if not counted.get["rows"]:
+            target.remove_if_own()
+            return [], 0
+        return [f"{name}/{partition}" for partition in target.names()] if by else [name], counted.get["rows"]
 
     def _commit(self, snapshot: Snapshot, marks: Marks | None = None) -> None:
         snapshot = replace(snapshot, version=snapshot.version + 1, marks={**snapshot.marks, **(marks or {})})
         (self.folder / "snapshots").publish_json(_snapshot_name(snapshot.version), asdict(snapshot))
+        if self.on_commit:
+            self.on_commit(self)
+
+    def _sql_path(self, path: str) -> str:
+        return f"{self.file_format}.`{path.replace('`', '``')}`"
+
+    def _load(self, snapshot: Snapshot, folders: Sequence[str]) -> DataFrame:
+        """The rows in some folders of one role."""
+        spark, data, columns = self.folder.spark, self.folder / "data", StructType.fromJson(snapshot.schema)
+        if self.file_format == "parquet":
+            columns.add(REVISION, "long")
+        if self.partitioning:
+            columns.add(self.partitioning.name, "date")
+        if not folders:
+            return _fitted(spark.range(0).drop("id"), columns)
+        reader = spark.read.format(self.file_format).schema(columns).option("basePath", data.path)
+        return reader.load([(data / folder).path for folder in folders]).selectExpr(*[f"`{n}`" for n in columns.names])
 
     def _scan(self, snapshot: Snapshot) -> DataFrame:
         if snapshot.schema is None:
             raise FileNotFoundError(f"{self.folder.path} has not been built yet")
-        spark, data = self.folder.spark, self.folder / "data"
-        stored = StructType.fromJson(snapshot.schema)
-        full, derived = stored, []
-        if self.partitioning:
-            full, derived = StructType(list(stored)).add(self.partitioning.name, "date"), [self.partitioning.value()]
-        scans = []
-        if snapshot.folders:
-            reader = spark.read.format(self.file_format).schema(full).option("basePath", data.path)
-            scans.append(reader.load([(data / folder).path for folder in snapshot.folders]).select(*full.names))
+        settled, revised, retired = _by_role(snapshot.folders)
+        scans = [self._load(snapshot, settled)] if settled or not (revised or snapshot.adopted) else []
+        if revised:
+            live, gone = self._load(snapshot, revised), self._load(snapshot, retired)
+            scans.append(live.join(gone, [live[n].eqNullSafe(gone[n]) for n in (*snapshot.keys, REVISION)], "anti"))
         for path in snapshot.adopted:
-            scans.append(spark.read.format(self.file_format).schema(stored).load(path).select(*stored.names, *derived))
-        if not scans:
-            return spark.range(0).select(*[F.lit(None).cast(column.dataType).alias(column.name) for column in full])
+            derived = [self.partitioning.value()] if self.partitioning else []
+            outside = self.folder.spark.read.load(path, self.file_format, stored := StructType.fromJson(snapshot.schema))
+            scans.append(outside.select(*stored.names, F.lit(None).cast("long").alias(REVISION), *derived))
         return reduce(DataFrame.unionByName, scans)
 
 
+def _fitted(rows: DataFrame, columns: StructType) -> DataFrame:
+    """Exactly these columns with their types; null where ``rows`` lacks one."""
+    present = set(rows.columns)
+    values = {column: f"`{column.name}`" if column.name in present else "NULL" for column in columns}
+    return rows.selectExpr(*[f"CAST({value} AS {c.dataType.simpleString()}) AS `{c.name}`" for c, value in values.items()])
+
+
 def among(day: Column, partitions: Partitions) -> Column:
     """Whether ``day`` is one of ``partitions``, which may include None. Never null."""
     listed = day.isin([partition for partition in partitions if partition is not None])

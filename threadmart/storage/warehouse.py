@@ -1,7 +1,9 @@
 """The tables of one warehouse, their places and their partitioning."""
 
+from dataclasses import replace
+from functools import partial
+
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from threadmart.functions.times import month_start, utc_day, week_start
@@ -16,6 +18,9 @@ TABLE_AREAS = ("bronze", "silver", "gold", "live", "quarantine", "reports", "exp
 # Stored bronze also tells which batch or file brought each envelope.
 STORED_BRONZE = StructType(list(BRONZE)).add("origin", TEXT)
 
+BRONZE_NAME = "posts_raw"
+_PUBLISHED = "published.json"
+
 
 def by_day_of(moment: str, name: str = "day") -> Partitioning:
     return Partitioning(name, moment, utc_day)
@@ -40,12 +45,13 @@ class Warehouse:
         apply_required_settings(spark)
         self.spark = spark
         self.folder = Folder(spark, path)
-        self.bronze = self.table("bronze/posts_raw", BY_INGEST_DAY)
-        self.posts_clean = self.table("silver/posts_clean", BY_SEEN_WEEK)
-        self.daily_totals = self.table("silver/daily_totals", Partitioning("seen_week", "seen_week", F.col))
-        self.dim_date = self.table("gold/dim_date")
-        self.dim_community = self.table("gold/dim_community")
-        self.fct_daily_activity = self.table("gold/fct_daily_activity", BY_MONTH)
+        self.bronze = self._named("bronze", BRONZE_NAME, BY_INGEST_DAY)
+        self.envelope_ids = self.table("bronze/envelope_ids")
+        self.posts_clean = self._named("silver", "posts_clean", BY_SEEN_WEEK)
+        self.daily_totals = self.table("silver/daily_sums")
+        self.dim_date = self._named("gold", "dim_date")
+        self.dim_community = self._named("gold", "dim_community")
+        self.fct_daily_activity = self._named("gold", "fct_daily_activity", BY_MONTH)
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
@@ -59,19 +65,54 @@ class Warehouse:
     def table(self, name: str, partitioning: Partitioning | None = None, file_format: str = "parquet") -> Table:
         return Table(self.folder / name, partitioning, file_format)
 
-    def model(self, name: str) -> Table:
-        """The silver or gold table of that name."""
+    def models(self) -> dict[str, Table]:
+        """The silver and gold tables by name."""
         return {
             "posts_clean": self.posts_clean,
             "dim_date": self.dim_date,
             "dim_community": self.dim_community,
             "fct_daily_activity": self.fct_daily_activity,
-        }[name]
+        }
+
+    def model(self, name: str) -> Table:
+        return self.models()[name]
 
     def quarantine(self, name: str) -> Table:
         return self.table(f"quarantine/{name}")
 
     def obsolete_paths(self) -> list[str]:
-        """The folders that no table needs any more. The library itself never removes them."""
+        """The folders that the newest version of no table needs."""
         tables = [f"{area}/{name}" for area in TABLE_AREAS for name in (self.folder / area).names()]
         return [path for name in tables for path in self.table(name).obsolete_paths()]
+
+    def database(self) -> str | None:
+        """The database of the session catalog in which the warehouse is published, if it is."""
+        return self.folder.read_json(_PUBLISHED)["database"] if (self.folder / _PUBLISHED).exists() else None
+
+    def publish(self, database: str) -> None:
+        """Name bronze and the models in ``database``. From now on each of their commits, by any job, moves the name."""
+        if not database.isidentifier() or self.database() not in (None, database):
+            raise ValueError(f"{database!r} is no plain name, or the warehouse is published under another")
+        if not self.database():
+            self.folder.publish_json(_PUBLISHED, {"database": database})
+        for name, table in {BRONZE_NAME: self.bronze, **self.models()}.items():
+            if table.exists():
+                self._move_name(name, table)
+
+    def define_name(self, name: str, query: str) -> None:
+        """Make a published name stand for ``query``, in one step.
+
+        Names are catalog views, also those of stored tables. A session keeps the file list of a catalog table until
+        it is told to refresh it, whereas it looks a view up for each query.
+        """
+        database, place = self.database(), (self.folder / "catalog").qualified_path().replace("'", "\\'")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{place}'")
+        verb = "ALTER" if self.spark.catalog.tableExists(f"`{database}`.{name}") else "CREATE"
+        self.spark.sql(f"{verb} VIEW `{database}`.{name} AS {query}")
+
+    def _named(self, area: str, name: str, partitioning: Partitioning | None = None) -> Table:
+        return replace(self.table(f"{area}/{name}", partitioning), on_commit=partial(self._move_name, name))
+
+    def _move_name(self, name: str, table: Table) -> None:
+        if self.database():
+            self.define_name(name, table.as_sql(BRONZE.names if name == BRONZE_NAME else table.schema().names))

@@ -1,15 +1,13 @@
 """Counting each row of a stream once, although the source may send it again at any later time."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from threadmart.operators.key_filter import matches
-from threadmart.operators.merge import MOST_WRITES, Combine, keep_with_partitions, upsert
+from threadmart.operators.merge import MOST_WRITES, Batch, unseen
 from threadmart.operators.ranking import without_copies
 from threadmart.storage.scratch import scratch_space
-from threadmart.storage.table import Table
+from threadmart.storage.table import Marks, Table
 from threadmart.streaming.runner import MicroBatch
 
 
@@ -19,24 +17,18 @@ def accumulate(
     row_id: str,
     ledger: Table,
     target: Table,
-    keys: Sequence[str],
-    summarize: Callable[[DataFrame], DataFrame],
-    combine: Combine,
+    merge: Callable[[Table, DataFrame, Marks], None],
 ) -> None:
-    """Merge a summary of the ``rows`` that were never seen before into ``target``.
+    """Have ``merge`` commit the ``rows`` that were never seen before to ``target``, with the given marks.
 
     ``ledger`` keeps the id and time of every row seen. Copies agree in their time, so only the
     ledger's partitions for the batch's own times are searched. The target is committed first, with
     the batch's number: a repeated batch finds either that number or its rows in the ledger.
     """
     with scratch_space() as scratch:
-        new, partitions = keep_with_partitions(scratch, without_copies(rows, row_id), ledger)
-        if searched := partitions & ledger.partitions():
-            repeats = matches(ledger.read(searched).select(row_id), new, [row_id])
-            repeats, found = scratch.keep_measured(repeats, rows=F.count("*"))
-            if found["rows"]:
-                new = new.join(repeats, row_id, "anti")
+        arrived = Batch.of(scratch, without_copies(rows, row_id), [row_id], ledger)
+        new = scratch.keep(unseen(arrived, ledger)) if arrived.partitions & ledger.partitions() else arrived.rows
         if batch.is_new_to(target):
-            upsert(target, summarize(new), keys, combine, batch.marks)
+            merge(target, new, batch.marks)
         ledger.append(new.select(row_id, ledger.partitioning.source))
     ledger.compact(MOST_WRITES)

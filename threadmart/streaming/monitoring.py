@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from threadmart.functions import times
 from threadmart.operators.joins import lookup, spread
-from threadmart.operators.merge import MOST_WRITES, append_unseen
+from threadmart.operators.merge import append_unseen, apply_differences, revise, upsert
 from threadmart.operators.ranking import without_copies
 from threadmart.quality.freshness import FRESH_FOR, FRESH_HOURS
 from threadmart.schemas import BRONZE, LISTING_RESPONSES, part_of
 from threadmart.sources.inputs import input_path
 from threadmart.sources.listings import FETCH, child_count, is_refusal
-from threadmart.storage.table import Table, among
+from threadmart.storage.scratch import scratch_space
+from threadmart.storage.table import Marks, Table, among
 from threadmart.storage.warehouse import Warehouse, by_day_of, by_week_of
 from threadmart.streaming.ledger import accumulate
 from threadmart.streaming.runner import MicroBatch, StreamJob, caught_up
@@ -46,6 +47,11 @@ def _window_counts(arrivals: DataFrame) -> DataFrame:
     return _added_up(windowed.withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")}))
 
 
+def _add_to_windows(windows: Table, arrivals: DataFrame, marks: Marks) -> None:
+    keys = ["window_start", "community"]
+    upsert(windows, _window_counts(arrivals), keys, lambda stored, new: _added_up(stored.unionByName(new)), marks)
+
+
 def _merge_windows(warehouse: Warehouse, batch: MicroBatch) -> None:
     entries = child_count("raw_response").alias("children")
     accumulate(
@@ -54,14 +60,12 @@ def _merge_windows(warehouse: Warehouse, batch: MicroBatch) -> None:
         row_id="run_id",
         ledger=warehouse.table("live/freshness_windows_ledger", by_week_of("ingested_at")),
         target=windows_table(warehouse),
-        keys=["window_start", "community"],
-        summarize=_window_counts,
-        combine=lambda stored, new: _added_up(stored.unionByName(new)),
+        merge=_add_to_windows,
     )
 
 
 def stretches_table(warehouse: Warehouse) -> Table:
-    return warehouse.table("live/fresh_stretches")
+    return warehouse.table("live/fresh_stretches", by_week_of("last_ingested_at"))
 
 
 def _daily_stretches(arrivals: DataFrame) -> DataFrame:
@@ -92,6 +96,21 @@ def _joined_stretches(stored: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
+def _extend_stretches(stretches: Table, arrivals: DataFrame, marks: Marks) -> None:
+    """Only the stored stretches within the allowed silence of a community's arrivals are joined and written anew."""
+    days = _daily_stretches(arrivals)
+    if not stretches.exists():
+        stretches.replace(_joined_stretches(days.limit(0), days), marks)
+        return
+    since, until = times.shifted(F.min("first_ingested_at"), -FRESH_FOR), times.shifted(F.max("last_ingested_at"), FRESH_FOR)
+    with scratch_space() as scratch:
+        days, measured = scratch.keep_measured(days, week=times.week_start(times.utc_day(since)))
+        recent = stretches.revisable().where(F.col(stretches.partitioning.name) >= measured["week"])
+        reaches = days.groupBy("community").agg(since.alias("since"), until.alias("until"))
+        near = scratch.keep(lookup(recent, reaches, ["community"]).where("last_ingested_at >= since AND first_ingested_at <= until"))
+        revise(stretches, ["community", "first_ingested_at"], near, _joined_stretches(near.select(*days.columns), days), marks)
+
+
 def _merge_stretches(warehouse: Warehouse, batch: MicroBatch) -> None:
     accumulate(
         batch,
@@ -99,9 +118,7 @@ def _merge_stretches(warehouse: Warehouse, batch: MicroBatch) -> None:
         row_id="run_id",
         ledger=warehouse.table("live/fresh_stretches_ledger", by_week_of("ingested_at")),
         target=stretches_table(warehouse),
-        keys=["community"],
-        summarize=_daily_stretches,
-        combine=_joined_stretches,
+        merge=_extend_stretches,
     )
 
 
@@ -143,10 +160,13 @@ def _merge_recoveries(warehouse: Warehouse, batch: MicroBatch) -> None:
     relevant = batch.rows.where(is_refusal() | (F.col("http_status") == 200)).withColumn("is_refusal", is_refusal())
     reach = F.explode(F.array("fetched_at", times.shifted("fetched_at", -RECOVERY_WITHIN)))
     days = seen.partitions_of(relevant.select(reach.alias("fetched_at")))
-    append_unseen(seen, without_copies(relevant, "fetch_id"), ["fetch_id"], days)
-    seen.compact(MOST_WRITES)
+    append_unseen(seen, without_copies(relevant, "fetch_id"), ["fetch_id"])
     context = seen.read(days | {day + timedelta(days=1) for day in days})
-    matches.replace_partitions(recoveries(context).where(among(matches.partitioning.value(), days)), days)
+    matched = recoveries(context).where(among(matches.partitioning.value(), days))
+    if matches.exists():
+        apply_differences(matches, matched, ["fetch_id"], matches.revisable(days))
+    else:
+        matches.replace(matched)
 
 
 _ARRIVAL = ("run_id", "ingested_at", "community")

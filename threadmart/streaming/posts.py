@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmart.models import archive, gold
-from threadmart.operators.merge import follow_partitions, upsert
+from threadmart.operators.merge import follow, upsert, upsert_newer
 from threadmart.schemas import POST_ARCHIVE, part_of
 from threadmart.sources.inputs import input_path
-from threadmart.storage.table import Table
+from threadmart.storage.table import Marks, Table
 from threadmart.storage.warehouse import BY_WEEK, Warehouse, by_week_of
 from threadmart.streaming.ledger import accumulate
 from threadmart.streaming.runner import MicroBatch, StreamJob, caught_up
@@ -17,19 +17,16 @@ def daily_activity_table(warehouse: Warehouse) -> Table:
     return warehouse.table("live/daily_activity", BY_WEEK)
 
 
-def _daily_figures(posts: DataFrame) -> DataFrame:
-    return gold.daily_measures(gold.daily_totals(archive.dated(posts)))
-
-
-def _later_visit(stored: DataFrame, new: DataFrame) -> DataFrame:
-    return archive.latest_visits(stored.unionByName(new))
+def _merge_daily_activity(warehouse: Warehouse, batch: MicroBatch) -> None:
+    """A visit may move its post to another day or community, so each row gets the new visits less the replaced ones."""
+    posts, days = warehouse.table("live/latest_visits", by_week_of("created_ts")), daily_activity_table(warehouse)
 
+    def add(changes: DataFrame, marks: Marks) -> None:
+        differences = gold.signed_sums(archive.dated(changes))
+        upsert(days, differences, gold.FACT_KEY, lambda stored, new: gold.net_sums(stored.unionByName(new)), marks)
 
-def _merge_daily_activity(warehouse: Warehouse, batch: MicroBatch) -> None:
-    """A visit may move its post to another day or community, so the weeks that changed are added up anew."""
-    posts = warehouse.table("live/latest_visits", by_week_of("created_ts"))
-    upsert(posts, archive.latest_posts(batch.rows), ["post_id"], _later_visit)
-    follow_partitions(posts, daily_activity_table(warehouse), _daily_figures)
+    upsert_newer(posts, archive.latest_posts(batch.rows), ["post_id"], archive.VISIT_ORDER)
+    follow(posts, days, lambda latest: gold.signed_sums(archive.dated(latest), sign="1"), add)
 
 
 def tracker_table(warehouse: Warehouse) -> Table:
@@ -65,6 +62,10 @@ def _tracks_of(visits: DataFrame) -> DataFrame:
     )
 
 
+def _extend_tracks(tracks: Table, visits: DataFrame, marks: Marks) -> None:
+    upsert(tracks, _tracks_of(visits), ["post_id"], lambda stored, new: _tracked(stored.unionByName(new)), marks)
+
+
 def _merge_tracker(warehouse: Warehouse, batch: MicroBatch) -> None:
     is_taken_down = F.col("selftext").isin(*archive.TAKEN_DOWN_TEXTS).alias("is_taken_down")
     accumulate(
@@ -73,9 +74,7 @@ def _merge_tracker(warehouse: Warehouse, batch: MicroBatch) -> None:
         row_id="snapshot_id",
         ledger=warehouse.table("live/post_tracker_ledger", by_week_of("ingested_at")),
         target=tracker_table(warehouse),
-        keys=["post_id"],
-        summarize=_tracks_of,
-        combine=lambda stored, new: _tracked(stored.unionByName(new)),
+        merge=_extend_tracks,
     )
 
 
@@ -89,7 +88,7 @@ POST_TRACKER = StreamJob("post_tracker", part_of(POST_ARCHIVE, *_VISIT, "selftex
 
 def read_daily_activity(warehouse: Warehouse) -> DataFrame:
     """The daily figures as of the last batch."""
-    return daily_activity_table(warehouse).read().select(*gold.FACT_KEY, *gold.MEASURES)
+    return gold.daily_measures(gold.totals_of(daily_activity_table(warehouse).read()))
 
 
 def read_tracker(warehouse: Warehouse) -> DataFrame:

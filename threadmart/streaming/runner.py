@@ -1,4 +1,4 @@
-"""Running a micro-batch job over an inbox of files, and replaying a stored table into one."""
+"""Running a micro-batch job over an inbox of files, or over a stored table where it lies."""
 
 import math
 from collections.abc import Callable
@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from threadmart.schemas import INSTANT
+from threadmart.session import local_rows
 from threadmart.storage.folder import Folder
-from threadmart.storage.scratch import scratch_space
 from threadmart.storage.table import Marks, Table
 from threadmart.storage.warehouse import Warehouse
 
 BATCH_BYTES = 256 << 30
-REPLAY_DELIVERIES = 3
-_SAMPLE_ROWS = 1_000
+DELIVERIES = 3
+_SAMPLE_ROWS_PER_DELIVERY = 300
 
 
 @dataclass(frozen=True)
@@ -51,13 +51,20 @@ class StreamJob:
 
 
 def run_stream(
-    job: StreamJob, warehouse: Warehouse, inbox: str, every: str | None = None, batch_bytes: int | None = BATCH_BYTES
+    job: StreamJob,
+    warehouse: Warehouse,
+    inbox: str,
+    every: str | None = None,
+    batch_bytes: int | None = BATCH_BYTES,
+    part: tuple[str, Column] | None = None,
 ) -> None:
     """Merge the Parquet files below ``inbox`` that the job has not seen yet, up to ``batch_bytes`` at a time.
 
-    With ``every``, such as '1 minute', it keeps watching; otherwise it returns once it has caught up.
+    With ``every``, such as '1 minute', it keeps watching; otherwise it returns once it has caught up. A ``part`` is a
+    name and a condition: a stream of its own that takes only those rows.
     """
-    progress = warehouse.folder / "streams" / job.name
+    name, wanted = part or (job.name, F.lit(True))
+    progress = warehouse.folder / "streams" / name
 
     def merge(rows: DataFrame, number: int) -> None:
         job.merge(warehouse, MicroBatch(rows, progress.read_json("metadata")["id"], number))
@@ -65,7 +72,7 @@ def run_stream(
     limit = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
     # By default the file source ignores files that are a week older than the newest one.
     reader = warehouse.spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d", **limit)
-    arriving = reader.schema(job.schema).parquet(inbox)
+    arriving = reader.schema(job.schema).parquet(inbox).where(wanted)
     writer = arriving.writeStream.foreachBatch(merge).option("checkpointLocation", progress.path)
     query = (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
     try:
@@ -74,47 +81,41 @@ def run_stream(
         query.stop()
 
 
-def _delivery_number(rows: DataFrame, order: str, deliveries: int) -> Column:
-    """Cut the column ``order`` into ranges of about equal size. A sample places the cuts; no row is left out."""
-    position = F.unix_micros(order) if rows.schema[order].dataType == INSTANT else F.col(order)
-    sample = rows.select(position).dropna().orderBy(F.rand(seed=0)).limit(_SAMPLE_ROWS).collect()
-    ordered = sorted(row[0] for row in sample)
-    cuts = [ordered[len(ordered) * part // deliveries] for part in range(1, deliveries)] if ordered else []
-    return sum((F.when(position >= cut, 1).otherwise(0) for cut in cuts), F.lit(0))
-
-
-def replay(
-    job: StreamJob, warehouse: Warehouse, rows: DataFrame, order: str, deliveries: int = REPLAY_DELIVERIES
-) -> None:
-    """Feed a stored table to a job in ascending ranges of the column ``order``.
-
-    This is how a new stream catches up on history. The stream stops after each delivery and
-    resumes from its checkpoint for the next.
-    """
-    rows = rows.select(*job.schema.names)
-    with scratch_space() as scratch:
-        waiting, inbox = scratch.folder(warehouse.spark), scratch.folder(warehouse.spark).create()
-        numbered = rows.withColumn("delivery", _delivery_number(rows, order, deliveries))
-        numbered.write.partitionBy("delivery").parquet(waiting.path)
-        names = sorted(waiting.names(), key=lambda name: int(name.partition("=")[2]))
-        for name in names:
-            (waiting / name).move_to(inbox / name.replace("=", "-"))
-            # A delivery's files are in no order, so it must not be split into batches.
-            run_stream(job, warehouse, inbox.path, batch_bytes=None)
-        if not names:
-            job.merge(warehouse, MicroBatch(rows, job.name, 0))
-
-
-def caught_up(spark: SparkSession, job: StreamJob, path: str, order: str, order_matters: bool = False) -> Warehouse:
-    """A temporary warehouse into which the Parquet table at ``path`` has been streamed, in several batches.
-
-    A table of many files is streamed where it lies, oldest file first. It is cut up and replayed
-    by the column ``order`` only if its files are too few for that, or if the ``order_matters``.
+def _ranges(rows: DataFrame, order: str, count: int) -> list[Column]:
+    """Conditions for ascending ranges of the column ``order``, null first. A sample places the cuts; every row is in one."""
+    column, is_instant = F.col(order), rows.schema[order].dataType == INSTANT
+    values = rows.select(F.unix_micros(column) if is_instant else column).dropna()
+    sample = sorted(value for (value,) in values.orderBy(F.rand(seed=0)).limit((count - 1) * _SAMPLE_ROWS_PER_DELIVERY).collect())
+    cuts = sorted({sample[len(sample) * part // count] for part in range(1, count) if sample})
+    cuts = [F.timestamp_micros(F.lit(cut)) if is_instant else F.lit(cut) for cut in cuts]
+    starts = [F.lit(True), *[column >= cut for cut in cuts]]
+    ends = [*[(column < cut) | column.isNull() for cut in cuts], F.lit(True)]
+    return [start & end for start, end in zip(starts, ends)]
+
+
+def caught_up(
+    spark: SparkSession,
+    job: StreamJob,
+    path: str,
+    order: str,
+    deliveries: int = DELIVERIES,
+    batch_bytes: int = BATCH_BYTES,
+    order_matters: bool = False,
+) -> Warehouse:
+    """A temporary warehouse into which the Parquet table at ``path`` has been streamed from where it lies.
+
+    The rows come in ``deliveries`` ascending ranges of the column ``order``, with a stop after each, and a range in
+    batches of at most ``batch_bytes`` of files. Parquet's statistics keep a range from reading the others if the table
+    was written in about that order; for any other table, one delivery reads it just once. Files are in no order, so if
+    the ``order_matters`` each range is a single batch, and there are as many more as the limit takes.
     """
-    warehouse = Warehouse.temporary(spark)
-    files, size = Folder(spark, path).usage()
-    if order_matters or files <= REPLAY_DELIVERIES:
-        replay(job, warehouse, spark.read.schema(job.schema).parquet(path), order)
-    else:
-        run_stream(job, warehouse, path, batch_bytes=math.ceil(size / REPLAY_DELIVERIES))
+    warehouse, (parent, _, name) = Warehouse.temporary(spark), Folder(spark, path).qualified_path().rpartition("/")
+    size, stored = Folder(spark, path).usage()[1], spark.read.schema(job.schema).parquet(path)
+    ranges = _ranges(stored, order, max(deliveries, math.ceil(size / batch_bytes) * order_matters))
+    for number, wanted in enumerate(ranges):
+        # The file source takes a single file only through a pattern.
+        limit, part = None if order_matters else batch_bytes, (f"{job.name}-{number}", wanted)
+        run_stream(job, warehouse, f"{parent}/{{{name}}}", batch_bytes=limit, part=part)
+    if not size:
+        job.merge(warehouse, MicroBatch(local_rows(spark, [], job.schema), job.name, 0))
     return warehouse
