@@ -16,10 +16,11 @@ _FILLERS = ("the", "of", "and", "to", "in", "is")
 def words(seed: int, count: int) -> list[str]:
     """Prose-like words, of which about a third are stop words."""
     chance = random.Random(seed)
-    return [
-        chance.choice(_FILLERS) if chance.random() < 0.35 else "".join(chance.choices(_SYLLABLES, k=chance.randint(1, 3)))
-        for _ in range(count)
-    ]
+
+    def invented() -> str:
+        return "".join(chance.choices(_SYLLABLES, k=chance.randint(1, 3)))
+
+    return [chance.choice(_FILLERS) if chance.random() < 0.35 else invented() for _ in range(count)]
 
 
 def prose(seed: int, count: int = 60) -> str:

@@ -31,7 +31,8 @@ def write_corpus(spark, folder, rows: list[tuple]) -> str:
 @pytest.fixture(scope="module")
 def corpus_dir(spark, tmp_path_factory):
     texts = [prose(n, 100) for n in CLEAN] + [insulting(n) for n in TOXIC]
-    texts += [prose(n % 10, 100) + " again" * (n % 2) for n in COPIES] + [f"{prose(n)} {prose(900 + n, 25)}" for n in LEAKED]
+    texts += [prose(n % 10, 100) + " again" * (n % 2) for n in COPIES]
+    texts += [f"{prose(n)} {prose(900 + n, 25)}" for n in LEAKED]
     rows = [(n, text, "abcc"[n % 4]) for n, text in enumerate(texts)]
     return write_corpus(spark, tmp_path_factory.mktemp("corpus"), rows + rows[:1] + ODD)
 

@@ -61,8 +61,10 @@ def test_places_case_and_near_misses():
     item = words(1, 20)
     passage, spoilt = " ".join(item), " ".join("x" if at % 4 == 2 else word for at, word in enumerate(item))
     texts = [f"🐞 {passage} {passage}", passage.upper().replace(" ", ",\n"), " ".join(item[2:]), " ".join(item[:-2])]
-    twice, recased, headless, tailless, *clean = index_of([item]).find([*texts, spoilt, *map(" ".join, (item[:10], item[10:]))])
-    assert [(leak["start"], leak["end"]) for leak in twice] == [(2, 2 + len(passage)), (3 + len(passage), len(texts[0]))]
+    texts += [spoilt, " ".join(item[:10]), " ".join(item[10:])]
+    twice, recased, headless, tailless, *clean = index_of([item]).find(texts)
+    middle = 2 + len(passage)
+    assert [(leak["start"], leak["end"]) for leak in twice] == [(2, middle), (middle + 1, len(texts[0]))]
     assert [leaks[0]["edits"] for leaks in (recased, headless, tailless)] == [0, 2, 2] and clean == [[]] * 3
 
 
@@ -81,7 +83,7 @@ def test_odd_rows(spark):
     found = column_by_id(find_leaks(odd, items), "leaks")
     assert [[leak["item_id"] for leak in leaks] for leaks in found] == [[]] * 4 + [[None, 1]]
     assert_same_rows(tuples(drop_contaminated(odd, items)), rows)
-    assert drop_contaminated(odd, items.limit(0)).count() == drop_contaminated(odd, items.where("item_id > 1")).count() == 5
+    assert [drop_contaminated(odd, few).count() for few in (items.limit(0), items.where("item_id > 1"))] == [5, 5]
     assert find_leaks(odd.limit(0), items).collect() == []
 
 

@@ -48,15 +48,15 @@ def test_every_template_is_found_as_its_own_licence(index):
 
 def test_coverage_tells_how_much_of_a_text_is_there(index):
     grant = GRANT.split()
-    variants = [GRANT.upper().replace(" ", "\n * "), " ".join(edited(grant, 8, 1)), " ".join(grant[:72]), " ".join(grant[:40])]
+    variants = [GRANT.upper().replace(" ", "\n * "), *map(" ".join, (edited(grant, 8, 1), grant[:72], grant[:40]))]
     whole, reworded, cut, fragment = index.scan([f"{prose(1)} {variant} {prose(2)}" for variant in variants])
     assert whole[0]["coverage"] == 1 and 0.9 < reworded[0]["coverage"] < 1 and 0.75 < cut[0]["coverage"] < 0.85
     assert fragment == []
 
 
 def test_look_alikes_and_split_notices_are_not_matched(index):
-    texts = ["Released under the ACME License.", "Licensed under the Apache License, Version 9.0", "all rights", "reserved"]
-    assert index.scan([*texts, prose(3, 2000)]) == [[]] * 5
+    texts = ["Released under the ACME License.", "Licensed under the Apache License, Version 9.0"]
+    assert index.scan([*texts, "all rights", "reserved", prose(3, 2000)]) == [[]] * 5
 
 
 def test_templates_must_be_long_enough_to_fingerprint():

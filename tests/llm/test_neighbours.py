@@ -27,7 +27,8 @@ def brute_force(vectors: dict[int, np.ndarray], asking: list[int]) -> list[tuple
 
 def clustered(count: int, dimensions: int, spread: float = 0.3) -> np.ndarray:
     random = np.random.default_rng(0)
-    return random.normal(size=(30, dimensions))[np.arange(count) % 30] + spread * random.normal(size=(count, dimensions))
+    centres = random.normal(size=(30, dimensions))
+    return centres[np.arange(count) % 30] + spread * random.normal(size=(count, dimensions))
 
 
 @pytest.mark.parametrize(("dimensions", "spread"), [(3, 0.3), (8, 9.0), (32, 0.3)])
@@ -60,7 +61,8 @@ def test_odd_rows(spark):
 
 
 def test_recall_on_the_given_embeddings(spark, data_dir):
-    vectors = {vec_id: np.array(row) for vec_id, row in tuples(read_table(spark, data_dir, "embeddings"), "vec_id", "embedding")}
+    given = tuples(read_table(spark, data_dir, "embeddings"), "vec_id", "embedding")
+    vectors = {vec_id: np.array(values) for vec_id, values in given}
     exact = brute_force(vectors, [vec_id for vec_id in vectors if vec_id % 50 == 0])
     found = queries.vector_neighbours(spark, data_dir)
     assert recall(found, rows_of(spark, "query_id long, rank int, vec_id long, score double", exact)) >= 0.9

@@ -37,7 +37,8 @@ def key(seed: int, alphabet: str = string.ascii_letters + string.digits, length:
 
 
 def test_rules_match_as_regular_expressions_do(spark):
-    parts = "token Token API_KEY apikey paſſwd = : \" ' AKIA ZZ99ZZ99 abcdef012345 x 🐞 é".split() + [" ", "\n", "token="]
+    parts = "token Token API_KEY apikey paſſwd = : \" ' AKIA ZZ99ZZ99 abcdef012345 x 🐞 é".split()
+    parts += [" ", "\n", "token="]
     texts = ["".join(random.Random(seed).choices(parts, k=80)) for seed in range(300)]
     texts += ["token=token = abcdefg", "secret:" + "a1" * 12, "AKIA" + "Z" * 15, "AKIA" + "Z" * 16]
     expected = [rule_spans(text) for text in texts]
@@ -89,6 +90,7 @@ def test_the_given_documents_are_scanned_without_python_or_a_shuffle(spark, data
         kinds, spelled = Counter(kind for kind, *_ in spans), ",".join(":".join(map(str, span)) for span in spans)
         return kinds["assign"], kinds["access"], kinds["hex"], hashlib.sha256(spelled.encode()).hexdigest()
 
-    result, given = queries.secret_scan(spark, data_dir), tuples(read_table(spark, data_dir, "documents"), "doc_id", "text")
+    given = tuples(read_table(spark, data_dir, "documents"), "doc_id", "text")
+    result = queries.secret_scan(spark, data_dir)
     assert_same_rows(tuples(result.drop("spans")), [(doc_id, *summary(text or "")) for doc_id, text in given])
     assert not re.search("Python|Arrow|Exchange", physical_plan(result))

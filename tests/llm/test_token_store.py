@@ -108,7 +108,8 @@ def test_odd_rows(spark, ids_of):
     long = prose(1, 100_000)
     odd = rows_of(spark, DOCUMENT, [(None, "last"), (2, ""), (-1, None), (3, "twice"), (3, "twice"), (4, long)])
     stored = queries.stored_token_digests(odd.selectExpr("*", "'x' as offset", "1 as ids", "2 as start"))
-    assert_same_rows(tuples(stored), digests(ids_of, [(-1, None), (2, ""), (3, "twice"), (3, "twice"), (4, long), (None, "last")]))
+    in_order = [(-1, None), (2, ""), (3, "twice"), (3, "twice"), (4, long), (None, "last")]
+    assert_same_rows(tuples(stored), digests(ids_of, in_order))
     assert queries.stored_token_digests(odd.limit(0)).collect() == []
 
 

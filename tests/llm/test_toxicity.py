@@ -63,7 +63,7 @@ def test_unseen_texts_are_told_apart_and_their_insults_located(spark, model):
 
 
 def test_annotated_spans_decide_which_words_are_learnt(spark):
-    texts = [f"{'utter nitwit' if seed % 2 else 'dear reader'} {prose(seed)}{' bystander' * (seed % 2)}" for seed in range(80)]
+    texts = [f"utter nitwit {prose(n)} bystander" if n % 2 else f"dear reader {prose(n)}" for n in range(80)]
     marked = [(seed, seed % 2, [{"start": 0, "end": 12}] if seed % 2 else None) for seed in range(80)]
     labels = rows_of(spark, f"{LABEL}, marks array<struct<start: int, end: int>>", marked)
     (result,) = fit_toxicity(documents(spark, texts), labels, spans_column="marks").judge(["a bystander, utter nitwit"])

@@ -52,7 +52,8 @@ def test_shrunken_rates_beat_raw_ones_and_their_bounds_hold(spark):
     random, rates = np.random.default_rng(0), {}
     for domain, mean in enumerate(random.beta(3, 6, 80)):
         rates |= {f"h{n}.d{domain}.example": random.beta(20 * mean, 20 * (1 - mean)) for n in range(8)}
-    outcomes = [(host, bool(random.random() < rate)) for host, rate in rates.items() for _ in range(random.integers(1, 25))]
+    pages = (host for host in rates for _ in range(random.integers(1, 25)))
+    outcomes = [(host, bool(random.random() < rates[host])) for host in pages]
     reputation = host_reputation(rows_of(spark, "host string, bad boolean", outcomes))
     rows = tuples(reputation, "host", "bad", "labelled", "bad_rate", "bad_rate_low")
     true, bad, labelled, mean, low = np.array([(rates[host], *rest) for host, *rest in rows]).T
@@ -61,7 +62,8 @@ def test_shrunken_rates_beat_raw_ones_and_their_bounds_hold(spark):
 
 
 def test_junk_pages(spark):
-    pages = [f"<script>{'{};' * 500}</script><p>{prose(1, 90)}", f"<p>{prose(1, 90).replace(' ', ' &amp;$ ')}", "", None]
+    text = prose(1, 90)
+    pages = [f"<script>{'{};' * 500}</script><p>{text}", f"<p>{text.replace(' ', ' &amp;$ ')}", "", None]
     judged = documents(spark, pages).withColumn("junk", is_junk_page("text"))
     assert column_by_id(judged, "junk") == [False, True, True, None]
 
@@ -79,5 +81,6 @@ def test_odd_rows(spark):
 def test_the_given_pages_are_judged_without_python(spark, data_dir):
     judged = queries.url_filter(spark, data_dir)
     assert_matches(judged, "url_rules", data_dir)
-    assert set(tuples(judged.dropna(subset="rule"), "rule", "verdict")) == {(r.name, r.verdict) for r in queries.URL_RULES}
+    rulings = set(tuples(judged.dropna(subset="rule"), "rule", "verdict"))
+    assert rulings == {(rule.name, rule.verdict) for rule in queries.URL_RULES}
     assert not re.search("Python|Arrow", physical_plan(judged))

@@ -54,7 +54,8 @@ def repetitions_for(width: int, edits: int, recall: float) -> int:
         at, shift = random.integers(0, width, (trials, 1)), random.integers(-1, 2, (trials, 1))
         # A shift of -1 inserts, 0 replaces and 1 deletes. The new symbol lies in the column past the end.
         sources = np.where((place == at) & (shift < 1), width, place + shift * (place >= at))
-        copies = np.take_along_axis(np.hstack([copies, random.integers(1, 1 << 64, (trials, 1), np.uint64)]), sources, 1)
+        new_symbols = random.integers(1, 1 << 64, (trials, 1), np.uint64)
+        copies = np.take_along_axis(np.hstack([copies, new_symbols]), sources, axis=1)
     for done in count(REPETITIONS_AT_ONCE, REPETITIONS_AT_ONCE):
         batch = range(done - REPETITIONS_AT_ONCE, done)
         missed = (window_keys(originals, batch) != window_keys(copies, batch)).all(axis=1)

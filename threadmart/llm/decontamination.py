@@ -145,7 +145,8 @@ class ItemIndex:
         for text, item, first, beyond in _merged(self._candidates(words)):
             wanted = self._hashes[self._bounds[item] : self._bounds[item + 1]]
             for start, end, edits in occurrences(wanted, words.hashes[first:beyond], self._search.edits(len(wanted))):
-                leaks[text].append(words.span(first + start, first + end) | {"item_id": self._ids[item], "edits": edits})
+                span = words.span(first + start, first + end)
+                leaks[text].append(span | {"item_id": self._ids[item], "edits": edits})
         return leaks
 
     def _candidates(self, words: Words) -> Iterator[tuple[int, int, int, int]]:
@@ -158,7 +159,8 @@ class ItemIndex:
                 text, item = words.owners[window], np.searchsorted(self._bounds, piece, "right") - 1
                 start, length = window - (piece - self._bounds[item]), self._bounds[item + 1] - self._bounds[item]
                 slack = 2 * self._search.edits(length)
-                yield text, item, max(start - slack, words.bounds[text]), min(start + length + slack, words.bounds[text + 1])
+                first, beyond = words.bounds[text : text + 2]
+                yield text, item, max(start - slack, first), min(start + length + slack, beyond)
 
 
 def _merged(candidates: Iterator[tuple[int, int, int, int]]) -> list[list[int]]:

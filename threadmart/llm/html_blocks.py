@@ -19,13 +19,13 @@ _BLOCKS = _HEADINGS | _names(
 _EMPTY = _names("area base br col embed hr img input link meta param source track wbr")
 _UNREAD = _names("audio button canvas iframe noscript object script select style svg template textarea title video")
 _FURNITURE = _names("aside dialog footer menu nav")
-_FURNITURE_ROLES = _names("alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search")
+_FURNITURE_ROLES = _names("alert banner complementary contentinfo dialog form menu menubar navigation search")
 # Words in the class or id of an element that is no part of the article.
 _FURNITURE_WORDS = _names(
-    "ad ads adsbygoogle advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments consent "
-    "cookie cookies copyright disclaimer discussion disqus footer gdpr masthead menu modal nav navbar navigation "
-    "newsletter notice pager pagination popup promo related replies reply respond share sharing sidebar signup social "
-    "sponsor sponsored subscribe toolbar topbar"
+    "ad ads adsbygoogle advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments "
+    "consent cookie cookies copyright disclaimer discussion disqus footer gdpr masthead menu modal nav navbar "
+    "navigation newsletter notice pager pagination popup promo related replies reply respond share sharing sidebar "
+    "signup social sponsor sponsored subscribe toolbar topbar"
 )
 # A class with one of these words tells what the element has or is filed under, as in "has-sidebar".
 _DESCRIBING_WORDS = _names("category has no tag with without")
@@ -143,12 +143,13 @@ class _BlockReader(HTMLParser):
             purpose = _purpose(" ".join(attributes.get(name, "") for name in ("class", "id", "itemprop")))
         hidden = "hidden" in attributes or ("style" in attributes and _HIDDEN_STYLE.search(attributes["style"]))
         is_main = "main" in (tag, role)
+        is_furniture = tag in _FURNITURE or role in _FURNITURE_ROLES or purpose == "furniture"
         element = Element(
             tag,
             parent=outer,
             article=outer.article,
             unread=outer.unread or tag in _UNREAD or bool(hidden),
-            furniture=not is_main and (outer.furniture or tag in _FURNITURE or role in _FURNITURE_ROLES or purpose == "furniture"),
+            furniture=not is_main and (outer.furniture or is_furniture),
             frame="form" if tag == "form" else "header" if "header" in (tag, purpose) else outer.frame,
             link=outer.link or (tag == "a" and "href" in attributes),
             heading=tag if tag in _HEADINGS else outer.heading,

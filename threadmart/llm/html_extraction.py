@@ -85,9 +85,13 @@ def second_pass(blocks: Sequence[Block], labels: Sequence[Label], in_article: bo
         return [before or after if label is Label.SHORT else label is not Label.BAD for label, before, after in sides]
     votes, nothing_good = [_VOTES[label] for label in labels], Label.GOOD not in labels
     sides = zip(labels, votes, *_nearest_votes(votes, edge=False))
-    votes = [before or after or nothing_good if label is Label.NEAR_GOOD else vote for label, vote, before, after in sides]
-    sides = zip(blocks, votes, *_nearest_votes(votes, edge=False))
-    return [after and (before or bool(block.element.heading)) if vote is None else vote for block, vote, before, after in sides]
+    votes = [
+        (before or after or nothing_good) if label is Label.NEAR_GOOD else vote for label, vote, before, after in sides
+    ]
+    return [
+        (after and (before or bool(block.element.heading))) if vote is None else vote
+        for block, vote, before, after in zip(blocks, votes, *_nearest_votes(votes, edge=False))
+    ]
 
 
 _VOTES = {Label.GOOD: True, Label.NEAR_GOOD: None, Label.SHORT: None, Label.BAD: False}

@@ -94,7 +94,8 @@ def drop_near_duplicates(
     """
     classes = jaccard_classes(documents, search, shingle_words, id_column, text_column)
     followers = classes.where(F.col(id_column) != F.col("class_id")).select(F.col(id_column).alias("id"))
-    rows = documents.dropna(subset=id_column).select(F.col(id_column).cast("long").alias("id"), F.struct("*").alias("row"))
+    identified = documents.dropna(subset=id_column)
+    rows = identified.select(F.col(id_column).cast("long").alias("id"), F.struct("*").alias("row"))
     leaders = first_per_key(rows.join(followers, "id", "anti"), ["id"], [F.xxhash64(f"row.{text_column}")])
     return leaders.select("row.*").union(documents.where(F.col(id_column).isNull()))
 

@@ -27,7 +27,7 @@ WIDEST_SLACK = 32
 # Templates beyond this are refused, which bounds the broadcast. All published licences together are far smaller.
 MOST_TEMPLATE_CHARACTERS = 16_000_000
 
-# An alignment is one number: its score, then its matched words, then its first word. A match scores 2, anything else -1.
+# An alignment is one number: its score, then its matched words, then its start. A match scores 2, anything else -1.
 _MATCHED, _POINT = 1 << 21, 1 << 42
 _MATCHES = "array<struct<license: string, start: long, end: long, coverage: double>>"
 

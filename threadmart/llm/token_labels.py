@@ -69,9 +69,16 @@ class Examples:
         toxic = np.array(sample["toxic"].to_pylist(), bool)
         novelty = _novelty(np.concatenate(phrases), owners, counts)
         drawn_share = toxic.sum() / max(len(toxic), 1)
-        weights = novelty * np.where(toxic, toxic_share, 1 - toxic_share) / np.where(toxic, drawn_share, 1 - drawn_share)
-        entries = merged.astype(np.int32)[np.concatenate(entries)]
-        return cls(toxic, weights, owners, entries, vocabulary[firsts], np.concatenate(marked) if annotated else None, novelty)
+        class_weights = np.where(toxic, toxic_share, 1 - toxic_share) / np.where(toxic, drawn_share, 1 - drawn_share)
+        return cls(
+            toxic=toxic,
+            weights=novelty * class_weights,
+            owners=owners,
+            entries=merged.astype(np.int32)[np.concatenate(entries)],
+            vocabulary=vocabulary[firsts],
+            marked=np.concatenate(marked) if annotated else None,
+            novelty=novelty,
+        )
 
     def tags(self) -> np.ndarray:
         """Whether each word is toxic."""

@@ -99,7 +99,8 @@ class TokenStore:
             *([F.struct(*metadata).alias("metadata")] if metadata else []),
         )
         size = rows.agg(F.sum(F.octet_length("text") + ROW_BYTES)).first()[0] or 0
-        shards = min(max(math.ceil(size / layout.shard_bytes), store.spark.sparkContext.defaultParallelism), MOST_SHARDS)
+        cores = store.spark.sparkContext.defaultParallelism
+        shards = min(max(math.ceil(size / layout.shard_bytes), cores), MOST_SHARDS)
         order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
         ordered = rows.repartitionByRange(shards, *order).sortWithinPartitions(*order)
         ordered = ordered.withColumns({"text": F.make_valid_utf8("text"), "shard": F.spark_partition_id()})

@@ -87,9 +87,9 @@ def host_reputation(
             below = members.withColumns({"n": F.col("n") * worth, "k": F.col("k") * worth})
         posterior = _totals(below, "web").withColumn("mean", (F.col("k") + 0.5) / (F.col("n") + 1))
         for members, _, parent, strength in reversed(levels):
-            posterior = lookup(members, posterior.select(parent, "mean"), [parent]).withColumns(
-                {"mean": (F.col("k") + strength * F.col("mean")) / (F.col("n") + strength), "weight": F.col("n") + strength}
-            )
+            weight = F.col("n") + strength
+            shrunken = {"mean": (F.col("k") + strength * F.col("mean")) / weight, "weight": weight}
+            posterior = lookup(members, posterior.select(parent, "mean"), [parent]).withColumns(shrunken)
         low = _lower_bound(F.col("mean"), F.col("weight"), NormalDist().inv_cdf(confidence))
         rates = posterior.select("site", F.round("mean", 9).alias("bad_rate"), F.round(low, 9).alias("bad_rate_low"))
         return materialize(lookup(hosts, rates, ["site"]).drop("site", "web"))
@@ -107,19 +107,20 @@ def filter_urls(
 ) -> DataFrame:
     """The rows with ``host``, ``path``, ``rule``, ``verdict``, ``bad_rate`` and ``bad_rate_low``.
 
-    ``outcomes`` holds URLs and whether their pages were bad. The longest rule that fits gives the verdict, and of equally
-    long ones the first. Without one, a page is blocked if ``bad_rate_low`` exceeds ``most_bad_rate``.
+    ``outcomes`` holds URLs and whether their pages were bad. The longest rule that fits gives the verdict, and of
+    equally long ones the first. Without one, a page is blocked if ``bad_rate_low`` exceeds ``most_bad_rate``.
 
-    Null URLs and those without ``://`` share the empty host. Null outcomes count for nothing, and without any outcome only
-    rules block. Repeated rows repeat and count again, and no rows give none. Other columns pass through, unless they have
-    one of the names above.
+    Null URLs and those without ``://`` share the empty host, and long ones are read whole. Null outcomes count for
+    nothing, and without any outcome only rules block. Repeated rows repeat and count again, and no rows give none.
+    Other columns pass through, unless they have one of the names above.
     """
     labelled = outcomes.select(url_host(url_column).alias("host"), F.col(outcome_column).cast("boolean").alias("bad"))
     seen = labelled.unionByName(pages.select(url_host(url_column).alias("host")), allowMissingColumns=True)
     rates = host_reputation(seen, confidence, suffixes).select("host", "bad_rate", "bad_rate_low")
     added = ("host", "path", "rule", "verdict", "bad_rate", "bad_rate_low")
     others = [pages[name] for name in pages.drop(*added).columns]
-    rows = pages.select(F.struct(*others).alias("row"), url_host(url_column).alias("host"), url_path(url_column).alias("path"))
+    host, path = url_host(url_column).alias("host"), url_path(url_column).alias("path")
+    rows = pages.select(F.struct(*others).alias("row"), host, path)
     by_reputation = F.when(F.col("bad_rate_low") > most_bad_rate, "block").otherwise("allow")
     fitting = [
         F.when(_fits(rule), F.array(F.lit(rule.name), F.lit(rule.verdict)))

@@ -84,7 +84,9 @@ class Search:
         self._visit(tree.root, everyone, np.zeros(len(ids)), np.ones(len(ids), bool), first=True)
         self._visit(tree.root, everyone, np.zeros(len(ids)), np.ones(len(ids), bool), first=False)
 
-    def _visit(self, node: _Node | np.ndarray, queries: np.ndarray, gaps: np.ndarray, home: np.ndarray, first: bool) -> None:
+    def _visit(
+        self, node: _Node | np.ndarray, queries: np.ndarray, gaps: np.ndarray, home: np.ndarray, first: bool
+    ) -> None:
         """``gaps`` bound the queries' distances from the node from below; ``home`` marks those that fall into it."""
         wanted = home if first else (gaps - _DISTANCE_SLACK) * self._relaxation <= _distances(self.scores[queries, -1])
         queries, gaps, home = queries[wanted], gaps[wanted], home[wanted]
