@@ -69,7 +69,8 @@ def test_working_from_the_stored_warehouse(run, spark, warehouse, tmp_path, caps
     run("adopt", write_parquet(tmp_path / "old.parquet", "posts_raw", [envelope("r", listing(post("a", flair="new")))]))
     assert run("increment") == run("publish", "by_command") == run("add-columns", "label:flair:string") == 0
     assert tuples(spark.table("by_command.posts_clean"), "label") == [("new",)]
-    (tmp_path / "tests.json").write_text(json.dumps([{"model": "posts_clean", "test": "not_null", "columns": ["author"]}]))
+    declared = [{"model": "posts_clean", "test": "not_null", "columns": ["author"]}]
+    (tmp_path / "tests.json").write_text(json.dumps(declared))
     own = ("--tests", tmp_path / "tests.json")
     assert (run("test"), run("test", *own), run("test", "--layers", "gold", *own)) == (0, 1, 0)
     watchlist = write_parquet(tmp_path / "watchlist.parquet", "watchlist", [])

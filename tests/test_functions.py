@@ -56,7 +56,8 @@ def test_nested_json_is_one_line_that_says_the_same(spark):
     assert [json.loads(line) for line in nested] == [*map(json.loads, sources[:3]), *sources[3:]]
     assert not any("\n" in line or "\r" in line for line in nested)
     assert "é🐞" in nested[1]
-    assert applied(spark, json_values.nested_json, ['["\\u00e9 1.50", 5.0, 1.50, 1e400]']) == ['["é 1.50",5.0,1.50,1e400]']
+    numbers = applied(spark, json_values.nested_json, ['["\\u00e9 1.50", 5.0, 1.50, 1e400]'])
+    assert numbers == ['["é 1.50",5.0,1.50,1e400]']
 
 
 def test_tidying_strips_unicode_white_space_only(spark):

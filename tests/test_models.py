@@ -50,7 +50,7 @@ def test_a_post_reads_the_same_on_regular_and_irregular_pages(spark):
         assert [title for (title,) in tuples(rows, "title")] == expected
 
 
-@pytest.mark.parametrize("neighbour", ['{"id": "other"}', '{"id": "other", "score": "12"}'], ids=["regular", "irregular"])
+@pytest.mark.parametrize("neighbour", ['{"id": "b"}', '{"id": "b", "score": "12"}'], ids=["regular", "irregular"])
 def test_numbers_keep_their_spelling_and_never_pass_through_a_double(spark, neighbour):
     cases = {
         '"title": 12345678.5': ("12345678.5", None),

@@ -27,7 +27,7 @@ def test_every_day_of_a_long_outage_or_trickle_fails(spark):
 
 
 def test_an_outage_that_goes_on_fails_up_to_the_last_finished_day(spark):
-    assert judged_days(spark, [4, 7], clock="2025-01-05T06:00") == [(None, True), (4.0, True), (5.5, False), (5.5, False)]
+    assert judged_days(spark, [4, 7], clock="2025-01-05T06:00") == [(None, True), (4.0, True)] + [(5.5, False)] * 2
 
 
 def test_only_settled_posts_count_and_each_at_every_age_from_its_first_visit(spark):
@@ -42,7 +42,7 @@ def test_only_settled_posts_count_and_each_at_every_age_from_its_first_visit(spa
 def test_cadence_tells_clockwork_from_bursts(spark):
     written = [("clock", hours, "News") for hours in (0, 24, 48)] + [("rare", 0, "News"), ("rare", 1, "Art")]
     written += [("burst", 0, "News"), ("burst", 0.1, "Art"), ("burst", 4, "News")]
-    visits = [visit(n, str(n), created=after(hours), author=by, community=to) for n, (by, hours, to) in enumerate(written)]
+    visits = [visit(n, str(n), created=after(age), author=by, community=to) for n, (by, age, to) in enumerate(written)]
     rhythms = cadence.cadence(latest_posts(frame(spark, "post_archive", visits)))
     assert_same_rows(tuples(rhythms), [("clock", 3, 24.0, -1.0, 0, 1), ("burst", 3, 2.0, -0.1 / 3.9, 1, 2)])
 
@@ -57,7 +57,8 @@ def test_a_takedown_counts_by_its_first_notice(spark):
     seen = [("back", 2, "[removed]"), ("back", 9, "text"), ("both", 4, "[deleted]"), ("both", 8, "[removed]")]
     seen += [("kept", 1, "text"), ("link", 1, None)]
     visits = [visit(number, name, after(hours), selftext=text) for number, (name, hours, text) in enumerate(seen)]
-    assert tuples(takedowns.takedowns(frame(spark, "post_archive", visits))) == [("news", "2024-11", 4, 1, 1, 1, 0.5, 3.0)]
+    rates = takedowns.takedowns(frame(spark, "post_archive", visits))
+    assert tuples(rates) == [("news", "2024-11", 4, 1, 1, 1, 0.5, 3.0)]
 
 
 def test_a_fetch_is_idle_unless_it_sees_a_post_first(spark):

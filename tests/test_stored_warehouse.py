@@ -66,8 +66,9 @@ def test_published_names_follow_finished_builds_in_other_sessions(spark, warehou
     views.publish(warehouse, "followed")
     assert scores("posts_clean") == [(1,)]
     take_in(later_job, envelope("second", listing(post("a", score=2)), "2025-01-20"))
-    assert scores("posts_clean") == [(2,)] and tuples(reader.table("followed.fct_daily_activity"), "total_score") == [(2,)]
-    later_job.bronze.append(frame(spark, "posts_raw", [envelope("faulty", listing(post("b", score=3), post("c", score="x")))]))
+    assert scores("posts_clean") == tuples(reader.table("followed.fct_daily_activity"), "total_score") == [(2,)]
+    faulty = envelope("faulty", listing(post("b", score=3), post("c", score="x")))
+    later_job.bronze.append(frame(spark, "posts_raw", [faulty]))
     with pytest.raises(GateFailed):
         daily.run_daily(later_job, layers=["silver"], on_fault=OnFault.FAIL)
     maintain(later_job.posts_clean)
@@ -84,10 +85,12 @@ def test_the_published_view_stages_as_the_jobs_do_with_one_parse(spark, warehous
 
 
 def test_new_columns_come_from_the_winning_element_and_stay_filled(spark, warehouse, monkeypatch):
-    columns = [*evolution.PRESENTATION_COLUMNS, PayloadColumn("ratio", "ratio", "double"), PayloadColumn("locked", "locked", "boolean")]
-    full = {"flair": "", "tags": ["x", "y"], "preview": {"images": [{"url": "u"}]}, "edited": 1e3, "ratio": 0.5, "locked": True}
+    further = PayloadColumn("ratio", "ratio", "double"), PayloadColumn("locked", "locked", "boolean")
+    columns = evolution.PRESENTATION_COLUMNS + further
+    full = {"flair": "", "tags": ["x", "y"], "preview": {"images": [{"url": "u"}]}}
+    full |= {"edited": 1e3, "ratio": 0.5, "locked": True}
     wrong = {"flair": 5, "tags": "x", "preview": [], "edited": "1000", "ratio": "0.5", "locked": "true"}
-    newer = listing(post("a", score="x", flair="uncastable"), post("a", **full), post("a", flair="repeat"), post("b", **wrong))
+    newer = listing(post("a", score="x", flair="lost"), post("a", **full), post("a", flair="again"), post("b", **wrong))
     take_in(warehouse, envelope("older", listing(post("b", flair="old")), "2025-01-18"), envelope("newer", newer))
     backfill.merge_archive(warehouse, frame(spark, "post_archive", [visit(1, "c")]))
     before = tuples(warehouse.posts_clean.read())

@@ -130,7 +130,7 @@ def test_a_late_envelope_joins_two_stretches(warehouse):
 
 def test_a_batch_touches_only_the_stretches_near_it(warehouse):
     job, table = monitoring.FRESH_STRETCHES, monitoring.stretches_table(warehouse)
-    history = [envelope(f"{name}{day}", None, f"2025-01-{day}", name) for name in ("Art", "News") for day in (10, 14, 18)]
+    history = [envelope(f"{to}{day}", None, f"2025-01-{day}", to) for to in ("Art", "News") for day in (10, 14, 18)]
     deliver(job, warehouse, "posts_raw", 0, *history)
     deliver(job, warehouse, "posts_raw", 1, envelope("late", None, "2025-01-15"))
     assert sorted(tuples(table.changes_since(1), "sign", "community", "envelopes")) == [(-1, "news", 1), (1, "news", 2)]

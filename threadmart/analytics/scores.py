@@ -90,14 +90,15 @@ def _scores_on_the_way(visits: DataFrame, annotate: Annotate) -> DataFrame:
         times.micros_between("final_created_ts", end) / times.micros(timedelta(hours=1))
         for end in ("ingested_at", "next_ingested_at", "final_ingested_at")
     )
-    covered = F.filter(F.lit(list(SETTLING_AGES)).cast("array<long>"), lambda hours: (age <= hours) & (hours < next_age))
+    ages = F.lit(list(SETTLING_AGES)).cast("array<long>")
+    covered = F.filter(ages, lambda hours: (age <= hours) & (hours < next_age))
     return seen.where(final_age > max(SETTLING_AGES)).withColumn("age_hours", F.explode(covered))
 
 
 def settling(visits: DataFrame) -> DataFrame:
     """Per community and age, the score that posts were last known to have by then, against their last one seen.
 
-    Only posts that were followed beyond the last age count as settled. Each counts at every age from its first visit on.
+    Only posts that were followed beyond the last age are settled. Each counts at every age from its first visit on.
     """
     visits = scored(identified(visits)).select("post_id", *VISIT_ORDER, "community", "created_ts", "score")
     steps = OrderedGroups.of(visits, "post_id").apply(_scores_on_the_way)

@@ -11,7 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from threadmart import schemas
 from threadmart.models.payload_columns import PayloadColumn
-from threadmart.plans import backfill, daily, evolution, incremental, loading, maintenance, refresh, reports, testing, views
+from threadmart.plans import (
+    backfill,
+    daily,
+    evolution,
+    incremental,
+    loading,
+    maintenance,
+    refresh,
+    reports,
+    testing,
+    views,
+)
 from threadmart.plans.builds import OnFault
 from threadmart.plans.journal import GateFailed, read_journals
 from threadmart.quality.suites import LAYER_CHECKS, Check, parse_checks
@@ -45,8 +56,8 @@ def _adopt(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 def _daily(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Load landed responses, then build and test silver and gold behind gates."""
-    options = {name: getattr(args, name) for name in ("clock", "layers", "run_id", "on_fault", "stop_after", "incremental")}
-    daily.run_daily(warehouse, args.responses, declared=args.tests, **options)
+    options = ("clock", "layers", "run_id", "on_fault", "stop_after", "incremental")
+    daily.run_daily(warehouse, args.responses, declared=args.tests, **{name: getattr(args, name) for name in options})
 
 
 def _load_files(warehouse: Warehouse, args: argparse.Namespace) -> None:
@@ -205,7 +216,8 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--watchlist", required=True, help="Parquet files of the communities and their topics")
     report.add_argument("--only", nargs="+", choices=reports.REPORTS, default=tuple(reports.REPORTS))
     command("publish", _publish).add_argument("database")
-    command("add-columns", _add_columns).add_argument("columns", nargs="+", type=_payload_column, metavar="NAME:PATH:TYPE")
+    widening = command("add-columns", _add_columns)
+    widening.add_argument("columns", nargs="+", type=_payload_column, metavar="NAME:PATH:TYPE")
     upkeep = command("maintain", _maintain)
     upkeep.add_argument("--models", nargs="+", help="by default silver and all of gold")
     upkeep.add_argument("--keep-versions", type=int, default=1)

@@ -49,7 +49,8 @@ def parse_object(text: str, fields: str) -> str:
     """
     sealed = f"""concat('{{"both":[', {text}, ',{{"{_SEAL}":', xxhash64({text}), '}}]}}')"""
     layout = f"both array<struct<{fields}, {_SEAL}: bigint>>, misfit string"
-    options = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'misfit')"
+    strictness = "'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'"
+    options = f"map({strictness}, 'columnNameOfCorruptRecord', 'misfit')"
     fits = f"sealed.misfit IS NULL AND get(sealed.both, 1).{_SEAL} = xxhash64({text})"
     return let("sealed", f"from_json({sealed}, '{layout}', {options})", f"if({fits}, sealed.both[0], NULL)")
 
@@ -58,7 +59,8 @@ def may_be_reprinted(text: str) -> str:
     """Whether text from ``parse_object`` could have been an object, an array or a number with another spelling."""
     is_closed = f"(endswith({text}, '}}') OR endswith({text}, ']'))"
     container = f"{is_closed} AND left({text}, {len('[false')}) RLIKE {literal(_CONTAINER_START)}"
-    number = f"octet_length({text}) <= {_LONGEST_REPRINT} AND {text} < ':' AND {text} RLIKE {literal(_REPRINTED_NUMBER)}"
+    could_be_number = f"octet_length({text}) <= {_LONGEST_REPRINT} AND {text} < ':'"
+    number = f"{could_be_number} AND {text} RLIKE {literal(_REPRINTED_NUMBER)}"
     return f"({container} OR {number})"
 
 

@@ -84,7 +84,8 @@ def _regular_posts(texts: Sequence[str]) -> str:
     strings = {name: f"child.data.{TEXT_KEYS[name]}" for name in texts}
     doubts = ["child.data.created_utc % 1 != 0", f"child.data.created_utc NOT {_IN_EPOCH_RANGE}"]
     doubts += map(json_sql.may_be_reprinted, strings.values())
-    doubtful = f"exists(children, child -> {' OR '.join(doubts)}) OR {json_sql.may_be_rounded('raw_response', 'created_utc')}"
+    rounded = json_sql.may_be_rounded("raw_response", "created_utc")
+    doubtful = f"exists(children, child -> {' OR '.join(doubts)}) OR {rounded}"
     return json_sql.let(
         "children",
         json_sql.parse_object("raw_response", f"data: struct<children: array<{child}>>") + CHILDREN,

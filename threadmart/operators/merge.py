@@ -49,7 +49,8 @@ class Batch:
         partitions = {partition for (partition,) in found["partitions"]} if "partitions" in found else None
         key_range = F.lit(True)
         if "least" in found:
-            key_range = key.between(found["least"], found["greatest"]) | (key.isNull() & (found["named"] < found["count"]))
+            has_null = found["named"] < found["count"]
+            key_range = key.between(found["least"], found["greatest"]) | (key.isNull() & has_null)
         return cls(kept, keys, found["count"], partitions, key_range)
 
     def stored_in(self, table: Table) -> DataFrame:
@@ -147,7 +148,8 @@ def unseen(batch: Batch, table: Table) -> DataFrame:
     """The batch's rows whose key ``table`` lacks."""
     if not table.exists():
         return batch.rows
-    return lookup(batch.rows, batch.likely_in(table).select(*batch.keys).distinct(), batch.keys, "anti", match_nulls=True)
+    known = batch.likely_in(table).select(*batch.keys).distinct()
+    return lookup(batch.rows, known, batch.keys, "anti", match_nulls=True)
 
 
 def append_unseen(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
@@ -164,7 +166,9 @@ def append_unseen(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
             table.compact(MOST_WRITES)
 
 
-def follow(source: Table, target: Table, rebuild: Callable[[DataFrame], DataFrame], apply: Callable[[DataFrame, Marks], None]) -> None:
+def follow(
+    source: Table, target: Table, rebuild: Callable[[DataFrame], DataFrame], apply: Callable[[DataFrame, Marks], None]
+) -> None:
     """Bring ``target`` up to date with ``source``: ``apply`` its signed changes, or else ``rebuild`` from its rows.
 
     ``apply`` must commit the marks that it is given. They hold the source's version, so a call that is missed or cut

@@ -47,9 +47,10 @@ def add_columns(warehouse: Warehouse, columns: Sequence[PayloadColumn]) -> None:
     stored, element = table.read(), ["run_id", "post_id"]
     # Most envelopes are superseded by now, and are never parsed.
     envelopes = likely_matches(warehouse.bronze.read(), stored, ["run_id"])
-    sightings = staging.castable(staging.sightings(envelopes, staging.ID_ONLY, new)).select(*element, "child_index", *names)
+    sightings = staging.castable(staging.sightings(envelopes, staging.ID_ONLY, new))
+    firsts = first_per_key(sightings, element, ["child_index"]).select(*element, *names)
     with scratch_space() as scratch:
-        values = scratch.keep(first_per_key(sightings, element, ["child_index"]).drop("child_index").dropna("all", subset=names))
+        values = scratch.keep(firsts.dropna("all", subset=names))
         widened = lookup(stored, values, element, "left", match_nulls=True)
         table.replace(widened, table.snapshot().marks)
 

@@ -76,7 +76,8 @@ def load_responses(warehouse: Warehouse, responses: DataFrame, marks: Marks | No
         staged = scratch.folder(warehouse.spark).path
         # The payloads are written as strings here, so that they reach bronze byte for byte.
         listings.envelopes(chosen).write.options(ignoreNullFields=False, **ISO_TIMESTAMPS).json(staged)
-        return _append(warehouse, read_envelope_files(warehouse.spark, staged, STORED_BRONZE), counted["batches"], marks)
+        envelopes = read_envelope_files(warehouse.spark, staged, STORED_BRONZE)
+        return _append(warehouse, envelopes, counted["batches"], marks)
 
 
 def land_batches(responses: DataFrame, landing: str) -> None:
@@ -157,7 +158,8 @@ def _update_envelope_ids(warehouse: Warehouse) -> None:
 
 def _insert_new_envelopes(warehouse: Warehouse, checked: DataFrame) -> None:
     _quarantine_broken(warehouse, checked)
-    first_lines = first_per_key(checked.where(F.col("state") == VALID).select("run_id", *LINE_KEY), ["run_id"], LINE_KEY)
+    valid = checked.where(F.col("state") == VALID).select("run_id", *LINE_KEY)
+    first_lines = first_per_key(valid, ["run_id"], LINE_KEY)
     if warehouse.bronze.exists():
         _update_envelope_ids(warehouse)
     with scratch_space() as scratch:

@@ -29,7 +29,7 @@ def storage_used(table: Table) -> DataFrame:
 
 
 def silver_compact_and_expire(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What readers get from silver and what storage holds for it: after four merges, and after each of two maintenances."""
+    """What readers get from silver and what storage holds: after four merges, and after each of two maintenances."""
     table = merged_out_of_order(spark, data_dir, LATE_WEEK_START, INCREMENT_START)
 
     def look(moment: str) -> DataFrame:

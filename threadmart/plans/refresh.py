@@ -53,7 +53,9 @@ def _model_line(model: str, layer: str, row_count: int, results: list[Row]) -> d
     }
 
 
-def full_refresh(warehouse: Warehouse, on_fault: OnFault = OnFault.DROP, declared: Sequence[Check] = ()) -> RefreshReport:
+def full_refresh(
+    warehouse: Warehouse, on_fault: OnFault = OnFault.DROP, declared: Sequence[Check] = ()
+) -> RefreshReport:
     """Unlike the daily run this has no gates: a failed test is reported, but its tables stay published."""
     spark, staged = warehouse.spark, Observation()
     staging.publish_view(warehouse.bronze.read())

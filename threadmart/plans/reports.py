@@ -15,6 +15,7 @@ from threadmart.storage.table import Table
 from threadmart.storage.warehouse import Warehouse
 
 _FACT, WATCHLIST = "fct_daily_activity", "watchlist"
+_TOTALS = schema(report=TEXT, column_name=TEXT, row_count=WHOLE, filled_rows=WHOLE, abs_total=REAL)
 
 # Each report's function, and the tables that it takes.
 REPORTS: dict[str, tuple[Callable[..., DataFrame], tuple[str, ...]]] = {
@@ -65,7 +66,7 @@ def stored_warehouse_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Do the daily run, write all reports from what it stored, and sum each one up. No rows if bronze is stale."""
     warehouse = run_on_folder(spark, data_dir)
     if not warehouse.fct_daily_activity.exists():
-        return local_rows(spark, [], schema(report=TEXT, column_name=TEXT, row_count=WHOLE, filled_rows=WHOLE, abs_total=REAL))
+        return local_rows(spark, [], _TOTALS)
     write_reports(warehouse, read_watchlist(spark, data_dir))
     totals = {name: column_totals(report_table(warehouse, name).read()) for name in REPORTS}
     return reduce(DataFrame.union, [rows.select(F.lit(name).alias("report"), "*") for name, rows in totals.items()])

@@ -24,7 +24,9 @@ class StaleBronze(GateFailed):
 
 def load_stage(warehouse: Warehouse, responses: DataFrame | str) -> int:
     """Load responses, or a landing folder of them, and count the new envelopes."""
-    return load_landing(warehouse, responses) if isinstance(responses, str) else load_responses(warehouse, responses).rows_loaded
+    if isinstance(responses, str):
+        return load_landing(warehouse, responses)
+    return load_responses(warehouse, responses).rows_loaded
 
 
 def freshness_gate(warehouse: Warehouse, clock: datetime | None = None) -> int:

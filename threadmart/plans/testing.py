@@ -15,7 +15,9 @@ from threadmart.session import concurrently, local_rows
 from threadmart.sources.inputs import read_posts_raw
 from threadmart.storage.warehouse import Warehouse
 
-RESULT = schema(model=TEXT, test_name=TEXT, column_name=TEXT, origin=TEXT, rows_tested=WHOLE, failures=WHOLE, passed=FLAG)
+RESULT = schema(
+    model=TEXT, test_name=TEXT, column_name=TEXT, origin=TEXT, rows_tested=WHOLE, failures=WHOLE, passed=FLAG
+)
 
 # What analysts tend to take for granted, although the standard tests do not promise it.
 ANALYST_CHECKS = (
@@ -49,7 +51,7 @@ def check_layers(
 
 
 def stored_layer_tests(spark: SparkSession, data_dir: str, since: datetime = INCREMENT_START) -> DataFrame:
-    """All test results for a warehouse whose refresh from the bronze ingested ``since`` has not reached the dimensions."""
+    """All test results for a warehouse in which the bronze ingested ``since`` has not reached the dimensions."""
     bronze, warehouse = read_posts_raw(spark, data_dir), Warehouse.temporary(spark)
     merge_bronze(warehouse, bronze.where(ingested_before(since)))
     concurrently(spark, [partial(build_gold_model, warehouse, model) for model in ("dim_date", "dim_community")])

@@ -70,9 +70,8 @@ def envelope_fields(bronze: DataFrame) -> DataFrame:
 def field_profile(bronze: DataFrame) -> DataFrame:
     """Occurrences and first and last day of every key and JSON type that posts have, discovered from the data."""
     kinds = envelope_fields(spread(bronze)).groupBy("field", "json_type")
-    profile = materialize(
-        kinds.agg(F.sum("occurrences").alias("occurrences"), F.min("day").alias("first_day"), F.max("day").alias("last_day"))
-    )
+    days = F.min("day").alias("first_day"), F.max("day").alias("last_day")
+    profile = materialize(kinds.agg(F.sum("occurrences").alias("occurrences"), *days))
     posts = profile.where(F.col("field").isNull()).select("occurrences").scalar()
     return profile.where(F.col("field").isNotNull()).select(
         "field", "json_type", "occurrences", (F.col("occurrences") / posts).alias("share"), "first_day", "last_day"

@@ -25,7 +25,8 @@ class Check:
 
     def __post_init__(self) -> None:
         fitting_columns = len(self.columns) == 1 or (self.test_name == "unique_combination" and self.columns)
-        if self.test_name not in TEST_NAMES or not fitting_columns or (self.test_name == "relationships") != bool(self.parent):
+        fitting_parent = (self.test_name == "relationships") == bool(self.parent)
+        if not (self.test_name in TEST_NAMES and fitting_columns and fitting_parent):
             raise ValueError(f"{self} is not a test")
 
     @property
@@ -59,7 +60,8 @@ LAYER_CHECKS = {"silver": SILVER_CHECKS, "gold": GOLD_CHECKS}
 
 def parse_checks(declaration: str) -> tuple[Check, ...]:
     """Tests from a JSON list of objects with ``model``, ``test``, ``columns`` and, for relationships, ``parent``."""
-    return tuple(Check(each["model"], each["test"], tuple(each["columns"]), each.get("parent")) for each in json.loads(declaration))
+    listed = json.loads(declaration)
+    return tuple(Check(each["model"], each["test"], tuple(each["columns"]), each.get("parent")) for each in listed)
 
 
 def checks_of(layer: str, declared: Sequence[Check] = ()) -> tuple[Check, ...]:

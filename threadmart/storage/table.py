@@ -242,14 +242,15 @@ class Table:
             raise ValueError(f"{self.folder.path} holds adopted files or has other keys, so it cannot be revised")
         columns = StructType.fromJson(base.schema).add(REVISION, "long")
         added = added.withColumn(REVISION, F.lit(base.version + 1))
-        writes = [partial(self._write, _fitted(rows, columns), role) for rows, role in ((added, "write"), (retired, _RETIRED))]
+        roles = {"write": added, _RETIRED: retired}
+        writes = [partial(self._write, _fitted(rows, columns), role) for role, rows in roles.items()]
         (new, gain), (gone, loss) = concurrently(self.folder.spark, writes)
         if new or gone or marks:
             revised = replace(base, folders=base.folders + new + gone, gained=new + gone, rows=base.rows + gain - loss)
             self._commit(replace(revised, keys=list(keys)), marks)
 
     def compact(self, most_writes: int = 1, fold: Callable[[DataFrame], DataFrame] | None = None) -> None:
-        """Join the files of each partition that more than ``most_writes`` writes have added to, through ``fold`` if given.
+        """Join the files of each partition that has more than ``most_writes`` writes, through ``fold`` if given.
 
         A table that is compacted again and again as it grows would be rewritten whole each time. So unless a single
         write is asked for, a write that outweighs all later ones is left alone.
@@ -363,7 +364,8 @@ class Table:
             scans.append(live.join(gone, [live[n].eqNullSafe(gone[n]) for n in (*snapshot.keys, REVISION)], "anti"))
         for path in snapshot.adopted:
             derived = [self.partitioning.value()] if self.partitioning else []
-            outside = self.folder.spark.read.load(path, self.file_format, stored := StructType.fromJson(snapshot.schema))
+            stored = StructType.fromJson(snapshot.schema)
+            outside = self.folder.spark.read.load(path, self.file_format, stored)
             scans.append(outside.select(*stored.names, F.lit(None).cast("long").alias(REVISION), *derived))
         return reduce(DataFrame.unionByName, scans)
 
@@ -371,8 +373,9 @@ class Table:
 def _fitted(rows: DataFrame, columns: StructType) -> DataFrame:
     """Exactly these columns with their types; null where ``rows`` lacks one."""
     present = set(rows.columns)
-    values = {column: f"`{column.name}`" if column.name in present else "NULL" for column in columns}
-    return rows.selectExpr(*[f"CAST({value} AS {c.dataType.simpleString()}) AS `{c.name}`" for c, value in values.items()])
+    values = [f"`{name}`" if name in present else "NULL" for name in columns.names]
+    casts = [f"CAST({value} AS {to.dataType.simpleString()}) AS `{to.name}`" for value, to in zip(values, columns)]
+    return rows.selectExpr(*casts)
 
 
 def among(day: Column, partitions: Partitions) -> Column:

@@ -102,13 +102,16 @@ def _extend_stretches(stretches: Table, arrivals: DataFrame, marks: Marks) -> No
     if not stretches.exists():
         stretches.replace(_joined_stretches(days.limit(0), days), marks)
         return
-    since, until = times.shifted(F.min("first_ingested_at"), -FRESH_FOR), times.shifted(F.max("last_ingested_at"), FRESH_FOR)
+    since = times.shifted(F.min("first_ingested_at"), -FRESH_FOR)
+    until = times.shifted(F.max("last_ingested_at"), FRESH_FOR)
     with scratch_space() as scratch:
         days, measured = scratch.keep_measured(days, week=times.week_start(times.utc_day(since)))
         recent = stretches.revisable().where(F.col(stretches.partitioning.name) >= measured["week"])
         reaches = days.groupBy("community").agg(since.alias("since"), until.alias("until"))
-        near = scratch.keep(lookup(recent, reaches, ["community"]).where("last_ingested_at >= since AND first_ingested_at <= until"))
-        revise(stretches, ["community", "first_ingested_at"], near, _joined_stretches(near.select(*days.columns), days), marks)
+        is_near = (F.col("last_ingested_at") >= F.col("since")) & (F.col("first_ingested_at") <= F.col("until"))
+        near = scratch.keep(lookup(recent, reaches, ["community"]).where(is_near))
+        joined = _joined_stretches(near.select(*days.columns), days)
+        revise(stretches, ["community", "first_ingested_at"], near, joined, marks)
 
 
 def _merge_stretches(warehouse: Warehouse, batch: MicroBatch) -> None:

@@ -82,10 +82,11 @@ def run_stream(
 
 
 def _ranges(rows: DataFrame, order: str, count: int) -> list[Column]:
-    """Conditions for ascending ranges of the column ``order``, null first. A sample places the cuts; every row is in one."""
+    """Ascending ranges of the column ``order``, null first. A sample places the cuts; every row is in one range."""
     column, is_instant = F.col(order), rows.schema[order].dataType == INSTANT
     values = rows.select(F.unix_micros(column) if is_instant else column).dropna()
-    sample = sorted(value for (value,) in values.orderBy(F.rand(seed=0)).limit((count - 1) * _SAMPLE_ROWS_PER_DELIVERY).collect())
+    drawn = values.orderBy(F.rand(seed=0)).limit((count - 1) * _SAMPLE_ROWS_PER_DELIVERY)
+    sample = sorted(value for (value,) in drawn.collect())
     cuts = sorted({sample[len(sample) * part // count] for part in range(1, count) if sample})
     cuts = [F.timestamp_micros(F.lit(cut)) if is_instant else F.lit(cut) for cut in cuts]
     starts = [F.lit(True), *[column >= cut for cut in cuts]]
