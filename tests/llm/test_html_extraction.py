@@ -68,6 +68,17 @@ def test_wrappers_do_not_hide_the_article():
     assert lines(f'<body class="sidebar"><form><div class="has-sidebar">{article}</div></form>') == ["Title", FIRST]
 
 
+def test_unmarked_comments_do_not_outweigh_a_titled_article():
+    story = "<article><section><h1>Title</h1><p>A brief story.</section><section><p>End.</section></article>"
+    page = f"<main>{story}<div><article><p>{FIRST}<p>{SECOND}</article><p>{OTHER}</div></main>"
+    assert lines(page) == ["Title", "A brief story.", "End."]
+
+
+def test_a_marked_teaser_does_not_replace_a_titled_story():
+    page = f"<div><h1>Title</h1><div class=post-body><p>{FIRST}<p>{SECOND}</div></div><article><p>{OTHER}</article>"
+    assert lines(page) == ["Title", FIRST, SECOND]
+
+
 def test_references_are_decoded_once_and_white_space_is_joined():
     page = "<article><p> A&amp;lt;B\n\t&eacute;&#x1F41E; <b>bo</b>ld<br>line<br> <br>next<!-- <p>no --></p></article>"
     assert lines(page) == ["A&lt;B é🐞 bold line", "next"]

@@ -32,6 +32,11 @@ class Label(Enum):
     BAD = auto()
 
 
+_VOTES = {Label.GOOD: True, Label.NEAR_GOOD: None, Label.SHORT: None, Label.BAD: False}
+_VOTES_IN_ARTICLE = _VOTES | {Label.NEAR_GOOD: True}
+_WHOLE_PAGE = ("", "html", "body")
+
+
 @dataclass(frozen=True)
 class BlockRules:
     """Lengths are in characters, and densities are shares of a block's words or characters."""
@@ -47,7 +52,7 @@ class BlockRules:
     def main_text(self, html: str) -> str:
         blocks = split_into_blocks(html)
         labels = [self.first_pass(block) for block in blocks]
-        if article := _find_article(blocks, labels):
+        if article := _find_article(blocks):
             inside = slice(article.first, article.beyond)
             blocks = blocks[inside]
             labels = [self._in_article(block, label) for block, label in zip(blocks, labels[inside])]
@@ -94,10 +99,6 @@ def second_pass(blocks: Sequence[Block], labels: Sequence[Label], in_article: bo
     ]
 
 
-_VOTES = {Label.GOOD: True, Label.NEAR_GOOD: None, Label.SHORT: None, Label.BAD: False}
-_VOTES_IN_ARTICLE = _VOTES | {Label.NEAR_GOOD: True}
-
-
 def extract_main_text(
     pages: DataFrame, rules: BlockRules = BlockRules(), html_column: str = "html", text_column: str = "text"
 ) -> DataFrame:
@@ -126,24 +127,23 @@ def _nearest_votes(votes: Sequence[bool | None], edge: bool) -> tuple[list[bool]
     return carried(votes), carried(reversed(votes))[::-1]
 
 
-def _find_article(blocks: Sequence[Block], labels: Sequence[Label]) -> Element | None:
-    """The element that holds the article, if it is marked or has a title, and has a fair part of the page's text.
+def _find_article(blocks: Sequence[Block]) -> Element | None:
+    """The element that holds the article, if the page shows it.
 
-    The mark with the most text of its own is widened to the article element around it, which has the title too.
+    That is the smallest element around the title that has a third of the page's text, or is marked as the content and
+    has any text. If only the whole page would do, it is the marked element with the most text of its own.
     """
-    weights = [0 if _is_furniture(block) else len(block.text) * (1 - block.link_density) for block in blocks]
+    sound = [not _is_furniture(block) for block in blocks]
+    weights = [(1 - block.link_density) * len(block.text) * own for block, own in zip(blocks, sound)]
+    before = [0, *accumulate(weight * (not block.element.heading) for block, weight in zip(blocks, weights))]
+    titles = [block.element for block, own in zip(blocks, sound) if own and block.element.heading == "h1"]
+    around = max(titles, key=lambda title: bool(title.article), default=None)
+    while around and around.tag not in _WHOLE_PAGE:
+        if before[around.beyond] - before[around.first] > (0 if around.article is around else before[-1] / 3):
+            return around.article if around.article and around.article.tag == "article" else around
+        around = around.parent
     marked: Counter[Element] = Counter()
     for block, weight in zip(blocks, weights):
         if block.element.article and weight:
             marked[block.element.article] += weight
-    if marked:
-        article = outer = max(marked, key=marked.get)
-        while article.tag != "article" and (outer := outer.parent.article):
-            article = outer
-        return article
-    before = [0, *accumulate(weight * (not block.element.heading) for block, weight in zip(blocks, weights))]
-    titles = (block for block, label in zip(blocks, labels) if block.element.heading == "h1" and label is Label.SHORT)
-    around = next((block.element for block in titles), None)
-    while around and before[around.beyond] - before[around.first] <= before[-1] / 3:
-        around = around.parent
-    return around if around and around.tag not in ("", "html", "body") else None
+    return max(marked, key=marked.get, default=None)

@@ -15,6 +15,8 @@ from threadmart.llm.arrays import slabs
 _COSINE_SLACK = 1e-9
 _DISTANCE_SLACK = 1e-6
 _VALUES_AT_ONCE = 1 << 20
+_DIAMETER = 2.0
+_RINGS = (0, 0.3, 1)
 
 
 @dataclass(frozen=True)
@@ -79,25 +81,28 @@ class Search:
         self.neighbours = np.zeros((len(ids), count), np.int64)
         self.scores = np.full((len(ids), count), -np.inf)
         self.comparisons = 0
-        everyone = np.arange(len(ids))
-        # Each query first goes to its own leaf, which gives it a radius to prune with on the second visit.
-        self._visit(tree.root, everyone, np.zeros(len(ids)), np.ones(len(ids), bool), first=True)
-        self._visit(tree.root, everyone, np.zeros(len(ids)), np.ones(len(ids), bool), first=False)
-
-    def _visit(
-        self, node: _Node | np.ndarray, queries: np.ndarray, gaps: np.ndarray, home: np.ndarray, first: bool
-    ) -> None:
-        """``gaps`` bound the queries' distances from the node from below; ``home`` marks those that fall into it."""
-        wanted = home if first else (gaps - _DISTANCE_SLACK) * self._relaxation <= _distances(self.scores[queries, -1])
-        queries, gaps, home = queries[wanted], gaps[wanted], home[wanted]
+        # Queries cannot each take their own nearest side first. Instead they sweep the tree in widening rings, so that
+        # the near leaves have shrunk their radius before the far ones are considered.
+        self._outer = np.full(len(ids), -1.0)
+        for ring in _RINGS:
+            self._inner, self._outer = self._outer, np.maximum(self._outer, ring * self._radii(slice(None)))
+            self._visit(tree.root, np.arange(len(ids)), np.zeros(len(ids)))
+
+    def _radii(self, queries: np.ndarray | slice) -> np.ndarray:
+        return np.minimum(_distances(self.scores[queries, -1]) / self._relaxation, _DIAMETER) + _DISTANCE_SLACK
+
+    def _visit(self, node: _Node | np.ndarray, queries: np.ndarray, gaps: np.ndarray) -> None:
+        """``gaps`` bound the queries' distances from the node's points from below."""
+        wanted = gaps <= np.minimum(self._outer[queries], self._radii(queries))
+        queries, gaps = queries[wanted], gaps[wanted]
         if not isinstance(node, _Node):
-            self._scan(node, queries[home == first])
+            self._scan(node, queries[gaps > self._inner[queries]])
         elif len(queries):
-            distances = _distances(self._queries.units(queries) @ node.vantage)
+            # Not a matrix product, whose rounding could put a leaf into two rings or none.
+            distances = _distances((self._queries.units(queries) * node.vantage).sum(axis=1))
             gaps = np.maximum.reduce([gaps, node.nearest - distances, distances - node.farthest])
-            beyond = distances - node.radius
-            self._visit(node.inside, queries, np.maximum(gaps, beyond), home & (beyond < 0), first)
-            self._visit(node.outside, queries, np.maximum(gaps, -beyond), home & (beyond >= 0), first)
+            self._visit(node.inside, queries, np.maximum(gaps, distances - node.radius))
+            self._visit(node.outside, queries, np.maximum(gaps, node.radius - distances))
 
     def _scan(self, leaf: np.ndarray, queries: np.ndarray) -> None:
         points, ids, count = self._tree.points, self._tree.ids, self.scores.shape[1]
