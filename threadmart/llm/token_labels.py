@@ -3,8 +3,8 @@
 Where annotators marked spans, the words in them are toxic. Where only whole documents are labelled,
 the words are inferred: a *cue* is a word or stem that toxic documents use far more often than clean
 ones, beyond what chance gives among so many, and the cues in toxic documents are labelled toxic.
-Every toxic document must offend somewhere, so weaker cues are accepted as well if they explain
-several documents that nothing else does.
+Every toxic document must offend somewhere, so weaker cues are accepted as well if they explain a
+document that nothing else does.
 """
 
 import math
@@ -20,11 +20,10 @@ from threadmart.llm.tasks import text_chunks
 from threadmart.llm.words import Words
 
 STEM_LETTERS = (4, 5, 6, 7, 8)
-# Of the documents that use a cue, at least this share is toxic, were the classes equally large.
+# Of the uses of a cue, at least this share is toxic, were the classes equally large.
 CUE_PURITY = 0.9
-# The least log-likelihood ratio of a weaker cue, and the documents that it has to explain.
-WEAK_EVIDENCE = 4.0
-WEAK_DOCUMENTS = 1.5
+# The least log-likelihood ratio of a weaker cue.
+WEAK_EVIDENCE = 8.0
 
 _FEATURE_SALTS = scramble(np.array(STEM_LETTERS, np.uint64))
 
@@ -103,13 +102,15 @@ class Examples:
         return keys, sequences, np.append(tags[kept], False), np.append(counts, plain + 1)
 
     def _cues(self) -> np.ndarray:
-        """Whether each entry of the vocabulary has a cue among its features."""
-        documents, entries = self._distinct_uses(self.owners, self.entries)
-        exposure = np.bincount(self.toxic[documents], self.novelty[documents], 2) + 1
+        """Whether each entry of the vocabulary has a cue among its features. A word counts once per document."""
+        pairs = np.sort(self.owners.astype(np.int64) << 32 | self.entries)
+        pairs = pairs[np.diff(pairs, prepend=-1) > 0]
+        documents, entries = (pairs >> 32).astype(np.int32), pairs.astype(np.int32)
+        uses = [np.bincount(entries, (self.novelty * (self.toxic == side))[documents]) for side in (False, True)]
         cued, weak = np.zeros(len(self.vocabulary), bool), []
         for keys in self.vocabulary.T:
             features = np.unique(keys, return_inverse=True)[1]
-            evidence = self._evidence(*self._distinct_uses(documents, features[entries]), exposure)[features]
+            evidence = _evidence(np.stack([np.bincount(features, own) for own in uses]))[features]
             cued |= evidence > math.log(self.vocabulary.size + 1)
             weak.append((features, evidence))
         unexplained = self.novelty * self.toxic
@@ -118,22 +119,18 @@ class Examples:
         documents, entries = documents[still_open], entries[still_open]
         for members in _by_evidence(weak, np.unique(entries)):
             users = np.unique(documents[members[entries]])
-            if unexplained[users].sum() >= WEAK_DOCUMENTS:
+            if round(unexplained[users].sum()):
                 cued |= members
                 unexplained[users] = 0
         return cued
 
-    def _distinct_uses(self, documents: np.ndarray, used: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        pairs = np.sort(documents.astype(np.int64) << 32 | used)
-        pairs = pairs[np.diff(pairs, prepend=-1) > 0]
-        return (pairs >> 32).astype(np.int32), pairs.astype(np.int32)
-
-    def _evidence(self, documents: np.ndarray, features: np.ndarray, exposure: np.ndarray) -> np.ndarray:
-        """Each feature's log-likelihood ratio against use regardless of the label, or 0 if it is not pure enough."""
-        uses = np.stack([np.bincount(features, (self.novelty * (self.toxic == side))[documents]) for side in (0, 1)])
-        rates, expected = uses / exposure[:, None], np.outer(exposure / exposure.sum(), uses.sum(axis=0))
-        ratio = (uses * np.log(np.maximum(uses, 1e-12) / expected)).sum(axis=0)
-        return np.where(rates[1] >= CUE_PURITY * rates.sum(axis=0), ratio, 0.0)
+
+def _evidence(uses: np.ndarray) -> np.ndarray:
+    """From their clean and toxic uses, the features' log-likelihood ratios against chance; 0 if they are impure."""
+    exposure = uses.sum(axis=1, keepdims=True) + 1
+    rates, expected = uses / exposure, exposure / exposure.sum() * uses.sum(axis=0)
+    ratios = (uses * np.log(np.maximum(uses, 1e-12) / expected)).sum(axis=0)
+    return np.where(rates[1] >= CUE_PURITY * rates.sum(axis=0), ratios, 0.0)
 
 
 def _by_evidence(kinds: list[tuple[np.ndarray, np.ndarray]], entries: np.ndarray) -> Iterator[np.ndarray]:
