@@ -34,15 +34,31 @@ def numbered(prefix: str, first: int, beyond: int) -> str:
     return " ".join(f"{prefix}_{number}" for number in range(first, beyond))
 
 
-def test_crowds_chains_and_shared_passages_in_tiny_buckets_tiles_and_cells(spark, monkeypatch):
+def test_crowds_chains_and_shared_passages_in_tiny_buckets_and_cells(spark, monkeypatch):
     monkeypatch.setattr(jaccard_join, "CELL_SETS", 16)
+    monkeypatch.setattr(jaccard_join, "ANCHOR_SETS", 2)
     monkeypatch.setattr(chosen_path, "PLANNED_DEPTH", 4)
     crowd = [" ".join(edited(words(1, 150), 1 + seed % 3, seed)) for seed in range(90)]
     chain = [numbered("link", 8 * step, 8 * step + 104) for step in range(20)]
     sharing = [f"{prose(2, 60)} {prose(seed, 40)}" for seed in range(100, 250)]
     texts = crowd + chain + sharing + [crowd[0].upper()] * 30
-    search = ChosenPath(recall=0.9999, bucket_rows=8, tile_rows=32)
-    assert_same_rows(tuples(jaccard_classes(documents(spark, texts), search)), brute_force(dict(enumerate(texts))))
+    search = ChosenPath(recall=0.9999, bucket_rows=8)
+    expected = brute_force(dict(enumerate(texts)))
+    assert_same_rows(tuples(jaccard_classes(documents(spark, texts), search)), expected)
+    kept = drop_near_duplicates(documents(spark, texts), search)
+    assert_same_rows(tuples(kept, "doc_id"), {(class_id,) for _, class_id, *_ in expected})
+
+
+def test_dropping_a_crowd_takes_work_in_proportion_to_its_size(spark, monkeypatch):
+    def counting(self, cells, pairs):
+        verified.append(pairs.count())
+        return verify(self, cells, pairs)
+
+    verified, verify = [], jaccard_join._Join._verified
+    monkeypatch.setattr(jaccard_join._Join, "_verified", counting)
+    monkeypatch.setattr(jaccard_join, "CELL_SETS", 16)
+    crowd = documents(spark, [f"{prose(1, 200)} copy{number}" for number in range(1600)])
+    assert tuples(drop_near_duplicates(crowd), "doc_id") == [(0,)] and verified == [100, 0]
 
 
 def test_pairs_at_the_threshold_reach_the_recall_and_pairs_below_it_never_link(spark):

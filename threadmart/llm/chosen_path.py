@@ -48,13 +48,12 @@ def _tokens(sketches: pa.Array) -> np.ndarray:
 class ChosenPath:
     """A search that finds a pair of similarity ``threshold`` with probability ``recall``, and closer ones more surely.
 
-    A bucket of up to ``bucket_rows`` sets is small. A task compares at most about ``tile_rows`` sets with as many.
+    A bucket of up to ``bucket_rows`` sets is small.
     """
 
     threshold: float = 0.8
     recall: float = 0.99
     bucket_rows: int = 256
-    tile_rows: int = 1024
 
     def __post_init__(self) -> None:
         if not (0 < self.threshold <= 1 and 0 < self.recall < 1):
@@ -81,20 +80,21 @@ class ChosenPath:
         odds = self._agreement_odds[self.least_agreement :]
         return next(runs for runs in count(1) if odds @ (1 - (1 - survives) ** runs) >= self.recall)
 
-    def buckets(self, sets: DataFrame, scratch: Scratch) -> DataFrame:
-        """From (id, sketch), the members (path, rows, id, sketch) of all final buckets of two or more ``rows``."""
+    def buckets(self, sets: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+        """From (id, sketch), the members (path, id, sketch) of the small buckets, and (path, id) of the crowded ones.
+
+        A bucket is crowded if it kept over half of its parent. Its sets are then so alike that splitting would
+        multiply the work, and all count as candidates. The other large buckets halve, which bounds the depth.
+        """
         found, done, depth = [], 0, PLANNED_DEPTH
         while done < (needed := self.runs_for(depth)):
             levels = list(self._run(sets, range(done, needed), scratch))
             found, done, depth = found + levels, needed, max(depth, SPLITS_PER_SHUFFLE * len(levels))
-        return reduce(DataFrame.unionByName, found)
+        members, is_small = reduce(DataFrame.unionByName, found), F.col("rows") <= self.bucket_rows
+        return members.where(is_small).drop("rows"), members.where(~is_small).select("path", "id")
 
     def _run(self, sets: DataFrame, runs: range, scratch: Scratch) -> Iterator[DataFrame]:
-        """The final buckets of several runs, level by level.
-
-        A bucket that kept over half of its parent holds sets so alike that splitting would multiply the
-        work, so it is final too. All others halve, which bounds the depth by a logarithm.
-        """
+        """The final buckets of several runs, level by level. Sets that are alone in a bucket are left out."""
         sets, rows = sets.select("id", "sketch"), F.col("rows")
         splits_again = (rows > self.bucket_rows) & ((F.col("parent_rows") == 0) | (2 * rows <= F.col("parent_rows")))
         members = sets.withColumns({"paths": F.lit(list(runs)).cast("array<long>"), "rows": F.lit(0).cast("long")})
@@ -120,37 +120,13 @@ class ChosenPath:
             paths = scramble(choices ^ tokens[owners, (choices % TOKENS).view(np.int64)])
         return [paths.view(np.int64), members["id"].to_numpy()[owners], members["rows"].to_numpy()[owners]]
 
-    def tiles(self, members: DataFrame, label: str) -> DataFrame:
-        """Rows for ``candidates``, such that any two members of a bucket meet in one of them.
-
-        A bucket too large for one tile is cut into blocks, and each pair of blocks is a tile.
-        """
-        blocks = F.ceil(F.col("rows") / self.tile_rows)
-        own = F.pmod(F.xxhash64("id"), blocks)
-        member = F.struct(F.col(label).alias("label"), "sketch")
-        placed = members.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        sides = placed.groupBy("path", F.least(own, "other"), F.greatest(own, "other")).agg(
-            F.collect_list(F.when(own <= F.col("other"), member)).alias("lower"),
-            F.collect_list(F.when(own > F.col("other"), member)).alias("upper"),
-        )
-        return sides.select(F.concat("lower", "upper").alias("members"), F.size("lower").alias("lower"))
-
-    def candidates(self, tiles: pa.RecordBatch) -> tuple[np.ndarray, Iterator[tuple[np.ndarray, np.ndarray]]]:
-        """Compare the sketches in each tile: the sorted labels, and slabs of similar pairs as places among them."""
-        members, tile = tiles["members"].flatten(), tiles["members"].value_parent_indices().to_numpy()
-        labels, places = np.unique(members.field("label").to_numpy(), return_inverse=True)
-        tokens, row = _tokens(members.field("sketch")), np.arange(len(members))
-        sizes = tiles["members"].value_lengths().to_numpy()
-        ends = np.cumsum(sizes)[tile]
-        middles = ends - (sizes - tiles["lower"].to_numpy())[tile]
-        firsts = np.select([middles == ends, row < middles], [row + 1, middles], ends)
-
-        def pairs() -> Iterator[tuple[np.ndarray, np.ndarray]]:
-            for slab in slabs(ends - firsts, PAIRS_AT_ONCE):
-                left, right = ranges(firsts[slab], ends[slab])
-                left += slab.start
-                equal = (tokens.take(left, axis=0) == tokens.take(right, axis=0)).view(np.uint8)
-                similar = equal.sum(axis=1, dtype=np.uint8) >= self.least_agreement
-                yield places[left[similar]], places[right[similar]]
-
-        return labels, pairs()
+    def candidates(self, buckets: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Compare the ``sketch`` of every two members of each bucket: slabs of similar pairs, as places of members."""
+        tokens, sizes = _tokens(buckets.flatten().field("sketch")), buckets.value_lengths().to_numpy()
+        nexts, ends = np.arange(len(tokens)) + 1, np.repeat(np.cumsum(sizes), sizes)
+        for slab in slabs(ends - nexts, PAIRS_AT_ONCE):
+            left, right = ranges(nexts[slab], ends[slab])
+            left += slab.start
+            equal = (tokens.take(left, axis=0) == tokens.take(right, axis=0)).view(np.uint8)
+            similar = equal.sum(axis=1, dtype=np.uint8) >= self.least_agreement
+            yield left[similar], right[similar]

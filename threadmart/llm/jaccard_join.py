@@ -2,37 +2,40 @@
 
 1. Documents with equal shingle sets are copies; one of them stands for all.
 2. The chosen-path search finds the candidates among these sets.
-3. Each set joins the *cell* of its least candidate, and candidates are reported as pairs of cells.
-   Thousands of near copies thus give a few rows, not millions, and every pair of sets belongs to
-   exactly one pair of cells, however many buckets it met in.
-4. A task takes two cells of bounded size, computes their exact similarities, counts the links, and
-   passes on only enough of them to keep the groups connected.
-
-Only the texts of candidates are shuffled. Counting the links inside a group of different near
-copies takes work in proportion to those links, spread evenly over the tasks.
+3. Each set joins the *group* of its least candidate, groups are cut into *cells* of bounded size, and
+   candidates are reported as pairs of cells. Thousands of near copies thus give a few rows, not
+   millions, and every pair of sets belongs to one pair of cells, however many buckets it met in.
+4. A task takes two cells, computes their exact similarities, counts the links, and passes on only
+   enough of them to keep the classes connected.
+
+Only the texts of candidates are shuffled. Counting the links in a crowd of different near copies takes
+work in proportion to those links, spread evenly over the tasks. Dropping duplicates needs no counts, so
+it first ties a crowd to a few of its sets, and then compares only what is still apart.
 """
 
+from dataclasses import dataclass
 from functools import partial
 from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadmart.llm.chosen_path import ChosenPath, min_hashes
+from threadmart.llm.shingles import shingle_sets, similarities
 from threadmart.llm.tasks import per_batch, per_text
-from threadmart.llm.words import Words
 from threadmart.operators.graphs import connected_components
 from threadmart.operators.joins import lookup
 from threadmart.operators.key_filter import likely_matches
-from threadmart.operators.ranking import first_per_key, without_copies
+from threadmart.operators.ranking import first_per_key, top_per_key, without_copies
+from threadmart.session import full_width
 from threadmart.storage.scratch import materialize, scratch_space
 
 # A cell holds about this many sets or this many shingles, whichever is reached first.
-CELL_SETS = 512
+CELL_SETS = 1024
 CELL_SHINGLES = 1 << 19
-SHINGLES_AT_ONCE = 4096
+ANCHOR_SETS = 32
 
 
 def jaccard_classes(
@@ -53,32 +56,8 @@ def jaccard_classes(
     that does not depend on their order. Rows without an id take no part, other columns are ignored, and no
     rows give no rows.
     """
-    spark = documents.sparkSession
-    texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    texts = texts.where(F.col("id").isNotNull()).withColumn("version", F.xxhash64("text"))
-    summary = per_text(spark, partial(_summaries, shingle_words), "digest binary, size long, sketch binary", "text")
-    summaries = texts.select("id", "version", summary.alias("summary")).select("id", "version", "summary.*")
-    summaries = materialize(first_per_key(summaries, ["id"], ["version"]))
-    sets = materialize(
-        summaries.groupBy("digest")
-        .agg(F.min(F.struct("id", "version", "size", "sketch")).alias("first"), F.count("*").alias("documents"))
-        .select("digest", "documents", "first.*")
-    )
-    links = _links(texts, sets, search, shingle_words)
-    classes = connected_components(links.select(F.col("id").alias("a"), F.col("root").alias("b")))
-    of_sets = (
-        sets.join(links.groupBy("id").agg(F.sum("links").alias("links")), "id", "left")
-        .join(classes.withColumnRenamed("node", "id"), "id", "left")
-        .select(
-            "digest",
-            F.coalesce("component", "id").alias("class_id"),
-            (F.coalesce("links", F.lit(0)) + F.col("documents") - 1).alias("n_links"),
-            (F.col("documents") - 1).alias("n_copies"),
-        )
-    )
-    return lookup(summaries.select("id", "digest"), of_sets, ["digest"]).select(
-        F.col("id").alias(id_column), "class_id", "n_links", "n_copies"
-    )
+    join = _Join(_texts(documents, id_column, text_column), search, shingle_words, counted=True)
+    return join.classes().withColumnRenamed("id", id_column)
 
 
 def drop_near_duplicates(
@@ -92,61 +71,126 @@ def drop_near_duplicates(
 
     Rows without an id cannot be linked, and all stay.
     """
-    classes = jaccard_classes(documents, search, shingle_words, id_column, text_column)
-    followers = classes.where(F.col(id_column) != F.col("class_id")).select(F.col(id_column).alias("id"))
-    identified = documents.dropna(subset=id_column)
-    rows = identified.select(F.col(id_column).cast("long").alias("id"), F.struct("*").alias("row"))
-    leaders = first_per_key(rows.join(followers, "id", "anti"), ["id"], [F.xxhash64(f"row.{text_column}")])
+    rows = _texts(documents, id_column, text_column, F.struct("*").alias("row"))
+    classes = _Join(rows.drop("row"), search, shingle_words, counted=False).classes()
+    followers = classes.where(F.col("id") != F.col("class_id"))
+    leaders = first_per_key(rows.join(followers, "id", "anti"), ["id"], ["version"])
     return leaders.select("row.*").union(documents.where(F.col(id_column).isNull()))
 
 
-def _links(texts: DataFrame, sets: DataFrame, search: ChosenPath, shingle_words: int) -> DataFrame:
-    """Rows (id, links, root) whose ``links`` add up to the documents linked to a set; ``root`` is in its class."""
-    with scratch_space() as scratch:
-        members = search.buckets(sets, scratch)
-        cells = scratch.keep(_cells(scratch.keep(_hubs(members, sets, search))))
-        tiles = search.tiles(lookup(members, cells.select("id", "cell"), ["id"]), "cell")
-        cell_pairs = per_batch(tiles, partial(_label_pairs, search), "first long, second long").distinct()
-        sides = cell_pairs.withColumn("cell", F.explode(F.array_distinct(F.array("first", "second"))))
-        wanted = lookup(without_copies(likely_matches(texts, cells, ["id"]), "id", "version"), cells, ["id", "version"])
-        shingles = per_text(texts.sparkSession, partial(_packed_sets, shingle_words), "binary", "text")
-        filled = lookup(wanted.select("cell", "id", "documents", shingles.alias("shingles")), sides, ["cell"])
-        meetings = filled.groupBy("first", "second").agg(
-            F.collect_list(F.struct("cell", "id", "documents", "shingles")).alias("sets")
-        )
-        return materialize(per_batch(meetings, partial(_verify, search.threshold), "id long, links long, root long"))
+def _texts(documents: DataFrame, id_column: str, text_column: str, *further: Column) -> DataFrame:
+    text = F.col(text_column)
+    return documents.dropna(subset=id_column).select(
+        F.col(id_column).cast("long").alias("id"), text.alias("text"), F.xxhash64(text).alias("version"), *further
+    )
 
 
-def _hubs(members: DataFrame, sets: DataFrame, search: ChosenPath) -> DataFrame:
-    """The sets that have a candidate, each with the least id among itself and its candidates as ``hub``."""
-    nearby = per_batch(search.tiles(members, "id"), partial(_least_candidates, search), "id long, hub long")
-    hubs = nearby.groupBy("id").agg(F.min("hub").alias("hub"))
-    return hubs.join(sets.select("id", "version", "size", "documents"), "id")
+@dataclass(frozen=True)
+class _Join:
+    """The join of ``texts``. Unless links are ``counted``, those inside a known class are not looked for."""
+
+    texts: DataFrame
+    search: ChosenPath
+    shingle_words: int
+    counted: bool
+
+    def classes(self) -> DataFrame:
+        summarize = partial(_summaries, self.shingle_words)
+        summary = per_text(self.texts.sparkSession, summarize, "digest binary, size long, sketch binary", "text")
+        summaries = self.texts.select("id", "version", summary.alias("summary")).select("id", "version", "summary.*")
+        summaries = materialize(first_per_key(summaries, ["id"], ["version"]))
+        sets = materialize(
+            summaries.groupBy("digest")
+            .agg(F.min(F.struct("id", "version", "size", "sketch")).alias("first"), F.count("*").alias("documents"))
+            .select("digest", "documents", "first.*")
+        )
+        links = self._links(sets)
+        classes = connected_components(links.select(F.col("id").alias("a"), F.col("root").alias("b")))
+        of_sets = (
+            sets.join(links.groupBy("id").agg(F.sum("links").alias("links")), "id", "left")
+            .join(classes.withColumnRenamed("node", "id"), "id", "left")
+            .select(
+                "digest",
+                F.coalesce("component", "id").alias("class_id"),
+                (F.coalesce("links", F.lit(0)) + F.col("documents") - 1).alias("n_links"),
+                (F.col("documents") - 1).alias("n_copies"),
+            )
+        )
+        return lookup(summaries.select("id", "digest"), of_sets, ["digest"]).drop("digest")
+
+    def _links(self, sets: DataFrame) -> DataFrame:
+        """Rows (id, links, root) whose ``links`` add up to the documents linked to a set; ``root`` is in its class."""
+        with scratch_space() as scratch:
+            small, crowded = self.search.buckets(sets, scratch)
+            hubs = self._hubs(small, crowded).join(sets.select("id", "version", "size", "documents"), "id")
+            cells = _cells(scratch.keep(hubs.withColumn("root", F.lit(None).cast("long"))))
+            cells, measured = scratch.keep_measured(cells, in_crowds=F.count_if(F.col("parts") > 1))
+            if measured["in_crowds"] and not self.counted:
+                cells = scratch.keep(_cells(scratch.keep(self._anchored(cells))))
+            placed = lookup(small, cells.select("id", "cell", F.coalesce("root", "id").alias("class")), ["id"])
+            nearby = per_batch(_listed(placed), partial(_cell_pairs, self.search), "first long, second long")
+            links = self._verified(cells, nearby.union(_crowded_pairs(crowded, cells)).distinct())
+            return materialize(links.union(cells.dropna(subset="root").select("id", F.lit(0), "root")))
+
+    def _hubs(self, small: DataFrame, crowded: DataFrame) -> DataFrame:
+        """The sets that have a candidate, each with the least id among itself and its candidates as ``hub``."""
+        compared = per_batch(_listed(small), partial(_least_candidates, self.search), "id long, hub long")
+        assumed = lookup(crowded, crowded.groupBy("path").agg(F.min("id").alias("hub")), ["path"])
+        return compared.union(assumed.select("id", "hub")).groupBy("id").agg(F.min("hub").alias("hub"))
+
+    def _anchored(self, cells: DataFrame) -> DataFrame:
+        """Give a ``root`` to the sets of large groups that are linked to one of their group's first few sets."""
+        crowds, anchor_cell = cells.where(F.col("parts") > 1), F.xxhash64("group")
+        anchors = top_per_key(crowds, ["group"], ["id"], ANCHOR_SETS).drop("place").withColumn("cell", anchor_cell)
+        pairs = crowds.select(anchor_cell.alias("first"), F.col("cell").alias("second")).distinct()
+        roots = self._verified(crowds.union(anchors), pairs).groupBy("id").agg(F.min("root").alias("root"))
+        return cells.drop("root", "parts").join(roots, "id", "left")
+
+    def _verified(self, cells: DataFrame, pairs: DataFrame) -> DataFrame:
+        sides = pairs.withColumn("cell", F.explode(F.array_distinct(F.array("first", "second"))))
+        texts = without_copies(likely_matches(self.texts, cells, ["id"]), "id", "version")
+        shingles = per_text(texts.sparkSession, partial(_packed_sets, self.shingle_words), "binary", "text")
+        wanted = lookup(texts, cells, ["id", "version"]).select("cell", "id", "documents", shingles.alias("shingles"))
+        meetings = lookup(wanted, sides, ["cell"]).groupBy("first", "second")
+        filled = meetings.agg(F.collect_list(F.struct(*wanted.columns)).alias("sets"))
+        return per_batch(filled, partial(_verify, self.search.threshold), "id long, links long, root long")
+
+
+def _listed(members: DataFrame) -> DataFrame:
+    """One row for each small bucket."""
+    return members.groupBy("path").agg(F.collect_list(F.struct(*members.drop("path").columns)).alias("members"))
 
 
 def _cells(hubs: DataFrame) -> DataFrame:
+    """Add each set's ``group``, the ``parts`` that it is cut into, and its ``cell``. A known root makes a group."""
+    grouped = hubs.withColumn("group", F.xxhash64(F.coalesce("root", "hub"), F.col("root").isNull()))
     load = F.sum(F.greatest(F.col("size") / CELL_SHINGLES, F.lit(1 / CELL_SETS)))
-    parts = hubs.groupBy("hub").agg(F.ceil(load).alias("parts"))
-    cell = F.xxhash64("hub", F.pmod(F.xxhash64("id"), F.col("parts")))
-    return lookup(hubs, parts, ["hub"]).select("id", "version", "documents", cell.alias("cell"))
+    parts = grouped.groupBy("group").agg(F.ceil(load).alias("parts"))
+    return lookup(grouped, parts, ["group"]).withColumn("cell", F.xxhash64("group", F.pmod(F.xxhash64("id"), "parts")))
+
 
+def _crowded_pairs(crowded: DataFrame, cells: DataFrame) -> DataFrame:
+    """The pairs of cells whose groups share a crowded bucket, but for those inside a group with a root.
 
-def _shingle_sets(width: int, texts: list[str]) -> list[np.ndarray]:
-    words = Words(texts, punctuation=True)
-    grams, blank = words.grams(width), np.zeros(1, np.uint64)
-    sets = []
-    for start, length in zip(words.bounds.tolist(), words.counts.tolist()):
-        ordered = np.sort(grams[start : start + max(1, length - width + 1)]) if length else blank
-        sets.append(ordered[np.append(True, ordered[1:] != ordered[:-1])])
-    return sets
+    A crowd fills the same few groups in all of its buckets, so its cells are paired once.
+    """
+    group = F.struct("group", "parts", "root")
+    present = lookup(crowded, cells.select("id", group.alias("one")), ["id"]).select("path", "one").distinct()
+    met = present.join(present.withColumnRenamed("one", "other"), "path").select("one", "other").distinct()
+    met = met.where("one.group < other.group OR (one.group = other.group AND one.root IS NULL)")
+    for side in ("one", "other"):
+        parts = met.withColumn("part", F.explode(F.sequence(F.lit(0), F.col(f"{side}.parts") - 1)))
+        met = parts.withColumn(side, F.xxhash64(f"{side}.group", "part")).drop("part")
+        met = met.repartition(full_width(cells.sparkSession), "one")
+    return met.select(F.least("one", "other").alias("first"), F.greatest("one", "other").alias("second"))
 
 
 def _packed_sets(width: int, texts: list[str]) -> list[bytes]:
-    return [shingles.tobytes() for shingles in _shingle_sets(width, texts)]
+    return [shingles.tobytes() for shingles in shingle_sets(texts, width)]
 
 
 def _summaries(width: int, texts: list[str]) -> list[tuple[bytes, int, bytes]]:
-    sets = _shingle_sets(width, texts)
+    sets = shingle_sets(texts, width)
     sketches = min_hashes(np.concatenate(sets), np.cumsum([0, *map(len, sets[:-1])]))
     return [
         (blake2b(shingles, digest_size=16).digest(), len(shingles), sketch.tobytes())
@@ -154,20 +198,27 @@ def _summaries(width: int, texts: list[str]) -> list[tuple[bytes, int, bytes]]:
     ]
 
 
-def _least_candidates(search: ChosenPath, tiles: pa.RecordBatch) -> list[np.ndarray]:
-    ids, pairs = search.candidates(tiles)
-    least = np.full(len(ids), len(ids))
-    for left, right in pairs:
-        for side in (left, right):
-            np.minimum.at(least, side, np.minimum(left, right))
-    found = least < len(ids)
-    return [ids[found], ids[least[found]]]
+def _field(buckets: pa.RecordBatch, name: str) -> np.ndarray:
+    return buckets["members"].flatten().field(name).to_numpy()
+
+
+def _least_candidates(search: ChosenPath, buckets: pa.RecordBatch) -> list[np.ndarray]:
+    ids = _field(buckets, "id")
+    hubs, found = ids.copy(), np.zeros(len(ids), bool)
+    for left, right in search.candidates(buckets["members"]):
+        np.minimum.at(hubs, left, ids[right])
+        np.minimum.at(hubs, right, ids[left])
+        found[left] = found[right] = True
+    return [ids[found], hubs[found]]
 
 
-def _label_pairs(search: ChosenPath, tiles: pa.RecordBatch) -> list[np.ndarray]:
-    labels, pairs = search.candidates(tiles)
-    codes = [np.unique(np.minimum(left, right) * len(labels) + np.maximum(left, right)) for left, right in pairs]
-    return [labels[side] for side in np.divmod(np.unique(np.concatenate(codes)), len(labels))]
+def _cell_pairs(search: ChosenPath, buckets: pa.RecordBatch) -> list[np.ndarray]:
+    (cells, places), codes = np.unique(_field(buckets, "cell"), return_inverse=True), []
+    classes = _field(buckets, "class")
+    for left, right in search.candidates(buckets["members"]):
+        lower, upper = np.sort([places[left], places[right]], axis=0)[:, classes[left] != classes[right]]
+        codes.append(np.unique(lower * len(cells) + upper))
+    return [cells[side] for side in np.divmod(np.unique(np.concatenate(codes)), len(cells))]
 
 
 def _verify(threshold: float, meetings: pa.RecordBatch) -> list[np.ndarray]:
@@ -177,35 +228,24 @@ def _verify(threshold: float, meetings: pa.RecordBatch) -> list[np.ndarray]:
 
 def _links_between(threshold: float, first: int, second: int, sets: list[dict]) -> np.ndarray:
     """The columns (id, links, root) for the linked sets of two cells, or of one cell with itself."""
-    sets = sorted(sets, key=lambda member: member["id"])
-    ids, documents, cells = (np.array([member[name] for member in sets]) for name in ("id", "documents", "cell"))
-    shingles = [np.frombuffer(member["shingles"], np.uint64) for member in sets]
-    sizes, shared = np.array([len(elements) for elements in shingles]), _overlaps(shingles)
-    linked = shared / (sizes[:, None] + sizes - shared) >= threshold
-    linked &= (ids[:, None] != ids) if first == second else (cells[:, None] != cells)
-    return np.stack([ids, linked @ documents, ids[_least_reachable(linked)]])[:, linked.any(axis=1)]
-
-
-def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
-    """The sizes of the intersections of different sets, as products of slices of their incidence matrix."""
-    owners = np.repeat(np.arange(len(sets)), [len(elements) for elements in sets])
-    elements = np.concatenate(sets)
-    order = np.argsort(elements)
-    repeats = np.append(False, np.diff(elements[order]) == 0)
-    shared = repeats | np.roll(repeats, -1)
-    owners, columns = owners[order[shared]], np.cumsum(~repeats[shared]) - 1
-    overlaps = np.zeros((len(sets), len(sets)))
-    width = columns[-1] + 1 if len(columns) else 0
-    for start in range(0, width, SHINGLES_AT_ONCE):
-        part = slice(*np.searchsorted(columns, [start, start + SHINGLES_AT_ONCE]))
-        incidence = np.zeros((len(sets), min(SHINGLES_AT_ONCE, width - start)), np.float32)
-        incidence[owners[part], columns[part] - start] = 1
-        overlaps += incidence @ incidence.T
-    return overlaps
-
-
-def _least_reachable(linked: np.ndarray) -> np.ndarray:
-    roots = np.arange(len(linked))
-    while not np.array_equal(nearer := np.where(linked, roots, roots[:, None]).min(axis=1), roots):
-        roots = nearer[nearer]
-    return roots
+    sides = [[member for member in sets if member["cell"] == cell] for cell in (first, second)]
+    if not all(sides):
+        return np.zeros((3, 0), np.int64)
+    ids, documents = ([np.array([member[name] for member in side]) for side in sides] for name in ("id", "documents"))
+    shingles = [[np.frombuffer(member["shingles"], np.uint64) for member in side] for side in sides]
+    linked = similarities(*shingles) >= threshold
+    roots = _least_reachable(linked, *ids)
+    if first == second:
+        columns = np.stack([ids[0], linked @ documents[0] - documents[0], roots[0]])
+    else:
+        columns = np.stack([np.hstack(both) for both in (ids, (linked @ documents[1], documents[0] @ linked), roots)])
+    return columns[:, columns[1] > 0]
+
+
+def _least_reachable(linked: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For the ids on both sides of a matrix of links, the least id that the links lead to."""
+    while True:
+        right = np.minimum(right, np.where(linked, left[:, None], right).min(axis=0))
+        left, before = np.minimum(left, np.where(linked, right, left[:, None]).min(axis=1)), left
+        if np.array_equal(left, before):
+            return left, right
