@@ -1,4 +1,4 @@
-"""The commonest function words of some languages, whose density tells prose from labels and lists."""
+"""The commonest function words of four languages, whose density tells prose from labels and lists."""
 
 STOP_WORDS = {
     "en": "a about after all also an and are as at be been but by can for from had has have he her his i if in into is "
@@ -11,11 +11,6 @@ STOP_WORDS = {
     "par pas plus pour que qui sa se ses son sont sur un une vous à été",
     "es": "a al como con de del el en entre es esta este fue ha la las le lo los más no o para pero por que se si sin "
     "sobre son su sus un una y ya",
-    "it": "a al alla anche che come con da dei del della di e gli ha i il in la le lo ma nel non per più si sono su un "
-    "una è",
-    "pt": "a ao as com como da das de do dos e em foi mais mas na no não o os ou para por que se seu sua um uma é",
-    "nl": "aan als bij dan dat de die door een en er het hij ik in is maar met naar niet om ook op te uit van voor was "
-    "zijn",
 }
 
 ALL_STOP_WORDS = frozenset(word for words in STOP_WORDS.values() for word in words.split())
