@@ -44,8 +44,8 @@ def signed_sums(changes: DataFrame, sign: str = "sign") -> DataFrame:
         changes.select(day, "*").selectExpr(
             *FACT_KEY,
             f"{sign} AS posts_count",
-            f"{sign} * CAST(coalesce(score, 0) AS decimal(19, 0)) AS score_sum",
-            f"{sign} * CAST(coalesce(num_comments, 0) AS decimal(19, 0)) AS comments_sum",
+            f"{sign} * CAST(coalesce(score, 0) AS decimal(38, 0)) AS score_sum",
+            f"{sign} * CAST(coalesce(num_comments, 0) AS decimal(38, 0)) AS comments_sum",
             f"nvl2(score, {sign}, 0) AS posts_with_score",
             f"nvl2(num_comments, {sign}, 0) AS posts_with_comments",
         )

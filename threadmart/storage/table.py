@@ -170,7 +170,7 @@ class Table:
         now, gained = self.snapshot(), self._gained_since(version)
         if gained is None:
             return None
-        adopted = [path for path in gained if path in now.adopted + now.absorbed]
+        adopted = [path for path in gained if path in now.adopted]
         settled, revised, retired = _by_role([folder for folder in gained if folder not in adopted])
         added = self._scan(replace(now, folders=settled + revised, adopted=adopted)).withColumn("sign", F.lit(1))
         if retired:
@@ -299,9 +299,9 @@ class Table:
             return now.folders + now.adopted
         gains = {number: self.snapshot(number).gained for number in range(version + 1, now.version + 1)}
         expired = {folder for number, gained in gains.items() if number < now.oldest for folder in gained}
-        if expired - {*self.snapshot(now.oldest).folders, *now.adopted}:
-            return None
-        return [folder for gained in gains.values() for folder in gained]
+        needed = [folder for gained in gains.values() for folder in gained]
+        gone = expired - {*self.snapshot(now.oldest).folders, *now.adopted} | set(now.absorbed)
+        return needed if gone.isdisjoint(needed) else None
 
     def _lighter(self, folders: list[str], most_spared: int) -> list[str]:
         """A partition's writes without the leading heavy ones. Retired rows may lie in any, so then none is spared."""
