@@ -10,6 +10,7 @@ document that nothing else does.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,7 @@ from threadmart.llm.tasks import text_chunks
 from threadmart.llm.words import Words
 
 STEM_LETTERS = (4, 5, 6, 7, 8)
+PHRASE_WORDS = 4
 # Of the uses of a cue, at least this share is toxic, were the classes equally large.
 CUE_PURITY = 0.9
 # The least log-likelihood ratio of a weaker cue.
@@ -28,6 +30,11 @@ WEAK_EVIDENCE = 8.0
 _FEATURE_SALTS = scramble(np.array(STEM_LETTERS, np.uint64))
 
 
+def chunks_of_words(texts: pa.ChunkedArray) -> Iterator[Words]:
+    """The first chunk is empty, so that even no texts give arrays to join."""
+    return map(Words, chain([[]], text_chunks(texts)))
+
+
 def word_features(words: Words) -> Iterator[np.ndarray]:
     """For each kind of feature, every word's key."""
     yield words.hashes
@@ -53,28 +60,25 @@ class Examples:
     @classmethod
     def of(cls, sample: pa.Table, toxic_share: float, annotated: bool) -> "Examples":
         """From rows of (text, toxic, spans), drawn from labelled documents of which ``toxic_share`` are toxic."""
-        counts, phrases, entries, vocabularies, marked = [], [], [], [], []
-        spans = iter(sample["spans"].to_pylist())
-        for words in map(Words, [[], *text_chunks(sample["text"])]):
+        novelty, spans = _novelty(sample["text"]), iter(sample["spans"].to_pylist())
+        counts, entries, vocabularies, marked = [], [], [], []
+        for words in chunks_of_words(sample["text"]):
             _, firsts, local = np.unique(words.hashes, return_index=True, return_inverse=True)
-            entries.append((local + sum(map(len, vocabularies))).astype(np.int32))
-            vocabularies.append(np.stack([keys[firsts] for keys in word_features(words)], axis=1))
-            counts.append(words.counts)
-            phrases.append(words.grams(4).astype(np.uint32))
+            entries.append((local + sum(len(hashes) for hashes, *_ in vocabularies)).astype(np.int32))
+            vocabularies.append([keys[firsts] for keys in word_features(words)])
+            counts += words.counts.tolist()
             marked.append(words.touched_by([next(spans) or [] for _ in words.counts]))
-        vocabulary, counts = np.concatenate(vocabularies), np.concatenate(counts)
-        _, firsts, merged = np.unique(vocabulary[:, 0], return_index=True, return_inverse=True)
-        owners = np.repeat(np.arange(len(counts), dtype=np.int32), counts)
+        kinds = list(zip(*vocabularies))
+        _, firsts, merged = np.unique(np.concatenate(kinds[0]), return_index=True, return_inverse=True)
         toxic = np.array(sample["toxic"].to_pylist(), bool)
-        novelty = _novelty(np.concatenate(phrases), owners, counts)
         drawn_share = toxic.sum() / max(len(toxic), 1)
         class_weights = np.where(toxic, toxic_share, 1 - toxic_share) / np.where(toxic, drawn_share, 1 - drawn_share)
         return cls(
             toxic=toxic,
             weights=novelty * class_weights,
-            owners=owners,
+            owners=np.repeat(np.arange(len(counts), dtype=np.int32), counts),
             entries=merged.astype(np.int32)[np.concatenate(entries)],
-            vocabulary=vocabulary[firsts],
+            vocabulary=np.stack([np.concatenate(parts)[firsts] for parts in kinds], axis=1),
             marked=np.concatenate(marked) if annotated else None,
             novelty=novelty,
         )
@@ -143,9 +147,14 @@ def _by_evidence(kinds: list[tuple[np.ndarray, np.ndarray]], entries: np.ndarray
     return (kinds[kind][0] == feature for _, kind, feature in sorted(cues, reverse=True))
 
 
-def _novelty(phrases: np.ndarray, owners: np.ndarray, counts: np.ndarray) -> np.ndarray:
+def _novelty(texts: pa.ChunkedArray) -> np.ndarray:
     """About 1 / n for each of n near copies, which together are one piece of evidence."""
-    ordered = np.sort(phrases)
-    repeated, extra = np.unique(ordered[1:][ordered[1:] == ordered[:-1]], return_counts=True)
-    places, numbers = KeyIndex(repeated.astype(np.uint64) << 32).find(phrases.astype(np.uint64) << 32)
-    return np.exp(-np.bincount(owners[places], np.log1p(extra)[numbers], len(counts)) / np.maximum(counts, 1))
+    ordered = np.concatenate([words.grams(PHRASE_WORDS) for words in chunks_of_words(texts)])
+    ordered.sort()
+    repeated, repeats = np.unique(ordered[1:][ordered[1:] == ordered[:-1]], return_counts=True)
+    index, staleness = KeyIndex(repeated), []
+    for words in chunks_of_words(texts):
+        places, phrases = index.find(words.grams(PHRASE_WORDS))
+        totals = np.bincount(words.owners[places], np.log1p(repeats[phrases]), len(words.counts))
+        staleness.append(totals / np.maximum(words.counts, 1))
+    return np.exp(-np.concatenate(staleness))

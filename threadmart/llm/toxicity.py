@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from threadmart.llm.arrays import KeyIndex
 from threadmart.llm.crf import Crf, Sequences, minimize
-from threadmart.llm.tasks import per_text, text_bytes, text_chunks
-from threadmart.llm.token_labels import Examples, word_features
+from threadmart.llm.tasks import per_text, text_bytes
+from threadmart.llm.token_labels import Examples, chunks_of_words, word_features
 from threadmart.llm.words import Words
 from threadmart.storage.scratch import scratch_space
 
@@ -84,7 +84,7 @@ def fit_toxicity(
     examples = Examples.of(table, total["toxic"] / max(total["all"], 1), bool(spans_column))
     keys, sequences, tags, counts = examples.training_set()
     features, crf = KeyIndex(keys), Crf.fit(sequences, tags, counts, len(keys), RIDGE)
-    chunks = map(Words, [[], *text_chunks(table["text"])])
+    chunks = chunks_of_words(table["text"])
     evidence = np.concatenate([_evidence(words, _marginals(features, crf, words)) for words in chunks])
     return ToxicityModel(features, crf, _fit_curve(evidence, examples.toxic, examples.weights))
 
