@@ -4,8 +4,8 @@ For every length of item, a window of that many words starts at every word of a
 hashed by ``cgk`` and looked up among the hashed items, and each hit is verified by its exact edit distance.
 
 Two steps keep this affordable and lose nothing. A window within k edits of an item has all but 2k of its
-word pairs from that item, so windows with fewer known pairs need no embedding. And an item too long for
-one window is cut into pieces, of which at least one has no more than its share of the edits.
+word pairs from that item, and all but k of the item's different words; other windows need no embedding.
+And an item too long for one window is cut into pieces, of which one has at most its share of the edits.
 
 The index is broadcast, in blocks of bounded size, so documents are never shuffled.
 """
@@ -103,7 +103,9 @@ class _Pieces:
     def __init__(self, words: Words, starts: np.ndarray, width: int, search: LeakSearch) -> None:
         self.width, self._starts, self._edits = width, starts, search.edits(width)
         self._repetitions = range(repetitions_for(width, self._edits, search.recall))
-        self._index = KeyIndex(np.concatenate([keys for _, keys in self._keys(words, starts)]))
+        pieces = [windows for _, windows in self._windows(words, starts)]
+        self._index = KeyIndex(np.concatenate([window_keys(some, self._repetitions).ravel() for some in pieces]))
+        self._least_variety = min(_variety(some).min() for some in pieces) - self._edits
 
     def hits(self, words: Words, known_pairs: np.ndarray) -> Iterator[tuple[int, int]]:
         """The starts of each window and piece that share a key, given where word pairs of these pieces occur."""
@@ -112,16 +114,23 @@ class _Pieces:
         close = lasts - firsts <= self.width - 2
         if close.any():
             starts = np.unique(ranges(np.maximum(lasts[close] - self.width + 2, 0), firsts[close] + 1)[1])
-            for windows, keys in self._keys(words, starts):
-                asked, found = (places // len(self._repetitions) for places in self._index.find(keys))
-                yield from set(zip(windows[asked].tolist(), self._starts[found].tolist()))
+            for some, windows in self._windows(words, starts):
+                if (varied := _variety(windows) >= self._least_variety).any():
+                    keys = window_keys(windows[varied], self._repetitions).ravel()
+                    asked, found = (places // len(self._repetitions) for places in self._index.find(keys))
+                    yield from set(zip(some[varied][asked].tolist(), self._starts[found].tolist()))
 
-    def _keys(self, words: Words, starts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def _windows(self, words: Words, starts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for done in range(0, len(starts), WINDOWS_AT_ONCE):
             some = starts[done : done + WINDOWS_AT_ONCE]
             places = some[:, None] + np.arange(self.width)
             in_text = places < words.bounds[words.owners[some] + 1, None]
-            yield some, window_keys(words.hashes.take(places, mode="clip") * in_text, self._repetitions).ravel()
+            yield some, words.hashes.take(places, mode="clip") * in_text
+
+
+def _variety(windows: np.ndarray) -> np.ndarray:
+    """The number of different words in each window."""
+    return 1 + np.count_nonzero(np.diff(np.sort(windows, axis=1), axis=1), axis=1)
 
 
 class ItemIndex:
