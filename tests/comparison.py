@@ -7,7 +7,7 @@ import re
 from collections.abc import Iterable, Sequence
 from contextlib import redirect_stdout
 from datetime import datetime, timezone
-from decimal import Decimal
+from fractions import Fraction
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -61,11 +61,11 @@ def run_sql(data_dir: str, sql: str) -> list[dict]:
 
 
 def _comparable(row: dict, columns: Sequence[str]) -> tuple:
-    """JSON text is compared by what it says, not by its spacing. Numbers are compared exactly."""
+    """JSON text is compared by what it says, not by its spacing. Numbers are compared by their exact values."""
 
     def value(name: str):
         is_json = name in ("params", "raw_response") and row[name] is not None
-        return repr(json.loads(row[name], parse_float=Decimal)) if is_json else row[name]
+        return repr(json.loads(row[name], parse_float=Fraction)) if is_json else row[name]
 
     return tuple(map(value, columns))
 

@@ -1,3 +1,3 @@
 """A layered warehouse of forum posts on Spark: raw listings in, a tested star schema out."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
