@@ -47,6 +47,9 @@ def test_a_finished_landing_day_is_opened_again_only_if_it_grows(spark, warehous
     for file in tmp_path.glob("landing/batch_day=2025-01-19/*.parquet"):
         file.write_bytes(bytes(file.stat().st_size))
     assert [land(), land("20250120T180000Z", "20250121T060000Z")] == [0, 2]
+    loose = [response(9, "loose", "News", 200, PAGE)]
+    write_parquet(tmp_path / "landing" / "loose.parquet", "listing_responses", loose)
+    assert [land(), land()] == [1, 0]
 
 
 @pytest.mark.parametrize("load", [loading.load_files, loading.merge_files, loading.merge_files_with_report])

@@ -15,6 +15,7 @@ from tests.comparison import assert_same_rows, physical_plan, tuples
 from threadmart.operators import graphs, key_filter, overlap, quantiles
 from threadmart.operators.joins import AMPLE_SPLITS_PER_CORE, lookup, spread
 from threadmart.operators.ordered import HOT_GROUP_ROWS_SETTING, Along, OrderedGroups
+from threadmart.operators.tally import Tally
 
 
 def test_lookup_matches_nulls_only_when_asked(spark):
@@ -144,3 +145,9 @@ def test_page_rank_reaches_the_fixed_point(spark):
     edges = rows_of(spark, "source long, target long, weight long", [(*ends, n) for ends, n in weights.items()])
     ranks = graphs.page_rank(rows_of(spark, "node long", zip(nodes)), edges)
     assert dict(tuples(ranks)) == pytest.approx(brute_force.page_ranks(nodes, weights), abs=1e-8)
+
+
+def test_a_tally_counts_rows_before_a_shuffle(spark):
+    tally = Tally()
+    tally.counting(spark.range(0, 100, 1, 7), F.col("id") < 30).repartition(2).collect()
+    assert tally.result() == 30

@@ -16,6 +16,7 @@ from threadmart.plans.incremental import run_increment
 from threadmart.plans.journal import GateFailed
 from threadmart.plans.maintenance import maintain, silver_compact_and_expire
 from threadmart.quality.suites import Check
+from threadmart.session import REQUIRED_SETTINGS
 from threadmart.storage.table import Table
 from threadmart.storage.warehouse import Warehouse
 
@@ -77,9 +78,13 @@ def test_published_names_follow_finished_builds_in_other_sessions(spark, warehou
 
 
 def test_the_published_view_stages_as_the_jobs_do_with_one_parse(spark, warehouse):
-    warehouse.bronze.append(frame(spark, "posts_raw", odd_tables()["posts_raw"]))
+    repeated_key = envelope("repeated", '{"data": {"children": [{"data": {"score": 1, "score": "2"}}]}}')
+    warehouse.bronze.append(frame(spark, "posts_raw", [*odd_tables()["posts_raw"], repeated_key]))
     views.publish(warehouse, "staged")
-    view = spark.table("staged.stg_posts")
+    reader = spark.newSession()
+    for name in REQUIRED_SETTINGS:
+        reader.conf.unset(name)
+    view = reader.table("staged.stg_posts")
     assert_same_rows(tuples(view), tuples(staging.stage(warehouse.bronze.read()), *staging.STAGED_COLUMNS))
     assert physical_plan(view).count("from_json(") == 1
 

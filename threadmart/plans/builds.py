@@ -5,12 +5,13 @@ from contextlib import contextmanager
 from enum import Enum
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmart.models import gold, silver, staging
 from threadmart.models.payload_columns import declared_in
 from threadmart.operators.merge import MOST_WRITES, SOURCE_VERSION, append_unseen, follow
+from threadmart.operators.tally import Tally
 from threadmart.quality.suites import GOLD_CHECKS, SILVER_CHECKS, check_stored
 from threadmart.session import concurrently
 from threadmart.sources.inputs import read_posts_raw, warehouse_over
@@ -44,18 +45,18 @@ def staged_posts(
     bronze: DataFrame,
     on_fault: OnFault,
     required: Sequence[str] = silver.REQUIRED_COLUMNS,
-    staged: Observation | None = None,
+    staged: Tally | None = None,
 ) -> Iterator[DataFrame]:
     """The latest sighting of each post in ``bronze``, with silver's columns, for the length of a ``with`` block.
 
     Under QUARANTINE, sightings with a null in a ``required`` column are set aside too. Bronze is
     then still parsed only once, and a sighting is set aside only once however often it is staged.
-    On the way, ``staged`` learns how many ``rows`` the staging view has.
+    On the way, ``staged`` counts the rows of the staging view.
     """
     declared = declared_in(warehouse.posts_clean.schema())
     sightings = staging.tidy(staging.sightings(bronze, declared=declared))
     if staged:
-        sightings = sightings.observe(staged, F.count_if(~staging.is_uncastable()).alias("rows"))
+        sightings = staged.counting(sightings, ~staging.is_uncastable())
     if on_fault is not OnFault.QUARANTINE:
         yield silver.latest_sightings(staging.castable(sightings, strict=on_fault is OnFault.FAIL))
         return
@@ -67,7 +68,7 @@ def staged_posts(
         yield silver.as_stored(judged.where(is_usable))
 
 
-def build_silver(warehouse: Warehouse, on_fault: OnFault = OnFault.DROP, staged: Observation | None = None) -> None:
+def build_silver(warehouse: Warehouse, on_fault: OnFault = OnFault.DROP, staged: Tally | None = None) -> None:
     """Rebuild silver from all of bronze. Backfilled posts came in no envelope, so they are carried over."""
     version, table = warehouse.bronze.version(), warehouse.posts_clean
     backfills = table.mark(BACKFILLS) or 0

@@ -90,15 +90,20 @@ def load_landing(warehouse: Warehouse, landing: str) -> int:
     """Load the Parquet responses at ``landing`` and return the number of new envelopes.
 
     Bronze notes the size of each day's folder with the rows that it gave, and a day is opened again only if it has
-    grown. A folder that is not laid out as by ``land_batches`` counts as one day.
+    grown. Whatever is not laid out as by ``land_batches`` counts as one more day.
     """
     folder, loaded = Folder(warehouse.spark, landing), warehouse.bronze.snapshot().marks
-    days = [folder / name for name in folder.names() if name.startswith(f"{LANDING_DAY}=")] or [folder]
+    entries = {name: folder / name for name in folder.names()}
+    days = [entries.pop(name) for name in list(entries) if name.startswith(f"{LANDING_DAY}=")]
+    rest = [entry.path for entry in entries.values()] if days else [landing]
     sizes = {day.qualified_path(): day.usage()[1] for day in days}
-    unfinished = {path: size for path, size in sizes.items() if loaded.get(path) != size}
+    paths = {day: [day] for day in sizes} | {folder.qualified_path(): rest}
+    sizes[folder.qualified_path()] = sum(Folder(warehouse.spark, path).usage()[1] for path in rest)
+    unfinished = {day: size for day, size in sizes.items() if loaded.get(day, 0) != size and paths[day]}
     if not unfinished:
         return 0
-    responses = warehouse.spark.read.schema(LISTING_RESPONSES).parquet(*unfinished)
+    reader = warehouse.spark.read.schema(LISTING_RESPONSES)
+    responses = reader.parquet(*[path for day in unfinished for path in paths[day]])
     return load_responses(warehouse, responses, unfinished).rows_loaded
 
 

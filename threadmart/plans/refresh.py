@@ -4,9 +4,10 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from threadmart.models import staging
+from threadmart.operators.tally import Tally
 from threadmart.plans.builds import GOLD_MODELS, OnFault, build_gold, build_silver
 from threadmart.quality.suites import Check, check_stored, checks_of
 from threadmart.schemas import FLAG, TEXT, WHOLE, schema
@@ -57,15 +58,15 @@ def full_refresh(
     warehouse: Warehouse, on_fault: OnFault = OnFault.DROP, declared: Sequence[Check] = ()
 ) -> RefreshReport:
     """Unlike the daily run this has no gates: a failed test is reported, but its tables stay published."""
-    spark, staged = warehouse.spark, Observation()
-    staging.publish_view(warehouse.bronze.read())
+    spark, staged = warehouse.spark, Tally()
+    view = staging.publish_view(warehouse.bronze.read())
     build_silver(warehouse, on_fault, staged)
     build_gold(warehouse)
 
     checked = check_stored(warehouse, checks_of("silver", declared) + checks_of("gold", declared))
     results = checked.collect()
     # Spark drops the stages behind an empty result from its plan, and their count with them.
-    staged_rows = staged.get["rows"] if warehouse.posts_clean.row_count() else spark.table(staging.VIEW).count()
+    staged_rows = (warehouse.posts_clean.row_count() and staged.result()) or view.count()
     passed = all(result.passed for result in results)
     row_counts = {staging.VIEW: staged_rows} | {result.model: result.rows_tested for result in results}
     summary = [_model_line(model, layer, row_counts[model], results) for model, layer in MODEL_LAYERS.items()]
