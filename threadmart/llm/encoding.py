@@ -20,7 +20,8 @@ BYTES_AT_ONCE = 1 << 12
 
 _IDS = pa.list_(pa.int32())
 _LATIN_LETTERS = [letter for letter in map(chr, range(0x250)) if letter.isalpha()]
-_PROBE = " It's  12 o'clock,\tor\r\nLATER: ́e ( ... ) 'll \n"
+_NO_WORD = "a^"
+_PROBE = " It's  12 o'clock,\tor\r\nLATER: \u0301e ( ... ) 'll \n"
 
 
 @dataclass(frozen=True)
@@ -91,7 +92,7 @@ class _WordEncoder:
         self._plain = f"^[{''.join(map(chr, self._spellings))}]+(?:{'|'.join(map(re.escape, self._endings))})$"
         added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
         if not self._spellings or any(re.match(self._plain, f"a{token}") for token in added):
-            self._plain = "a^"
+            self._plain = _NO_WORD
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         if len(self._words) > REMEMBERED_WORDS:

@@ -1,10 +1,7 @@
 """Each corpus operator applied to a whole table of a data folder, with the settings used in production."""
 
 import os
-import zlib
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +14,6 @@ from threadmart.llm.mixing import Mix, repeating_weights
 from threadmart.llm.neighbours import nearest_neighbours
 from threadmart.llm.secret_scan import scan_secrets
 from threadmart.llm.tables import read_table
-from threadmart.llm.tasks import per_batch
 from threadmart.llm.token_store import TokenStore
 from threadmart.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from threadmart.llm.url_filter import UrlRule, filter_urls, is_junk_page
@@ -138,14 +134,7 @@ def stored_token_digests(documents: DataFrame, path: str | None = None, tokenize
         Encoding.from_file(tokenizer, END_ID, by_word=True),
         metadata=[name for name in ("source", "lang") if name in documents.columns],
     )
-    stored = store.documents().select("doc_id", "start", "n_tokens", "ids")
-    return per_batch(stored, _with_checksums, "doc_id long, start long, n_tokens long, ids_crc32 long")
-
-
-def _with_checksums(stored: pa.RecordBatch) -> list:
-    ids = stored["ids"].flatten().to_numpy().astype("<u4")
-    ends = np.cumsum(stored["ids"].value_lengths().to_numpy())
-    return [*stored.drop_columns("ids").columns, [zlib.crc32(each) for each in np.split(ids, ends[:-1])]]
+    return store.checksums()
 
 
 def _held_out() -> Column:

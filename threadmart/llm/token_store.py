@@ -3,7 +3,7 @@
 ::
 
     <store>/tokens/part-*.parquet     doc_id, shard, offset, n_tokens, metadata, ids
-    <store>/shards/part-*.parquet     shard, first_id, last_id, documents, n_tokens, start
+    <store>/shards/part-*.parquet     shard, first_id, last_id, documents, longest, n_tokens, start
 
 Files and rows are in ascending order of ``doc_id``, in small row groups and pages, so Parquet's
 statistics and page indexes lead a filter on ids or positions to a few pages. Lengths and metadata
@@ -13,6 +13,7 @@ written last, so a store without it is unfinished.
 """
 
 import math
+import zlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 from threadmart.llm.encoding import Encoding
-from threadmart.llm.tasks import prepare_workers
+from threadmart.llm.tasks import per_batch, prepare_workers
 from threadmart.storage.folder import Folder
 
 # Beyond this many, shards grow instead of multiplying. That bounds the list of shards, which is broadcast.
@@ -90,6 +91,7 @@ class TokenStore:
         A null or empty text gives the end id alone. Repeated rows are all written. Rows with the same id
         follow the hash of their text, and rows without one come last. Of the other columns only those in
         ``metadata`` are kept, inside a struct, where no name can clash. No rows give an empty store.
+        ``documents`` is read three times, for its size, its ranges and its rows, so it should be a plain scan.
         """
         store = cls(documents.sparkSession, path)
         prepare_workers(store.spark)
@@ -121,6 +123,11 @@ class TokenStore:
         """
         return self._placed(self._tokens())
 
+    def checksums(self) -> DataFrame:
+        """Rows of (doc_id, start, n_tokens, ids_crc32), with the stored ids taken as little-endian 32-bit integers."""
+        stored = self.documents().select("doc_id", "start", "n_tokens", "ids")
+        return per_batch(stored, _with_checksums, "doc_id long, start long, n_tokens long, ids_crc32 long")
+
     def stretch(self, start: int, end: int) -> DataFrame:
         """The ids at positions ``start`` up to ``end`` of the whole stream, as (doc_id, start, ids) per document."""
         reaches = (F.col("start") < end) & (F.col("start") + F.col("n_tokens") > start) & F.lit(start < end)
@@ -161,6 +168,12 @@ def _encode_shard(encoding: Broadcast, batches: Iterator[pa.RecordBatch]) -> Ite
         written += int(lengths.sum())
 
 
+def _with_checksums(stored: pa.RecordBatch) -> list:
+    ids = stored["ids"].flatten().to_numpy().astype("<u4")
+    ends = np.cumsum(stored["ids"].value_lengths().to_numpy())
+    return [*stored.drop_columns("ids").columns, [zlib.crc32(each) for each in np.split(ids, ends[:-1])]]
+
+
 def _list_shards(tokens: DataFrame) -> DataFrame:
     shards = tokens.groupBy("shard").agg(
         F.min("doc_id").alias("first_id"),
