@@ -73,7 +73,7 @@ def drop_near_duplicates(
     """
     rows = _texts(documents, id_column, text_column, F.struct("*").alias("row"))
     classes = _Join(rows.drop("row"), search, shingle_words, counted=False).classes()
-    followers = classes.where(F.col("id") != F.col("class_id"))
+    followers = materialize(classes.where(F.col("id") != F.col("class_id")).select("id"))
     leaders = first_per_key(rows.join(followers, "id", "anti"), ["id"], ["version"])
     return leaders.select("row.*").union(documents.where(F.col(id_column).isNull()))
 
