@@ -38,10 +38,6 @@ class CharacterClass:
     window: int
     bits: float
 
-    def candidates(self) -> Rule:
-        member = f"[{re.escape(self.alphabet)}]"
-        return Rule(self.kind, f"(?<!{member}){member}{{{self.window},}}")
-
 
 RULES = (
     Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
@@ -85,7 +81,11 @@ def scan_secrets(
     """
     text = F.coalesce(text_column, F.lit(""))
     found = [_by_rule(text, rule, rank) for rank, rule in enumerate(rules)]
-    found += [_by_entropy(text, each, allowed, rank) for rank, each in enumerate(classes, len(rules))]
+    if classes:
+        # Most texts have no long run of any class, which one search shows for all of them.
+        any_run = _run_of("".join(each.alphabet for each in classes), min(each.window for each in classes))
+        random = [_by_entropy(text, each, allowed, rank) for rank, each in enumerate(classes, len(rules))]
+        found.append(F.when(text.rlike(any_run), F.concat(*random)).otherwise(F.array()))
     spans = _let(F.sort_array(F.concat(*found)), _without_covered)
     return documents.withColumn(
         "secrets",
@@ -165,6 +165,11 @@ def _span(match: Column, rank: int, kind: str, entropy: Column) -> Column:
     )
 
 
+def _run_of(alphabet: str, shortest: int) -> str:
+    member = f"[{re.escape(''.join(sorted(set(alphabet))))}]"
+    return f"(?<!{member}){member}{{{shortest},}}"
+
+
 def _by_rule(text: Column, rule: Rule, rank: int) -> Column:
     return F.transform(_matches(text, rule), lambda match: _span(match, rank, rule.kind, F.lit(None)))
 
@@ -173,7 +178,7 @@ def _by_entropy(text: Column, characters: CharacterClass, allowed: Sequence[str]
     def measured(run: Column) -> Column:
         return _span(run, rank, characters.kind, peak_entropy(run["secret"], characters.alphabet, characters.window))
 
-    runs = _matches(text, characters.candidates())
+    runs = _matches(text, Rule(characters.kind, _run_of(characters.alphabet, characters.window)))
     if allowed:
         runs = F.filter(runs, lambda run: ~run["secret"].rlike("|".join(f"(?:{pattern})" for pattern in allowed)))
     return F.filter(F.transform(runs, measured), lambda span: span["entropy"] >= characters.bits)
