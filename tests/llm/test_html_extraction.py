@@ -68,6 +68,37 @@ def test_wrappers_do_not_hide_the_article():
     assert lines(f'<body class="sidebar"><form><div class="has-sidebar">{article}</div></form>') == ["Title", FIRST]
 
 
+@pytest.mark.parametrize(
+    "opening", ['<div class="content-sidebar-wrap"><article>', '<article class="post comments-open">', "<nav><article>"]
+)
+def test_a_titled_article_is_found_inside_what_seemed_furniture(opening):
+    story = f"<h1>Title</h1><p>{FIRST}<div class=ad>{OTHER}</div><p>{SECOND}</article>"
+    page = f"<header><h1>Site</h1></header>{opening}{story}<div class=sidebar><p>{OTHER}</div>"
+    assert lines(page) == ["Title", FIRST, SECOND]
+
+
+@pytest.mark.parametrize("opening", ["<aside><article>", "<div class=consent>", "<main><div class=modal>"])
+def test_titled_furniture_does_not_stand_in_for_a_missing_article(opening):
+    assert lines(f"{MENU}{opening}<h1>Title</h1><p>{OTHER}") == []
+
+
+@pytest.mark.parametrize("heading", ["Comments", "12 comments", "Reader Comments (3)", "Kommentare", "Leave a reply"])
+def test_comments_known_only_by_their_heading_go(heading):
+    comments = f"<h2>{heading}</h2><h3>Ann</h3><p>{OTHER}</p>{OTHER}"
+    assert lines(f"<article><h1>Title</h1>{FIRST}{comments}</article>") == ["Title", FIRST]
+    assert lines(f"<article><p>{FIRST}<section>{comments}</section><p>{SECOND}</article>") == [FIRST, SECOND]
+
+
+def test_a_count_of_comments_above_the_text_does_not_end_the_article():
+    assert FIRST in lines(f"<article><h1>Title</h1><p>By Ann<h4>12 comments</h4><p>{FIRST}</article>")
+
+
+def test_a_chapter_about_comments_stays():
+    page = f"<article><h1>Syntax</h1><h2>Comments</h2><p>{FIRST}<h2>Loops</h2><p>{SECOND}</article>"
+    in_sections = page.replace("<h2>", "</section><section><h2>")
+    assert lines(page) == lines(in_sections) == ["Syntax", "Comments", FIRST, "Loops", SECOND]
+
+
 def test_unmarked_comments_do_not_outweigh_a_titled_article():
     story = "<article><section><h1>Title</h1><p>A brief story.</section><section><p>End.</section></article>"
     page = f"<main>{story}<div><article><p>{FIRST}<p>{SECOND}</article><p>{OTHER}</div></main>"

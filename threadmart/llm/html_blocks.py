@@ -43,14 +43,14 @@ class Element:
     """An element with what it inherits. The blocks inside it are numbered from ``first`` up to ``beyond``.
 
     ``frame`` marks a header or form, which some sites wrap around a title or a whole page. ``article`` is the
-    innermost element that claims to hold the content.
+    innermost element that claims to hold the content, and ``furniture`` the innermost that claims to be no part of it.
     """
 
     tag: str
     parent: "Element | None" = field(default=None, repr=False)
     article: "Element | None" = field(default=None, repr=False)
+    furniture: "Element | None" = field(default=None, repr=False)
     unread: bool = False
-    furniture: bool = False
     frame: str | None = None
     link: bool = False
     heading: str | None = None
@@ -121,7 +121,7 @@ class _BlockReader(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         element = self._open[-1]
-        if not element.unread and element.furniture == self._open_blocks[-1].furniture:
+        if not element.unread and element.furniture is self._open_blocks[-1].furniture:
             self._pieces.append(data)
             self._after_break = self._after_break and data.isspace()
             if element.link:
@@ -149,12 +149,13 @@ class _BlockReader(HTMLParser):
             parent=outer,
             article=outer.article,
             unread=outer.unread or tag in _UNREAD or bool(hidden),
-            furniture=not is_main and (outer.furniture or is_furniture),
             frame="form" if tag == "form" else "header" if "header" in (tag, purpose) else outer.frame,
             link=outer.link or (tag == "a" and "href" in attributes),
             heading=tag if tag in _HEADINGS else outer.heading,
             first=len(self.blocks),
         )
+        if not is_main:
+            element.furniture = element if is_furniture else outer.furniture
         if is_main or "article" in (tag, purpose):
             element.article, element.frame = element, None
         return element

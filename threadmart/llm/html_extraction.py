@@ -12,9 +12,10 @@ article, neighbours are only sought inside it, so that its lists, tables and las
 Pages are independent: the job is one scan without a shuffle.
 """
 
+import re
 from collections import Counter
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from enum import Enum, auto
 from itertools import accumulate
 
@@ -35,6 +36,12 @@ class Label(Enum):
 _VOTES = {Label.GOOD: True, Label.NEAR_GOOD: None, Label.SHORT: None, Label.BAD: False}
 _VOTES_IN_ARTICLE = _VOTES | {Label.NEAR_GOOD: True}
 _WHOLE_PAGE = ("", "html", "body")
+# The headings above readers' comments, in the languages of the stop words.
+_COMMENTS_HEADING = re.compile(
+    r"(\d+ |readers?'? |user )?(comments?|kommentare?|commentaires?|comentarios?)( ?\(\d+\))?:?"
+    r"|\d+ (repl(y|ies)|responses?)|leave a (comment|reply)",
+    re.IGNORECASE,
+)
 
 
 @dataclass(frozen=True)
@@ -51,6 +58,11 @@ class BlockRules:
 
     def main_text(self, html: str) -> str:
         blocks = split_into_blocks(html)
+        return self._text_of(blocks) or self._text_of(_unwrapped(blocks))
+
+    def _text_of(self, blocks: Sequence[Block]) -> str:
+        prose = (at for at, block in enumerate(blocks) if self.first_pass(block) in (Label.GOOD, Label.NEAR_GOOD))
+        blocks = _with_comments_marked(blocks, next(prose, len(blocks)))
         labels = [self.first_pass(block) for block in blocks]
         if article := _find_article(blocks):
             inside = slice(article.first, article.beyond)
@@ -115,7 +127,41 @@ def extract_main_text(
 def _is_furniture(block: Block) -> bool:
     element = block.element
     is_title = element.frame == "header" and element.heading and element.article
-    return element.furniture or bool(element.frame and not is_title)
+    return bool(element.furniture or (element.frame and not is_title))
+
+
+def _within(block: Block, furniture: Element | None) -> Block:
+    return replace(block, element=replace(block.element, furniture=furniture))
+
+
+def _unwrapped(blocks: Sequence[Block]) -> list[Block]:
+    """For a page that seems all furniture: its blocks without the mark that hides a title and marked content.
+
+    Such a mark is a layout named after its sidebar, or a menu that was never closed. Without one there are no blocks.
+    """
+    titled = {block.element.furniture for block in blocks if block.element.heading == "h1"}
+    around_content = (block.element.article.furniture for block in blocks if block.element.article)
+    for wrapper in around_content:
+        if wrapper and wrapper in titled and wrapper.tag != "aside":
+            return [_within(block, None) if block.element.furniture is wrapper else block for block in blocks]
+    return []
+
+
+def _with_comments_marked(blocks: Sequence[Block], first_prose: int) -> list[Block]:
+    """From a heading that announces comments to the end of the element around it, all becomes furniture.
+
+    Above the first prose it is only a byline, and before another heading of at least its rank it opens a chapter.
+    """
+    marked, highest_later, beyond = list(blocks), "h7", len(blocks)
+    for at in reversed(range(first_prose, len(blocks))):
+        element = blocks[at].element
+        if element.heading and element.heading < highest_later and not _is_furniture(blocks[at]):
+            if element.heading != "h1" and _COMMENTS_HEADING.fullmatch(blocks[at].text):
+                comments, beyond = slice(at, min(element.parent.beyond, beyond)), at
+                marked[comments] = [_within(block, element) for block in blocks[comments]]
+            else:
+                highest_later = element.heading
+    return marked
 
 
 def _nearest_votes(votes: Sequence[bool | None], edge: bool) -> tuple[list[bool], list[bool]]:
