@@ -75,6 +75,11 @@ def test_the_allow_list_silences_entropy_but_no_rule(spark):
     assert scanned(spark, texts, allowed=[key(3)[:9]]) == [[], [("assign", 6, 46)], [("assign", 6, 46)]]
 
 
+def test_the_parts_of_a_key_are_not_reported_again(spark):
+    joined = "x".join(["", *(key(seed, string.ascii_uppercase + string.digits) for seed in range(3))])
+    assert scanned(spark, [joined, f"token={joined}"]) == [[("entropy_base64", 0, 123)], [("assign", 6, 129)]]
+
+
 def test_odd_rows(spark):
     long = "passwd=hunter22 é " * 20_000
     rows = [(1, None, "x"), (2, "", None), (3, long, "x"), (None, "token=abcdef", "x"), (None, "token=abcdef", "x")]

@@ -7,6 +7,7 @@ that is glued to dull text, and makes one threshold fit all lengths.
 """
 
 import math
+import operator
 import re
 import string
 from collections.abc import Callable, Sequence
@@ -73,7 +74,7 @@ def scan_secrets(
     """The rows with a column ``secrets``: (kind, start, end, entropy) in code points, the end exclusive.
 
     Spans are ordered by start, and then by kind as listed. ``entropy`` is that of the most random window, and
-    null for what a rule found. A random run is left out if the span before it covers it, or if an ``allowed``
+    null for what a rule found. A random run is left out if an earlier span covers it, or if an ``allowed``
     pattern is found in it; what a rule found always stays.
 
     Null and empty texts have no secrets, and long ones are scanned to their end. Each row is scanned by itself,
@@ -130,12 +131,12 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def _running_sums(values: Column) -> Column:
-    """Sums double their reach with each pass. Appending to an array instead would take quadratic time."""
+def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Running sums or maxima, whose reach doubles with each pass. Appending to an array would take quadratic time."""
 
-    def widen(sums: Column, level: Column) -> Column:
+    def widen(so_far: Column, level: Column) -> Column:
         reach = F.pow(2, level).cast("int")
-        return F.transform(sums, lambda total, at: total + F.coalesce(F.get(sums, at - reach), F.lit(0)))
+        return F.transform(so_far, lambda own, at: combine(own, F.coalesce(F.get(so_far, at - reach), F.lit(0))))
 
     return _let(values, lambda each: F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(each)))), each, widen))
 
@@ -148,7 +149,7 @@ def _matches(text: Column, rule: Rule) -> Column:
     )
     placed = F.zip_with(
         F.regexp_extract_all(text, pattern, rule.group),
-        _running_sums(strides),
+        _running(strides, operator.add),
         lambda secret, end: F.struct(secret.alias("secret"), end.alias("end")),
     )
     long_enough = F.filter(placed, lambda match: F.length(match["secret"]) >= rule.shortest)
@@ -185,7 +186,10 @@ def _by_entropy(text: Column, characters: CharacterClass, allowed: Sequence[str]
 
 
 def _without_covered(spans: Column) -> Column:
-    def is_new(span: Column, at: Column) -> Column:
-        return span["entropy"].isNull() | (span["end"] > F.coalesce(F.get(spans, at - 1)["end"], F.lit(0)))
+    def uncovered(farthest: Column) -> Column:
+        def is_new(span: Column, at: Column) -> Column:
+            return span["entropy"].isNull() | (span["end"] > F.coalesce(F.get(farthest, at - 1), F.lit(0)))
 
-    return F.filter(spans, is_new)
+        return F.filter(spans, is_new)
+
+    return _let(_running(spans["end"], F.greatest), uncovered)
