@@ -78,6 +78,13 @@ def test_odd_rows(spark):
     assert filter_urls(odd.limit(0), odd.limit(0)).collect() == []
 
 
+def test_dotted_and_repeated_column_names_pass_through(spark):
+    rows = rows_of(spark, "url string, a int, b int, c int, d int", [("http://a.org/", 1, 2, 3, 4)])
+    judged = filter_urls(rows.toDF("url", "crawl.depth", "n", "n", "RULE"), rows_of(spark, OUTCOME, []))
+    assert judged.columns[:8] == ["url", "crawl.depth", "n", "n", "host", "path", "rule", "verdict"]
+    assert judged.first()[:8] == ("http://a.org/", 1, 2, 3, "a.org", "/", None, "allow")
+
+
 def test_the_given_pages_are_judged_without_python(spark, data_dir):
     judged = queries.url_filter(spark, data_dir)
     assert_matches(judged, "url_rules", data_dir)

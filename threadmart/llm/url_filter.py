@@ -117,10 +117,9 @@ def filter_urls(
     labelled = outcomes.select(url_host(url_column).alias("host"), F.col(outcome_column).cast("boolean").alias("bad"))
     seen = labelled.unionByName(pages.select(url_host(url_column).alias("host")), allowMissingColumns=True)
     rates = host_reputation(seen, confidence, suffixes).select("host", "bad_rate", "bad_rate_low")
-    added = ("host", "path", "rule", "verdict", "bad_rate", "bad_rate_low")
-    others = [pages[name] for name in pages.drop(*added).columns]
-    host, path = url_host(url_column).alias("host"), url_path(url_column).alias("path")
-    rows = pages.select(F.struct(*others).alias("row"), host, path)
+    added = ("rule", "verdict", "bad_rate", "bad_rate_low")
+    located = pages.withColumns({"host": url_host(url_column), "path": url_path(url_column)}).drop(*added)
+    rows = located.select(F.struct("*").alias("row"), "host", "path")
     by_reputation = F.when(F.col("bad_rate_low") > most_bad_rate, "block").otherwise("allow")
     fitting = [
         F.when(_fits(rule), F.array(F.lit(rule.name), F.lit(rule.verdict)))
