@@ -21,7 +21,7 @@ ASSIGNMENT = re.compile(r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[
 
 
 def rule_spans(text: str) -> list[tuple[str, int, int]]:
-    spans = [("assign", *match.span(2)) for match in ASSIGNMENT.finditer(text) if len(match[2]) >= 6]
+    spans = [("assign", *match.span()) for match in ASSIGNMENT.finditer(text) if len(match[2]) >= 6]
     spans += [("access", *match.span()) for match in re.finditer("AKIA[A-Z0-9]+", text) if len(match[0]) >= 20]
     spans += [("hex", *match.span()) for match in re.finditer("[0-9a-f]+", text) if len(match[0]) >= 24]
     return sorted(spans, key=lambda span: span[1])
@@ -46,6 +46,11 @@ def test_rules_match_as_regular_expressions_do(spark):
     assert [[span for span in spans if "entropy" not in span[0]] for spans in scanned(spark, texts)] == expected
 
 
+def test_an_assignment_spans_its_name_but_only_its_value_must_be_long(spark):
+    texts = ['🐞 Api_Key" : "abcdef"', "password = abcde", "secret:" + "a1" * 12]
+    assert scanned(spark, texts) == [[("assign", 2, 20)], [], [("assign", 0, 31), ("hex", 7, 31)]]
+
+
 def test_the_sliding_entropy_equals_a_recount(spark):
     def entropy(window: str) -> float:
         return -sum(count / 12 * math.log2(count / 12) for count in Counter(window).values())
@@ -72,12 +77,12 @@ def test_random_keys_are_found_and_harmless_runs_are_not(spark):
 
 def test_the_allow_list_silences_entropy_but_no_rule(spark):
     texts = [key(3), f"token={key(3)}", f"token={key(4)}"]
-    assert scanned(spark, texts, allowed=[key(3)[:9]]) == [[], [("assign", 6, 46)], [("assign", 6, 46)]]
+    assert scanned(spark, texts, allowed=[key(3)[:9]]) == [[], [("assign", 0, 46)], [("assign", 0, 46)]]
 
 
 def test_the_parts_of_a_key_are_not_reported_again(spark):
     joined = "x".join(["", *(key(seed, string.ascii_uppercase + string.digits) for seed in range(3))])
-    assert scanned(spark, [joined, f"token={joined}"]) == [[("entropy_base64", 0, 123)], [("assign", 6, 129)]]
+    assert scanned(spark, [joined, f"token={joined}"]) == [[("entropy_base64", 0, 123)], [("assign", 0, 129)]]
 
 
 def test_odd_rows(spark):

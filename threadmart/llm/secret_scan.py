@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 class Rule:
     """Leftmost matches of a Java ``pattern`` that do not overlap and are never empty.
 
-    The secret is ``group``, which must end where the match ends. Secrets below ``shortest`` are dropped.
+    A span is a whole match. It is dropped if its secret, which is ``group``, has fewer than ``shortest`` characters.
     """
 
     kind: str
@@ -142,23 +142,26 @@ def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Col
 
 
 def _matches(text: Column, rule: Rule) -> Column:
-    """The (secret, end) of a rule's matches. Their places follow from their lengths and those of the gaps."""
+    """The (start, end, secret) of a rule's matches. Their places follow from their lengths and those of the gaps."""
     pattern = F.lit(rule.pattern)
-    strides = F.zip_with(
-        F.split(text, rule.pattern), F.regexp_extract_all(text, pattern, 0), lambda gap, m: F.length(gap) + F.length(m)
-    )
-    placed = F.zip_with(
-        F.regexp_extract_all(text, pattern, rule.group),
-        _running(strides, operator.add),
-        lambda secret, end: F.struct(secret.alias("secret"), end.alias("end")),
-    )
+
+    def place(match: Column, end: Column) -> Column:
+        return F.struct((end - F.length(match)).alias("start"), end.alias("end"))
+
+    def with_places(found: Column) -> Column:
+        strides = F.zip_with(F.split(text, rule.pattern), found, lambda gap, match: F.length(gap) + F.length(match))
+        places = F.zip_with(found, _running(strides, operator.add), place)
+        secrets = F.regexp_extract_all(text, pattern, rule.group) if rule.group else found
+        return F.zip_with(places, secrets, lambda at, secret: at.withField("secret", secret))
+
+    placed = _let(F.regexp_extract_all(text, pattern, 0), with_places)
     long_enough = F.filter(placed, lambda match: F.length(match["secret"]) >= rule.shortest)
     return F.when(text.rlike(rule.pattern), long_enough).otherwise(F.array())
 
 
 def _span(match: Column, rank: int, kind: str, entropy: Column) -> Column:
     return F.struct(
-        (match["end"] - F.length(match["secret"])).cast("long").alias("start"),
+        match["start"].cast("long").alias("start"),
         F.lit(rank).alias("rank"),
         F.lit(kind).alias("kind"),
         match["end"].cast("long").alias("end"),
