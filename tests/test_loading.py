@@ -11,7 +11,9 @@ from tests.comparison import assert_same_rows, tuples
 from threadmart.operators.ordered import HOT_GROUP_ROWS_SETTING
 from threadmart.plans import loading
 from threadmart.schemas import BRONZE
+from threadmart.session import full_width
 from threadmart.sources import landing, ndjson
+from threadmart.storage.folder import Folder
 
 PAGE = listing(post("a", title="жук"))
 
@@ -114,6 +116,36 @@ def test_a_damaged_landed_file_does_not_fail_the_scan(spark, tmp_path):
     assert tuples(arrivals, "community", "responses", "unreadable", "children") == [("a/b=c", 2, 1, 1)]
 
 
+def test_responses_land_on_a_disk_as_on_any_other_file_system(spark, tmp_path, monkeypatch):
+    names = ["News", "news", "", " ", "a*b%2A", "../é=ж", "__HIVE_DEFAULT_PARTITION__"]
+    rows = [response(n, "b", name, 200, body) for n, name in enumerate(names) for body in (PAGE, "a\r\nb", None)]
+    responses = frame(spark, "listing_responses", [*rows, {**rows[0], "fetched_at": None}])
+
+    def landed_twice(root: Path) -> list[tuple]:
+        for _ in range(2):
+            landing.land_responses(responses, str(root))
+        texts = [(file.parent.relative_to(root), file.read_bytes()) for file in root.rglob("part-*.json")]
+        return sorted((folder, line) for folder, text in texts for line in text.splitlines())
+
+    on_disk = landed_twice(tmp_path / "a disk")
+    assert not list((tmp_path / "a disk").rglob(".*"))
+    monkeypatch.setattr(Folder, "mounted_path", lambda folder: None)
+    assert len(on_disk) == 44 and on_disk == landed_twice(tmp_path / "other")
+
+
+def test_many_landing_folders_take_few_tasks(spark, tmp_path):
+    count, context, tracker = 40 * full_width(spark), spark.sparkContext, spark.sparkContext.statusTracker()
+    rows = [response(n, "b", f"c{n}", 200, PAGE) for n in range(count)]
+    landing.land_responses(frame(spark, "listing_responses", rows), str(tmp_path))
+    context.setLocalProperty("spark.jobGroup.id", "landing")
+    try:
+        assert len(landing.read_landing_folder(spark, str(tmp_path)).collect()) == count
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    stages = [stage for job in tracker.getJobIdsForGroup("landing") for stage in tracker.getJobInfo(job).stageIds]
+    assert max(tracker.getStageInfo(stage).numTasks for stage in stages) <= full_width(spark)
+
+
 def test_compaction_rewrites_only_the_fragmented_days(spark, warehouse):
     bronze = warehouse.bronze
     for run_id, day in [("a", 18), ("b", 19), ("c", 19)]:

@@ -31,7 +31,7 @@ from threadmart.storage.folder import Folder
 # The version whose merge wrote a row, or null. Together with the key it tells a row from its successors.
 REVISION = "_revision"
 
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _RETIRED = "retired"
 
 Partitions = Collection[date | None]
@@ -76,7 +76,7 @@ class Snapshot:
 def _partition_of(folder: str) -> date | None:
     """A table without partitioning counts as a single null partition."""
     label = folder.partition("/")[2].partition("=")[2]
-    return None if label in ("", _NULL_PARTITION) else date.fromisoformat(label)
+    return None if label in ("", NULL_PARTITION) else date.fromisoformat(label)
 
 
 def _by_role(folders: Sequence[str]) -> tuple[list[str], list[str], list[str]]:
