@@ -14,8 +14,10 @@ from tests.builders import rows_of
 from tests.comparison import assert_same_rows, physical_plan, tuples
 from threadmart.operators import graphs, key_filter, overlap, quantiles
 from threadmart.operators.joins import AMPLE_SPLITS_PER_CORE, lookup, spread
+from threadmart.operators.merge import Batch
 from threadmart.operators.ordered import HOT_GROUP_ROWS_SETTING, Along, OrderedGroups
 from threadmart.operators.tally import Tally
+from threadmart.storage.scratch import scratch_space
 
 
 def test_lookup_matches_nulls_only_when_asked(spark):
@@ -63,6 +65,16 @@ def test_stored_keys_are_filtered_before_they_are_shuffled(spark, settings):
     assert from_the_top[:5] == ["SortMergeJoin", "Sort", "Exchange", "BroadcastHashJoin", "Range"]
 
 
+def test_a_large_batch_broadcasts_only_a_filter_with_far_fewer_words_than_keys(spark, warehouse):
+    keys, table = spark.range(500_000).selectExpr("id div 1000 as day", "id % 1000 as name"), warehouse.table("keys")
+    table.append(keys)
+    with scratch_space() as scratch:
+        found = Batch.of(scratch, keys, keys.columns).stored_in(table).groupBy().count()
+        assert found.collect()[0][0] == 500_000
+    (words,) = re.findall(r"BroadcastQueryStage .*rowCount=([\d.E+]+)", physical_plan(found))
+    assert float(words) < 150_000
+
+
 def test_spread_shuffles_only_scans_that_need_it(spark):
     cores = spark.sparkContext.defaultParallelism
     for splits in (cores, AMPLE_SPLITS_PER_CORE * cores):

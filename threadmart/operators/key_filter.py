@@ -18,6 +18,14 @@ from threadmart.operators.joins import lookup
 # let about one other row in a hundred through. More keys let more through, but never lose a match.
 FILTER_WORDS = 1 << 21
 BITS_PER_KEY = 4
+# A filter of this size is cheap whatever it holds, so small batches get a sharper one.
+FEWEST_WORDS = 1 << 16
+KEYS_PER_WORD = 4
+
+
+def words_for(key_count: int) -> int:
+    """The size of filter for so many keys. In a larger one each key would travel as a word of its own."""
+    return min(max(1 << (key_count // KEYS_PER_WORD).bit_length(), FEWEST_WORDS), FILTER_WORDS)
 
 
 @cache
@@ -39,6 +47,8 @@ def likely_matches(stored: DataFrame, batch: DataFrame, keys: Sequence[str], wor
     return stored.join(F.broadcast(folded), passes, "semi")
 
 
-def matches(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+def matches(stored: DataFrame, batch: DataFrame, keys: Sequence[str], words: int = FILTER_WORDS) -> DataFrame:
     """Exactly the ``stored`` rows whose key is in ``batch``, which is read twice. Null keys match each other."""
-    return lookup(likely_matches(stored, batch, keys), batch.select(*keys), keys, "semi", match_nulls=True)
+    # Spark goes by the size of files, in which keys compress so well that it would broadcast millions of them.
+    wanted = batch.select(*keys).hint("merge")
+    return lookup(likely_matches(stored, batch, keys, words), wanted, keys, "semi", match_nulls=True)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadmart.operators.joins import lookup
-from threadmart.operators.key_filter import likely_matches, matches
+from threadmart.operators.key_filter import likely_matches, matches, words_for
 from threadmart.schemas import TEXT, WHOLE
 from threadmart.storage.scratch import Scratch, scratch_space
 from threadmart.storage.table import REVISION, Marks, Table
@@ -55,11 +55,14 @@ class Batch:
 
     def stored_in(self, table: Table) -> DataFrame:
         """The revisable rows of ``table`` that have one of the keys."""
-        return matches(table.revisable(self.partitions).where(self.key_range), self.rows, self.keys)
+        return matches(self._in_range(table), self.rows, self.keys, words_for(self.count))
 
     def likely_in(self, table: Table) -> DataFrame:
         """Those rows and a few others, for a join with the batch to sort out."""
-        return likely_matches(table.revisable(self.partitions).where(self.key_range), self.rows, self.keys)
+        return likely_matches(self._in_range(table), self.rows, self.keys, words_for(self.count))
+
+    def _in_range(self, table: Table) -> DataFrame:
+        return table.revisable(self.partitions).where(self.key_range)
 
 
 def _batch_for(scratch: Scratch, rows: DataFrame, keys: Sequence[str], table: Table) -> Batch:
