@@ -6,8 +6,8 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from tests.builders import frame, visit
-from tests.comparison import records, run_sql, tuples
+from tests.builders import frame, rows_of, visit
+from tests.comparison import physical_plan, records, run_sql, shuffled_columns, tuples
 from threadmart.learning import classifier, final_score, recommendations, rhythms, topics
 from threadmart.learning.split import TRAINING_END
 from threadmart.models.archive import latest_posts
@@ -136,6 +136,25 @@ def test_a_community_with_terms_of_its_own_gets_topics_among_any_number_of_terms
     assert sum(share for (share,) in shares) == pytest.approx(1)
 
 
+def test_topics_are_measured_on_whole_pools_that_are_never_spelled_as_json(spark):
+    visits = [visit(n, name, community=name, title=f"about {name}") for n, name in enumerate(["art", "news"])]
+    shares = topics.topic_shares(latest_posts(frame(spark, "post_archive", visits)), 2)
+    assert "feature" not in shuffled_columns(shares) and "from_json" not in physical_plan(shares)
+
+
+def test_pools_of_pools_keep_every_count_and_weigh_it_by_rarity(spark):
+    last = topics.FEATURES - 1
+    counts = [("a", 1, None, 2**40), ("a", 1, last, 2**40), ("a", 1, 0, 1), ("a", 1, 0, 2), ("b", 1, None, 7)]
+    counts += [("a", 2, None, 5), ("a", 2, 0, 4)]
+    rows = rows_of(spark, "community string, week int, feature long, posts long", counts)
+    weekly = topics._pools(rows, "community", "week")
+    pools = topics._weighted(topics._pools(topics._counts_in(weekly), "community"), topics._rarities(weekly, 3))
+    busy, silent = pools.orderBy("community").collect()
+    assert (busy[:3], silent[:3]) == (("a", 2**40 + 5, True), ("b", 7, False))
+    assert list(busy["features"].indices) == [0, last] and silent["features"].numNonzeros() == 0
+    assert list(busy["features"].values) == pytest.approx([7 * math.log(2), 2**40 * math.log(4)])
+
+
 MODELS = [
     classifier.post_topic_classifier,
     final_score.final_score_model,
